@@ -1,0 +1,6 @@
+SELECT bound, epoch_ms(day) AS millis,
+    (SELECT count(*) FROM hits WHERE hittimestamp < epoch_ms(day)) AS hits_before
+FROM (VALUES
+    ('lookback_start', DATE '2019-07-01'),
+    ('start', DATE '2019-10-01'),
+    ('finish', DATE '2019-11-01')) bounds (bound, day)
