@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from touchtrail.functions.text import is_blank, trim_blanks
+from touchtrail.functions.text import is_blank, trim_blanks, trim_trailing_blanks
 
 # Values of src, and the codes and channel names that go with them.
 SITE_PLATFORMS = ("ga", "bq")
@@ -32,7 +32,7 @@ def channel_fault() -> Column:
     """Why the hit has no channel, or null if it has one."""
     src = F.col("src")
     return (
-        F.when(is_site_hit(), F.when(is_blank("ga_sourcemedium"), "no_source_medium"))
+        F.when(is_site_hit(), F.when(is_blank(F.col("ga_sourcemedium")), "no_source_medium"))
         .when(src == PLACEMENT_PLATFORM, F.when(F.isnull("adr_profile"), "no_ad_profile"))
         .when(src.isNull(), "no_platform")
         .when(src != SINGLE_CHANNEL_PLATFORM, "unknown_platform")
@@ -52,10 +52,10 @@ def channel_label() -> Column:
         F.lit(" / "),
         F.coalesce("utm_medium", F.lit("null")),
         F.lit(":"),
-        F.col("adr_profile"),
+        trim_trailing_blanks(F.col("adr_profile")),
     )
-    return trim_blanks(
-        F.when(is_site_hit(), F.col("ga_sourcemedium"))
+    return (
+        F.when(is_site_hit(), trim_blanks(F.col("ga_sourcemedium")))
         .when(F.col("src") == PLACEMENT_PLATFORM, placement)
         .otherwise(SINGLE_CHANNEL)
     )
@@ -64,9 +64,3 @@ def channel_label() -> Column:
 def channel_or_null() -> Column:
     """The channel of any hit; null if it has none."""
     return F.when(has_channel(), channel_label())
-
-
-def channel_or_error() -> Column:
-    """The channel of any hit; fails the query at the first hit that has none."""
-    message = F.concat(F.lit("hit without a channel: "), channel_fault())
-    return F.when(has_channel(), channel_label()).otherwise(F.raise_error(message))

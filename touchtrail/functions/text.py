@@ -9,14 +9,20 @@ BLANKS = "".join(map(chr, range(0x21)))
 _INTEGER = r"\A[\x00-\x20]*+([+-]?[0-9]++)(?:\.[0-9]*+)?[\x00-\x20]*+\z"
 
 
-def trim_blanks(text: Column | str) -> Column:
-    """``text`` without outer blanks."""
-    return F.btrim(text, F.lit(BLANKS))
+def trim_blanks(text: Column) -> Column:
+    """``text`` without outer blanks. Its outer bytes are looked at first, as few texts have any."""
+    ends_in_blank = F.substring(text.cast("binary"), -1, 1) <= F.lit(b" ")
+    is_padded = _starts_with_blank(text) | ends_in_blank
+    return F.when(is_padded, F.btrim(text, F.lit(BLANKS))).otherwise(text)
 
 
-def is_blank(text: Column | str) -> Column:
+def trim_trailing_blanks(text: Column) -> Column:
+    return F.rtrim(text, F.lit(BLANKS))
+
+
+def is_blank(text: Column) -> Column:
     """Whether ``text`` is null or holds nothing but blanks."""
-    return F.coalesce(F.ltrim(text, F.lit(BLANKS)), F.lit("")) == ""
+    return text.isNull() | (_starts_with_blank(text) & (trim_trailing_blanks(text) == ""))
 
 
 def parse_integer(text: Column | str) -> Column:
@@ -26,3 +32,8 @@ def parse_integer(text: Column | str) -> Column:
     and numbers that overflow give null, never an error.
     """
     return F.regexp_extract(text, _INTEGER, 1).try_cast("bigint")
+
+
+def _starts_with_blank(text: Column) -> Column:
+    """Also true of the empty text. The exclamation mark is the first character after the blanks."""
+    return text < "!"

@@ -1,13 +1,16 @@
 """Folding an export of hits into the archive that it overlaps."""
 
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchtrail.functions.times import DAY_MS, in_span, midnight_ms, utc_month
-from touchtrail.operators.skew import repeat_rows
+from touchtrail.operators.skew import Lookup, repeat_rows
+from touchtrail.operators.touches import MOMENT, moment_hash
 from touchtrail.sources.hits import HIT_COLUMNS
+from touchtrail.workspace import checkpointed
 
 ARCHIVE_LAYOUT = ("projectid", "month")
 UNKNOWN_MONTH = "unknown"
@@ -19,43 +22,61 @@ def archive_month() -> Column:
     return F.when(is_datable, utc_month()).otherwise(UNKNOWN_MONTH)
 
 
-def reconcile_exports(history: DataFrame, current: DataFrame) -> DataFrame:
-    """One row per distinct stored row, with how often each export holds it and how often to keep it.
+class MonthClose:
+    """The archive after it has taken in an export.
 
     A hit that the archive holds a times and the export b times is kept max(a, b) times: all its
-    archived rows, and the export's surplus. Hits are compared on the eleven hit columns, but the
-    kept rows retain their other columns too.
+    archived rows, and the export's surplus. Hits are compared on the eleven hit columns, but kept
+    rows retain their other columns too. Only the few hits whose moment occurs on both sides are
+    compared at all.
     """
-    rows = history.withColumn("is_archived", F.lit(True)).unionByName(
-        current.withColumn("is_archived", F.lit(False)), allowMissingColumns=True
-    )
-    others = [f"`{name}`" for name in rows.columns if name not in (*HIT_COLUMNS, "is_archived")]
-    variants = rows.groupBy(*HIT_COLUMNS, *others, "is_archived").agg(F.count("*").alias("copies"))
 
-    # Each archived copy of a hit cancels one exported copy, taken in the order of the other columns.
-    archived, copies = F.col("is_archived"), F.col("copies")
-    same_hit = Window.partitionBy("hittimestamp", *HIT_COLUMNS).orderBy(archived.desc(), *others)
-    surplus = F.sum(F.when(archived, -copies).otherwise(copies)).over(same_hit)
-    kept = F.when(archived, copies).otherwise(F.least(copies, F.greatest(surplus, F.lit(0))))
-    return variants.withColumns({"kept": kept, "month": archive_month()})
+    def __init__(self, history: DataFrame, current: DataFrame) -> None:
+        self._rows = history.withColumn("is_archived", F.lit(True)).unionByName(
+            current.withColumn("is_archived", F.lit(False)), allowMissingColumns=True
+        )
+        hashed = self._rows.select("*", moment_hash())
+        is_shared = (F.min("is_archived") != F.max("is_archived")).alias("is_shared")
+        shared = Lookup(hashed.groupBy(MOMENT).agg(is_shared).where("is_shared").select(MOMENT))
+        exported = hashed.where(~F.col("is_archived"))
+        self._unmatched = shared.join(exported, [MOMENT], "anti").drop(MOMENT)
+        self._compared = checkpointed(_surplus(shared.join(hashed, [MOMENT], "semi").drop(MOMENT)))
 
+    def archive_rows(self) -> DataFrame:
+        """The rows of the new archive, gathered by project and month into even partitions."""
+        return (
+            self._rows.where("is_archived")
+            .unionByName(self._unmatched)
+            .unionByName(repeat_rows(self._compared.drop("copies"), "surplus"))
+            .drop("is_archived")
+            .withColumn("month", archive_month())
+            .hint("rebalance", *ARCHIVE_LAYOUT)
+        )
 
-def archive_rows(reconciled: DataFrame) -> DataFrame:
-    """The rows of the new archive, gathered by project and month into evenly sized partitions."""
-    return repeat_rows(reconciled.drop("is_archived", "copies"), "kept", *ARCHIVE_LAYOUT)
+    def balance(self, archive: DataFrame) -> DataFrame:
+        """Per project and month: the rows of both inputs, their overlap and those of ``archive``."""
+        layout, archived = ("projectid", archive_month().alias("month")), F.col("is_archived")
+        entries = (
+            self._rows.groupBy(*layout).agg(
+                F.count_if(archived).alias("history_rows"),
+                F.count_if(~archived).alias("current_rows"),
+            ),
+            self._compared.select(*layout, F.expr("copies - surplus").alias("overlap_rows")),
+            archive.select(*ARCHIVE_LAYOUT, F.lit(1).alias("archived_rows")),
+        )
+        ledger = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries)
+        counts = [name for name in ledger.columns if name not in ARCHIVE_LAYOUT]
+        sums = (F.zeroifnull(F.sum(name)).alias(name) for name in counts)
+        return ledger.groupBy(*ARCHIVE_LAYOUT).agg(*sums)
 
 
-def closing_balance(reconciled: DataFrame, archive: DataFrame) -> DataFrame:
-    """Per project and month: the rows of both inputs, their overlap and what ``archive`` holds."""
+def _surplus(rows: DataFrame) -> DataFrame:
+    """Each distinct exported row with its ``copies``, and the ``surplus`` that the archive lacks."""
+    others = [f"`{name}`" for name in rows.columns if name not in (*HIT_COLUMNS, "is_archived")]
+    variants = rows.groupBy(*HIT_COLUMNS, *others, "is_archived").agg(F.count("*").alias("copies"))
+    # Each archived copy of a hit cancels one exported copy, in the order of the other columns.
     archived, copies = F.col("is_archived"), F.col("copies")
-    expected = reconciled.select(
-        *ARCHIVE_LAYOUT,
-        F.when(archived, copies).alias("history_rows"),
-        F.when(~archived, copies).alias("current_rows"),
-        (copies - F.col("kept")).alias("overlap_rows"),
-    )
-    written = archive.select(*ARCHIVE_LAYOUT, F.lit(1).alias("archived_rows"))
-    ledger = expected.unionByName(written, allowMissingColumns=True)
-    counts = [name for name in ledger.columns if name not in ARCHIVE_LAYOUT]
-    sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts)
-    return ledger.groupBy(*ARCHIVE_LAYOUT).agg(*sums)
+    same_hit = Window.partitionBy(*HIT_COLUMNS).orderBy(archived.desc(), *others)
+    uncancelled = F.sum(F.when(archived, -copies).otherwise(copies)).over(same_hit)
+    surplus = F.least(copies, F.greatest(uncancelled, F.lit(0)))
+    return variants.withColumn("surplus", surplus).where(~archived)

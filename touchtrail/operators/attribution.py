@@ -11,9 +11,17 @@ from touchtrail.functions.channels import DIRECT_CHANNEL
 from touchtrail.functions.goals import PLAIN_GOAL, is_plain
 from touchtrail.functions.text import trim_blanks
 from touchtrail.functions.times import WEEK_MS, month_of, utc_day
-from touchtrail.operators.journeys import CLIENT, JOURNEY, TOUCH_ORDER, cut_journeys, journey_length
+from touchtrail.operators.journeys import (
+    CLIENT,
+    JOURNEY,
+    TOUCH_ORDER,
+    cut_journeys,
+    journey_length,
+    leads_to_conversion,
+)
 from touchtrail.operators.skew import lookup_join
 from touchtrail.study import Study
+from touchtrail.workspace import checkpointed
 
 
 def channel_roles(steps: DataFrame) -> DataFrame:
@@ -22,7 +30,7 @@ def channel_roles(steps: DataFrame) -> DataFrame:
         steps.where("converted")
         .groupBy(*JOURNEY, "channel")
         .agg(
-            F.bool_or(F.col("step") == 1).alias("first_touch"),
+            F.bool_or("is_first").alias("first_touch"),
             F.bool_or("is_conversion").alias("last_touch"),
             F.bool_or(~F.col("is_conversion")).alias("assisted"),
         )
@@ -117,20 +125,23 @@ def goal_value_credit(hits: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Linear credit, in conversions and in money, for every goal that has a value.
 
     ``hits`` are usable hits of any goal. Each valued goal has journeys of its own, which the plain
-    touches all serve.
+    touches all serve; a touch is repeated only for the goals that its client goes on to reach.
     """
     valued = catalogue.where((F.col("value_cents") > 0) & (F.col("goal") != PLAIN_GOAL))
-    targets = valued.select("projectid", F.col("goal").alias("target"))
+    targets = (
+        lookup_join(hits, valued, ["projectid", "goal"], "semi")
+        .groupBy(*CLIENT, F.col("goal").alias("target"))
+        .agg(F.max("hittimestamp").alias("last_conversion_ms"))
+    )
     keys = (*CLIENT, "target")
     touches = (
-        lookup_join(hits, targets, ["projectid"])
-        .where(is_plain() | (F.col("goal") == F.col("target")))
+        lookup_join(hits, targets, CLIENT)
+        .where(leads_to_conversion() & (is_plain() | (F.col("goal") == F.col("target"))))
         .withColumn("is_conversion", ~is_plain())
         .select(*keys, *TOUCH_ORDER)
     )
     credits = (
-        cut_journeys(touches, keys)
-        .where("converted")
+        cut_journeys(checkpointed(touches), keys)
         .groupBy("projectid", F.col("target").alias("goal"), "channel")
         .agg(F.sum(1 / journey_length()).alias("credit"))
     )
@@ -148,7 +159,7 @@ def latest_costs(costs: DataFrame) -> DataFrame:
     """Each billing line as it was last restated, with its channel trimmed like a hit's."""
     line = F.struct("projectid", "cost_date", "channel", "amount_cents")
     latest = costs.groupBy("cost_id").agg(F.max_by(line, "reported_at").alias("line"))
-    channel = F.nullif(trim_blanks("channel"), F.lit(""))
+    channel = F.nullif(trim_blanks(F.col("channel")), F.lit(""))
     return latest.select("line.*").withColumn("channel", channel)
 
 

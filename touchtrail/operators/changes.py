@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchtrail.operators.journeys import CLIENT, TOUCH_ORDER, cut_journeys
+from touchtrail.operators.journeys import CLIENT, TOUCH_ORDER, cut_journeys, is_unsettled
 from touchtrail.operators.skew import lookup_join
 from touchtrail.sources.versioned import DELETED
 from touchtrail.workspace import checkpointed
@@ -41,8 +41,7 @@ def reopened_steps(touches: DataFrame, changed_hits: DataFrame) -> DataFrame:
     """
     earliest = changed_hits.groupBy(*CLIENT).agg(F.min("hittimestamp").alias("changed_ms"))
     affected = lookup_join(touches.select(*CLIENT, *TOUCH_ORDER, "signs"), earliest, CLIENT)
-    is_unsettled = F.isnull("settled_ms") | (F.col("hittimestamp") > F.col("settled_ms"))
-    reopened = checkpointed(with_settled_time(affected).where(is_unsettled))
+    reopened = checkpointed(with_settled_time(affected).where(is_unsettled()))
     return cut_journeys(reopened.withColumn("sign", F.explode("signs")), SIGNED_CLIENT)
 
 

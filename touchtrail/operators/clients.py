@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchtrail.functions.channels import is_site_hit
 from touchtrail.functions.times import MINUTE_MS, time_cell, utc_day, utc_month
 from touchtrail.operators.journeys import CLIENT, TOUCH_ORDER
-from touchtrail.operators.skew import lookup_join
+from touchtrail.operators.skew import Lookup, lookup_join
 from touchtrail.workspace import checkpointed
 
 
@@ -94,24 +94,21 @@ def funnel(hits: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 def _funnel_arrivals(goal_hits: DataFrame, depth: int) -> DataFrame:
-    """One row per client and level reached. Each level needs the arrival times of the one before."""
+    """One row per client and level reached. A level needs the arrival times at the one before."""
     goal_hits = checkpointed(goal_hits)
-    arrivals: list[DataFrame] = []
+    time, since_ms = F.col("hittimestamp"), F.col("arrival_ms")
+    levels: list[Lookup] = []
     for level in range(1, depth + 1):
-        candidates = goal_hits.where(F.col("level") == level)
-        if arrivals:
-            before = arrivals[-1].select(*CLIENT, F.col("arrival_ms").alias("since_ms"))
-            candidates = lookup_join(candidates, before, CLIENT)
-            candidates = candidates.where(F.col("hittimestamp") >= F.col("since_ms"))
+        candidates = goal_hits.where(F.col("level") == level).drop("level")
+        if levels:
+            candidates = levels[-1].join(candidates, CLIENT).where(time >= since_ms)
         else:
-            candidates = candidates.withColumn("since_ms", F.lit(None).cast("bigint"))
-        arrivals.append(
-            candidates.groupBy(*CLIENT, "level").agg(
-                F.min("hittimestamp").alias("arrival_ms"),
-                F.min(F.col("hittimestamp") - F.col("since_ms")).alias("wait_ms"),
-            )
+            candidates = candidates.withColumn("arrival_ms", F.lit(None).cast("bigint"))
+        arrivals = candidates.groupBy(*CLIENT).agg(
+            F.min(time).alias("arrival_ms"), F.min(time - since_ms).alias("wait_ms")
         )
-    return reduce(DataFrame.unionByName, arrivals)
+        levels.append(Lookup(arrivals.withColumn("level", F.lit(level))))
+    return reduce(DataFrame.unionByName, (arrivals.table for arrivals in levels))
 
 
 def repeat_cohorts(touches: DataFrame) -> DataFrame:

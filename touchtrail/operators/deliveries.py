@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from touchtrail.functions.goals import goal_or_plain
 from touchtrail.functions.text import parse_integer
-from touchtrail.operators.skew import lookup_join
+from touchtrail.operators.skew import Lookup, lookup_join
+from touchtrail.operators.touches import MOMENT, moment_hash
 from touchtrail.sources.hits import HIT_COLUMNS, HIT_SCHEMA, NUMBER_COLUMNS
 from touchtrail.workspace import checkpointed
 
@@ -64,29 +65,51 @@ def as_merged_table(hits: DataFrame) -> DataFrame:
     )
 
 
+def winning_lines(lines: DataFrame, **extra: Column) -> DataFrame:
+    """Per hit the latest of its mergeable lines, with any ``extra`` aggregates over all of them.
+
+    A hit is its project, client, time, platform and goal.
+    """
+    values = [name for name in HIT_COLUMNS if name not in _REQUIRED]
+    winners = lines.groupBy(*_REQUIRED, goal_or_plain()).agg(
+        F.max(F.struct(*_LINE_AGE, *values)).alias("line"),
+        *(aggregate.alias(name) for name, aggregate in extra.items()),
+    )
+    return winners.select(*_REQUIRED, "line.*", *extra)
+
+
+def mark_replaced(hits: DataFrame, winners: DataFrame) -> DataFrame:
+    """Add ``replaced``: whether one of the winning lines is a version of the hit."""
+    delivered = _with_identity(winners).select(*_IDENTITY, F.lit(True).alias("replaced"))
+    marked = lookup_join(_with_identity(hits), delivered, _IDENTITY, "left")
+    return marked.select(*hits.columns, F.isnotnull("replaced").alias("replaced"))
+
+
 def merge_lines(table: DataFrame, lines: DataFrame) -> DataFrame:
     """Merge mergeable ``lines`` into ``table``; per hit the latest line ever merged wins.
 
-    A hit is its project, client, time, platform and goal. All stored copies of a delivered hit give
-    way to one row. Merging lines again, or in batches in any order, gives the same table.
+    All stored copies of a delivered hit give way to one row. Merging lines again, or in batches in
+    any order, gives the same table.
     """
-    keyed = table.withColumn("goal_key", goal_or_plain())
-    originals = keyed.where(F.col("outcome") == KEPT)
-    versions = keyed.where(F.col("outcome") != KEPT).unionByName(
-        lines.withColumns({"goal_key": goal_or_plain(), "outcome": F.lit(INSERTED)})
-    )
-    values = [name for name in HIT_COLUMNS if name not in _IDENTITY]
+    lines = lines.withColumn("outcome", F.lit(INSERTED))
+    # Only rows that share a moment with a line can change. The others are copied as they are.
+    delivered = Lookup(lines.select(moment_hash()).distinct())
+    hashed = table.select("*", moment_hash())
+    untouched = delivered.join(hashed, [MOMENT], "anti").drop(MOMENT)
+    touched = checkpointed(delivered.join(hashed, [MOMENT], "semi").drop(MOMENT))
+
+    is_original = F.col("outcome") == KEPT
+    # An original row has no line, so it loses against every line and only tells that the hit existed.
     winners = checkpointed(
-        versions.groupBy(*_IDENTITY).agg(
-            F.max(F.struct(*_LINE_AGE, *values)).alias("line"),
-            F.bool_or(F.col("outcome") == UPDATED).alias("updated_before"),
-        )
-    )
-    delivered = winners.select(*_IDENTITY, F.lit(True).alias("replaced"))
-    marked = lookup_join(originals, delivered, _IDENTITY, "left")
-    replaced = marked.where("replaced").select(*_IDENTITY, "replaced").distinct()
-    outcome = F.when(F.col("replaced") | F.col("updated_before"), UPDATED).otherwise(INSERTED)
-    merged = winners.join(replaced, list(_IDENTITY), "left").select(
-        *_REQUIRED, "line.*", outcome.alias("outcome")
+        winning_lines(touched.unionByName(lines), existed=F.bool_or(F.col("outcome") != INSERTED))
+        .where(F.isnotnull("line_id"))
+        .withColumn("outcome", F.when(F.col("existed"), UPDATED).otherwise(INSERTED))
+        .drop("existed")
     )
-    return marked.where(F.isnull("replaced")).select(*table.columns).unionByName(merged)
+    spared = mark_replaced(touched.where(is_original), winners.where(F.col("outcome") == UPDATED))
+    survivors = spared.where(~F.col("replaced")).drop("replaced")
+    return untouched.unionByName(survivors).unionByName(winners)
+
+
+def _with_identity(hits: DataFrame) -> DataFrame:
+    return hits.withColumn("goal_key", goal_or_plain())

@@ -9,6 +9,8 @@ from touchtrail.workspace import checkpointed
 
 PERSON = ("person_id", "projectid")
 
+_COOKIE = ("projectid", "cookie")
+
 
 def cookie_owners(matches: DataFrame) -> DataFrame:
     """The ``person_id`` of each matched cookie that is not itself its person's smallest id.
@@ -58,9 +60,9 @@ def person_paths(touches: DataFrame, matches: DataFrame) -> DataFrame:
 
 def _shorten_links(links: DataFrame) -> DataFrame:
     """One pass: a cookie's best link skips to its grandparent, and its other links join parents."""
-    smallest = links.groupBy("projectid", "cookie").agg(F.min("parent").alias("smallest"))
-    lookup = Lookup(smallest, ["projectid", "cookie"])
-    by_parent = lookup.join(links).select(
+    smallest = links.groupBy(*_COOKIE).agg(F.min("parent").alias("smallest"))
+    lookup = Lookup(smallest)
+    by_parent = lookup.join(links, _COOKIE).select(
         "projectid",
         F.col("cookie").alias("child"),
         F.col("smallest").alias("best_parent"),
@@ -70,7 +72,7 @@ def _shorten_links(links: DataFrame) -> DataFrame:
     near = F.when(is_best, F.col("child")).otherwise(F.col("best_parent"))
     far = F.coalesce("smallest", "cookie")
     return (
-        lookup.join(by_parent, "left")
+        lookup.join(by_parent, _COOKIE, "left")
         .where(near != far)
         .groupBy("projectid", F.greatest(near, far).alias("cookie"), F.least(near, far).alias("parent"))
         .agg(F.bool_or(~is_best | F.isnotnull("smallest")).alias("moved"))

@@ -11,16 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchtrail.functions.paths import marked, path_text, timeline_text
-from touchtrail.functions.times import utc_day
+from touchtrail.functions.times import in_span, utc_day
 from touchtrail.operators.timelines import (
     POSITION,
     Scan,
-    first_after,
     last_before,
     position_after,
     position_before,
     scan_timelines,
     sum_before,
+    time_after,
+    time_before,
 )
 
 # The cookie comes first because Spark sorts fastest when the leading key tells most rows apart.
@@ -30,6 +31,9 @@ JOURNEY = (*CLIENT, "journey_no")
 # Within a millisecond plain touches precede the conversion that they led to.
 TOUCH_ORDER = ("hittimestamp", "is_conversion", "channel")
 
+# Stands for the end of a journey where a channel is expected. No channel is empty.
+_CUT = ""
+
 
 def cut_journeys(
     touches: DataFrame,
@@ -45,7 +49,7 @@ def cut_journeys(
     ``converted``               whether the journey ends in a conversion
     ``conversion_ms``           the time of that conversion; null in an open journey
     ``steps_left``              touches that follow up to the conversion; null in an open journey
-    ``is_last``                 whether the touch ends its journey
+    ``is_first``, ``is_last``   whether the touch opens its journey, and whether it ends it
     ``previous_channel``        channel of the step before; null at step 1
     ``previous_conversion_ms``  when the client's journey before this one ended
     ``next_ms``                 time of the client's next touch, in whichever journey
@@ -61,24 +65,53 @@ def cut_journeys(
         earlier_cuts=sum_before(converts.cast("int")),
         last_cut=position_before(converts),
         next_cut=position_after(converts),
-        next_cut_ms=first_after(F.when(converts, time)),
-        previous_channel=last_before(F.col("channel")),
-        previous_conversion_ms=last_before(F.when(converts, time)),
-        next_ms=first_after(time),
+        next_cut_ms=time_after(converts),
+        channel_before=last_before(F.when(converts, _CUT).otherwise(F.col("channel"))),
+        previous_conversion_ms=time_before(converts),
+        next_ms=time_after(F.lit(True)),
         **scans,
     )
-    step = position - F.coalesce("last_cut", F.lit(0))
+    previous_channel = F.nullif("channel_before", F.lit(_CUT))
     return scanned.withColumns(
         {
             "journey_no": F.col("earlier_cuts") + 1,
-            "step": step,
+            "step": position - F.zeroifnull("last_cut"),
             "converted": converts | F.isnotnull("next_cut_ms"),
             "conversion_ms": F.when(converts, time).otherwise(F.col("next_cut_ms")),
             "steps_left": F.when(converts, 0).otherwise(F.col("next_cut") - position),
+            "is_first": previous_channel.isNull(),
             "is_last": converts | F.isnull("next_ms"),
-            "previous_channel": F.when(step > 1, F.col("previous_channel")),
+            "previous_channel": previous_channel,
         }
-    ).drop("earlier_cuts", "last_cut", "next_cut", "next_cut_ms")
+    ).drop("earlier_cuts", "last_cut", "next_cut", "next_cut_ms", "channel_before")
+
+
+def conversion_spans(
+    conversions: DataFrame, keys: Sequence[str], start_ms: int | Column, finish_ms: int | Column
+) -> DataFrame:
+    """Per client, where the journeys that convert from ``start_ms`` on begin and end.
+
+    Conversions are few among the touches, so a report finds these bounds first and then shuffles
+    only the touches between them. ``settled_ms`` is the last conversion before ``start_ms``, if any,
+    and ``in_cohort`` tells whether one lies in ``[start_ms, finish_ms)``.
+    """
+    time = F.col("hittimestamp")
+    return conversions.groupBy(*keys).agg(
+        F.count("*").alias("span_rows"),
+        F.bool_or(in_span(start_ms, finish_ms)).alias("in_cohort"),
+        F.max(F.when(time < start_ms, time)).alias("settled_ms"),
+        F.max(time).alias("last_conversion_ms"),
+    )
+
+
+def is_unsettled() -> Column:
+    """Whether a touch comes after the conversion at its client's ``settled_ms``."""
+    return F.isnull("settled_ms") | (F.col("hittimestamp") > F.col("settled_ms"))
+
+
+def leads_to_conversion() -> Column:
+    """Whether a touch comes no later than its client's ``last_conversion_ms``."""
+    return F.col("hittimestamp") <= F.col("last_conversion_ms")
 
 
 def journey_length() -> Column:

@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 
 from touchtrail.functions.goals import reaches
 from touchtrail.functions.paths import split_steps
-from touchtrail.operators.journeys import cut_journeys, spell_journeys
-from touchtrail.operators.skew import lookup_join
-from touchtrail.operators.timelines import first_after, last_before
+from touchtrail.operators.journeys import (
+    TOUCH_ORDER,
+    conversion_spans,
+    cut_journeys,
+    is_unsettled,
+    leads_to_conversion,
+    spell_journeys,
+)
+from touchtrail.operators.skew import Lookup, lookup_join
 from touchtrail.operators.touches import as_touches, is_attributable
 from touchtrail.scope import ReportScope
 from touchtrail.workspace import checkpointed
@@ -24,54 +30,52 @@ class ScopeTally(NamedTuple):
     hits_set_aside: int
 
 
-def tally_scope(hits: DataFrame, scope: ReportScope) -> ScopeTally:
-    """Count the cohort, and the hits in scope that lack a client or a channel."""
-    converter = F.when(is_attributable() & scope.converts_in_window(), F.col("clientid"))
-    counts = hits.where(scope.covers()).agg(
-        F.count_distinct(converter), F.count_if(~is_attributable())
-    )
-    return ScopeTally(*counts.first())
+class Cohort:
+    """The clients who converted in a scope's window, and their paths.
 
+    A first pass reduces the conversions to one row per client. The second pass keeps only those
+    clients' touches since their last conversion before the window, so no others are sorted.
+    """
 
-def scoped_touches(hits: DataFrame, scope: ReportScope) -> DataFrame:
-    """The hits that can be steps of the report's paths, with their channel."""
-    return as_touches(hits.where(scope.covers() & is_attributable()), scope.goals)
+    def __init__(self, hits: DataFrame, scope: ReportScope) -> None:
+        self._touches = scoped_touches(hits, scope).select(*COOKIE, *TOUCH_ORDER)
+        # Hits without a client or a channel are counted in the same pass, under the null client.
+        counted = hits.where(scope.covers() & (reaches(scope.goals) | ~is_attributable()))
+        named = counted.withColumn("clientid", F.when(is_attributable(), F.col("clientid")))
+        spans = conversion_spans(named, COOKIE, scope.start_ms, scope.finish_ms)
+        self.spans = Lookup(spans.where(F.col("in_cohort") | F.isnull("clientid")))
 
+    def tally(self) -> ScopeTally:
+        """Count the cohort, and the hits in scope that lack a client or a channel."""
+        set_aside = F.zeroifnull(F.sum(F.when(F.isnull("clientid"), F.col("span_rows"))))
+        return ScopeTally(*self.spans.table.agg(F.count("clientid"), set_aside).first())
 
-def cohort_steps(hits: DataFrame, scope: ReportScope) -> DataFrame:
-    """All steps of the clients who converted in the window.
+    def touches(self) -> DataFrame:
+        """All touches in scope of the cohort's clients."""
+        return self.spans.join(self._touches, COOKIE)
 
-    Membership is read off each timeline while it is cut, which spares a join with the cohort.
-    """
-    qualifies = F.when(scope.converts_in_window(), True)
-    steps = cut_journeys(
-        scoped_touches(hits, scope).withColumn("qualifies", qualifies),
-        COOKIE,
-        qualified_before=last_before(F.col("qualifies")),
-        qualified_after=first_after(F.col("qualifies")),
-    )
-    flags = ("qualifies", "qualified_before", "qualified_after")
-    return steps.where(F.coalesce(*flags)).drop(*flags)
+    def kept_touches(self) -> DataFrame:
+        """The touches, less those of journeys that had converted before the window began."""
+        return self.touches().where(is_unsettled())
 
+    def journeys(self) -> DataFrame:
+        """The successes from the start on, and each client's open remainder, if it has one."""
+        return spell_journeys(cohort_steps(self.kept_touches()), COOKIE)
 
-def without_earlier_journeys(steps: DataFrame, scope: ReportScope) -> DataFrame:
-    """Drop the journeys that had converted before the window began."""
-    return steps.where(~F.col("converted") | (F.col("conversion_ms") >= scope.start_ms))
+    def timelines(self) -> DataFrame:
+        """Per conversion from the start on: ``clientid``, ``user_path`` and ``timeline``."""
+        steps = cohort_steps(self.kept_touches().where(leads_to_conversion()))
+        return spell_journeys(steps, COOKIE).select("clientid", "user_path", "timeline")
 
 
-def cohort_journeys(hits: DataFrame, scope: ReportScope) -> DataFrame:
-    """The cohort's successes from the start on, and each client's open remainder, if any."""
-    return spell_journeys(without_earlier_journeys(cohort_steps(hits, scope), scope), COOKIE)
+def scoped_touches(hits: DataFrame, scope: ReportScope) -> DataFrame:
+    """The hits that can be steps of the report's paths, with their channel."""
+    return as_touches(hits.where(scope.covers() & is_attributable()), scope.goals)
 
 
-def path_timelines(hits: DataFrame, scope: ReportScope) -> DataFrame:
-    """One row per conversion from the start on: ``clientid``, ``user_path`` and ``timeline``."""
-    if scope.open_ended:
-        steps = cohort_steps(hits, scope)
-    else:
-        steps = cut_journeys(scoped_touches(hits, scope), COOKIE)
-    successes = spell_journeys(steps.where(F.col("conversion_ms") >= scope.start_ms), COOKIE)
-    return successes.select("clientid", "user_path", "timeline")
+def cohort_steps(touches: DataFrame) -> DataFrame:
+    """Cut a cohort's touches. They are few, so they are stored rather than picked out again."""
+    return cut_journeys(checkpointed(touches.select(*COOKIE, *TOUCH_ORDER)), COOKIE)
 
 
 def path_frequencies(timelines: DataFrame) -> DataFrame:

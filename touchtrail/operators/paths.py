@@ -14,7 +14,7 @@ from touchtrail.operators.journeys import (
     spell_journeys,
 )
 from touchtrail.operators.skew import lookup_join, with_totals
-from touchtrail.operators.timelines import last_before, scan_timelines, sum_before
+from touchtrail.operators.timelines import scan_timelines, sum_before, time_before
 from touchtrail.scope import NO_PRODUCT
 from touchtrail.workspace import checkpointed
 
@@ -167,7 +167,7 @@ def first_touch_by_lookback(
 
     The first touch within reach knows how many follow it, so it alone stands for the journey.
     """
-    steps = cut_journeys(touches, previous_ms=last_before(F.col("hittimestamp")))
+    steps = cut_journeys(touches, previous_ms=time_before(F.lit(True)))
     horizon_ms = F.col("conversion_ms") - F.col("lookback_days").cast("bigint") * DAY_MS
     shortened = F.col("step") > 1
     return (
@@ -188,7 +188,7 @@ def survival_curve(steps: DataFrame, observed_until_ms: int) -> DataFrame:
     """The Kaplan-Meier chance that a journey is still unconverted after so many days."""
     age_ms = F.coalesce("conversion_ms", F.lit(observed_until_ms)) - F.col("hittimestamp")
     days = (
-        steps.where(F.col("step") == 1)
+        steps.where("is_first")
         .groupBy("projectid", F.floor(age_ms / DAY_MS).cast("int").alias("lag_days"))
         .agg(
             F.count_if("converted").alias("conversions"),

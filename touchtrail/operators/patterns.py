@@ -100,25 +100,27 @@ def _grow_patterns(
     sequences: DataFrame, min_journeys: int, one_in: int, longest: int | None = None
 ) -> DataFrame:
     """All frequent subsequences as ``channels``, with their weights and their project's totals."""
-    projects = Lookup(_alphabets(sequences, min_journeys, one_in), ["projectid"])
+    projects = Lookup(_alphabets(sequences, min_journeys, one_in))
 
     # A suffix is what follows a pattern's earliest occurrence in a sequence, as alphabet positions.
     letters = F.transform("channels", lambda c: F.array_position("alphabet", c).cast("int"))
-    suffixes = projects.join(sequences).withColumn("suffix", F.array_remove(letters, 0))
+    spelled = projects.join(sequences, ["projectid"])
+    suffixes = spelled.withColumn("suffix", F.array_remove(letters, 0))
     patterns = projects.table.withColumn("pattern", F.array().cast("array<int>"))
     found = []
     for length in count(1):
         extended = _merged(suffixes).withColumn("letter", F.explode(F.array_distinct("suffix")))
-        frequent = Lookup(_frequent_extensions(patterns, extended), ["prefix_id", "letter"])
+        frequent = Lookup(_frequent_extensions(patterns, extended))
         patterns = frequent.table
         found.append(patterns.select("projectid", "pattern", "weights.*"))
         if length == longest or not frequent.row_count:
             break
         rest = F.slice("suffix", F.array_position("suffix", F.col("letter")) + 1, F.size("suffix"))
-        suffixes = frequent.join(extended).withColumn("suffix", rest)
+        suffixes = frequent.join(extended, ["prefix_id", "letter"]).withColumn("suffix", rest)
 
     channels = F.transform("pattern", lambda letter: F.element_at("alphabet", letter))
-    return projects.join(reduce(DataFrame.unionByName, found)).withColumn("channels", channels)
+    everything = reduce(DataFrame.unionByName, found)
+    return projects.join(everything, ["projectid"]).withColumn("channels", channels)
 
 
 def _alphabets(sequences: DataFrame, min_journeys: int, one_in: int) -> DataFrame:

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchtrail.functions.channels import channel_or_null, has_channel
-from touchtrail.functions.goals import is_touch, reaches
+from touchtrail.functions.goals import is_touch
 from touchtrail.functions.paths import STEP_SEPARATOR
-from touchtrail.functions.times import MINUTE_MS, in_span, utc_day
-from touchtrail.operators.journeys import CLIENT
+from touchtrail.functions.times import MINUTE_MS, utc_day
+from touchtrail.operators.journeys import CLIENT, is_unsettled, leads_to_conversion
+from touchtrail.operators.path_reports import COOKIE, Cohort
 from touchtrail.operators.skew import lookup_join
 from touchtrail.operators.timelines import in_overlapping_blocks
 from touchtrail.operators.touches import is_attributable
@@ -26,7 +27,7 @@ def fault_profile(hits: DataFrame, study: Study) -> DataFrame:
     faults = {
         "no_client": F.isnull("clientid"),
         "no_time": F.isnull("hittimestamp"),
-        "outside_window": ~in_span(study.lookback_ms, study.finish_ms),
+        "outside_window": ~study.in_period(),
         "no_channel": ~has_channel(),
         "has_separator": channel_or_null().contains(STEP_SEPARATOR),
     }
@@ -42,17 +43,6 @@ def fault_profile(hits: DataFrame, study: Study) -> DataFrame:
 
 def rule_waterfall(hits: DataFrame, scope: ReportScope) -> DataFrame:
     """How many hits and clients are left after each rule of the timeline export."""
-    time = F.col("hittimestamp")
-    cohort = (
-        hits.where(scope.covers() & is_attributable() & reaches(scope.goals))
-        .groupBy("clientid")
-        .agg(
-            F.bool_or(scope.in_window()).alias("in_cohort"),
-            F.max(F.when(time < scope.start_ms, time)).alias("cut_ms"),
-            F.max(time).alias("last_conversion_ms"),
-        )
-        .where("in_cohort")
-    )
     rules = {
         "read": F.lit(True),
         "window": scope.in_period(),
@@ -61,13 +51,12 @@ def rule_waterfall(hits: DataFrame, scope: ReportScope) -> DataFrame:
         "goal": is_touch(scope.goals),
         "valid": is_attributable(),
         "cohort": F.col("in_cohort"),
-        "trim": F.isnull("cut_ms") | (time > F.col("cut_ms")),
-        "paths": time <= F.col("last_conversion_ms"),
+        "trim": is_unsettled(),
+        "paths": leads_to_conversion(),
     }
     stops = (F.when(~rule.eqNullSafe(True), passed) for passed, rule in enumerate(rules.values()))
-    graded = lookup_join(hits, cohort, ["clientid"], "left").select(
-        "clientid", F.coalesce(*stops, F.lit(len(rules))).alias("passed")
-    )
+    with_spans = Cohort(hits, scope).spans.join(hits, COOKIE, "left")
+    graded = with_spans.select("clientid", F.coalesce(*stops, F.lit(len(rules))).alias("passed"))
     stages = list(enumerate(rules, start=1))
     per_client = graded.groupBy("clientid").agg(
         *(F.count_if(F.col("passed") >= number).alias(stage) for number, stage in stages)

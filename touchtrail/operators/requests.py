@@ -10,15 +10,25 @@ from touchtrail.functions.channels import channel_label
 from touchtrail.functions.goals import is_plain
 from touchtrail.functions.text import trim_blanks
 from touchtrail.functions.times import parse_midnight_ms
-from touchtrail.operators.journeys import TOUCH_ORDER, cut_journeys, spell_journeys
-from touchtrail.operators.skew import lookup_join
+from touchtrail.operators.journeys import (
+    CLIENT,
+    TOUCH_ORDER,
+    conversion_spans,
+    cut_journeys,
+    is_unsettled,
+    leads_to_conversion,
+    spell_journeys,
+)
+from touchtrail.operators.skew import Lookup, lookup_join
 from touchtrail.operators.touches import is_attributable
 from touchtrail.scope import GOAL_SEPARATOR, NAME_SEPARATOR, NO_PRODUCT
+from touchtrail.workspace import checkpointed
 
 ACCEPTED = "ok"
 
 _TEXT_ARGUMENTS = ("date_start", "date_finish", "product_name", "output_path")
 _LIST_ARGUMENTS = ("target_numbers", "source_platform")
+_CONDITIONS = ("start_ms", "finish_ms", "product_name", *_LIST_ARGUMENTS)
 _REQUEST_CLIENT = ("clientid", "request_id")
 
 
@@ -28,8 +38,8 @@ def check_requests(requests: DataFrame) -> DataFrame:
     Accepted requests also get ``start_ms``, ``finish_ms`` and the ``output_folder`` they ask for.
     """
     trimmed = requests.withColumns(
-        {name: trim_blanks(name) for name in _TEXT_ARGUMENTS}
-        | {"source_platform": F.transform("source_platform", lambda src: trim_blanks(src))}
+        {name: trim_blanks(F.col(name)) for name in _TEXT_ARGUMENTS}
+        | {"source_platform": F.transform("source_platform", trim_blanks)}
     )
     start_ms = parse_midnight_ms(F.col("date_start"))
     finish_ms = parse_midnight_ms(F.col("date_finish"))
@@ -61,20 +71,38 @@ def mark_overwritten(checked: DataFrame) -> DataFrame:
 
 
 def request_frequencies(hits: DataFrame, accepted: DataFrame, lookback_ms: int) -> DataFrame:
-    """``request_id``, ``user_path`` and ``count`` for all accepted requests, in one plan."""
+    """``request_id``, ``user_path`` and ``count`` for all accepted requests, in two passes.
+
+    A hit is repeated only for the requests in whose paths it ends up, not for all of its project.
+    """
+    requests = Lookup(accepted.select("request_id", "projectid", *_CONDITIONS))
     candidates = hits.where((F.col("hittimestamp") >= lookback_ms) & is_attributable())
-    paired = lookup_join(candidates.withColumn("channel", channel_label()), accepted, ["projectid"])
-    converts = ~is_plain() & F.array_contains("target_numbers", F.col("goal"))
+    candidates = candidates.withColumns({"channel": channel_label(), "is_conversion": ~is_plain()})
+    conversions = requests.join(candidates.where("is_conversion"), ["projectid"])
+    spans = conversion_spans(
+        conversions.where(_is_asked_for()),
+        (*CLIENT, "request_id"),
+        F.col("start_ms"),
+        F.col("finish_ms"),
+    )
+    in_spans = lookup_join(candidates, spans.where("in_cohort"), CLIENT).where(
+        is_unsettled() & leads_to_conversion()
+    )
+    touches = requests.join(in_spans, ["projectid", "request_id"]).where(_is_asked_for())
+    narrow = checkpointed(touches.select(*_REQUEST_CLIENT, *TOUCH_ORDER))
+    journeys = spell_journeys(cut_journeys(narrow, _REQUEST_CLIENT), _REQUEST_CLIENT)
+    return journeys.groupBy("request_id", "user_path").count()
+
+
+def _is_asked_for() -> Column:
+    """Whether a hit meets the conditions of the request that it is joined with."""
     product = F.col("product_name")
-    touches = paired.where(
+    return (
         (F.col("hittimestamp") < F.col("finish_ms"))
         & F.array_contains("source_platform", F.col("src"))
         & (product.isin(*NO_PRODUCT) | (F.col("ga_location") == product))
-        & (is_plain() | converts)
-    ).withColumn("is_conversion", converts)
-    narrow = touches.select(*_REQUEST_CLIENT, *TOUCH_ORDER, "start_ms")
-    steps = cut_journeys(narrow, _REQUEST_CLIENT).where(F.col("conversion_ms") >= F.col("start_ms"))
-    return spell_journeys(steps, _REQUEST_CLIENT).groupBy("request_id", "user_path").count()
+        & (is_plain() | F.array_contains("target_numbers", F.col("goal")))
+    )
 
 
 def _lacks_an_argument() -> Column:

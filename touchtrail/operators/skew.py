@@ -58,28 +58,27 @@ class Lookup:
     lookup rows of those keys are repeated.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(self, table: DataFrame) -> None:
         self.table = checkpointed(table)
-        self.keys = list(keys)
         self.row_count, size = self.table.agg(F.count("*"), F.sum(_row_bytes(table))).first()
         self._is_small = (size or 0) <= broadcast_bytes(table.sparkSession)
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """``rows`` joined with the table; ``how`` is inner, left, semi or anti."""
+    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """``rows`` joined with the table on ``keys``; ``how`` is inner, left, semi or anti."""
         if self._is_small:
-            return rows.join(F.broadcast(self.table), self.keys, how)
-        salts = _salts_per_key(KeyProbe(rows, self.keys))
+            return rows.join(F.broadcast(self.table), list(keys), how)
+        salts = _salts_per_key(KeyProbe(rows, keys))
         # The salt does not depend on the order of rows, so a task that is run again repeats it.
         salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
         repeated = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(repeated.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+        return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join ``rows``, whose keys may be heavy, with a ``Lookup`` that is needed only once."""
-    return Lookup(table, keys).join(rows, how)
+    return Lookup(table).join(rows, keys, how)
 
 
 def with_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
@@ -103,7 +102,7 @@ def repeat_rows(rows: DataFrame, times: str, *layout: str) -> DataFrame:
 
 def _row_bytes(table: DataFrame) -> Column:
     varying = [name for name, kind in table.dtypes if kind not in _FIXED_WIDTH_TYPES]
-    lengths = (F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in varying)
+    lengths = (F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in varying)
     return sum(lengths, F.lit(_FIELD_BYTES * len(table.columns)))
 
 

@@ -8,7 +8,7 @@ cuts. Ordinary keys are never sliced, so the rows are still shuffled and sorted
 
 from collections import Counter
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -31,12 +31,13 @@ class Scan:
     """A look along a timeline that leaves the current row out.
 
     ``over`` is the window function; it is applied to the rows of a slice and to the summaries of
-    the slices alike. ``summary`` aggregates a slice, and ``merge`` unites the two results.
+    the slices alike. ``summary`` aggregates a slice, given what its rows are ordered by, and
+    ``merge`` unites the result within a slice with the one carried in from the other slices.
     """
 
     value: Column
     over: Callable[[str, WindowSpec], Column]
-    summary: Callable[[str], Column]
+    summary: Callable[[str, Column], Column]
     merge: Callable[[Column, Column], Column] = F.coalesce
     is_position: bool = False
 
@@ -46,56 +47,51 @@ def sum_before(value: Column) -> Scan:
     return Scan(
         value,
         over=lambda name, window: F.sum(name).over(_earlier(window)),
-        summary=F.sum,
-        merge=lambda within, carried: F.coalesce(within, F.lit(0)) + F.coalesce(carried, F.lit(0)),
+        summary=lambda name, order: F.sum(name),
+        merge=lambda within, carried: F.zeroifnull(within) + F.zeroifnull(carried),
     )
 
 
-def last_before(value: Column) -> Scan:
-    """The nearest non-null ``value`` among the earlier rows."""
+def first_before(value: Column) -> Scan:
+    """The earliest non-null ``value`` among the earlier rows."""
     return Scan(
         value,
-        over=lambda name, window: F.last(name, ignorenulls=True).over(_earlier(window)),
-        summary=lambda name: F.max_by(name, _position_where(F.isnotnull(name))),
+        over=lambda name, window: F.first(name, ignorenulls=True).over(_earlier(window)),
+        summary=_first_value,
+        merge=lambda within, carried: F.coalesce(carried, within),
     )
 
 
-def recent_before(value: Column, count: int) -> Scan:
-    """``value`` of the ``count`` nearest earlier rows, as a list that ends with the nearest."""
-
-    def newest(values: Column) -> Column:
-        return F.reverse(F.slice(F.reverse(values), 1, count))
+def last_before(value: Column) -> Scan:
+    """The nearest non-null ``value`` among the earlier rows."""
+    return Scan(value, _nearest_earlier, _last_value)
 
-    def over(name: str, window: WindowSpec) -> Column:
-        return newest(F.flatten(F.collect_list(name).over(window.rowsBetween(-count, -1))))
 
-    def summary(name: str) -> Column:
-        return newest(F.flatten(F.sort_array(F.collect_list(F.struct(POSITION, name)))[name]))
+def first_after(value: Column) -> Scan:
+    """The nearest non-null ``value`` among the later rows."""
+    return Scan(value, _nearest_later, _first_value)
 
-    def merge(within: Column, carried: Column) -> Column:
-        return newest(F.concat(F.coalesce(carried, F.array()), within))
 
-    return Scan(F.array(value), over, summary, merge)
+def time_before(condition: Column) -> Scan:
+    """The time of the nearest earlier row that meets ``condition``."""
+    return Scan(F.when(condition, F.col("hittimestamp")), _nearest_earlier, _greatest_value)
 
 
-def first_after(value: Column) -> Scan:
-    """The nearest non-null ``value`` among the later rows."""
-    # A frame that is open towards the end costs quadratic time; lead does not.
-    return Scan(
-        value,
-        over=lambda name, window: F.expr(f"lead({name}) IGNORE NULLS").over(window),
-        summary=lambda name: F.min_by(name, _position_where(F.isnotnull(name))),
-    )
+def time_after(condition: Column) -> Scan:
+    """The time of the nearest later row that meets ``condition``."""
+    return Scan(F.when(condition, F.col("hittimestamp")), _nearest_later, _least_value)
 
 
 def position_before(condition: Column) -> Scan:
     """The position of the nearest earlier row that meets ``condition``."""
-    return replace(last_before(_position_where(condition)), is_position=True)
+    position = F.when(condition, F.col(POSITION))
+    return Scan(position, _nearest_earlier, _greatest_value, is_position=True)
 
 
 def position_after(condition: Column) -> Scan:
     """The position of the nearest later row that meets ``condition``."""
-    return replace(first_after(_position_where(condition)), is_position=True)
+    position = F.when(condition, F.col(POSITION))
+    return Scan(position, _nearest_later, _least_value, is_position=True)
 
 
 def scan_timelines(
@@ -123,7 +119,7 @@ def scan_timelines(
         scan.merge(_shifted(name, scan, offset), F.col(f"_carried_{name}")).alias(name)
         for name, scan in scans.items()
     )
-    return local.join(_carries(local, keys, scans), parts, "left").select(
+    return local.join(_carries(local, keys, order, scans), parts, "left").select(
         *rows.columns, (F.col(POSITION) + offset).alias(POSITION), *merged
     )
 
@@ -144,8 +140,30 @@ def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _position_where(condition: Column) -> Column:
-    return F.when(condition, F.col(POSITION))
+def _nearest_earlier(name: str, window: WindowSpec) -> Column:
+    return F.last(name, ignorenulls=True).over(_earlier(window))
+
+
+def _nearest_later(name: str, window: WindowSpec) -> Column:
+    """A frame that is open towards the end costs quadratic time; ``lead`` does not."""
+    return F.expr(f"lead({name}) IGNORE NULLS").over(window)
+
+
+def _first_value(name: str, order: Column) -> Column:
+    return F.min_by(name, F.when(F.isnotnull(name), order))
+
+
+def _last_value(name: str, order: Column) -> Column:
+    return F.max_by(name, F.when(F.isnotnull(name), order))
+
+
+def _least_value(name: str, order: Column) -> Column:
+    """The first of values that rise along the timeline, which Spark finds without sorting."""
+    return F.min(name)
+
+
+def _greatest_value(name: str, order: Column) -> Column:
+    return F.max(name)
 
 
 def _shifted(name: str, scan: Scan, offset: Column) -> Column:
@@ -153,10 +171,13 @@ def _shifted(name: str, scan: Scan, offset: Column) -> Column:
     return F.col(name) + offset if scan.is_position else F.col(name)
 
 
-def _carries(local: DataFrame, keys: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
-    """Per slice of a heavy key: the number of rows before it and each scan over the other slices."""
+def _carries(
+    local: DataFrame, keys: Sequence[str], order: Sequence[str], scans: dict[str, Scan]
+) -> DataFrame:
+    """Per slice of a heavy key: how many rows precede it, and each scan over the other slices."""
     slices = Window.partitionBy(*keys).orderBy(_SLICE)
-    summaries = (scan.summary(f"_{name}").alias(name) for name, scan in scans.items())
+    place = F.struct(*order)
+    summaries = (scan.summary(f"_{name}", place).alias(name) for name, scan in scans.items())
     carried = (scan.over(name, slices).alias(f"_carried_{name}") for name, scan in scans.items())
     return (
         local.where(F.isnotnull(_SLICE))

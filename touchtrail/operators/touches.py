@@ -5,17 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchtrail.functions.channels import (
-    channel_fault,
-    channel_label,
-    channel_or_error,
-    channel_or_null,
-    has_channel,
-)
+from touchtrail.functions.channels import channel_fault, channel_label, channel_or_null, has_channel
 from touchtrail.functions.goals import is_touch, reaches
-from touchtrail.functions.times import in_span
 from touchtrail.study import Study
 
+MOMENT = "moment"
+
+
+def moment_hash() -> Column:
+    """Eight bytes that all versions of a hit share. They pick the rows worth comparing in full."""
+    return F.xxhash64("projectid", "clientid", "hittimestamp").alias(MOMENT)
+
 
 def is_attributable() -> Column:
     """Whether the hit has the client and the channel that a path needs. Never null."""
@@ -24,14 +24,13 @@ def is_attributable() -> Column:
 
 def is_usable(study: Study) -> Column:
     """Whether the hit is attributable, belongs to a project and lies in the study's span."""
-    in_study = F.isnotnull("hittimestamp") & in_span(study.lookback_ms, study.finish_ms)
+    in_study = F.isnotnull("hittimestamp") & study.in_period()
     return F.isnotnull("projectid") & in_study & is_attributable()
 
 
-def label_hits(hits: DataFrame, study: Study, strict: bool = False) -> DataFrame:
-    """Every hit with ``channel`` and ``usable``. If ``strict``, a missing channel is an error."""
-    channel = channel_or_error() if strict else channel_or_null()
-    return hits.withColumns({"channel": channel, "usable": is_usable(study)})
+def label_hits(hits: DataFrame, study: Study) -> DataFrame:
+    """Every hit with its ``channel``, null if it has none, and whether it is ``usable``."""
+    return hits.withColumns({"channel": channel_or_null(), "usable": is_usable(study)})
 
 
 def hits_without_channel(hits: DataFrame) -> DataFrame:

@@ -3,12 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchtrail.operators.archive import (
-    ARCHIVE_LAYOUT,
-    archive_rows,
-    closing_balance,
-    reconcile_exports,
-)
+from touchtrail.operators.archive import ARCHIVE_LAYOUT, MonthClose
 from touchtrail.operators.deliveries import (
     MERGED_SCHEMA,
     as_merged_table,
@@ -49,13 +44,15 @@ def hit_channels(
 ) -> DataFrame:
     """Label every hit with its channel and tell whether it can enter a path.
 
-    Hits without a channel are copied to ``quarantine`` with the reason. If ``strict``, reading the
-    result fails at the first of them.
+    Hits without a channel are copied to ``quarantine`` with the reason. If ``strict``, the job then
+    stops with an error if there is any.
     """
     output = output or fresh_folder(spark, "channels")
     hits = read_all_hits(spark, data_dir)
-    write_table(hits_without_channel(hits), f"{output}/quarantine")
-    return label_hits(hits, study, strict).select(
+    quarantine = write_table(hits_without_channel(hits), f"{output}/quarantine")
+    if strict and (hit := quarantine.first()):
+        raise ValueError(f"a hit has no channel ({hit.reason}); see {output}/quarantine")
+    return label_hits(hits, study).select(
         "projectid", "clientid", "hittimestamp", "goal", "src", "channel", "usable"
     )
 
@@ -79,7 +76,7 @@ def delivery_upsert(spark: SparkSession, data_dir: str, output: str | None = Non
     table = VersionedTable(spark, f"{output}/hits", MERGED_SCHEMA)
     if table.latest_version() is None:
         table.replace(as_merged_table(read_table(spark, data_dir, CURRENT)), version=0)
-    typed = type_lines(read_table(spark, data_dir, DELIVERIES))
+    typed = checkpointed(type_lines(read_table(spark, data_dir, DELIVERIES)))
     write_table(quarantined_lines(typed, rejection_reason()).distinct(), f"{output}/quarantine")
     table.replace(merge_lines(table.read(), mergeable_lines(typed)), table.latest_version() + 1)
     return table.read().select(*HIT_COLUMNS, "outcome")
@@ -94,6 +91,5 @@ def month_close_archive(spark: SparkSession, data_dir: str, output: str | None =
     output = output or fresh_folder(spark, "archive")
     inputs = hit_paths(data_dir)
     refuse_output_over_input(spark, output, inputs)
-    history, current = (read_hit_files(spark, location) for location in inputs)
-    reconciled = checkpointed(reconcile_exports(history, current))
-    return closing_balance(reconciled, write_table(archive_rows(reconciled), output, ARCHIVE_LAYOUT))
+    close = MonthClose(*(read_hit_files(spark, location) for location in inputs))
+    return close.balance(write_table(close.archive_rows(), output, ARCHIVE_LAYOUT))

@@ -8,13 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchtrail.operators.path_reports import (
+    Cohort,
     cohort_hits,
-    cohort_journeys,
     converter_profiles,
     path_frequencies,
     path_shares,
-    path_timelines,
-    tally_scope,
     unfold_timelines,
 )
 from touchtrail.scope import DEFAULT_SCOPE, ReportScope
@@ -41,7 +39,7 @@ def run_timeline_export(
     spark: SparkSession, scope: ReportScope, inputs: Sequence[str], folder: str
 ) -> DataFrame:
     """Write each conversion's path and touch times as CSV, and return what was written."""
-    write_csv(path_timelines(_open_hits(spark, scope, inputs, folder), scope), folder)
+    write_csv(_find_cohort(spark, scope, inputs, folder).timelines(), folder)
     return read_csv(spark, folder, TIMELINE_SCHEMA)
 
 
@@ -56,8 +54,9 @@ def run_frequency_report(
     """Write the timeline export and, to ``output_prefix + scope.run_name``, the path counts."""
     report_folder = output_prefix + scope.run_name
     refuse_output_over_input(spark, report_folder, [timeline_folder])
-    hits = _open_hits(spark, scope, inputs, timeline_folder, report_folder)
-    timelines = checkpointed(path_timelines(hits, scope))
+    refuse_output_over_input(spark, timeline_folder, [report_folder])
+    cohort = _find_cohort(spark, scope, inputs, timeline_folder, report_folder)
+    timelines = checkpointed(cohort.timelines())
     write_csv(timelines, timeline_folder)
     report = path_frequencies(timelines)
     write_frequencies(report, report_folder, single_file)
@@ -72,7 +71,7 @@ def run_share_report(
     single_file: bool = True,
 ) -> DataFrame:
     """Write each path's successes, failures and share, the most successful path first."""
-    report = path_shares(cohort_journeys(_open_hits(spark, scope, inputs, folder), scope))
+    report = path_shares(_find_cohort(spark, scope, inputs, folder).journeys())
     write_report(report, folder, [F.desc_nulls_last("true"), "paths"], single_file)
     return report
 
@@ -146,16 +145,16 @@ def cohort_history_extract(
     return cohort_hits(read_all_hits(spark, data_dir), scope)
 
 
-def _open_hits(
+def _find_cohort(
     spark: SparkSession, scope: ReportScope, inputs: Sequence[str], *outputs: str
-) -> DataFrame:
-    """Read a run's input, once it is clear that the run will not overwrite it, and log its tally."""
+) -> Cohort:
+    """Read a run's input, once it is clear that the run will not overwrite it; log the tally."""
     for output in outputs:
         refuse_output_over_input(spark, output, inputs)
-    hits = read_hits(spark, inputs)
+    cohort = Cohort(read_hits(spark, inputs), scope)
     log.info(
         "%s: %d converting clients, %d hits set aside for lack of a client or a channel",
         scope.run_name,
-        *tally_scope(hits, scope),
+        *cohort.tally(),
     )
-    return hits
+    return cohort

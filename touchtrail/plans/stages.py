@@ -141,7 +141,7 @@ def ordered_touches(
     spark: SparkSession, data_dir: str, scope: ReportScope = DEFAULT_SCOPE
 ) -> DataFrame:
     """Number the touches of each client of the cohort in the order that paths follow."""
-    steps = reports.cohort_steps(read_all_hits(spark, data_dir), scope)
+    steps = reports.cohort_steps(_cohort(spark, data_dir, scope).touches())
     mark = conversion_mark().alias("conversion")
     return steps.select("clientid", POSITION, "hittimestamp", "channel", mark)
 
@@ -150,8 +150,8 @@ def lookback_trim(
     spark: SparkSession, data_dir: str, scope: ReportScope = DEFAULT_SCOPE
 ) -> DataFrame:
     """Keep the cohort's touches after each client's last conversion before the window."""
-    steps = _kept_steps(spark, data_dir, scope)
-    return steps.select("clientid", "hittimestamp", marked("channel").alias("channel_conv"))
+    touches = _cohort(spark, data_dir, scope).kept_touches()
+    return touches.select("clientid", "hittimestamp", marked("channel").alias("channel_conv"))
 
 
 def window_start_trim(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,13 +193,13 @@ def success_paths(
     spark: SparkSession, data_dir: str, scope: ReportScope = DEFAULT_SCOPE
 ) -> DataFrame:
     """List the cohort's paths that end in a conversion."""
-    journeys = reports.cohort_journeys(read_all_hits(spark, data_dir), scope)
+    journeys = _cohort(spark, data_dir, scope).journeys()
     return journeys.where("converted").select("clientid", "journey_no", "user_path")
 
 
 def fail_paths(spark: SparkSession, data_dir: str, scope: ReportScope = DEFAULT_SCOPE) -> DataFrame:
     """List what each client of the cohort did after its last conversion."""
-    journeys = reports.cohort_journeys(read_all_hits(spark, data_dir), scope)
+    journeys = _cohort(spark, data_dir, scope).journeys()
     return journeys.where(~F.col("converted")).select("clientid", "journey_no", "user_path")
 
 
@@ -207,7 +207,7 @@ def path_timeline(
     spark: SparkSession, data_dir: str, scope: ReportScope = DEFAULT_SCOPE
 ) -> DataFrame:
     """Pair each successful path with its times, without exporting them."""
-    return reports.path_timelines(read_all_hits(spark, data_dir), scope)
+    return _cohort(spark, data_dir, scope).timelines()
 
 
 def path_frequency(
@@ -229,7 +229,7 @@ def csv_report_roundtrip(
 
 def path_status(spark: SparkSession, data_dir: str, scope: ReportScope = SHARE_SCOPE) -> DataFrame:
     """List successes and failures together, one row per journey."""
-    journeys = reports.cohort_journeys(read_all_hits(spark, data_dir), scope)
+    journeys = _cohort(spark, data_dir, scope).journeys()
     return journeys.select(F.col("converted").alias("status"), F.col("user_path").alias("paths"))
 
 
@@ -244,7 +244,7 @@ def path_status_pivot(
     spark: SparkSession, data_dir: str, scope: ReportScope = SHARE_SCOPE
 ) -> DataFrame:
     """Count successes and failures side by side, per path."""
-    return reports.path_outcomes(reports.cohort_journeys(read_all_hits(spark, data_dir), scope))
+    return reports.path_outcomes(_cohort(spark, data_dir, scope).journeys())
 
 
 def date_bounds_millis(
@@ -268,9 +268,12 @@ def _cohort_hits(spark: SparkSession, data_dir: str, scope: ReportScope) -> Data
     return reports.cohort_hits(read_all_hits(spark, data_dir).where(scope.covers()), scope)
 
 
+def _cohort(spark: SparkSession, data_dir: str, scope: ReportScope) -> reports.Cohort:
+    return reports.Cohort(read_all_hits(spark, data_dir), scope)
+
+
 def _kept_steps(spark: SparkSession, data_dir: str, scope: ReportScope) -> DataFrame:
-    steps = reports.cohort_steps(read_all_hits(spark, data_dir), scope)
-    return reports.without_earlier_journeys(steps, scope)
+    return reports.cohort_steps(_cohort(spark, data_dir, scope).kept_touches())
 
 
 def _gather(steps: DataFrame, **values: Column) -> DataFrame:

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from touchtrail.functions.times import months_touched
 from touchtrail.operators.changes import AFTER, BEFORE, SIGNED_CLIENT, reopened_steps
-from touchtrail.operators.deliveries import as_merged_table, merge_lines, mergeable_lines, type_lines
+from touchtrail.operators.deliveries import (
+    mark_replaced,
+    mergeable_lines,
+    type_lines,
+    winning_lines,
+)
 from touchtrail.operators.journeys import converted_journeys
 from touchtrail.operators.paths import monthly_paths
 from touchtrail.operators.touches import study_touches
@@ -100,14 +105,16 @@ def late_hit_report_refresh(
 
 def _delivery_effects(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
     """The paths of the converted journeys that deliveries touch, signed as they were and are."""
-    current = read_table(spark, data_dir, CURRENT)
-    lines = mergeable_lines(type_lines(read_table(spark, data_dir, DELIVERIES)))
-    merged = merge_lines(as_merged_table(current), lines).select(*HIT_COLUMNS)
+    lines = mergeable_lines(checkpointed(type_lines(read_table(spark, data_dir, DELIVERIES))))
+    winners = checkpointed(winning_lines(lines.where(study.in_period())).select(*HIT_COLUMNS))
+    current = mark_replaced(read_table(spark, data_dir, CURRENT), winners)
+    unchanged = F.lit([BEFORE, AFTER])
+    current_signs = F.when(F.col("replaced"), F.lit([BEFORE])).otherwise(unchanged)
     hits = (
         read_table(spark, data_dir, HISTORY)
-        .withColumn("signs", F.lit([BEFORE, AFTER]))
-        .unionByName(current.withColumn("signs", F.lit([BEFORE])))
-        .unionByName(merged.withColumn("signs", F.lit([AFTER])))
+        .withColumn("signs", unchanged)
+        .unionByName(current.withColumn("signs", current_signs).drop("replaced"))
+        .unionByName(winners.withColumn("signs", F.lit([AFTER])))
     )
-    steps = reopened_steps(study_touches(hits, study), lines)
+    steps = reopened_steps(study_touches(hits, study), winners)
     return converted_journeys(steps, SIGNED_CLIENT).select(*PATH, "sign")

@@ -56,16 +56,20 @@ class ReportScope:
     def start_ms(self) -> int:
         return midnight_ms(self.start)
 
+    @property
+    def finish_ms(self) -> int:
+        return midnight_ms(self.finish)
+
     def in_window(self) -> Column:
         """Whether a hit lies in the reporting window."""
-        return in_span(self.start_ms, midnight_ms(self.finish))
+        return in_span(self.start_ms, self.finish_ms)
 
     def in_period(self) -> Column:
         """Whether a hit lies in the time from which paths are built."""
         first_ms = midnight_ms(self.lookback_start or self.start)
         if self.open_ended:
             return F.col("hittimestamp") >= first_ms
-        return in_span(first_ms, midnight_ms(self.finish))
+        return in_span(first_ms, self.finish_ms)
 
     def in_project(self) -> Column:
         return F.col("projectid") == self.project

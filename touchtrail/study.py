@@ -3,8 +3,10 @@
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark.sql import Column
+
 from touchtrail.functions.goals import PLAIN_GOAL
-from touchtrail.functions.times import midnight_ms
+from touchtrail.functions.times import in_span, midnight_ms
 
 
 @dataclass(frozen=True)
@@ -38,5 +40,9 @@ class Study:
     def finish_ms(self) -> int:
         return midnight_ms(self.finish)
 
+    def in_period(self) -> Column:
+        """Whether a hit lies in the time from which journeys are built."""
+        return in_span(self.lookback_ms, self.finish_ms)
+
 
 DEFAULT_STUDY = Study()
