@@ -1 +1,4 @@
-"""Column expressions: channels, goals, paths, text and time. All of them run in the JVM."""
+"""Column expressions: channels, goals, paths, text and time. All of them run in the JVM.
+
+Columns are immutable and belong to no session, so the larger ones are built only once.
+"""

@@ -1,5 +1,7 @@
 """The marketing channel of a hit, worked out from the columns that its platform fills."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ def is_site_hit() -> Column:
 
 
 def is_ad_view() -> Column:
+    """Whether the hit is an impression of an ad placement."""
     return (F.col("src") == PLACEMENT_PLATFORM) & F.col("adr_typenum").eqNullSafe(AD_VIEW_TYPE)
 
 
@@ -28,6 +31,7 @@ def is_ad_click() -> Column:
     return (F.col("src") == PLACEMENT_PLATFORM) & ~F.col("adr_typenum").eqNullSafe(AD_VIEW_TYPE)
 
 
+@cache
 def channel_fault() -> Column:
     """Why the hit has no channel, or null if it has one."""
     src = F.col("src")
@@ -44,6 +48,7 @@ def has_channel() -> Column:
     return channel_fault().isNull()
 
 
+@cache
 def channel_label() -> Column:
     """The channel of a hit that is known to have one."""
     placement = F.concat(

@@ -10,14 +10,15 @@ CONVERSION_MARK = "get@conv"
 PLAIN_MARK = "get@no_conv"
 
 
-def conversion_mark() -> Column:
+def conversion_mark(is_conversion: Column | str = "is_conversion") -> Column:
     """The word that tells a converting touch from a plain one in exported sequences."""
-    return F.when(F.col("is_conversion"), CONVERSION_MARK).otherwise(PLAIN_MARK)
+    return F.call_function("if", is_conversion, F.lit(CONVERSION_MARK), F.lit(PLAIN_MARK))
 
 
-def marked(column: str) -> Column:
-    """A touch's ``column`` as text, followed by its conversion mark."""
-    return F.concat(F.col(column).cast("string"), F.lit(MARK_SEPARATOR), conversion_mark())
+def marked(value: Column | str, is_conversion: Column | str = "is_conversion") -> Column:
+    """A touch's ``value`` as text, followed by its conversion mark."""
+    text = F.call_function("string", value)
+    return F.concat(text, F.lit(MARK_SEPARATOR), conversion_mark(is_conversion))
 
 
 def in_step_order(column: str, keep: Column | None = None) -> Column:

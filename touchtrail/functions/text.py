@@ -11,18 +11,18 @@ _INTEGER = r"\A[\x00-\x20]*+([+-]?[0-9]++)(?:\.[0-9]*+)?[\x00-\x20]*+\z"
 
 def trim_blanks(text: Column) -> Column:
     """``text`` without outer blanks. Its outer bytes are looked at first, as few texts have any."""
-    ends_in_blank = F.substring(text.cast("binary"), -1, 1) <= F.lit(b" ")
-    is_padded = _starts_with_blank(text) | ends_in_blank
+    is_padded = _starts_with_blank(text) | _ends_in_blank(text)
     return F.when(is_padded, F.btrim(text, F.lit(BLANKS))).otherwise(text)
 
 
 def trim_trailing_blanks(text: Column) -> Column:
-    return F.rtrim(text, F.lit(BLANKS))
+    """``text`` without the blanks at its end."""
+    return F.when(_ends_in_blank(text), F.rtrim(text, F.lit(BLANKS))).otherwise(text)
 
 
 def is_blank(text: Column) -> Column:
     """Whether ``text`` is null or holds nothing but blanks."""
-    return text.isNull() | (_starts_with_blank(text) & (trim_trailing_blanks(text) == ""))
+    return text.isNull() | (_starts_with_blank(text) & (F.btrim(text, F.lit(BLANKS)) == ""))
 
 
 def parse_integer(text: Column | str) -> Column:
@@ -31,9 +31,13 @@ def parse_integer(text: Column | str) -> Column:
     Padding, a sign and leading zeros are accepted. Exponents, separators, digits of other scripts
     and numbers that overflow give null, never an error.
     """
-    return F.regexp_extract(text, _INTEGER, 1).try_cast("bigint")
+    return F.nullif(F.regexp_extract(text, _INTEGER, 1), F.lit("")).try_cast("bigint")
 
 
 def _starts_with_blank(text: Column) -> Column:
     """Also true of the empty text. The exclamation mark is the first character after the blanks."""
     return text < "!"
+
+
+def _ends_in_blank(text: Column) -> Column:
+    return F.substring(text.cast("binary"), -1, 1) <= F.lit(b" ")

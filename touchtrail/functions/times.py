@@ -1,7 +1,7 @@
 """Hit times are epoch milliseconds. Days and months are UTC whatever the session's time zone."""
 
 import calendar
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,11 +33,9 @@ def month_name(day: date) -> str:
     return calendar.Month(day.month).name.lower()
 
 
-def months_touched(start: date, finish: date) -> list[str]:
-    """Every month, as yyyy-mm, that overlaps ``[start, finish)``."""
-    last = finish - timedelta(days=1)
-    count = (last.year - start.year) * 12 + last.month - start.month + 1
-    return [f"{month_start(start, later):%Y-%m}" for later in range(count)]
+def month_label(day: date) -> str:
+    """A day's month as yyyy-mm."""
+    return f"{day:%Y-%m}"
 
 
 def in_span(start_ms: int | Column, finish_ms: int | Column, time: str = "hittimestamp") -> Column:
@@ -45,6 +43,11 @@ def in_span(start_ms: int | Column, finish_ms: int | Column, time: str = "hittim
     return (F.col(time) >= start_ms) & (F.col(time) < finish_ms)
 
 
+def in_month(day: date, time: str = "hittimestamp") -> Column:
+    """Whether ``time`` lies in the month of ``day``."""
+    return in_span(midnight_ms(month_start(day)), midnight_ms(month_start(day, 1)), time)
+
+
 def time_cell(width_ms: int, time: str = "hittimestamp") -> Column:
     """The number of the ``width_ms`` wide cell, counted from the epoch, that holds ``time``."""
     return F.floor(F.col(time) / width_ms)

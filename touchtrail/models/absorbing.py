@@ -8,59 +8,98 @@ inverse ``G`` answers everything without simulation or a limit on steps:
 * ``sum(solve(G[S, S], chance[S]))`` is how many conversions are lost if the states ``S`` drop every
   walk, so one inversion serves the removal of every channel.
 
-``L`` is inverted by Gauss-Jordan elimination on square tiles, which Spark shuffles. No task holds
-more than three tiles however many states a project has; most projects fit in one.
+The size of ``L`` depends on the number of channels, not of hits. A project whose states are counted
+and found to fit in one tile is solved in one task; larger ones are inverted tile by tile.
 """
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchtrail.workspace import checkpointed
+from touchtrail.models.tiles import SIDES, as_matrices, invert, invert_tiled
+from touchtrail.operators.skew import Lookup
+from touchtrail.workspace import checkpointed, measured
 
 TILE_STATES = 2_000
 
-# The two right-hand sides ride along as an extra column of tiles, and become the solutions.
-_SIDES = -1
-_TILE = ["projectid", "tile_row", "tile_column"]
-_TILE_SCHEMA = "projectid bigint, tile_row int, tile_column int, tiles int, height int, cells binary"
-_SOLUTION_SCHEMA = (
-    "projectid bigint, tile int, offset int, conversion_chance double, touches_to_come double, "
-    "lost_conversions double"
-)
+_ANSWERS = ("conversion_chance", "touches_to_come", "lost_conversions")
+_ANSWER_SCHEMA = ", ".join(f"{name} double" for name in _ANSWERS)
+_STATE_SCHEMA = "projectid bigint, channel string, visits bigint, conversions bigint"
+_PLACE_SCHEMA = "projectid bigint, tile int, offset int"
 
 
 def solve_walks(moves: DataFrame, tile_states: int = TILE_STATES) -> DataFrame:
     """Per state: ``visits``, ``conversion_chance``, ``touches_to_come`` and ``lost_conversions``.
 
-    ``moves`` counts, per ``projectid``, the ``moves`` from a ``state`` to a ``next_state``. States
-    are structs with a ``channel``. Moves that end a walk have a null ``next_state`` and say how many
-    were ``conversions``. Summed over a channel's states, ``lost_conversions`` is what its removal
-    costs.
+    ``moves`` counts, per ``projectid``, the ``moves`` from a ``state`` of some ``channel`` to a
+    ``next_state``. Moves that end a walk have a null ``next_state`` and say how many were
+    ``conversions``. Summed over a channel's states, ``lost_conversions`` is what its removal costs.
     """
     moves = checkpointed(moves)
-    states = checkpointed(_place_states(moves, tile_states))
-    most_tiles = states.agg(F.max("tiles")).first()[0] or 1
-    tiles = _cells(moves, states).groupBy(*_TILE).applyInPandas(_assemble, _TILE_SCHEMA)
-    for pivot in range(most_tiles):
-        tiles = _eliminate(tiles, pivot) if most_tiles > 1 else _scale_row(tiles, pivot)
+    # Every state moves somewhere, so the sources of moves are all the states there are.
+    sizes = moves.groupBy("projectid").agg(F.count_distinct("state").alias("states"))
+    large = Lookup(sizes.where(F.col("states") > tile_states))
+    if not large.row_count:
+        return _solve_whole(moves)
+    solved = _solve_whole(large.join(moves, ["projectid"], "anti"))
+    return solved.unionByName(_solve_tiled(large.join(moves, ["projectid"], "semi"), tile_states))
+
+
+def _solve_whole(moves: DataFrame) -> DataFrame:
+    schema = f"{_STATE_SCHEMA}, {_ANSWER_SCHEMA}"
+    return moves.groupBy("projectid").applyInArrow(_solve_project, schema)
+
+
+def _solve_project(moves: pa.Table) -> pa.Table:
+    names = pc.unique(moves["state"])
+    source = pc.index_in(moves["state"], names).to_numpy()
+    # Moves to an end are counted in a last column, which the matrix then leaves out.
+    target = pc.index_in(moves["next_state"], names).fill_null(len(names)).to_numpy()
+    counts = np.zeros((len(names), len(names) + 1))
+    np.add.at(counts, (source, target), moves["moves"].to_numpy())
+    visits, onward = counts.sum(axis=1), counts[:, :-1]
+    conversions = np.bincount(source, moves["conversions"].to_numpy())
+
+    states = moves.select(["projectid", "channel"]).take(np.unique(source, return_index=True)[1])
+    channel_of = pc.index_in(states["channel"], states["channel"]).to_numpy()
+    inverse = invert(np.diag(visits) - onward)
+    solutions = inverse @ np.column_stack([conversions, onward.sum(axis=1)])
+    totals = {"visits": visits.astype(np.int64), "conversions": conversions.astype(np.int64)}
+    labels = {name: states[name] for name in states.column_names}
+    return pa.table(labels | totals | _answers(inverse, solutions, channel_of))
+
+
+def _answers(inverse: np.ndarray, solutions: np.ndarray, channel_of: np.ndarray) -> dict:
+    chance, to_come = solutions.T
+    lost = np.zeros(len(chance))
+    for channel in np.unique(channel_of):
+        members = np.flatnonzero(channel_of == channel)
+        lost[members] = np.linalg.solve(inverse[np.ix_(members, members)], chance[members])
+    return dict(zip(_ANSWERS, (chance, to_come, lost), strict=True))
+
 
-    diagonal = tiles.where(F.col("tile_column").isin(F.col("tile_row"), _SIDES))
+def _solve_tiled(moves: DataFrame, tile_states: int) -> DataFrame:
+    placed = measured(_place_states(moves, tile_states), most_tiles=F.max("tiles"))
+    states = placed.rows
+    tiles = invert_tiled(_cells(moves, states), placed.totals["most_tiles"])
+    diagonal = tiles.where(F.col("tile_column").isin(F.col("tile_row"), SIDES))
     layout = states.select("projectid", "tile", "offset", "channel_start")
-    solutions = (
+    answers = (
         diagonal.groupBy("projectid", "tile_row")
         .cogroup(layout.groupBy("projectid", "tile"))
-        .applyInPandas(_read_solution, _SOLUTION_SCHEMA)
+        .applyInPandas(_read_answers, f"{_PLACE_SCHEMA}, {_ANSWER_SCHEMA}")
     )
-    return states.join(solutions, ["projectid", "tile", "offset"]).select(
-        "projectid", "state", "visits", "conversions", *solutions.columns[3:]
+    return states.join(answers, ["projectid", "tile", "offset"]).select(
+        "projectid", "channel", "visits", "conversions", *_ANSWERS
     )
 
 
 def _place_states(moves: DataFrame, tile_states: int) -> DataFrame:
     """Give each state a tile and an offset in it. The states of a channel share a tile."""
-    states = moves.groupBy("projectid", "state").agg(
+    states = moves.groupBy("projectid", "channel", "state").agg(
         F.sum("moves").alias("visits"),
         F.sum("conversions").alias("conversions"),
         F.sum(F.when(F.isnull("next_state"), 0).otherwise(F.col("moves"))).alias("onward"),
@@ -69,7 +108,7 @@ def _place_states(moves: DataFrame, tile_states: int) -> DataFrame:
     tile = Window.partitionBy("projectid", "tile")
     band = F.floor((F.col("channel_start") - 1) / tile_states)
     return (
-        states.withColumn("channel_start", F.rank().over(project.orderBy("state.channel")))
+        states.withColumn("channel_start", F.rank().over(project.orderBy("channel")))
         .withColumn("tile", F.dense_rank().over(project.orderBy(band)) - 1)
         .withColumns(
             {
@@ -86,7 +125,7 @@ def _cells(moves: DataFrame, states: DataFrame) -> DataFrame:
     place = F.struct("tile", "size", "offset")
     targets = states.select("projectid", F.col("state").alias("next_state"), place.alias("column"))
     off_diagonal = (
-        moves.drop("conversions")
+        moves.drop("channel", "conversions")
         .join(targets, ["projectid", "next_state"])
         .join(states, ["projectid", "state"])
         .withColumn("value", -F.col("moves"))
@@ -96,7 +135,7 @@ def _cells(moves: DataFrame, states: DataFrame) -> DataFrame:
         return F.struct(column.alias("column"), F.col(value).alias("value"))
 
     def side(offset: int) -> Column:
-        return F.expr(f"named_struct('tile', {_SIDES}, 'size', 2, 'offset', {offset})")
+        return F.expr(f"named_struct('tile', {SIDES}, 'size', 2, 'offset', {offset})")
 
     own = F.array(cell(place, "visits"), cell(side(0), "conversions"), cell(side(1), "onward"))
     cells = off_diagonal.unionByName(states.select("*", F.inline(own)), allowMissingColumns=True)
@@ -113,90 +152,8 @@ def _cells(moves: DataFrame, states: DataFrame) -> DataFrame:
     )
 
 
-def _scale_row(row: DataFrame, pivot: int) -> DataFrame:
-    """Multiply the pivot's row of tiles by the inverse of the pivot tile, which takes its place."""
-    pivots = _sent_along(row.where(F.col("tile_column") == pivot), "tile_column", "pivot")
-    parts = row.withColumn("role", F.lit("own")).unionByName(pivots)
-    return parts.groupBy(*_TILE).applyInPandas(_scale, _TILE_SCHEMA)
-
-
-def _eliminate(tiles: DataFrame, pivot: int) -> DataFrame:
-    """Scale the pivot's row, then subtract it from every other row."""
-    tiles = checkpointed(tiles)
-    in_row, in_column = F.col("tile_row") == pivot, F.col("tile_column") == pivot
-    scaled = checkpointed(_scale_row(tiles.where(in_row), pivot))
-    parts = (
-        tiles.where(~in_column)
-        .withColumn("role", F.lit("own"))
-        .unionByName(_sent_along(tiles.where(in_column), "tile_column", "left"))
-        .unionByName(_sent_along(scaled, "tile_row", "above"))
-        .where(~in_row)
-    )
-    return parts.groupBy(*_TILE).applyInPandas(_subtract, _TILE_SCHEMA).unionByName(scaled)
-
-
-def _sent_along(tiles: DataFrame, axis: str, role: str) -> DataFrame:
-    """A copy of each tile for every place along ``axis``."""
-    places = F.sequence(F.lit(_SIDES if axis == "tile_column" else 0), F.col("tiles") - 1)
-    return tiles.withColumn(axis, F.explode(places)).withColumn("role", F.lit(role))
-
-
-def _assemble(cells: pd.DataFrame) -> pd.DataFrame:
-    matrix = np.zeros((cells["height"].iloc[0], cells["width"].iloc[0]))
-    np.add.at(matrix, (cells["row"], cells["column"]), cells["value"].to_numpy(float))
-    return _as_tile(cells, matrix)
-
-
-def _scale(parts: pd.DataFrame) -> pd.DataFrame:
-    tiles = _matrices(parts, "role")
-    if "own" not in tiles:
-        return pd.DataFrame()
-    inverse = _invert(tiles["pivot"])
-    is_pivot = parts["tile_row"].iloc[0] == parts["tile_column"].iloc[0]
-    return _as_tile(parts, inverse if is_pivot else inverse @ tiles["own"])
-
-
-def _subtract(parts: pd.DataFrame) -> pd.DataFrame:
-    """A missing tile is all zeros, and a result that is stays missing."""
-    tiles = _matrices(parts, "role")
-    if "left" in tiles and "above" in tiles:
-        return _as_tile(parts, tiles.get("own", 0.0) - tiles["left"] @ tiles["above"])
-    return _as_tile(parts, tiles["own"]) if "own" in tiles else pd.DataFrame()
-
-
-def _read_solution(tiles: pd.DataFrame, layout: pd.DataFrame) -> pd.DataFrame:
-    matrices = _matrices(tiles, "tile_column")
-    inverse, (chance, to_come) = matrices[layout["tile"].iloc[0]], matrices[_SIDES].T
+def _read_answers(tiles: pd.DataFrame, layout: pd.DataFrame) -> pd.DataFrame:
+    matrices = as_matrices(tiles, "tile_column")
     layout = layout.sort_values("offset")
-    lost = np.zeros(len(layout))
-    for members in layout.groupby("channel_start").indices.values():
-        lost[members] = np.linalg.solve(inverse[np.ix_(members, members)], chance[members])
-    return layout.drop(columns="channel_start").assign(
-        conversion_chance=chance, touches_to_come=to_come, lost_conversions=lost
-    )
-
-
-def _invert(matrix: np.ndarray) -> np.ndarray:
-    """Invert by halves without swapping rows, which keeps the zeros of unreachable states exact.
-
-    That is stable here because no row's other cells outweigh its diagonal.
-    """
-    if len(matrix) == 1:
-        return 1 / matrix
-    half = len(matrix) // 2
-    upper = _invert(matrix[:half, :half])
-    right, below = upper @ matrix[:half, half:], matrix[half:, :half] @ upper
-    lower = _invert(matrix[half:, half:] - matrix[half:, :half] @ right)
-    corner = right @ lower
-    return np.block([[upper + corner @ below, -corner], [-lower @ below, lower]])
-
-
-def _matrices(tiles: pd.DataFrame, label: str) -> dict:
-    return {
-        name: np.frombuffer(cells).reshape(height, -1)
-        for name, height, cells in zip(tiles[label], tiles["height"], tiles["cells"])
-    }
-
-
-def _as_tile(group: pd.DataFrame, matrix: np.ndarray) -> pd.DataFrame:
-    return group.iloc[:1][[*_TILE, "tiles"]].assign(height=len(matrix), cells=[matrix.tobytes()])
+    inverse, channel_of = matrices[layout["tile"].iloc[0]], layout.pop("channel_start").to_numpy()
+    return layout.assign(**_answers(inverse, matrices[SIDES], channel_of))

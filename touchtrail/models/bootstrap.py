@@ -1,12 +1,12 @@
 """Error bars on linear credit from a Poisson bootstrap over whole clients.
 
 Instead of drawing clients, each replicate gives every client a Poisson(1) weight that is a hash of
-the client and the replicate. All replicates then come from one pass, and tasks need not agree on
-anything. Sums are kept in integers, so every run gives the same result to the last bit.
+the client and the replicate. All replicates then come from one pass, and a client's journeys need
+not meet in one task. Sums are kept in integers, so every run gives the same result to the last bit.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -14,72 +14,83 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchtrail.operators.journeys import CLIENT, journey_length
-from touchtrail.operators.skew import with_totals
+from touchtrail.operators.journeys import CLIENT, JOURNEY, journey_length
 
-_CHANNEL = ["projectid", "channel", "credit"]
-_PARTS_PER_CONVERSION = 10**18
-_UNITS_PER_CHANNEL = 2**50
+_CHANNEL = ["channel", "projectid"]
 _DRAWS_PER_HASH = 4
+# Weights stay below 2^4, so the sums of a chunk of rows fit in 64 bits.
+_UNITS_PER_CONVERSION = 2**50
+_CHUNK_ROWS = 2**7
 
 
-def credit_intervals(steps: DataFrame, replicates: int = 400, coverage: float = 0.95) -> DataFrame:
+def credit_intervals(steps: DataFrame, replicates: int = 256, coverage: float = 0.95) -> DataFrame:
     """Per channel its linear credit with the standard error and a percentile interval."""
-    touch_parts = F.call_function("div", F.lit(_PARTS_PER_CONVERSION), journey_length())
-    per_client = (
+    units = F.rint(F.count("*") / F.max(journey_length()) * _UNITS_PER_CONVERSION).cast("bigint")
+    earned = (
         steps.where("converted")
-        .groupBy(*CLIENT, "channel")
-        .agg(F.sum(touch_parts.cast("decimal(19,0)")).alias("parts"))
+        .groupBy(*JOURNEY, "channel")
+        .agg(units.alias("units"))
+        .select(*_CHANNEL, F.xxhash64(*CLIENT).alias("seed"), "units")
     )
-    total = F.col("total_parts").cast("double")
-    shares = with_totals(per_client, ["projectid", "channel"], total_parts=F.sum("parts")).select(
-        "projectid",
-        "channel",
-        (total / _PARTS_PER_CONVERSION).alias("credit"),
-        F.xxhash64(*CLIENT).alias("seed"),
-        (F.col("parts").cast("double") / total * _UNITS_PER_CHANNEL).cast("bigint").alias("units"),
-    )
-    resampled = F.col("units") / _UNITS_PER_CHANNEL * F.col("credit")
-    sums = (
-        shares.sortWithinPartitions("channel", "projectid")
+    total = F.sum(F.col("units").cast("decimal(19,0)")).cast("double") / _UNITS_PER_CONVERSION
+    is_original = F.col("replicate") == 0
+    channels = (
+        earned.hint("rebalance", *_CHANNEL)
+        .sortWithinPartitions(*_CHANNEL)
         .mapInPandas(
             partial(_replicate_sums, replicates=replicates),
-            "projectid bigint, channel string, credit double, sums array<bigint>",
+            "channel string, projectid bigint, sums array<bigint>",
         )
         .select(*_CHANNEL, F.posexplode("sums").alias("replicate", "units"))
         .groupBy(*_CHANNEL, "replicate")
-        .agg(F.sum("units").alias("units"))
+        .agg(total.alias("total"))
+        .repartition(*_CHANNEL)
         .groupBy(*_CHANNEL)
-        .agg(F.sort_array(F.collect_list(resampled)).alias("sums"))
+        .agg(
+            F.max(F.when(is_original, F.col("total"))).alias("credit"),
+            F.sort_array(F.collect_list(F.when(~is_original, F.col("total")))).alias("sums"),
+        )
     )
     tail = (1 - coverage) / 2
-    mean = F.aggregate("sums", F.lit(0.0), lambda so_far, value: so_far + value) / replicates
-    squares = F.aggregate("sums", F.lit(0.0), lambda so_far, x: so_far + (x - F.col("mean")) ** 2)
-    return sums.withColumn("mean", mean).select(
-        *_CHANNEL,
-        F.sqrt(squares / (replicates - 1)).alias("std_error"),
-        _quantile("sums", replicates, tail).alias("credit_low"),
-        _quantile("sums", replicates, 1 - tail).alias("credit_high"),
+    drift = _sum_of(lambda value: value - F.col("credit"))
+    squares = _sum_of(lambda value: (value - F.col("credit")) ** 2) - drift**2 / replicates
+    return channels.select(
+        "projectid",
+        "channel",
+        "credit",
+        F.sqrt(F.greatest(squares, F.lit(0.0)) / (replicates - 1)).alias("std_error"),
+        _quantile(replicates, tail).alias("credit_low"),
+        _quantile(replicates, 1 - tail).alias("credit_high"),
     )
 
 
-def _quantile(ascending: str, size: int, fraction: float) -> Column:
-    index, weight = divmod(fraction * (size - 1), 1)
-    below, above = F.get(ascending, int(index)), F.get(ascending, min(int(index) + 1, size - 1))
+def _sum_of(term: Callable[[Column], Column]) -> Column:
+    """Adds up in the order of the sorted sums, which an aggregate would not."""
+    return F.aggregate("sums", F.lit(0.0), lambda so_far, value: so_far + term(value))
+
+
+def _quantile(replicates: int, fraction: float) -> Column:
+    index, weight = divmod(fraction * (replicates - 1), 1)
+    below, above = F.get("sums", int(index)), F.get("sums", min(int(index) + 1, replicates - 1))
     return below + weight * (above - below)
 
 
 def _replicate_sums(batches: Iterator[pd.DataFrame], replicates: int) -> Iterator[pd.DataFrame]:
-    """Per run of rows with the same channel, the weighted sum of units in every replicate."""
+    """Per run of rows with the same channel: the sum of units, then that of every replicate."""
     cumulative = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(16)])
     poisson = np.searchsorted(cumulative, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
     for batch in batches:
-        weights = poisson[_uniform_draws(batch["seed"].to_numpy(), replicates)]
-        projects, channels = batch["projectid"].to_numpy(), batch["channel"].to_numpy()
-        continues = (projects[1:] == projects[:-1]) & (channels[1:] == channels[:-1])
-        starts = np.flatnonzero(np.r_[True, ~continues])
-        sums = np.add.reduceat(weights * batch["units"].to_numpy()[:, None], starts)
-        yield batch.iloc[starts][_CHANNEL].assign(sums=list(sums))
+        channels, seeds, units = (batch[name].to_numpy() for name in (_CHANNEL, "seed", "units"))
+        starts_run = np.r_[True, (channels[1:] != channels[:-1]).any(axis=1)]
+        starts_run[::_CHUNK_ROWS] = True
+        replicated = []
+        for first in range(0, len(batch), _CHUNK_ROWS):
+            chunk = slice(first, first + _CHUNK_ROWS)
+            weighted = poisson.take(_uniform_draws(seeds[chunk], replicates)) * units[chunk, None]
+            replicated.append(np.add.reduceat(weighted, np.flatnonzero(starts_run[chunk])))
+        original = np.add.reduceat(units, np.flatnonzero(starts_run))
+        sums = np.column_stack([original, np.concatenate(replicated)])
+        yield batch.loc[starts_run, _CHANNEL].assign(sums=list(sums))
 
 
 def _uniform_draws(seeds: np.ndarray, draws: int) -> np.ndarray:

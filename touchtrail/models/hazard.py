@@ -2,9 +2,9 @@
 
 Every plain touch raises its journey's hazard of converting by ``strength / t * exp(-age / t)``,
 with a strength and a fading time ``t`` per channel. Open journeys count as exposure that has not
-led to a conversion yet. The fit alternates two steps: share each conversion among the touches before
-it by their hazards, then choose the parameters that best explain that credit. Ages are kept in
-geometric bins, so a journey is a short list of counts however many touches it has.
+led to a conversion yet. The fit alternates two steps: share each conversion among the touches
+before it by their hazards, then choose the parameters that best explain that credit. Ages are kept
+in geometric bins, so a journey is a short list of counts however many touches it has.
 """
 
 import logging
@@ -73,7 +73,7 @@ def hazard_credit(
         F.sum("plain").alias("touches"), F.sum("lone").alias("lone_conversions")
     )
     fitted = [
-        _fit(index, index.channels.join(cells), prior_touches, tolerance)
+        _fit(index, index.channels.join(cells, ["projectid", "channel"]), prior_touches, tolerance)
         for index in index_channels(checkpointed(channels), MAX_PARAMETERS // _BINS)
     ]
     if not fitted:
@@ -89,7 +89,9 @@ def hazard_credit(
     )
 
 
-def _fit(index: ChannelIndex, cells: DataFrame, prior_touches: float, tolerance: float) -> DataFrame:
+def _fit(
+    index: ChannelIndex, cells: DataFrame, prior_touches: float, tolerance: float
+) -> DataFrame:
     """Alternate until a pass moves less than ``tolerance`` of all credit between channels."""
     cell = F.struct((F.col("feature") * _BINS + F.col("age_bin")).alias("cell"), "plain")
     conversions = checkpointed(
@@ -112,8 +114,8 @@ def _fit(index: ChannelIndex, cells: DataFrame, prior_touches: float, tolerance:
         if moved <= tolerance * credit.sum():
             break
     log.info("fitted %d channels in %d passes; the last moved %.2f", len(index), passes, moved)
-    half_life_hours = _FADING_MS[fading] * np.log(2) / HOUR_MS
-    return index.with_values(strength=strength, half_life_hours=half_life_hours, shared_credit=credit)
+    half_lives = _FADING_MS[fading] * np.log(2) / HOUR_MS
+    return index.with_values(strength=strength, half_life_hours=half_lives, shared_credit=credit)
 
 
 def _exposure(cells: DataFrame, channels: int) -> tuple[np.ndarray, np.ndarray]:

@@ -20,7 +20,9 @@ _STRATUM = ("projectid", "period", "behaviour")
 _TOP_BAND = 3
 
 
-def placement_lift(hits: DataFrame, start_ms: int, finish_ms: int, period_ms: int = WEEK_MS) -> DataFrame:
+def placement_lift(
+    hits: DataFrame, start_ms: int, finish_ms: int, period_ms: int = WEEK_MS
+) -> DataFrame:
     """Per placement: conversions after exposure, those expected without it, and the difference.
 
     ``exposures`` counts client-periods with a contact; ``matched_exposures`` those for which a like
@@ -35,7 +37,9 @@ def placement_lift(hits: DataFrame, start_ms: int, finish_ms: int, period_ms: in
         .agg(F.count("*").alias("clients"), F.count_if("converts_next").alias("converters"))
     )
     everyone = counts.where(F.isnull("placement")).select(
-        *_STRATUM, F.col("clients").alias("all_clients"), F.col("converters").alias("all_converters")
+        *_STRATUM,
+        F.col("clients").alias("all_clients"),
+        F.col("converters").alias("all_converters"),
     )
     exposed, controls = F.col("clients"), F.col("all_clients") - F.col("clients")
     control_rate = F.try_divide(F.col("all_converters") - F.col("converters"), controls)

@@ -1,4 +1,4 @@
-"""One ridge logistic regression per project: how each channel shifts a journey's odds of converting.
+"""One ridge logistic regression per project: how each channel shifts the odds of converting.
 
 The projects are fitted side by side, so the number of passes over the data does not grow with
 their number. The intercept is the weight of a channel that every journey has.
@@ -35,7 +35,7 @@ def channel_effects(
 ) -> DataFrame:
     """Weights that minimise mean log loss plus ``penalty`` times the squared channel weights.
 
-    Only projects with both converted and open journeys are fitted. The intercept has a null channel.
+    Only projects with both converted and open journeys are fitted. The intercept's channel is null.
     """
     journeys = steps.groupBy(*JOURNEY).agg(
         F.array_prepend(F.sort_array(F.collect_set("channel")), _INTERCEPT).alias("channels"),
@@ -47,7 +47,8 @@ def channel_effects(
         .agg(F.count("*").alias("journeys"), F.count_if("converted").alias("conversions"))
         .withColumn("example", F.monotonically_increasing_id())
     ).select("projectid", "example", *counts, F.explode("channels").alias("channel"))
-    seen = entries.groupBy("projectid", "channel").agg(*(F.sum(n).alias(f"all_{n}") for n in counts))
+    totals = (F.sum(name).alias(f"all_{name}") for name in counts)
+    seen = entries.groupBy("projectid", "channel").agg(*totals)
     has_both_outcomes = F.col("all_conversions").between(1, F.col("all_journeys") - 1)
     fittable = seen.where((F.col("channel") == _INTERCEPT) & has_both_outcomes)
     channels = checkpointed(seen.join(fittable.select("projectid"), "projectid", "semi"))
@@ -55,7 +56,7 @@ def channel_effects(
     fitted = []
     for index in index_channels(channels, max_parameters):
         examples = checkpointed(
-            index.channels.join(entries)
+            index.channels.join(entries, ["projectid", "channel"])
             .groupBy("example", *counts)
             .agg(F.collect_list("feature").alias("features"))
         )
@@ -142,7 +143,8 @@ class _RidgeSolver:
             gradient = gradient - factors[-1] * change
         presence, centred = self._centre(gradient, curvature)
         channel_step = centred / (curvature * (1 - presence) + self._ridge)
-        intercept_step = gradient / curvature[self._intercept_of] - self._total(presence * channel_step)
+        drift = self._total(presence * channel_step)
+        intercept_step = gradient / curvature[self._intercept_of] - drift
         direction = np.where(self._is_channel, channel_step, intercept_step)
         for (step, change, trust), factor in zip(history, reversed(factors)):
             direction = direction + step * (factor - trust * self._total(change * direction))

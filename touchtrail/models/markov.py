@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from touchtrail.models.absorbing import TILE_STATES, solve_walks
 from touchtrail.operators.journeys import cut_journeys
 from touchtrail.operators.skew import lookup_join
-from touchtrail.operators.timelines import first_after
+from touchtrail.operators.timelines import confined, first_after
 from touchtrail.workspace import checkpointed
 
 
@@ -43,7 +43,7 @@ def outlook(steps: DataFrame, tile_states: int = TILE_STATES) -> DataFrame:
     """Per channel the chance that a walk from it converts, and how many touches it has left."""
     return solve_walks(_first_order_moves(steps), tile_states).select(
         "projectid",
-        "state.channel",
+        "channel",
         F.col("visits").alias("touches"),
         _as_fraction(F.col("conversion_chance")).alias("conversion_chance"),
         "touches_to_come",
@@ -63,7 +63,7 @@ def second_order_credit(
     Channels with less than ``one_in`` so many of a project's touches are pooled as null, since
     their pairs would be seen too rarely to learn from.
     """
-    steps = cut_journeys(touches, next_channel=first_after(F.col("channel")))
+    steps = cut_journeys(touches, next_channel=confined(first_after(F.col("channel"))))
     following = F.when(~F.col("is_conversion"), F.col("next_channel")).alias("next_channel")
     triples = checkpointed(
         steps.groupBy("projectid", "previous_channel", "channel", following).agg(
@@ -75,6 +75,7 @@ def second_order_credit(
         lookup_join(triples, _major_channels(triples, one_in), ["projectid"], "left")
         .groupBy(
             "projectid",
+            F.when(F.array_contains("majors", F.col("channel")), F.col("channel")).alias("channel"),
             _pair_state("previous_channel", "channel").alias("state"),
             next_state.alias("next_state"),
         )
@@ -84,17 +85,15 @@ def second_order_credit(
 
 
 def _first_order_moves(steps: DataFrame) -> DataFrame:
-    def state(channel: str) -> Column:
-        return F.when(F.isnotnull(channel), F.struct(F.col(channel).alias("channel")))
-
     conversions = F.when(F.col("to_kind") == "conversion", F.col("moves")).otherwise(0)
     return (
         count_moves(steps)
         .where(F.isnotnull("from_channel"))
         .select(
             "projectid",
-            state("from_channel").alias("state"),
-            state("to_channel").alias("next_state"),
+            F.col("from_channel").alias("channel"),
+            F.col("from_channel").alias("state"),
+            F.col("to_channel").alias("next_state"),
             "moves",
             conversions.alias("conversions"),
         )
@@ -114,18 +113,14 @@ def _major_channels(moves: DataFrame, one_in: int) -> DataFrame:
 
 
 def _pair_state(previous: str, channel: str) -> Column:
-    def pooled(name: str) -> Column:
-        return F.when(F.array_contains("majors", F.col(name)), F.col(name))
-
-    return F.struct(
-        pooled(channel).alias("channel"),
-        pooled(previous).alias("previous"),
-        F.isnull(previous).alias("is_first"),
-    )
+    """Two channels by their numbers among the majors, 0 if pooled. A first step has only one."""
+    majors = F.coalesce("majors", F.array())
+    numbers = (F.array_position(majors, F.col(name)).cast("string") for name in (previous, channel))
+    return F.concat_ws(" ", *numbers)
 
 
 def _removal_credit(walks: DataFrame) -> DataFrame:
-    channels = walks.groupBy("projectid", "state.channel").agg(
+    channels = walks.groupBy("projectid", "channel").agg(
         F.sum("lost_conversions").alias("lost"), F.sum("conversions").alias("closed")
     )
     project = Window.partitionBy("projectid")

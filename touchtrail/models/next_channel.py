@@ -8,13 +8,14 @@ returns to a channel which it left recently.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchtrail.operators.journeys import CLIENT, JOURNEY
+from touchtrail.operators.journeys import CLIENT
 from touchtrail.operators.skew import lookup_join
 from touchtrail.operators.timelines import recent_before, scan_timelines
 from touchtrail.workspace import checkpointed
 
 SUGGESTIONS = 3
 
+_SWITCH_ORDER = ("hittimestamp", "journey_no", "step")
 _REMEMBERED_CHANNELS = 3
 _TABLE_WIDTH = 8
 _PRIOR_SWITCHES = 30
@@ -59,12 +60,12 @@ def hit_rates(predictions: DataFrame, touches: DataFrame, cutoff_ms: int) -> Dat
 def _switches(steps: DataFrame) -> DataFrame:
     """Steps that change the channel, with the other channels that the client ``left`` lately."""
     switches = steps.where(F.col("previous_channel") != F.col("channel")).select(
-        *JOURNEY, "step", "hittimestamp", F.col("previous_channel").alias("from_channel"), "channel"
+        *CLIENT, *_SWITCH_ORDER, F.col("previous_channel").alias("from_channel"), "channel"
     )
     scanned = scan_timelines(
         checkpointed(switches),
         CLIENT,
-        ("hittimestamp", "journey_no", "step"),
+        _SWITCH_ORDER,
         left=recent_before(F.col("from_channel"), _REMEMBERED_CHANNELS),
     )
     return scanned.withColumn("left", F.array_remove("left", F.col("from_channel")))

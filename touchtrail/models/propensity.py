@@ -54,7 +54,7 @@ def train(snapshots: DataFrame) -> LogisticRegressionModel:
 
 
 def score(model: LogisticRegressionModel, snapshots: DataFrame) -> DataFrame:
-    """The clients active just before the reporting window, with their chance of converting in it."""
+    """The clients active just before the reporting window, with their chance to convert in it."""
     clients = snapshots.where(~F.col("is_training"))
     scored = model.transform(clients.withColumn("features", array_to_vector("features")))
     chance = vector_to_array("probability")[1].alias("score")
@@ -70,13 +70,14 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
         F.count_if("converted").alias("converters"), F.count_if(~F.col("converted")).alias("others")
     )
     at_most = F.sum("others").over(Window.partitionBy("ranking").orderBy("value"))
+    pairs = F.sum("converters").cast("double") * F.sum("others")
     return (
         histogram.withColumn("wins", F.col("converters") * (at_most - F.col("others") / 2))
         .groupBy("ranking")
         .agg(
             F.sum("converters").alias("converters"),
             F.sum("others").alias("others"),
-            F.try_divide(F.try_divide(F.sum("wins"), F.sum("converters")), F.sum("others")).alias("auc"),
+            F.try_divide(F.sum("wins"), pairs).alias("auc"),
         )
     )
 

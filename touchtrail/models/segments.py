@@ -23,7 +23,7 @@ def leading_channels(touches: DataFrame, count: int = 20) -> list[str]:
 
 
 def client_profiles(touches: DataFrame, channels: list[str]) -> DataFrame:
-    """Per client its ``touches`` and a ``profile``: their fractions in ``channels`` and elsewhere."""
+    """Per client its ``touches`` and ``profile``: their fractions in ``channels`` and others."""
     rank = F.array_position(F.lit(channels).cast("array<string>"), F.col("channel"))
     places = [*range(1, len(channels) + 1), 0]
     fractions = (F.count_if(F.col("rank") == place) / F.count("*") for place in places)
@@ -93,9 +93,10 @@ def _nearest(centres: np.ndarray) -> Column:
 
 
 def _worst_served(profiles: DataFrame, centres: np.ndarray, count: int) -> np.ndarray:
-    """Up to ``count`` profiles that lie farthest from their centre, to start empty segments with."""
+    """Up to ``count`` profiles that lie farthest from their centre, to start empty segments."""
     if not count or not len(centres):
         return np.empty((0, centres.shape[1]))
-    distant = profiles.withColumn("distance", _nearest(centres)["distance"]).where("distance > 1e-24")
+    distance = _nearest(centres)["distance"]
+    distant = profiles.withColumn("distance", distance).where(F.col("distance") > 1e-24)
     farthest = distant.orderBy(F.desc("distance"), "profile").limit(count).collect()
     return np.array([row.profile for row in farthest]).reshape(-1, centres.shape[1])

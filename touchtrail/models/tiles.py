@@ -1,0 +1,102 @@
+"""Inverting one matrix per project when it is too large for a task.
+
+A matrix is a table of square tiles, and Gauss-Jordan elimination is a few shuffles per row of
+tiles. No task holds more than three tiles at a time. A tile that is missing is all zeros.
+"""
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from touchtrail.workspace import checkpointed
+
+# Right-hand sides ride along in this extra column of tiles, and become the solutions.
+SIDES = -1
+
+_TILE = ["projectid", "tile_row", "tile_column"]
+_SCHEMA = "projectid bigint, tile_row int, tile_column int, tiles int, height int, cells binary"
+
+
+def invert(matrix: np.ndarray) -> np.ndarray:
+    """Invert by halves without swapping rows, which keeps structural zeros exactly zero.
+
+    That is stable if no row's other cells outweigh its diagonal.
+    """
+    if len(matrix) == 1:
+        return 1 / matrix
+    half = len(matrix) // 2
+    upper = invert(matrix[:half, :half])
+    right, below = upper @ matrix[:half, half:], matrix[half:, :half] @ upper
+    lower = invert(matrix[half:, half:] - matrix[half:, :half] @ right)
+    corner = right @ lower
+    return np.block([[upper + corner @ below, -corner], [-lower @ below, lower]])
+
+
+def invert_tiled(cells: DataFrame, most_tiles: int) -> DataFrame:
+    """The tiles of the inverse, and of the solutions, of the matrices that ``cells`` add up to.
+
+    A cell has a ``value``, its ``row`` and ``column`` within the tile at ``tile_row`` and
+    ``tile_column``, that tile's ``height`` and ``width``, and its project's number of ``tiles``.
+    """
+    tiles = cells.groupBy(*_TILE).applyInPandas(_assemble, _SCHEMA)
+    for pivot in range(most_tiles):
+        tiles = _eliminate(checkpointed(tiles), pivot)
+    return tiles
+
+
+def as_matrices(tiles: pd.DataFrame, label: str) -> dict:
+    """The matrices in some rows of tiles, by their column ``label``."""
+    return {
+        name: np.frombuffer(cells).reshape(height, -1)
+        for name, height, cells in zip(tiles[label], tiles["height"], tiles["cells"], strict=True)
+    }
+
+
+def _eliminate(tiles: DataFrame, pivot: int) -> DataFrame:
+    """Divide the pivot's row of tiles by the pivot tile, then subtract it from every other row."""
+    in_row, in_column = F.col("tile_row") == pivot, F.col("tile_column") == pivot
+    own = tiles.withColumn("role", F.lit("own"))
+    leftmost = _sent_along(tiles.where(in_column), "tile_column", "left")
+    scaled = checkpointed(
+        own.unionByName(leftmost).where(in_row).groupBy(*_TILE).applyInPandas(_scale, _SCHEMA)
+    )
+    parts = (
+        own.where(~in_column)
+        .unionByName(leftmost)
+        .unionByName(_sent_along(scaled, "tile_row", "above"))
+        .where(~in_row)
+    )
+    return parts.groupBy(*_TILE).applyInPandas(_subtract, _SCHEMA).unionByName(scaled)
+
+
+def _sent_along(tiles: DataFrame, axis: str, role: str) -> DataFrame:
+    """A copy of each tile for every place along ``axis``."""
+    places = F.sequence(F.lit(SIDES if axis == "tile_column" else 0), F.col("tiles") - 1)
+    return tiles.withColumn(axis, F.explode(places)).withColumn("role", F.lit(role))
+
+
+def _assemble(cells: pd.DataFrame) -> pd.DataFrame:
+    matrix = np.zeros((cells["height"].iloc[0], cells["width"].iloc[0]))
+    np.add.at(matrix, (cells["row"], cells["column"]), cells["value"].to_numpy(float))
+    return _as_tile(cells, matrix)
+
+
+def _scale(parts: pd.DataFrame) -> pd.DataFrame:
+    tiles = as_matrices(parts, "role")
+    if "own" not in tiles:
+        return pd.DataFrame()
+    inverse = invert(tiles["left"])
+    is_pivot = parts["tile_row"].iloc[0] == parts["tile_column"].iloc[0]
+    return _as_tile(parts, inverse if is_pivot else inverse @ tiles["own"])
+
+
+def _subtract(parts: pd.DataFrame) -> pd.DataFrame:
+    tiles = as_matrices(parts, "role")
+    if "left" in tiles and "above" in tiles:
+        return _as_tile(parts, tiles.get("own", 0.0) - tiles["left"] @ tiles["above"])
+    return _as_tile(parts, tiles["own"]) if "own" in tiles else pd.DataFrame()
+
+
+def _as_tile(group: pd.DataFrame, matrix: np.ndarray) -> pd.DataFrame:
+    return group.iloc[:1][[*_TILE, "tiles"]].assign(height=len(matrix), cells=[matrix.tobytes()])

@@ -52,7 +52,7 @@ def index_channels(channels: DataFrame, most: int) -> Iterator[ChannelIndex]:
         feature = F.row_number().over(Window.orderBy("projectid", "channel")) - 1
         numbered = channels.join(members, "projectid", "semi").withColumn("feature", feature)
         project_of = np.repeat(np.arange(len(counts)), counts)
-        yield ChannelIndex(Lookup(numbered, ["projectid", "channel"]), project_of)
+        yield ChannelIndex(Lookup(numbered), project_of)
 
 
 class Entries(NamedTuple):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from touchtrail.functions.channels import is_ad_click, is_ad_view
 from touchtrail.functions.times import DAY_MS, WEEK_MS
-from touchtrail.operators.journeys import CLIENT, TOUCH_ORDER, cut_journeys
+from touchtrail.operators.journeys import CLIENT, TOUCH_ORDER, cut_by_time, journey_number
 from touchtrail.operators.timelines import last_before, scan_timelines, sum_before
 
 
@@ -78,12 +78,12 @@ def match_clicks(events: DataFrame, reach_ms: int = WEEK_MS) -> DataFrame:
 
 def frequency_response(touches: DataFrame) -> DataFrame:
     """The conversion rate of first journeys by the number of ad views in them."""
-    is_impression = is_ad_view() & ~F.col("is_conversion")
-    steps = cut_journeys(touches.withColumn("is_impression", is_impression))
+    flagged = touches.withColumn("is_view", is_ad_view() & ~F.col("is_conversion"))
     clients = (
-        steps.where(F.col("journey_no") == 1)
+        cut_by_time(flagged, keep=["is_view"], journey_no=journey_number())
+        .where(F.col("journey_no") == 1)
         .groupBy(*CLIENT)
-        .agg(F.count_if("is_impression").alias("ad_views"), F.max("is_conversion").alias("converted"))
+        .agg(F.count_if("is_view").alias("ad_views"), F.max("is_conversion").alias("converted"))
     )
     histogram = clients.groupBy("projectid", "ad_views").agg(
         F.count("*").alias("clients"), F.count_if("converted").alias("converters")

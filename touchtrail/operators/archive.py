@@ -54,7 +54,7 @@ class MonthClose:
         )
 
     def balance(self, archive: DataFrame) -> DataFrame:
-        """Per project and month: the rows of both inputs, their overlap and those of ``archive``."""
+        """Per project and month: the rows of both inputs, of their overlap and of ``archive``."""
         layout, archived = ("projectid", archive_month().alias("month")), F.col("is_archived")
         entries = (
             self._rows.groupBy(*layout).agg(
@@ -71,7 +71,7 @@ class MonthClose:
 
 
 def _surplus(rows: DataFrame) -> DataFrame:
-    """Each distinct exported row with its ``copies``, and the ``surplus`` that the archive lacks."""
+    """Each distinct exported row with its ``copies``, and the ``surplus`` the archive lacks."""
     others = [f"`{name}`" for name in rows.columns if name not in (*HIT_COLUMNS, "is_archived")]
     variants = rows.groupBy(*HIT_COLUMNS, *others, "is_archived").agg(F.count("*").alias("copies"))
     # Each archived copy of a hit cancels one exported copy, in the order of the other columns.

@@ -4,7 +4,7 @@ Every rule works on steps and aggregates before it shuffles. At most, a journey'
 are brought together; its touches never are.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchtrail.functions.channels import DIRECT_CHANNEL
@@ -23,6 +23,9 @@ from touchtrail.operators.skew import lookup_join
 from touchtrail.study import Study
 from touchtrail.workspace import checkpointed
 
+END_WEIGHT = 0.4
+HALF_LIFE_MS = WEEK_MS
+
 
 def channel_roles(steps: DataFrame) -> DataFrame:
     """How many converted journeys each channel opened, closed and assisted."""
@@ -42,7 +45,7 @@ def channel_roles(steps: DataFrame) -> DataFrame:
 
 
 def last_non_direct_touches(steps: DataFrame) -> DataFrame:
-    """Per converted journey its last touch that is no direct visit, or else the conversion."""
+    """Per numbered journey its last touch that is no direct visit, or else its conversion."""
     is_direct = F.col("channel") == DIRECT_CHANNEL
     candidate = F.struct(
         is_direct,
@@ -52,7 +55,7 @@ def last_non_direct_touches(steps: DataFrame) -> DataFrame:
     )
     return (
         steps.where(F.col("converted") & (F.col("is_conversion") | ~is_direct))
-        .groupBy(*JOURNEY, "conversion_ms")
+        .groupBy(*JOURNEY, "journey_no", "conversion_ms")
         .agg(F.min(candidate).alias("credited"))
         .select(
             "projectid",
@@ -70,34 +73,26 @@ def linear_credit(steps: DataFrame) -> DataFrame:
     """Equal credit for every touch, booked on the day of the conversion."""
     return (
         steps.where("converted")
+        .groupBy(*JOURNEY, "conversion_ms", "channel")
+        .agg(F.sum(1 / journey_length()).alias("credit"))
         .groupBy("projectid", utc_day("conversion_ms").alias("day"), "channel")
-        .agg(
-            F.sum(1 / journey_length()).alias("credit"),
-            F.count_distinct("clientid", "journey_no").alias("journeys"),
-        )
+        .agg(F.sum("credit").alias("credit"), F.count("*").alias("journeys"))
     )
 
 
-def position_credit(steps: DataFrame, end_weight: float = 0.4) -> DataFrame:
+def position_credit(steps: DataFrame, end_weight: float = END_WEIGHT) -> DataFrame:
     """``end_weight`` each for the first and the last touch; those between share the rest."""
-    length = journey_length()
-    credit = (
-        F.when(length <= 2, 1 / length)
-        .when((F.col("step") == 1) | F.col("is_conversion"), end_weight)
-        .otherwise((1 - 2 * end_weight) / (length - 2))
-    )
-    converted = steps.where("converted")
-    return converted.groupBy("projectid", "channel").agg(F.sum(credit).alias("credit"))
+    credit = F.sum(_position_share(end_weight)).alias("credit")
+    return steps.where("converted").groupBy("projectid", "channel").agg(credit)
 
 
-def time_decay_credit(steps: DataFrame, half_life_ms: int = WEEK_MS) -> DataFrame:
+def time_decay_credit(steps: DataFrame, half_life_ms: int = HALF_LIFE_MS) -> DataFrame:
     """Credit that halves with every ``half_life_ms`` between the touch and its conversion."""
-    weight = F.pow(0.5, (F.col("conversion_ms") - F.col("hittimestamp")) / half_life_ms)
     return (
         steps.where("converted")
         .groupBy(*JOURNEY, "channel")
-        .agg(F.sum(weight).alias("weight"))
-        .withColumn("credit", F.col("weight") / F.sum("weight").over(Window.partitionBy(*JOURNEY)))
+        .agg(F.sum(_decayed_weight(half_life_ms)).alias("weight"))
+        .withColumn("credit", _share_of_journey(F.col("weight")))
         .groupBy("projectid", "channel")
         .agg(F.sum("credit").alias("credit"))
     )
@@ -121,6 +116,27 @@ def shapley_credit(steps: DataFrame) -> DataFrame:
     return credits.withColumn("share", F.col("credit") / conversions)
 
 
+def credit_by_rule(steps: DataFrame) -> DataFrame:
+    """Each channel's credit under six rules at once, and the ``spread`` from least to most."""
+    rules = ("first_touch", "last_touch", "linear", "position_based", "time_decay", "shapley")
+    return (
+        steps.where("converted")
+        .groupBy(*JOURNEY, "channel")
+        .agg(
+            F.count_if(F.col("step") == 1).alias("first_touch"),
+            F.count_if("is_conversion").alias("last_touch"),
+            F.sum(1 / journey_length()).alias("linear"),
+            F.sum(_position_share(END_WEIGHT)).alias("position_based"),
+            F.sum(_decayed_weight(HALF_LIFE_MS)).alias("weight"),
+        )
+        .withColumn("time_decay", _share_of_journey(F.col("weight")))
+        .withColumn("shapley", _share_of_journey(F.lit(1)))
+        .groupBy("projectid", "channel")
+        .agg(*(F.sum(rule).alias(rule) for rule in rules))
+        .withColumn("spread", F.greatest(*rules) - F.least(*rules))
+    )
+
+
 def goal_value_credit(hits: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Linear credit, in conversions and in money, for every goal that has a value.
 
@@ -177,3 +193,21 @@ def cost_per_conversion(steps: DataFrame, costs: DataFrame, study: Study) -> Dat
         F.coalesce(F.sum("credit"), F.lit(0.0)).alias("credit"),
     )
     return totals.withColumn("cents_per_conversion", F.try_divide("cost_cents", "credit"))
+
+
+def _position_share(end_weight: float) -> Column:
+    length = journey_length()
+    return (
+        F.when(length <= 2, 1 / length)
+        .when((F.col("step") == 1) | F.col("is_conversion"), end_weight)
+        .otherwise((1 - 2 * end_weight) / (length - 2))
+    )
+
+
+def _decayed_weight(half_life_ms: int) -> Column:
+    return F.pow(0.5, (F.col("conversion_ms") - F.col("hittimestamp")) / half_life_ms)
+
+
+def _share_of_journey(weight: Column) -> Column:
+    """On one row per journey and channel: the row's part of the journey's ``weight``."""
+    return weight / F.sum(weight).over(Window.partitionBy(*JOURNEY))

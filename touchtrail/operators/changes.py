@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchtrail.operators.journeys import CLIENT, TOUCH_ORDER, cut_journeys, is_unsettled
+from touchtrail.operators.journeys import CLIENT, TOUCH_ORDER, is_unsettled
 from touchtrail.operators.skew import lookup_join
 from touchtrail.sources.versioned import DELETED
 from touchtrail.workspace import checkpointed
@@ -32,17 +32,16 @@ def with_settled_time(touches: DataFrame) -> DataFrame:
     return lookup_join(touches, settled, CLIENT, "left").drop("changed_ms")
 
 
-def reopened_steps(touches: DataFrame, changed_hits: DataFrame) -> DataFrame:
-    """The steps, in both states, of just the journeys that ``changed_hits`` can have altered.
+def reopened_touches(touches: DataFrame, changed_hits: DataFrame) -> DataFrame:
+    """The touches, in both states, of just the journeys that ``changed_hits`` can have altered.
 
     Each of ``touches`` lists in ``signs`` the states it exists in. Clients without a changed hit
-    are left out, and so is what a client did up to its ``settled_ms``; journeys are numbered from
-    there.
+    are left out, and so is what a client did up to its ``settled_ms``.
     """
     earliest = changed_hits.groupBy(*CLIENT).agg(F.min("hittimestamp").alias("changed_ms"))
     affected = lookup_join(touches.select(*CLIENT, *TOUCH_ORDER, "signs"), earliest, CLIENT)
     reopened = checkpointed(with_settled_time(affected).where(is_unsettled()))
-    return cut_journeys(reopened.withColumn("sign", F.explode("signs")), SIGNED_CLIENT)
+    return reopened.withColumn("sign", F.explode("signs"))
 
 
 def changed_rows(signed: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:

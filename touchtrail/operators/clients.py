@@ -1,23 +1,33 @@
 """What clients do over time: audiences, visits, funnels, cohorts and dashboard totals."""
 
+from collections.abc import Sequence
+from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchtrail.functions.channels import is_site_hit
-from touchtrail.functions.times import MINUTE_MS, time_cell, utc_day, utc_month
-from touchtrail.operators.journeys import CLIENT, TOUCH_ORDER
-from touchtrail.operators.skew import Lookup, lookup_join
+from touchtrail.functions.times import MINUTE_MS, in_month, month_label, time_cell, utc_day
+from touchtrail.operators.journeys import CLIENT, TOUCH_ORDER, cut_journeys
+from touchtrail.operators.skew import Lookup
+from touchtrail.operators.timelines import sum_before, time_before
 from touchtrail.workspace import checkpointed
 
 
-def open_journey_audience(steps: DataFrame, active_since_ms: int, quiet_since_ms: int) -> DataFrame:
+def open_journey_audience(
+    touches: DataFrame, active_since_ms: int, quiet_since_ms: int
+) -> DataFrame:
     """Clients with a touch since ``active_since_ms`` and no conversion since ``quiet_since_ms``."""
-    last_conversion_ms = F.col("previous_conversion_ms")
+    converts, last_conversion_ms = F.col("is_conversion"), F.col("last_conversion_ms")
+    steps = cut_journeys(
+        touches,
+        past_conversions=sum_before(converts.cast("int")),
+        last_conversion_ms=time_before(converts),
+    )
     return steps.where(
         F.col("is_last")
-        & ~F.col("is_conversion")
+        & ~converts
         & (F.col("hittimestamp") >= active_since_ms)
         & (last_conversion_ms.isNull() | (last_conversion_ms < quiet_since_ms))
     ).select(
@@ -26,7 +36,7 @@ def open_journey_audience(steps: DataFrame, active_since_ms: int, quiet_since_ms
         F.col("step").alias("open_touches"),
         F.col("hittimestamp").alias("last_touch_ms"),
         F.col("channel").alias("last_channel"),
-        (F.col("journey_no") - 1).alias("past_conversions"),
+        "past_conversions",
     )
 
 
@@ -74,16 +84,16 @@ def site_sessions(hits: DataFrame, idle_ms: int = 30 * MINUTE_MS) -> DataFrame:
 def funnel(hits: DataFrame, catalogue: DataFrame) -> DataFrame:
     """How many clients reach each step of their project's funnel, in order and skipping none."""
     in_order = Window.partitionBy("projectid").orderBy("funnel_step")
-    goals = catalogue.where(F.isnotnull("funnel_step")).select(
+    numbered = catalogue.where(F.isnotnull("funnel_step")).select(
         "projectid", "goal", "funnel_step", F.dense_rank().over(in_order).alias("level")
     )
-    depth = goals.agg(F.max("level")).first()[0] or 1
-    goal_hits = lookup_join(hits, goals, ["projectid", "goal"])
-    arrivals = _funnel_arrivals(goal_hits.select(*CLIENT, "level", "hittimestamp"), depth)
+    goals = Lookup(numbered, depth=F.max("level"))
+    goal_hits = goals.join(hits, ["projectid", "goal"]).select(*CLIENT, "level", "hittimestamp")
+    arrivals = _funnel_arrivals(goal_hits, goals.totals["depth"] or 1)
     reached = arrivals.groupBy("projectid", "level").agg(
         F.count("*").alias("clients"), F.avg("wait_ms").alias("mean_wait_ms")
     )
-    levels = goals.drop("goal").distinct().join(reached, ["projectid", "level"], "left")
+    levels = goals.table.drop("goal").distinct().join(reached, ["projectid", "level"], "left")
     return levels.fillna(0, "clients").select(
         "projectid",
         "funnel_step",
@@ -114,7 +124,7 @@ def _funnel_arrivals(goal_hits: DataFrame, depth: int) -> DataFrame:
 def repeat_cohorts(touches: DataFrame) -> DataFrame:
     """Follow first-time converters week by week, by the channel that first reached them."""
     monday = F.date_sub(utc_day(), F.weekday(utc_day()))
-    # Plain touches share the null week, so a client has one row per week with a conversion, plus one.
+    # Plain touches share the null week: a client has that row and one per week with a conversion.
     weeks = touches.groupBy(*CLIENT, F.when(F.col("is_conversion"), monday).alias("week")).agg(
         F.min(F.struct(*TOUCH_ORDER)).alias("first_touch"), F.count("*").alias("conversions")
     )
@@ -132,24 +142,48 @@ def repeat_cohorts(touches: DataFrame) -> DataFrame:
     return counts.withColumn("retention", F.col("clients") / founders)
 
 
-def dashboard_totals(touches: DataFrame) -> DataFrame:
+def dashboard_totals(touches: DataFrame, months: Sequence[date]) -> DataFrame:
     """Touches, conversions and exact client counts by project, platform and channel.
 
-    Each level comes per month and over all months; a column that is not grouped by is null.
+    Each level comes per month and over all ``months``; a column that is not grouped by is null.
+    Months are columns until the end, and a client's levels are summed where its channels meet, so
+    six groupings with two distinct counts each take just two shuffles of aggregated rows.
     """
-    dimensions = ["src", "channel", "month"]
-    finest = touches.groupBy(*CLIENT, "src", "channel", utc_month().alias("month")).agg(
-        F.count("*").alias("touches"), F.count_if("is_conversion").alias("conversions")
+    counts = {}
+    for month in months:
+        counts[f"touches {month_label(month)}"] = in_month(month)
+        counts[f"conversions {month_label(month)}"] = in_month(month) & F.col("is_conversion")
+    level = F.col("level")
+    src = F.when(level >= 1, F.col("src")).alias("src")
+    channel = F.when(level >= 2, F.col("channel")).alias("channel")
+    per_client = (
+        touches.groupBy(*CLIENT, "src", "channel")
+        .agg(*(F.sum(counted.cast("int")).alias(name) for name, counted in counts.items()))
+        .repartition(*CLIENT)
+        .withColumn("level", F.explode(F.lit([0, 1, 2])))
+        .groupBy(*CLIENT, src, channel)
+        .agg(*(F.sum(name).alias(name) for name in counts))
+    )
+    labels = list(map(month_label, months))
+    periods = [_period_totals(None, labels), *(_period_totals(month, [month]) for month in labels)]
+    return (
+        per_client.groupBy("projectid", "src", "channel")
+        .agg(F.array(*periods).alias("periods"))
+        .select("projectid", "src", "channel", F.inline("periods"))
+        .where(F.col("touches") > 0)
+    )
+
+
+def _period_totals(label: str | None, months: Sequence[str]) -> Column:
+    """Aggregate over clients: the totals of some of their monthly columns."""
+    touches, conversions = (
+        sum(F.col(f"{measure} {month}") for month in months)
+        for measure in ("touches", "conversions")
     )
-    groupings = [
-        [*CLIENT, *level, *period]
-        for level in ([], ["src"], ["src", "channel"])
-        for period in ([], ["month"])
-    ]
-    sums = [F.sum(name).alias(name) for name in ("touches", "conversions")]
-    per_client = finest.groupingSets(groupings, *CLIENT, *dimensions).agg(*sums)
-    return per_client.groupBy("projectid", *dimensions).agg(
-        *sums,
-        F.count("*").alias("clients"),
-        F.count_if(F.col("conversions") > 0).alias("converters"),
+    return F.struct(
+        F.lit(label).cast("string").alias("month"),
+        F.sum(touches).alias("touches"),
+        F.sum(conversions).alias("conversions"),
+        F.count_if(touches > 0).alias("clients"),
+        F.count_if(conversions > 0).alias("converters"),
     )

@@ -1,13 +1,15 @@
 """The raw feed of hits: typing its text lines and merging them into a hit table."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchtrail.functions.goals import goal_or_plain
+from touchtrail.functions.goals import goal_or_plain, reaches
 from touchtrail.functions.text import parse_integer
+from touchtrail.functions.times import DAY_MS
 from touchtrail.operators.skew import Lookup, lookup_join
 from touchtrail.operators.touches import MOMENT, moment_hash
 from touchtrail.sources.hits import HIT_COLUMNS, HIT_SCHEMA, NUMBER_COLUMNS
+from touchtrail.study import Study
 from touchtrail.workspace import checkpointed
 
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
@@ -55,6 +57,26 @@ def mergeable_lines(typed: DataFrame) -> DataFrame:
     return typed.where(rejection_reason().isNull()).select(*HIT_COLUMNS, *_LINE_AGE)
 
 
+def lateness(lines: DataFrame, study: Study) -> DataFrame:
+    """Mergeable lines by the whole days they came late, and the share that had arrived by then.
+
+    Lines dated before the study's lookback are left out, as no report waits for them.
+    """
+    received_ms = F.unix_millis("received_at")
+    delay_ms = received_ms - F.least("hittimestamp", received_ms)
+    days_late = F.floor(delay_ms / DAY_MS).alias("days_late")
+    counts = (
+        lines.where(F.col("hittimestamp") >= study.lookback_ms)
+        .select("line_id", "projectid", "src", days_late, "goal")
+        .distinct()
+        .groupBy("projectid", "src", "days_late")
+        .agg(F.count("*").alias("lines"), F.count_if(reaches(study.goals)).alias("conversions"))
+    )
+    platform = Window.partitionBy("projectid", "src")
+    arrived = F.sum("lines").over(platform.orderBy("days_late"))
+    return counts.withColumn("arrived_share", arrived / F.sum("lines").over(platform))
+
+
 def as_merged_table(hits: DataFrame) -> DataFrame:
     """A hit table in the form that ``merge_lines`` keeps it in, before any line was merged."""
     return hits.select(
@@ -99,7 +121,7 @@ def merge_lines(table: DataFrame, lines: DataFrame) -> DataFrame:
     touched = checkpointed(delivered.join(hashed, [MOMENT], "semi").drop(MOMENT))
 
     is_original = F.col("outcome") == KEPT
-    # An original row has no line, so it loses against every line and only tells that the hit existed.
+    # An original row has no line: it loses against every line, but tells that the hit existed.
     winners = checkpointed(
         winning_lines(touched.unionByName(lines), existed=F.bool_or(F.col("outcome") != INSERTED))
         .where(F.isnotnull("line_id"))

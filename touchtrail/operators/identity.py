@@ -1,11 +1,11 @@
 """From matched cookies to persons, and paths that follow a person across devices."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchtrail.operators.journeys import CLIENT, TOUCH_ORDER, cut_journeys, spell_journeys
 from touchtrail.operators.skew import Lookup, lookup_join, with_totals
-from touchtrail.workspace import checkpointed
+from touchtrail.workspace import measured
 
 PERSON = ("person_id", "projectid")
 
@@ -20,15 +20,14 @@ def cookie_owners(matches: DataFrame) -> DataFrame:
     adds a link and never gathers a cookie's partners, so a cookie matched to millions does no harm.
     """
     first, second = F.col("clientid"), F.col("other_clientid")
-    links = matches.where(F.isnotnull("projectid") & (first != second)).select(
-        "projectid", F.greatest(first, second).alias("cookie"), F.least(first, second).alias("parent")
+    links = matches.where(F.isnotnull("projectid") & (first != second))
+    links, moved = links.select(*_link(first, second)), True
+    while moved:
+        shortened = measured(_shorten_links(links), moved=F.count_if("moved"))
+        links, moved = shortened.rows, shortened.totals["moved"]
+    return links.select(
+        "projectid", F.col("cookie").alias("clientid"), F.col("parent").alias("person_id")
     )
-    while True:
-        links = checkpointed(_shorten_links(links))
-        if links.where("moved").isEmpty():
-            return links.select(
-                "projectid", F.col("cookie").alias("clientid"), F.col("parent").alias("person_id")
-            )
 
 
 def resolve_persons(matches: DataFrame) -> DataFrame:
@@ -49,7 +48,8 @@ def resolve_persons(matches: DataFrame) -> DataFrame:
 
 def person_paths(touches: DataFrame, matches: DataFrame) -> DataFrame:
     """Count converting paths per person, and how many of them span several cookies."""
-    owned = lookup_join(touches.select(*CLIENT, *TOUCH_ORDER), cookie_owners(matches), CLIENT, "left")
+    narrow = touches.select(*CLIENT, *TOUCH_ORDER)
+    owned = lookup_join(narrow, cookie_owners(matches), CLIENT, "left")
     by_person = owned.withColumn("person_id", F.coalesce("person_id", "clientid"))
     steps = cut_journeys(by_person, PERSON, (*TOUCH_ORDER, "clientid")).where("converted")
     journeys = spell_journeys(steps, PERSON, is_mixed=F.min("clientid") != F.max("clientid"))
@@ -58,6 +58,12 @@ def person_paths(touches: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
+def _link(one: Column, other: Column) -> list[Column | str]:
+    """A link between two cookies, pointing from the greater to the smaller."""
+    cookie, parent = F.greatest(one, other), F.least(one, other)
+    return ["projectid", cookie.alias("cookie"), parent.alias("parent")]
+
+
 def _shorten_links(links: DataFrame) -> DataFrame:
     """One pass: a cookie's best link skips to its grandparent, and its other links join parents."""
     smallest = links.groupBy(*_COOKIE).agg(F.min("parent").alias("smallest"))
@@ -74,6 +80,6 @@ def _shorten_links(links: DataFrame) -> DataFrame:
     return (
         lookup.join(by_parent, _COOKIE, "left")
         .where(near != far)
-        .groupBy("projectid", F.greatest(near, far).alias("cookie"), F.least(near, far).alias("parent"))
+        .groupBy(*_link(near, far))
         .agg(F.bool_or(~is_best | F.isnotnull("smallest")).alias("moved"))
     )

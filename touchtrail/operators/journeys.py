@@ -6,6 +6,7 @@ has to fit in a row. Only results that spell a path out gather a journey's touch
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,22 +15,27 @@ from touchtrail.functions.paths import marked, path_text, timeline_text
 from touchtrail.functions.times import in_span, utc_day
 from touchtrail.operators.timelines import (
     POSITION,
+    STRETCH,
     Scan,
+    confined,
     last_before,
     position_after,
     position_before,
     scan_timelines,
     sum_before,
     time_after,
-    time_before,
 )
 
 # The cookie comes first because Spark sorts fastest when the leading key tells most rows apart.
 CLIENT = ("clientid", "projectid")
-JOURNEY = (*CLIENT, "journey_no")
+
+# What tells the journeys of one client apart. The values mean nothing beyond that.
+JOURNEY_ID = (STRETCH, "journey_key")
+JOURNEY = (*CLIENT, *JOURNEY_ID)
 
 # Within a millisecond plain touches precede the conversion that they led to.
-TOUCH_ORDER = ("hittimestamp", "is_conversion", "channel")
+TIME_ORDER = ("hittimestamp", "is_conversion")
+TOUCH_ORDER = (*TIME_ORDER, "channel")
 
 # Stands for the end of a journey where a channel is expected. No channel is empty.
 _CUT = ""
@@ -39,51 +45,43 @@ def cut_journeys(
     touches: DataFrame,
     keys: Sequence[str] = CLIENT,
     order: Sequence[str] = TOUCH_ORDER,
+    keep: Sequence[str] = (),
     **scans: Scan,
 ) -> DataFrame:
-    """Turn touches into steps. Columns that the caller does not use cost nothing.
-
-    ==========================  ===============================================================
-    ``position``                place among all touches of the client, from 1
-    ``journey_no``, ``step``    number of the journey and of the touch in it, both from 1
-    ``converted``               whether the journey ends in a conversion
-    ``conversion_ms``           the time of that conversion; null in an open journey
-    ``steps_left``              touches that follow up to the conversion; null in an open journey
-    ``is_first``, ``is_last``   whether the touch opens its journey, and whether it ends it
-    ``previous_channel``        channel of the step before; null at step 1
-    ``previous_conversion_ms``  when the client's journey before this one ended
-    ``next_ms``                 time of the client's next touch, in whichever journey
-    ==========================  ===============================================================
-
-    Further ``scans`` are computed in the same pass.
+    """Turn touches into steps: their ``keys``, ``order`` and ``keep`` columns, and these.
+
+    ============================  =============================================================
+    ``stretch``, ``journey_key``  identify the journey; ``position`` rises along it
+    ``step``                      number of the touch in its journey, from 1
+    ``converted``                 whether the journey ends in a conversion
+    ``conversion_ms``             the time of that conversion; null in an open journey
+    ``steps_left``                touches that follow up to the conversion; null if there is none
+    ``is_first``, ``is_last``     whether the touch opens its journey, and whether it ends it
+    ``previous_channel``          channel of the step before; null at the first
+    ``next_ms``                   time of the step after; null at the last
+    ============================  =============================================================
+
+    Columns that the caller does not use are never computed. Further ``scans``, such as
+    ``journey_no=journey_number()``, share the same pass.
     """
-    converts, time, position = F.col("is_conversion"), F.col("hittimestamp"), F.col(POSITION)
-    scanned = scan_timelines(
-        touches,
-        keys,
-        order,
-        earlier_cuts=sum_before(converts.cast("int")),
-        last_cut=position_before(converts),
-        next_cut=position_after(converts),
-        next_cut_ms=time_after(converts),
-        channel_before=last_before(F.when(converts, _CUT).otherwise(F.col("channel"))),
-        previous_conversion_ms=time_before(converts),
-        next_ms=time_after(F.lit(True)),
-        **scans,
-    )
-    previous_channel = F.nullif("channel_before", F.lit(_CUT))
-    return scanned.withColumns(
-        {
-            "journey_no": F.col("earlier_cuts") + 1,
-            "step": position - F.zeroifnull("last_cut"),
-            "converted": converts | F.isnotnull("next_cut_ms"),
-            "conversion_ms": F.when(converts, time).otherwise(F.col("next_cut_ms")),
-            "steps_left": F.when(converts, 0).otherwise(F.col("next_cut") - position),
-            "is_first": previous_channel.isNull(),
-            "is_last": converts | F.isnull("next_ms"),
-            "previous_channel": previous_channel,
-        }
-    ).drop("earlier_cuts", "last_cut", "next_cut", "next_cut_ms", "channel_before")
+    narrow = touches.select(*keys, *order, *keep)
+    scanned = scan_timelines(narrow, keys, order, "is_conversion", **_journey_scans(), **scans)
+    return scanned.withColumns(_step_columns()).drop("last_cut", "next_cut")
+
+
+def journey_number() -> Scan:
+    """The number of a touch's journey among all of its client's, from 1."""
+    return sum_before(F.col("is_conversion").cast("int"), start=1)
+
+
+def journey_length() -> Column:
+    """On a step of a converted journey: the number of touches in that journey."""
+    return F.col("step") + F.col("steps_left")
+
+
+def cut_by_time(touches: DataFrame, keep: Sequence[str] = (), **scans: Scan) -> DataFrame:
+    """Steps for analyses that ignore channels, which then need not be built, sent or compared."""
+    return cut_journeys(touches, CLIENT, TIME_ORDER, ["channel", *keep], **scans)
 
 
 def conversion_spans(
@@ -92,8 +90,8 @@ def conversion_spans(
     """Per client, where the journeys that convert from ``start_ms`` on begin and end.
 
     Conversions are few among the touches, so a report finds these bounds first and then shuffles
-    only the touches between them. ``settled_ms`` is the last conversion before ``start_ms``, if any,
-    and ``in_cohort`` tells whether one lies in ``[start_ms, finish_ms)``.
+    only the touches between them. ``settled_ms`` is the last conversion before ``start_ms``, if
+    any, and ``in_cohort`` tells whether one lies in ``[start_ms, finish_ms)``.
     """
     time = F.col("hittimestamp")
     return conversions.groupBy(*keys).agg(
@@ -114,22 +112,10 @@ def leads_to_conversion() -> Column:
     return F.col("hittimestamp") <= F.col("last_conversion_ms")
 
 
-def journey_length() -> Column:
-    """On a step of a converted journey: the number of touches in that journey."""
-    return F.col("step") + F.col("steps_left")
-
-
 def spell_journeys(steps: DataFrame, keys: Sequence[str] = CLIENT, **extra: Column) -> DataFrame:
-    """One row per journey with its status, size, span, ``user_path`` and ``timeline``."""
-    return steps.groupBy(*keys, "journey_no").agg(
-        F.max("is_conversion").alias("converted"),
-        F.count("*").alias("touches"),
-        F.min("hittimestamp").alias("start_ms"),
-        F.max("hittimestamp").alias("end_ms"),
-        path_text().alias("user_path"),
-        timeline_text().alias("timeline"),
-        *(aggregate.alias(name) for name, aggregate in extra.items()),
-    )
+    """One row per journey with its ``keys``, status, size, span, ``user_path`` and ``timeline``."""
+    extras = (aggregate.alias(name) for name, aggregate in extra.items())
+    return steps.groupBy(*keys, *JOURNEY_ID).agg(*_journey_columns(), *extras).drop(*JOURNEY_ID)
 
 
 def converted_journeys(steps: DataFrame, keys: Sequence[str] = CLIENT) -> DataFrame:
@@ -139,19 +125,65 @@ def converted_journeys(steps: DataFrame, keys: Sequence[str] = CLIENT) -> DataFr
 
 def day_sequences(touches: DataFrame) -> DataFrame:
     """Per client and day, its touches in order: marked channels, marked times and plain times."""
-    touch = F.struct(
-        *TOUCH_ORDER,
-        marked("channel").alias("marked_channel"),
-        marked("hittimestamp").alias("marked_time"),
-    )
+
+    def marks(field: str) -> Column:
+        return F.transform("touches", lambda touch: marked(touch[field], touch["is_conversion"]))
+
     # Lists do not shrink when they are gathered early, so the narrow rows are what is shuffled.
-    days = touches.withColumn("day", utc_day()).repartition(*CLIENT, "day")
-    gathered = days.groupBy(*CLIENT, "day").agg(F.sort_array(F.collect_list(touch)).alias("seq"))
-    return gathered.select(
-        "projectid",
-        "clientid",
-        "day",
-        F.col("seq.marked_channel").alias("channel_seq"),
-        F.col("seq.marked_time").alias("hts_seq"),
-        F.col("seq.hittimestamp").cast("array<string>").alias("time_seq"),
+    days = touches.select(*CLIENT, utc_day().alias("day"), *TOUCH_ORDER).repartition(*CLIENT, "day")
+    in_order = F.sort_array(F.collect_list(F.struct(*TOUCH_ORDER))).alias("touches")
+    return (
+        days.groupBy(*CLIENT, "day")
+        .agg(in_order)
+        .select(
+            "projectid",
+            "clientid",
+            "day",
+            marks("channel").alias("channel_seq"),
+            marks("hittimestamp").alias("hts_seq"),
+            F.col("touches.hittimestamp").cast("array<string>").alias("time_seq"),
+        )
+    )
+
+
+@cache
+def _journey_scans() -> dict[str, Scan]:
+    converts = F.col("is_conversion")
+    scans = {
+        "journey_key": journey_number(),
+        "last_cut": position_before(converts),
+        "next_cut": position_after(converts),
+        "conversion_ms": time_after(converts),
+        "previous_channel": last_before(F.when(converts, _CUT).otherwise(F.col("channel"))),
+        "next_ms": time_after(F.lit(True)),
+    }
+    return {name: confined(scan) for name, scan in scans.items()}
+
+
+@cache
+def _step_columns() -> dict[str, Column]:
+    """What the scans mean once they are stopped at the ends of the journey."""
+    converts, position = F.col("is_conversion"), F.col(POSITION)
+    previous_channel = F.nullif("previous_channel", F.lit(_CUT))
+    return {
+        "step": position - F.zeroifnull("last_cut"),
+        "converted": converts | F.isnotnull("conversion_ms"),
+        "conversion_ms": F.when(converts, F.col("hittimestamp")).otherwise(F.col("conversion_ms")),
+        "steps_left": F.when(converts, 0).otherwise(F.col("next_cut") - position),
+        "is_first": previous_channel.isNull(),
+        "is_last": converts | F.isnull("next_ms"),
+        "previous_channel": previous_channel,
+        "next_ms": F.when(~converts, F.col("next_ms")),
+    }
+
+
+@cache
+def _journey_columns() -> tuple[Column, ...]:
+    return (
+        F.max("is_conversion").alias("converted"),
+        F.count("*").alias("touches"),
+        F.min("hittimestamp").alias("start_ms"),
+        F.max("hittimestamp").alias("end_ms"),
+        path_text().alias("user_path"),
+        timeline_text().alias("timeline"),
     )

@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchtrail.functions.goals import reaches
@@ -16,15 +16,16 @@ from touchtrail.operators.journeys import (
     spell_journeys,
 )
 from touchtrail.operators.skew import Lookup, lookup_join
+from touchtrail.operators.timelines import Scan
 from touchtrail.operators.touches import as_touches, is_attributable
 from touchtrail.scope import ReportScope
-from touchtrail.workspace import checkpointed
+from touchtrail.workspace import checkpointed, measured
 
 COOKIE = ("clientid",)
 
 
 class ScopeTally(NamedTuple):
-    """What a run tells its operator."""
+    """The size of a cohort, and the number of hits in scope that lack a client or a channel."""
 
     converting_clients: int
     hits_set_aside: int
@@ -43,12 +44,13 @@ class Cohort:
         counted = hits.where(scope.covers() & (reaches(scope.goals) | ~is_attributable()))
         named = counted.withColumn("clientid", F.when(is_attributable(), F.col("clientid")))
         spans = conversion_spans(named, COOKIE, scope.start_ms, scope.finish_ms)
-        self.spans = Lookup(spans.where(F.col("in_cohort") | F.isnull("clientid")))
-
-    def tally(self) -> ScopeTally:
-        """Count the cohort, and the hits in scope that lack a client or a channel."""
-        set_aside = F.zeroifnull(F.sum(F.when(F.isnull("clientid"), F.col("span_rows"))))
-        return ScopeTally(*self.spans.table.agg(F.count("clientid"), set_aside).first())
+        is_set_aside = F.isnull("clientid")
+        self.spans = Lookup(
+            spans.where(F.col("in_cohort") | is_set_aside),
+            converting_clients=F.count("clientid"),
+            hits_set_aside=F.zeroifnull(F.sum(F.when(is_set_aside, F.col("span_rows")))),
+        )
+        self.tally = ScopeTally(**self.spans.totals)
 
     def touches(self) -> DataFrame:
         """All touches in scope of the cohort's clients."""
@@ -73,9 +75,9 @@ def scoped_touches(hits: DataFrame, scope: ReportScope) -> DataFrame:
     return as_touches(hits.where(scope.covers() & is_attributable()), scope.goals)
 
 
-def cohort_steps(touches: DataFrame) -> DataFrame:
+def cohort_steps(touches: DataFrame, **scans: Scan) -> DataFrame:
     """Cut a cohort's touches. They are few, so they are stored rather than picked out again."""
-    return cut_journeys(checkpointed(touches.select(*COOKIE, *TOUCH_ORDER)), COOKIE)
+    return cut_journeys(checkpointed(touches.select(*COOKIE, *TOUCH_ORDER)), COOKIE, **scans)
 
 
 def path_frequencies(timelines: DataFrame) -> DataFrame:
@@ -83,6 +85,11 @@ def path_frequencies(timelines: DataFrame) -> DataFrame:
     return timelines.groupBy("user_path").count()
 
 
+def most_frequent_first() -> list[Column]:
+    """The order in which path frequencies are published."""
+    return [F.desc("count"), F.asc("user_path")]
+
+
 def path_outcomes(journeys: DataFrame) -> DataFrame:
     """Per path its successes (``true``) and failures (``false``); null where there are none."""
     converted = F.col("converted")
@@ -93,9 +100,9 @@ def path_outcomes(journeys: DataFrame) -> DataFrame:
 
 def path_shares(journeys: DataFrame) -> DataFrame:
     """``path_outcomes`` with each path's ``share`` of all successes."""
-    outcomes = checkpointed(path_outcomes(journeys))
-    successes = outcomes.agg(F.sum("true")).scalar()
-    return outcomes.withColumn("share", F.col("true") / successes)
+    outcomes = measured(path_outcomes(journeys), successes=F.zeroifnull(F.sum("true")))
+    share = F.try_divide(F.col("true"), F.lit(outcomes.totals["successes"]))
+    return outcomes.rows.withColumn("share", share)
 
 
 def unfold_timelines(timelines: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,29 +1,33 @@
 """What the journeys of all projects look like: which paths convert, how long they are and take."""
 
 from collections.abc import Sequence
+from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchtrail.functions.paths import path_text
-from touchtrail.functions.times import DAY_MS, utc_month
+from touchtrail.functions.times import DAY_MS, in_month, month_label, utc_month
 from touchtrail.operators.journeys import (
     CLIENT,
     converted_journeys,
+    cut_by_time,
     cut_journeys,
     spell_journeys,
 )
 from touchtrail.operators.skew import lookup_join, with_totals
-from touchtrail.operators.timelines import scan_timelines, sum_before, time_before
+from touchtrail.operators.timelines import confined, scan_timelines, sum_before, time_before
 from touchtrail.scope import NO_PRODUCT
 from touchtrail.workspace import checkpointed
 
 
 def conversion_rates(steps: DataFrame) -> DataFrame:
-    """Each path's conversion rate, counting the clients who never convert as well."""
+    """Each path's conversion rate, from numbered steps; clients who never convert count too."""
     is_open, is_first = ~F.col("converted"), F.col("journey_no") == 1
     return (
-        spell_journeys(steps)
+        spell_journeys(steps, (*CLIENT, "journey_no"))
         .groupBy("projectid", "user_path")
         .agg(
             F.count_if("converted").alias("conversions"),
@@ -68,7 +72,12 @@ def collapsed_paths(steps: DataFrame) -> DataFrame:
     )
 
 
-def monthly_paths(steps: DataFrame, months: Sequence[str]) -> DataFrame:
+def project_paths(steps: DataFrame) -> DataFrame:
+    """The path report of each project: conversions, clients and share per converting path."""
+    return _with_share(_conversions_and_clients(converted_journeys(steps), "projectid"))
+
+
+def monthly_paths(steps: DataFrame, months: Sequence[date]) -> DataFrame:
     """The path report of each project for ``months``. A journey counts when it converts."""
     journeys = _converted_in(steps, months)
     return _with_share(_conversions_and_clients(journeys, "projectid", "month"), "month")
@@ -87,14 +96,14 @@ def product_paths(touches: DataFrame) -> DataFrame:
     return _with_share(counts, "product")
 
 
-def month_change(steps: DataFrame, earlier: str, later: str) -> DataFrame:
+def month_change(steps: DataFrame, earlier: date, later: date) -> DataFrame:
     """Each path's conversions and share in two months, and its ``trend`` between them."""
     counts = (
         _converted_in(steps, [earlier, later])
         .groupBy("projectid", "user_path")
         .agg(
-            F.count_if(F.col("month") == earlier).alias("earlier"),
-            F.count_if(F.col("month") == later).alias("later"),
+            F.count_if(F.col("month") == month_label(earlier)).alias("earlier"),
+            F.count_if(F.col("month") == month_label(later)).alias("later"),
         )
     )
     totalled = with_totals(
@@ -116,11 +125,11 @@ def month_change(steps: DataFrame, earlier: str, later: str) -> DataFrame:
     )
 
 
-def length_distribution(steps: DataFrame) -> DataFrame:
+def length_distribution(touches: DataFrame) -> DataFrame:
     """Per project and journey length: outcomes, share of conversions and exact median duration."""
     group = ["projectid", "touches"]
     lag_ms = F.when(F.col("converted"), F.col("end_ms") - F.col("start_ms")).alias("lag_ms")
-    lags = checkpointed(spell_journeys(steps).groupBy(*group, lag_ms).count())
+    lags = checkpointed(spell_journeys(cut_by_time(touches)).groupBy(*group, lag_ms).count())
     converted, count = F.isnotnull("lag_ms"), F.col("count")
     outcomes = lags.groupBy(*group).agg(
         F.sum(F.when(converted, count).otherwise(0)).alias("conversions"),
@@ -167,7 +176,7 @@ def first_touch_by_lookback(
 
     The first touch within reach knows how many follow it, so it alone stands for the journey.
     """
-    steps = cut_journeys(touches, previous_ms=time_before(F.lit(True)))
+    steps = cut_journeys(touches, previous_ms=confined(time_before(F.lit(True))))
     horizon_ms = F.col("conversion_ms") - F.col("lookback_days").cast("bigint") * DAY_MS
     shortened = F.col("step") > 1
     return (
@@ -184,11 +193,12 @@ def first_touch_by_lookback(
     )
 
 
-def survival_curve(steps: DataFrame, observed_until_ms: int) -> DataFrame:
+def survival_curve(touches: DataFrame, observed_until_ms: int) -> DataFrame:
     """The Kaplan-Meier chance that a journey is still unconverted after so many days."""
     age_ms = F.coalesce("conversion_ms", F.lit(observed_until_ms)) - F.col("hittimestamp")
     days = (
-        steps.where("is_first")
+        cut_by_time(touches)
+        .where(F.col("step") == 1)
         .groupBy("projectid", F.floor(age_ms / DAY_MS).cast("int").alias("lag_days"))
         .agg(
             F.count_if("converted").alias("conversions"),
@@ -203,8 +213,8 @@ def survival_curve(steps: DataFrame, observed_until_ms: int) -> DataFrame:
     ).withColumn("survival", F.product(survives).over(project.orderBy("lag_days")))
 
 
-def _converted_in(steps: DataFrame, months: Sequence[str]) -> DataFrame:
-    in_months = steps.where(utc_month("conversion_ms").isin(list(months)))
+def _converted_in(steps: DataFrame, months: Sequence[date]) -> DataFrame:
+    in_months = steps.where(reduce(or_, (in_month(month, "conversion_ms") for month in months)))
     return spell_journeys(in_months).withColumn("month", utc_month("end_ms"))
 
 
@@ -214,8 +224,8 @@ def _conversions_and_clients(journeys: DataFrame, *groups: str) -> DataFrame:
     )
 
 
-def _with_share(counts: DataFrame, group: str) -> DataFrame:
-    totalled = with_totals(counts, ["projectid", group], total=F.sum("conversions"))
+def _with_share(counts: DataFrame, *groups: str) -> DataFrame:
+    totalled = with_totals(counts, ["projectid", *groups], total=F.sum("conversions"))
     return totalled.select(*counts.columns, (F.col("conversions") / F.col("total")).alias("share"))
 
 

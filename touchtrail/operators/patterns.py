@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from touchtrail.functions.paths import in_step_order
 from touchtrail.operators.journeys import JOURNEY, journey_length
-from touchtrail.operators.skew import Lookup, heavy_key_rows, lookup_join
+from touchtrail.operators.skew import Lookup, lookup_join
+from touchtrail.settings import PART_ROWS
 from touchtrail.workspace import checkpointed
 
 LONGEST_SUBPATH = 4
@@ -60,7 +61,7 @@ def _distinct_sequences(steps: DataFrame, channels: Column) -> DataFrame:
 
 def _bounded_sequences(steps: DataFrame) -> DataFrame:
     """The journeys' channel lists; a journey too long for a row is first reduced, without loss."""
-    fits = journey_length() <= heavy_key_rows(steps.sparkSession)
+    fits = journey_length() <= PART_ROWS.of(steps.sparkSession)
     sequences = _distinct_sequences(steps, in_step_order("channel", keep=fits))
     left_out = F.size("channels") == 0
     if sequences.where(left_out).isEmpty():
@@ -99,32 +100,38 @@ def _decisive_steps(steps: DataFrame) -> DataFrame:
 def _grow_patterns(
     sequences: DataFrame, min_journeys: int, one_in: int, longest: int | None = None
 ) -> DataFrame:
-    """All frequent subsequences as ``channels``, with their weights and their project's totals."""
-    projects = Lookup(_alphabets(sequences, min_journeys, one_in))
+    """All frequent subsequences as ``channels``, with their weights and their project's totals.
 
-    # A suffix is what follows a pattern's earliest occurrence in a sequence, as alphabet positions.
+    A pattern's suffixes are what follows its earliest occurrence in each sequence. Both are spelled
+    in letters: the places of channels in the project's alphabet.
+    """
+    projects = Lookup(_alphabets(sequences, min_journeys, one_in))
     letters = F.transform("channels", lambda c: F.array_position("alphabet", c).cast("int"))
     spelled = projects.join(sequences, ["projectid"])
     suffixes = spelled.withColumn("suffix", F.array_remove(letters, 0))
-    patterns = projects.table.withColumn("pattern", F.array().cast("array<int>"))
-    found = []
+    rest = F.slice("suffix", F.array_position("suffix", F.col("letter")) + 1, F.size("suffix"))
+    frequent, found = projects, []
     for length in count(1):
-        extended = _merged(suffixes).withColumn("letter", F.explode(F.array_distinct("suffix")))
-        frequent = Lookup(_frequent_extensions(patterns, extended))
-        patterns = frequent.table
-        found.append(patterns.select("projectid", "pattern", "weights.*"))
+        # The longest patterns have by far the most suffixes, but these are only counted.
+        extended = (suffixes if length == longest else _merged(suffixes)).select(
+            F.col("pattern_id").alias("prefix_id"),
+            F.explode(F.array_distinct("suffix")).alias("letter"),
+            "suffix",
+            *_WEIGHTS,
+        )
+        frequent = Lookup(_frequent_extensions(frequent, extended))
+        found.append(frequent.table.select("projectid", F.col("pattern").alias("word"), "sums.*"))
         if length == longest or not frequent.row_count:
             break
-        rest = F.slice("suffix", F.array_position("suffix", F.col("letter")) + 1, F.size("suffix"))
         suffixes = frequent.join(extended, ["prefix_id", "letter"]).withColumn("suffix", rest)
 
-    channels = F.transform("pattern", lambda letter: F.element_at("alphabet", letter))
+    channels = F.transform("word", lambda letter: F.element_at("alphabet", letter))
     everything = reduce(DataFrame.unionByName, found)
     return projects.join(everything, ["projectid"]).withColumn("channels", channels)
 
 
 def _alphabets(sequences: DataFrame, min_journeys: int, one_in: int) -> DataFrame:
-    """Per project its totals, its threshold, its frequent channels and its empty pattern's id."""
+    """Per project its totals, its threshold, its frequent channels and its empty pattern."""
     totals = sequences.groupBy("projectid").agg(*(F.sum(w).alias(f"all_{w}") for w in _WEIGHTS))
     threshold = F.greatest(F.lit(min_journeys), F.ceil(F.col("all_journeys") / one_in))
     return (
@@ -135,6 +142,7 @@ def _alphabets(sequences: DataFrame, min_journeys: int, one_in: int) -> DataFram
         .where(F.col("journeys") >= F.col("threshold"))
         .groupBy(*totals.columns, "threshold")
         .agg(F.sort_array(F.collect_list("channel")).alias("alphabet"))
+        .withColumn("pattern", F.array().cast("array<int>"))
         .withColumn("pattern_id", F.monotonically_increasing_id())
     )
 
@@ -143,21 +151,25 @@ def _merged(suffixes: DataFrame) -> DataFrame:
     """Equal suffixes of a pattern as one weighted row."""
     return checkpointed(
         suffixes.where(F.size("suffix") > 0)
-        .groupBy(F.col("pattern_id").alias("prefix_id"), "suffix")
+        .groupBy("pattern_id", "suffix")
         .agg(*(F.sum(weight).alias(weight) for weight in _WEIGHTS))
     )
 
 
-def _frequent_extensions(patterns: DataFrame, extended: DataFrame) -> DataFrame:
-    weights = F.struct(*(F.sum(weight).alias(weight) for weight in _WEIGHTS))
-    prefixes = patterns.select(
-        F.col("pattern_id").alias("prefix_id"), "projectid", "threshold", "pattern"
-    )
+def _frequent_extensions(patterns: Lookup, extended: DataFrame) -> DataFrame:
+    """The frequent ones among ``patterns`` lengthened by a letter, each with an id of its own."""
+    sums = F.struct(*(F.sum(weight).alias(weight) for weight in _WEIGHTS))
+    candidates = extended.groupBy("prefix_id", "letter").agg(sums)
     return (
-        extended.groupBy("prefix_id", "letter")
-        .agg(weights.alias("weights"))
-        .join(prefixes, "prefix_id")
-        .where(F.col("weights.journeys") >= F.col("threshold"))
-        .withColumn("pattern", F.array_append("pattern", F.col("letter")))
-        .withColumn("pattern_id", F.monotonically_increasing_id())
+        patterns.join(candidates.toDF("pattern_id", "next_letter", "next_sums"), ["pattern_id"])
+        .where(F.col("next_sums.journeys") >= F.col("threshold"))
+        .select(
+            "projectid",
+            "threshold",
+            F.col("pattern_id").alias("prefix_id"),
+            F.col("next_letter").alias("letter"),
+            F.col("next_sums").alias("sums"),
+            F.array_append("pattern", F.col("next_letter")).alias("pattern"),
+            F.monotonically_increasing_id().alias("pattern_id"),
+        )
     )

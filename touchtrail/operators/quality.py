@@ -9,7 +9,7 @@ from touchtrail.functions.paths import STEP_SEPARATOR
 from touchtrail.functions.times import MINUTE_MS, utc_day
 from touchtrail.operators.journeys import CLIENT, is_unsettled, leads_to_conversion
 from touchtrail.operators.path_reports import COOKIE, Cohort
-from touchtrail.operators.skew import lookup_join
+from touchtrail.operators.skew import Lookup, lookup_join
 from touchtrail.operators.timelines import in_overlapping_blocks
 from touchtrail.operators.touches import is_attributable
 from touchtrail.scope import ReportScope
@@ -97,20 +97,24 @@ def double_reports(hits: DataFrame, echo_ms: int = 5_000) -> DataFrame:
     )
 
 
-def heavy_clients(hits: DataFrame, percentile: int = 99, factor: int = 3) -> DataFrame:
-    """Describe the clients with over ``factor`` times the usable hits of their project's percentile."""
+def outsized_clients(hits: DataFrame, percentile: int = 99, factor: int = 3) -> Lookup:
+    """The clients with over ``factor`` times the usable hits of their project's ``percentile``."""
     volumes = checkpointed(
         hits.groupBy(*CLIENT).agg(
             F.count("*").alias("hits"), F.count_if("is_conversion").alias("conversions")
         )
     )
-    heavy = lookup_join(volumes, _usual_volumes(volumes, percentile), ["projectid"]).where(
-        F.col("hits") > factor * F.col("usual_hits")
-    )
-    heavy_hits = lookup_join(hits, heavy.select(*CLIENT), CLIENT, "semi")
+    compared = lookup_join(volumes, _usual_volumes(volumes, percentile), ["projectid"])
+    return Lookup(compared.where(F.col("hits") > factor * F.col("usual_hits")))
+
+
+def heavy_clients(hits: DataFrame) -> DataFrame:
+    """Describe the outsized clients: their volume, variety and pace tell crawlers from people."""
+    heavy = outsized_clients(hits)
+    heavy_hits = heavy.join(hits, CLIENT, "semi")
     variety = heavy_hits.groupBy(*CLIENT).agg(F.count_distinct("channel").alias("channels"))
     return (
-        heavy.join(variety, list(CLIENT))
+        heavy.table.join(variety, list(CLIENT))
         .join(_activity(heavy_hits), list(CLIENT))
         .select(
             "projectid",

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from touchtrail.functions.paths import path_text
 from touchtrail.functions.times import utc_day
 from touchtrail.operators.journeys import JOURNEY
-from touchtrail.operators.skew import heavy_key_rows
-from touchtrail.workspace import checkpointed
+from touchtrail.settings import PART_ROWS
+from touchtrail.workspace import checkpointed, measured
 
 # 2^13 registers or retained hashes give a standard error of about 1.1%.
 _SKETCH_BITS = 13
@@ -38,7 +38,8 @@ def audience_overlap(hits: DataFrame, one_in: int = 100) -> DataFrame:
     at most that many, and only their sketches are paired, never their clients.
     """
     audiences = hits.groupBy("projectid", "channel").agg(
-        F.count("*").alias("hits"), F.theta_sketch_agg(_client_hash(), _SKETCH_BITS).alias("clients")
+        F.count("*").alias("hits"),
+        F.theta_sketch_agg(_client_hash(), _SKETCH_BITS).alias("clients"),
     )
     project_hits = F.sum("hits").over(Window.partitionBy("projectid"))
     majors = checkpointed(
@@ -78,7 +79,7 @@ def heavy_paths(steps: DataFrame, one_in: int = 1_000) -> DataFrame:
     A crawler's endless journey is not spelled out, unless so many journeys are that long that one
     of their paths could be heavy.
     """
-    counts, total = _count_paths(steps, longest=heavy_key_rows(steps.sparkSession))
+    counts, total = _count_paths(steps, longest=PART_ROWS.of(steps.sparkSession))
     is_heavy = F.col("journeys") * one_in > total
     if not counts.where(is_heavy & F.isnull("user_path")).isEmpty():
         counts, _ = _count_paths(steps)
@@ -92,8 +93,9 @@ def _count_paths(steps: DataFrame, longest: int | None = None) -> tuple[DataFram
     else:
         path = F.when(F.count("*") <= longest, path_text(keep=F.col("step") <= longest))
     journeys = steps.groupBy(*JOURNEY).agg(path.alias("user_path"))
-    counts = checkpointed(journeys.groupBy("user_path").agg(F.count("*").alias("journeys")))
-    return counts, counts.agg(F.sum("journeys")).first()[0] or 0
+    counts = journeys.groupBy("user_path").agg(F.count("*").alias("journeys"))
+    stored = measured(counts, journeys=F.zeroifnull(F.sum("journeys")))
+    return stored.rows, stored.totals["journeys"]
 
 
 def _client_hash() -> Column:

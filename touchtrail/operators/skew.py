@@ -4,70 +4,90 @@ A placeholder cookie or a single project can own a third of all rows. The helper
 how work is spread over tasks; every row takes part in the result whichever way they decide.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchtrail.workspace import checkpointed
+from touchtrail.settings import BROADCAST_BYTES, PART_ROWS, SMALL_INPUT_BYTES
+from touchtrail.workspace import checkpointed, measured
 
-HEAVY_KEY_ROWS_SETTING = "spark.touchtrail.heavyKeyRows"
-BROADCAST_BYTES_SETTING = "spark.touchtrail.broadcastBytes"
+# Keys beyond the heaviest 2,000 stay whole: each holds less than 1/2,000 of the rows.
+MAX_HEAVY_KEYS = 2_000
 
-# Keys beyond the heaviest 10,000 stay whole: each holds less than 1/10,000 of the rows.
-MAX_HEAVY_KEYS = 10_000
-MAX_SALTS = 4_096
-
-_PROBED_ROWS_PER_HEAVY_KEY = 100
-_PROBE_SEED = 7
+_MAX_PROBED_ROWS = 2_000_000
+_PROBED_ROWS_PER_PART = 100
+_PARTS_PER_TASK = 8
 _COPIES_PER_BUNDLE = 10_000
-_FIELD_BYTES = 16
-_FIXED_WIDTH_TYPES = ("boolean", "int", "bigint", "double", "date", "timestamp")
-
 
-def heavy_key_rows(spark: SparkSession) -> int:
-    """The number of rows from which a key is split, and the size its parts aim at."""
-    return int(spark.conf.get(HEAVY_KEY_ROWS_SETTING, "100000"))
 
+@dataclass(frozen=True)
+class HeavyKeys:
+    """The keys that a thin random probe found too large for one task, known by their hashes.
 
-def broadcast_bytes(spark: SparkSession) -> int:
-    """The measured size up to which a table may be sent to every executor."""
-    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(32 << 20)))
+    ``sizes`` counts each one's rows in the probe, the heaviest first, and ``probed`` holds those
+    rows. ``part_size`` probed rows stand for as many real ones as a part of a key should have.
+    """
 
+    key_hash: Column
+    sizes: dict[int, int]
+    probed: pa.Table
+    part_size: int
 
-class KeyProbe:
-    """Finds heavy keys the way a range partitioner finds its bounds: from a thin random probe."""
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], *columns: str) -> None:
-        limit = heavy_key_rows(rows.sparkSession)
-        self.rows_per_part = min(limit, _PROBED_ROWS_PER_HEAVY_KEY)
-        self.key_hash = F.xxhash64(*keys)
-        probed = rows.select(*keys, *columns).sample(self.rows_per_part / limit, _PROBE_SEED)
-        self.rows = probed.select(self.key_hash.alias("key_hash"), *columns)
+def find_heavy_keys(rows: DataFrame, keys: Sequence[str], *columns: str) -> HeavyKeys | None:
+    """Probe ``rows`` the way a range partitioner does before a sort. None if no key is heavy.
 
-    def heavy_keys(self) -> dict[int, int]:
-        """The hash of each heavy key, with its number of rows in the probe."""
-        counts = self.rows.groupBy("key_hash").count().where(F.col("count") >= self.rows_per_part)
-        return dict(counts.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS).collect())
+    A key is heavy from a quarter of the rows that an average shuffle task receives.
+    """
+    spark = rows.sparkSession
+    narrow = rows.select(*keys, *columns)
+    if _estimated_bytes(narrow) <= SMALL_INPUT_BYTES.of(spark):
+        return None
+    part_rows = PART_ROWS.of(spark)
+    part_size = min(part_rows, _PROBED_ROWS_PER_PART)
+    key_hash = F.xxhash64(*keys)
+    drawn = narrow.sample(fraction=part_size / part_rows, seed=1)
+    probe = measured(drawn.select(key_hash.alias("key_hash"), *columns))
+    if probe.row_count < 2 * part_size:
+        return None
+
+    thinning = min(1.0, _MAX_PROBED_ROWS / probe.row_count)
+    probed = probe.rows.sample(fraction=thinning, seed=2).toArrow()
+    part_size = max(part_size, len(probed) // (_PARTS_PER_TASK * _shuffle_tasks(spark)))
+    hashes, sizes = np.unique(probed["key_hash"], return_counts=True)
+    heaviest = np.argsort(-sizes)[:MAX_HEAVY_KEYS]
+    heavy = {int(hashes[n]): int(sizes[n]) for n in heaviest if sizes[n] >= 2 * part_size}
+    if not heavy:
+        return None
+    is_heavy = np.isin(probed["key_hash"], list(heavy))
+    return HeavyKeys(key_hash, heavy, probed.filter(is_heavy), part_size)
 
 
 class Lookup:
     """A table with few rows per key, computed once and measured, to join heavy-keyed rows with.
 
     If it measures small it is broadcast. Otherwise the rows of heavy keys are salted, and only the
-    lookup rows of those keys are repeated.
+    lookup rows of those keys are repeated. ``totals`` are aggregates to take of it on the way.
     """
 
-    def __init__(self, table: DataFrame) -> None:
-        self.table = checkpointed(table)
-        self.row_count, size = self.table.agg(F.count("*"), F.sum(_row_bytes(table))).first()
-        self._is_small = (size or 0) <= broadcast_bytes(table.sparkSession)
+    def __init__(self, table: DataFrame, **totals: Column) -> None:
+        stored = measured(table, **totals)
+        self.table, self.row_count, self.totals = stored.rows, stored.row_count, stored.totals
+        self._is_small = stored.byte_count <= BROADCAST_BYTES.of(table.sparkSession)
 
     def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """``rows`` joined with the table on ``keys``; ``how`` is inner, left, semi or anti."""
         if self._is_small:
             return rows.join(F.broadcast(self.table), list(keys), how)
-        salts = _salts_per_key(KeyProbe(rows, keys))
+        heavy = find_heavy_keys(rows, keys)
+        if heavy is None:
+            return rows.join(self.table.hint("merge"), list(keys), how)
+        salts = _salts_per_key(heavy)
         # The salt does not depend on the order of rows, so a task that is run again repeats it.
         salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
         repeated = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -88,29 +108,32 @@ def with_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataF
     return lookup_join(rows, sums, keys)
 
 
-def repeat_rows(rows: DataFrame, times: str, *layout: str) -> DataFrame:
-    """Each row as often as its column ``times`` says, in even partitions gathered by ``layout``.
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its column ``times`` says.
 
     Copies travel in bundles, so that a row with a huge count is unpacked by many tasks.
     """
     first_copies = F.sequence(F.lit(1), F.col(times), F.lit(_COPIES_PER_BUNDLE))
     bundles = rows.where(F.col(times) > 0).withColumn("_first", F.explode(first_copies))
     copies = F.sequence("_first", F.least(times, F.col("_first") + (_COPIES_PER_BUNDLE - 1)))
-    unpacked = bundles.hint("rebalance", *layout).withColumn("_copy", F.explode(copies))
-    return unpacked.drop(times, "_first", "_copy")
+    spread = bundles.repartition(_shuffle_tasks(rows.sparkSession))
+    return spread.withColumn("_copy", F.explode(copies)).drop(times, "_first", "_copy")
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size by which Spark itself plans joins, as ``explain("cost")`` shows it."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _row_bytes(table: DataFrame) -> Column:
-    varying = [name for name, kind in table.dtypes if kind not in _FIXED_WIDTH_TYPES]
-    lengths = (F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in varying)
-    return sum(lengths, F.lit(_FIELD_BYTES * len(table.columns)))
+def _shuffle_tasks(spark: SparkSession) -> int:
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _salts_per_key(probe: KeyProbe) -> Column:
+def _salts_per_key(heavy: HeavyKeys) -> Column:
     """Into how many parts a row's key is split: 1, or a power of two that suits its weight."""
-    keys_by_salts: dict[int, list[int]] = {}
-    for key_hash, probed_rows in probe.heavy_keys().items():
-        salts = min(MAX_SALTS, 1 << (probed_rows // probe.rows_per_part).bit_length())
-        keys_by_salts.setdefault(salts, []).append(key_hash)
-    choices = (F.when(probe.key_hash.isin(keys), salts) for salts, keys in keys_by_salts.items())
+    keys_by_salts = defaultdict(list)
+    for key_hash, size in heavy.sizes.items():
+        keys_by_salts[1 << (size // heavy.part_size).bit_length()].append(key_hash)
+    choices = (F.when(heavy.key_hash.isin(keys), salts) for salts, keys in keys_by_salts.items())
     return F.coalesce(*choices, F.lit(1))

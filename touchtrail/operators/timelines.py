@@ -1,28 +1,22 @@
 """Window functions over per-key timelines that stay parallel when one key is huge.
 
 ``Window.partitionBy(key)`` hands all rows of a key to one task. ``scan_timelines`` gives the same
-answers, but first cuts the timelines of heavy keys into slices of about equal size. Windows run
-per slice; a one-row summary of each slice then carries what lies before and after it across the
-cuts. Ordinary keys are never sliced, so the rows are still shuffled and sorted just once.
+answers, but runs its windows per slice of a heavy key. A one-row summary of each slice then carries
+what lies before and after it across the cuts. The rows are still shuffled and sorted just once.
 """
 
-from collections import Counter
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from touchtrail.functions.times import time_cell
-from touchtrail.operators.skew import KeyProbe, heavy_key_rows
-from touchtrail.workspace import checkpointed
+from touchtrail.operators.slicing import SLICE, UNCUT, slice_timelines
 
 POSITION = "position"
-MAX_SLICES = 50_000
+STRETCH = "stretch"
 
-_PROBED_TIMES_PER_SLICE = 20
-_SLICE = "_slice"
 _OFFSET = "_offset"
 
 
@@ -40,25 +34,16 @@ class Scan:
     summary: Callable[[str, Column], Column]
     merge: Callable[[Column, Column], Column] = F.coalesce
     is_position: bool = False
+    is_confined: bool = False
 
 
-def sum_before(value: Column) -> Scan:
-    """The sum of ``value`` over the earlier rows; 0 if there are none."""
+def sum_before(value: Column, start: int = 0) -> Scan:
+    """``start`` plus the sum of ``value`` over the earlier rows."""
     return Scan(
         value,
-        over=lambda name, window: F.sum(name).over(_earlier(window)),
+        over=lambda name, window: F.zeroifnull(F.sum(name).over(_earlier(window))) + start,
         summary=lambda name, order: F.sum(name),
-        merge=lambda within, carried: F.zeroifnull(within) + F.zeroifnull(carried),
-    )
-
-
-def first_before(value: Column) -> Scan:
-    """The earliest non-null ``value`` among the earlier rows."""
-    return Scan(
-        value,
-        over=lambda name, window: F.first(name, ignorenulls=True).over(_earlier(window)),
-        summary=_first_value,
-        merge=lambda within, carried: F.coalesce(carried, within),
+        merge=lambda within, carried: within + F.zeroifnull(carried - start),
     )
 
 
@@ -83,45 +68,73 @@ def time_after(condition: Column) -> Scan:
 
 
 def position_before(condition: Column) -> Scan:
-    """The position of the nearest earlier row that meets ``condition``."""
+    """The position of the nearest earlier row of the stretch that meets ``condition``."""
     position = F.when(condition, F.col(POSITION))
-    return Scan(position, _nearest_earlier, _greatest_value, is_position=True)
+    return Scan(position, _nearest_earlier, _greatest_value, is_position=True, is_confined=True)
 
 
 def position_after(condition: Column) -> Scan:
-    """The position of the nearest later row that meets ``condition``."""
+    """The position of the nearest later row of the stretch that meets ``condition``."""
     position = F.when(condition, F.col(POSITION))
-    return Scan(position, _nearest_later, _least_value, is_position=True)
+    return Scan(position, _nearest_later, _least_value, is_position=True, is_confined=True)
+
+
+def recent_before(value: Column, count: int) -> Scan:
+    """``value`` of the ``count`` nearest earlier rows, as a list that ends with the nearest."""
+
+    def newest(values: Column) -> Column:
+        return F.reverse(F.slice(F.reverse(values), 1, count))
+
+    def over(name: str, window: WindowSpec) -> Column:
+        lags = (F.lag(name, back).over(window) for back in range(count, 0, -1))
+        return newest(F.concat(*(F.coalesce(lag, F.array()) for lag in lags)))
+
+    def summary(name: str, order: Column) -> Column:
+        return newest(F.flatten(F.sort_array(F.collect_list(F.struct(order, name)))[name]))
+
+    def merge(within: Column, carried: Column) -> Column:
+        return newest(F.concat(F.coalesce(carried, F.array()), within))
+
+    return Scan(F.array(value), over, summary, merge)
+
+
+def confined(scan: Scan) -> Scan:
+    """The same scan, looking no further than the row's stretch."""
+    return replace(scan, is_confined=True)
 
 
 def scan_timelines(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    cut_after: str | None = None,
+    **scans: Scan,
 ) -> DataFrame:
-    """Add each row's ``position`` in its key's timeline, from 1, and one column per scan.
+    """Add one column per scan, and each row's ``stretch`` and its ``position`` there, from 1.
+
+    A stretch is a key's whole timeline, unless ``cut_after`` names a flag after which a new one
+    may begin. If heavy timelines can be cut at such rows alone, confined scans need nothing carried
+    across the cuts, and grouping by key and stretch afterwards needs no further shuffle.
 
-    ``order`` starts with a time in epoch milliseconds. Neither it nor ``keys`` may hold nulls, and
-    rows that tie in ``order`` must be interchangeable as far as the scanned values go.
+    ``order`` starts with a time in milliseconds. Neither it nor ``keys`` may hold nulls, and rows
+    that tie in ``order`` must be interchangeable as far as the scanned values go.
     """
-    sliced = _slice_heavy_timelines(rows, keys, order)
-    parts = [*keys, _SLICE] if _SLICE in sliced.columns else keys
-    window = Window.partitionBy(*parts).orderBy(*order)
-    local = (
-        sliced.withColumn(POSITION, F.row_number().over(window).cast("bigint"))
+    slices = slice_timelines(rows, keys, order, cut_after)
+    window = Window.partitionBy(*keys, *slices.columns).orderBy(*order)
+    scanned = (
+        slices.rows.withColumn(POSITION, F.row_number().over(window).cast("bigint"))
         .withColumns({f"_{name}": scan.value for name, scan in scans.items()})
         .withColumns({name: scan.over(f"_{name}", window) for name, scan in scans.items()})
     )
-    if _SLICE not in sliced.columns:
-        merged = (scan.merge(F.col(name), F.lit(None)).alias(name) for name, scan in scans.items())
-        return local.select(*rows.columns, POSITION, *merged)
-
-    offset = F.coalesce(_OFFSET, F.lit(0))
-    merged = (
-        scan.merge(_shifted(name, scan, offset), F.col(f"_carried_{name}")).alias(name)
-        for name, scan in scans.items()
-    )
-    return local.join(_carries(local, keys, order, scans), parts, "left").select(
-        *rows.columns, (F.col(POSITION) + offset).alias(POSITION), *merged
-    )
+    stretch = F.lit(UNCUT)
+    if not slices.is_clean:
+        carried = _carry_across_cuts(scanned, keys, slices.columns, order, scans)
+        scanned = carried.withColumn(POSITION, F.col(POSITION) + F.zeroifnull(_OFFSET))
+    elif slices.columns:
+        stretch = F.col(SLICE)
+        if crossing := {name: scan for name, scan in scans.items() if not scan.is_confined}:
+            scanned = _carry_across_cuts(scanned, keys, slices.columns, order, crossing)
+    return scanned.select(*rows.columns, stretch.alias(STRETCH), POSITION, *scans)
 
 
 def in_overlapping_blocks(rows: DataFrame, block_ms: int, reach_ms: int) -> DataFrame:
@@ -136,6 +149,37 @@ def in_overlapping_blocks(rows: DataFrame, block_ms: int, reach_ms: int) -> Data
     return blocked.withColumn("is_own", F.col("block") == own)
 
 
+def _carry_across_cuts(
+    scanned: DataFrame,
+    keys: Sequence[str],
+    slice_columns: Sequence[str],
+    order: Sequence[str],
+    scans: dict[str, Scan],
+) -> DataFrame:
+    """Complete ``scans`` with what the other slices hold, and add how many rows those precede."""
+
+    def in_timeline(name: str) -> Column:
+        return F.col(name) + F.zeroifnull(_OFFSET) if scans[name].is_position else F.col(name)
+
+    slices = Window.partitionBy(*keys).orderBy(*slice_columns)
+    place = F.struct(*order)
+    summaries = (scan.summary(f"_{name}", place).alias(name) for name, scan in scans.items())
+    outside = (scan.over(name, slices).alias(f"_outside_{name}") for name, scan in scans.items())
+    carries = (
+        scanned.where(F.col(SLICE) != UNCUT)
+        .groupBy(*keys, *slice_columns)
+        .agg(F.count("*").alias("_size"), *summaries)
+        .withColumn(_OFFSET, F.sum("_size").over(_earlier(slices)))
+        .withColumns({name: in_timeline(name) for name in scans})
+        .select(*keys, *slice_columns, _OFFSET, *outside)
+    )
+    merged = {
+        name: scan.merge(in_timeline(name), F.col(f"_outside_{name}"))
+        for name, scan in scans.items()
+    }
+    return scanned.join(carries, [*keys, *slice_columns], "left").withColumns(merged)
+
+
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -164,66 +208,3 @@ def _least_value(name: str, order: Column) -> Column:
 
 def _greatest_value(name: str, order: Column) -> Column:
     return F.max(name)
-
-
-def _shifted(name: str, scan: Scan, offset: Column) -> Column:
-    """A scanned value, with a position in the slice turned into one in the whole timeline."""
-    return F.col(name) + offset if scan.is_position else F.col(name)
-
-
-def _carries(
-    local: DataFrame, keys: Sequence[str], order: Sequence[str], scans: dict[str, Scan]
-) -> DataFrame:
-    """Per slice of a heavy key: how many rows precede it, and each scan over the other slices."""
-    slices = Window.partitionBy(*keys).orderBy(_SLICE)
-    place = F.struct(*order)
-    summaries = (scan.summary(f"_{name}", place).alias(name) for name, scan in scans.items())
-    carried = (scan.over(name, slices).alias(f"_carried_{name}") for name, scan in scans.items())
-    return (
-        local.where(F.isnotnull(_SLICE))
-        .groupBy(*keys, _SLICE)
-        .agg(F.count("*").alias("_size"), *summaries)
-        .withColumn(_OFFSET, F.coalesce(F.sum("_size").over(_earlier(slices)), F.lit(0)))
-        .withColumns({name: _shifted(name, scan, F.col(_OFFSET)) for name, scan in scans.items()})
-        .select(*keys, _SLICE, _OFFSET, *carried)
-    )
-
-
-def _slice_heavy_timelines(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """If any key is heavy, add a slice that rises along its timeline and is null for the others."""
-    time, *tie_breakers = order
-    probe = KeyProbe(rows, keys, time)
-    probe.rows.persist()
-    try:
-        heavy = probe.heavy_keys()
-        cuts = _cut_times(probe, heavy, time) if heavy else []
-    finally:
-        probe.rows.unpersist()
-    if not cuts:
-        return rows
-
-    crowded = [instant for instant, repeats in Counter(cuts).items() if repeats > 1]
-    bounds = sorted({float(cut) for cut in cuts} | {float(instant + 1) for instant in crowded})
-    splits = [float("-inf"), *bounds, float("inf")]
-    timed = Bucketizer(splits=splits, inputCol=time, outputCol=_SLICE).transform(rows)
-    is_heavy = probe.key_hash.isin(list(heavy))
-    span = F.col(_SLICE).cast("int")
-    if not crowded:
-        return timed.withColumn(_SLICE, F.when(is_heavy, span))
-
-    # A single millisecond that fills several slices, as a flood of copies does, is cut further by
-    # the tie breakers and then by arrival. Arrival is not repeatable, hence the checkpoint.
-    arrival = F.expr(f"monotonically_increasing_id() div {heavy_key_rows(rows.sparkSession)}")
-    within = F.when(F.col(time).isin(crowded), F.struct(*tie_breakers, arrival))
-    return checkpointed(timed.withColumn(_SLICE, F.when(is_heavy, F.struct(span, within))))
-
-
-def _cut_times(probe: KeyProbe, heavy: dict[int, int], time: str) -> list[int]:
-    """Times, ascending, between which the heavy keys together have about one slice of rows."""
-    probed_rows = sum(heavy.values())
-    slices = min(MAX_SLICES, probed_rows // probe.rows_per_part + 1)
-    wanted = slices * _PROBED_TIMES_PER_SLICE
-    heavy_times = probe.rows.where(F.col("key_hash").isin(list(heavy))).select(time)
-    thinned = heavy_times.sample(min(1.0, wanted / probed_rows), seed=slices)
-    times = sorted(row[0] for row in thinned.collect())
-    return [times[len(times) * part // slices] for part in range(1, slices)] if times else []

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchtrail.models import bootstrap, markov
 from touchtrail.operators import attribution, sketches
-from touchtrail.plans.inputs import read_steps, read_touches, read_usable_hits
+from touchtrail.plans.inputs import read_numbered_steps, read_steps, read_touches, read_usable_hits
 from touchtrail.sources.tables import AD_COSTS, PROJECT_GOALS, read_table
 from touchtrail.study import DEFAULT_STUDY, Study
 
@@ -20,7 +20,7 @@ def last_non_direct_attribution(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Credit each conversion to the last channel of its path that is not a direct visit."""
-    return attribution.last_non_direct_touches(read_steps(spark, data_dir, study))
+    return attribution.last_non_direct_touches(read_numbered_steps(spark, data_dir, study))
 
 
 def linear_attribution(
@@ -51,6 +51,13 @@ def shapley_attribution(
     return attribution.shapley_credit(read_steps(spark, data_dir, study))
 
 
+def attribution_rule_comparison(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Set six attribution rules side by side, to show whose credit hangs on the choice of rule."""
+    return attribution.credit_by_rule(read_steps(spark, data_dir, study))
+
+
 def goal_value_attribution(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchtrail.functions.times import DAY_MS
 from touchtrail.operators import ads, clients, sketches
-from touchtrail.plans.inputs import read_steps, read_touches, read_usable_hits
+from touchtrail.plans.inputs import read_touches, read_usable_hits
 from touchtrail.sources.tables import PROJECT_GOALS, read_table, write_table
 from touchtrail.study import DEFAULT_STUDY, Study
 from touchtrail.workspace import fresh_folder
@@ -20,7 +20,7 @@ def retargeting_audience(
     """Write, per project, the recently active clients who have not converted in the window."""
     output = output or fresh_folder(spark, "retargeting")
     audience = clients.open_journey_audience(
-        read_steps(spark, data_dir, study),
+        read_touches(spark, data_dir, study),
         active_since_ms=study.finish_ms - active_days * DAY_MS,
         quiet_since_ms=study.start_ms,
     )
@@ -62,7 +62,7 @@ def repeat_conversion_cohorts(
 
 def channel_rollup(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Total touches, conversions and clients by project, platform, channel and month."""
-    return clients.dashboard_totals(read_touches(spark, data_dir, study))
+    return clients.dashboard_totals(read_touches(spark, data_dir, study), study.months)
 
 
 def approx_rolling_reach(

@@ -7,6 +7,7 @@ from touchtrail.operators.archive import ARCHIVE_LAYOUT, MonthClose
 from touchtrail.operators.deliveries import (
     MERGED_SCHEMA,
     as_merged_table,
+    lateness,
     malformed_reason,
     merge_lines,
     mergeable_lines,
@@ -82,14 +83,22 @@ def delivery_upsert(spark: SparkSession, data_dir: str, output: str | None = Non
     return table.read().select(*HIT_COLUMNS, "outcome")
 
 
+def delivery_lateness(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Show how many days late each platform's hits arrive, to decide when a report is final."""
+    lines = read_table(spark, data_dir, DELIVERIES)
+    return lateness(mergeable_lines(type_lines(lines)), study)
+
+
 def month_close_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write a new archive that takes in the current hits without doubling what both exports hold.
+    """Write a new ``archive`` that takes in the current hits without doubling the overlap.
 
     The inputs are never touched, so closing again gives the same archive. The result is the balance
     of rows in and out per project and month.
     """
-    output = output or fresh_folder(spark, "archive")
+    archive = f"{output or fresh_folder(spark, 'month-close')}/archive"
     inputs = hit_paths(data_dir)
-    refuse_output_over_input(spark, output, inputs)
+    refuse_output_over_input(spark, archive, inputs)
     close = MonthClose(*(read_hit_files(spark, location) for location in inputs))
-    return close.balance(write_table(close.archive_rows(), output, ARCHIVE_LAYOUT))
+    return close.balance(write_table(close.archive_rows(), archive, ARCHIVE_LAYOUT))

@@ -1,8 +1,8 @@
-"""The three forms in which the analyses take the hits of a data folder."""
+"""The forms in which the analyses take the hits of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchtrail.operators.journeys import cut_journeys
+from touchtrail.operators.journeys import cut_journeys, journey_number
 from touchtrail.operators.touches import study_touches, usable_hits
 from touchtrail.sources.tables import read_all_hits
 from touchtrail.study import Study
@@ -21,3 +21,8 @@ def read_touches(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
 def read_steps(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
     """The touches, each with its place in its journey."""
     return cut_journeys(read_touches(spark, data_dir, study))
+
+
+def read_numbered_steps(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
+    """The steps with ``journey_no`` too, which takes a further look at heavy clients' touches."""
+    return cut_journeys(read_touches(spark, data_dir, study), journey_no=journey_number())

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchtrail.functions.times import month_name, month_start
 from touchtrail.operators import identity, paths, patterns, sketches
-from touchtrail.operators.journeys import day_sequences, spell_journeys
-from touchtrail.plans.inputs import read_steps, read_touches
+from touchtrail.operators.journeys import CLIENT, day_sequences, spell_journeys
+from touchtrail.plans.inputs import read_numbered_steps, read_steps, read_touches
 from touchtrail.sources.tables import COOKIE_MATCHES, read_table, write_table
 from touchtrail.study import DEFAULT_STUDY, Study
 from touchtrail.workspace import fresh_folder
@@ -13,7 +13,7 @@ from touchtrail.workspace import fresh_folder
 
 def journey_touches(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Put every client's touches in order and number them by journey and step."""
-    return read_steps(spark, data_dir, study).select(
+    return read_numbered_steps(spark, data_dir, study).select(
         "projectid",
         "clientid",
         "journey_no",
@@ -29,7 +29,7 @@ def journey_table(
     spark: SparkSession, data_dir: str, output: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Write a table of all converted and open journeys with their paths and timelines."""
-    journeys = spell_journeys(read_steps(spark, data_dir, study))
+    journeys = spell_journeys(read_numbered_steps(spark, data_dir, study), (*CLIENT, "journey_no"))
     ordered = journeys.select("projectid", *journeys.drop("projectid").columns)
     return write_table(ordered, f"{output or fresh_folder(spark, 'journeys')}/journeys")
 
@@ -45,7 +45,7 @@ def path_conversion_rates(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Give each path's conversion rate over all clients, also those who never convert."""
-    return paths.conversion_rates(read_steps(spark, data_dir, study))
+    return paths.conversion_rates(read_numbered_steps(spark, data_dir, study))
 
 
 def top_paths(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -71,7 +71,7 @@ def path_length_distribution(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Show how conversion rate and duration vary with the number of touches in a journey."""
-    return paths.length_distribution(read_steps(spark, data_dir, study))
+    return paths.length_distribution(read_touches(spark, data_dir, study))
 
 
 def path_month_change(
@@ -79,8 +79,7 @@ def path_month_change(
 ) -> DataFrame:
     """Compare the reporting month's paths with the month before: new, lost, up, down or flat."""
     months = {"earlier": month_start(study.start, -1), "later": month_start(study.start)}
-    steps = read_steps(spark, data_dir, study)
-    change = paths.month_change(steps, *(f"{month:%Y-%m}" for month in months.values()))
+    change = paths.month_change(read_steps(spark, data_dir, study), **months)
     return change.withColumnsRenamed(
         {
             f"{role}{suffix}": f"{month_name(month)}{suffix}"
@@ -106,7 +105,7 @@ def conversion_lag_curve(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Estimate how long journeys take to convert, counting open ones as not yet decided."""
-    return paths.survival_curve(read_steps(spark, data_dir, study), study.finish_ms)
+    return paths.survival_curve(read_touches(spark, data_dir, study), study.finish_ms)
 
 
 def all_product_paths(

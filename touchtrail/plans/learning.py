@@ -10,8 +10,7 @@ from touchtrail.models.embeddings import embed_channels
 from touchtrail.models.hazard import hazard_credit
 from touchtrail.models.incrementality import placement_lift
 from touchtrail.models.logistic import channel_effects
-from touchtrail.operators.journeys import cut_journeys
-from touchtrail.plans.inputs import read_steps, read_touches, read_usable_hits
+from touchtrail.plans.inputs import read_numbered_steps, read_steps, read_touches, read_usable_hits
 from touchtrail.sources.csv_files import write_report
 from touchtrail.study import DEFAULT_STUDY, Study
 from touchtrail.workspace import checkpointed, fresh_folder
@@ -39,8 +38,9 @@ def next_channel_prediction(
 ) -> DataFrame:
     """Suggest three channels for every switch in the window; write the hit rates to ``quality``."""
     output = output or fresh_folder(spark, "next-channel")
+    steps = read_numbered_steps(spark, data_dir, study)
+    predictions = checkpointed(next_channel.predict_switches(steps, study.start_ms))
     touches = read_touches(spark, data_dir, study)
-    predictions = checkpointed(next_channel.predict_switches(cut_journeys(touches), study.start_ms))
     rates = next_channel.hit_rates(predictions, touches, study.start_ms)
     write_report(rates, f"{output}/quality", ["switches"])
     return predictions
@@ -67,7 +67,9 @@ def logistic_channel_effects(
     return channel_effects(read_steps(spark, data_dir, study))
 
 
-def channel_embeddings(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def channel_embeddings(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """Learn a vector per channel, and group the long tail under the major channels it resembles."""
     return embed_channels(read_steps(spark, data_dir, study))
 
@@ -79,6 +81,9 @@ def decay_hazard_attribution(
     return hazard_credit(read_steps(spark, data_dir, study), study.finish_ms)
 
 
-def ad_incrementality(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def ad_incrementality(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """Estimate the conversions that each ad placement caused, against like unexposed clients."""
-    return placement_lift(read_usable_hits(spark, data_dir, study), study.lookback_ms, study.finish_ms)
+    hits = read_usable_hits(spark, data_dir, study)
+    return placement_lift(hits, study.lookback_ms, study.finish_ms)

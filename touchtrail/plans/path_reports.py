@@ -11,6 +11,7 @@ from touchtrail.operators.path_reports import (
     Cohort,
     cohort_hits,
     converter_profiles,
+    most_frequent_first,
     path_frequencies,
     path_shares,
     unfold_timelines,
@@ -26,7 +27,6 @@ log = logging.getLogger(__name__)
 
 TIMELINE_SCHEMA = "clientid string, user_path string, timeline string"
 FREQUENCY_SCHEMA = "user_path string, count bigint"
-SHARE_SCHEMA = "paths string, `true` bigint, `false` bigint, share double"
 
 WINDOW_ONLY_SCOPE = replace(DEFAULT_SCOPE, lookback_start=None)
 SHARE_SCOPE = replace(WINDOW_ONLY_SCOPE, open_ended=True)
@@ -35,98 +35,114 @@ PRODUCT_SCOPE = replace(
 )
 
 
+def timeline_folder(output_prefix: str, scope: ReportScope) -> str:
+    """Where a run's timeline export goes: beside its report."""
+    return f"{output_prefix}{scope.run_name}_timelines"
+
+
 def run_timeline_export(
-    spark: SparkSession, scope: ReportScope, inputs: Sequence[str], folder: str
+    spark: SparkSession, scope: ReportScope, inputs: Sequence[str], output_prefix: str
 ) -> DataFrame:
-    """Write each conversion's path and touch times as CSV, and return what was written."""
-    write_csv(_find_cohort(spark, scope, inputs, folder).timelines(), folder)
-    return read_csv(spark, folder, TIMELINE_SCHEMA)
+    """Write each conversion's path and touch times as CSV, and return those rows."""
+    folder = timeline_folder(output_prefix, scope)
+    timelines = checkpointed(_find_cohort(spark, scope, inputs, folder).timelines())
+    write_csv(timelines, folder)
+    return timelines
 
 
 def run_frequency_report(
-    spark: SparkSession,
-    scope: ReportScope,
-    inputs: Sequence[str],
-    output_prefix: str,
-    timeline_folder: str,
-    single_file: bool = True,
+    spark: SparkSession, scope: ReportScope, inputs: Sequence[str], output_prefix: str
 ) -> DataFrame:
-    """Write the timeline export and, to ``output_prefix + scope.run_name``, the path counts."""
-    report_folder = output_prefix + scope.run_name
-    refuse_output_over_input(spark, report_folder, [timeline_folder])
-    refuse_output_over_input(spark, timeline_folder, [report_folder])
-    cohort = _find_cohort(spark, scope, inputs, timeline_folder, report_folder)
-    timelines = checkpointed(cohort.timelines())
-    write_csv(timelines, timeline_folder)
-    report = path_frequencies(timelines)
-    write_frequencies(report, report_folder, single_file)
-    return report
+    """Write the path counts to ``output_prefix + scope.run_name``, and the timeline export."""
+    folder = output_prefix + scope.run_name
+    refuse_output_over_input(spark, folder, inputs)
+    timelines = run_timeline_export(spark, scope, inputs, output_prefix)
+    return write_report(path_frequencies(timelines), folder, most_frequent_first())
 
 
 def run_share_report(
-    spark: SparkSession,
-    scope: ReportScope,
-    inputs: Sequence[str],
-    folder: str,
-    single_file: bool = True,
+    spark: SparkSession, scope: ReportScope, inputs: Sequence[str], output_prefix: str
 ) -> DataFrame:
-    """Write each path's successes, failures and share, the most successful path first."""
+    """Write each path's successes, failures and share to ``output_prefix + scope.run_name``."""
+    folder = output_prefix + scope.run_name
     report = path_shares(_find_cohort(spark, scope, inputs, folder).journeys())
-    write_report(report, folder, [F.desc_nulls_last("true"), "paths"], single_file)
-    return report
-
-
-def write_frequencies(report: DataFrame, folder: str, single_file: bool = True) -> None:
-    """Write ``user_path`` and ``count``, the most frequent path first."""
-    write_report(report, folder, [F.desc("count"), "user_path"], single_file)
+    return write_report(report, folder, [F.desc_nulls_last("true"), "paths"])
 
 
 def path_timeline_export(
-    spark: SparkSession, data_dir: str, output: str | None = None, scope: ReportScope = DEFAULT_SCOPE
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    scope: ReportScope = DEFAULT_SCOPE,
 ) -> DataFrame:
     """Export the channel path and the touch times behind each conversion of the window."""
     output = output or fresh_folder(spark, "timelines")
-    return run_timeline_export(spark, scope, hit_paths(data_dir), output)
+    return run_timeline_export(spark, scope, hit_paths(data_dir), f"{output}/")
 
 
 def path_frequency_report(
-    spark: SparkSession, data_dir: str, output: str | None = None, scope: ReportScope = DEFAULT_SCOPE
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    scope: ReportScope = DEFAULT_SCOPE,
 ) -> DataFrame:
     """Count how often each path led to a conversion; publish that and the timelines."""
     output = output or fresh_folder(spark, "frequencies")
-    inputs = hit_paths(data_dir)
-    return run_frequency_report(spark, scope, inputs, f"{output}/", f"{output}/timelines")
+    return run_frequency_report(spark, scope, hit_paths(data_dir), f"{output}/")
 
 
-def product_path_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def product_path_report(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    scope: ReportScope = PRODUCT_SCOPE,
+) -> DataFrame:
     """Count the paths to orders and call requests for one product, over all four platforms."""
-    return path_frequency_report(spark, data_dir, output, PRODUCT_SCOPE)
+    return path_frequency_report(spark, data_dir, output, scope)
 
 
 def window_only_path_report(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    scope: ReportScope = WINDOW_ONLY_SCOPE,
 ) -> DataFrame:
     """Count paths that hold only the touches inside the reporting window."""
-    return path_frequency_report(spark, data_dir, output, WINDOW_ONLY_SCOPE)
+    return path_frequency_report(spark, data_dir, output, scope)
 
 
 def path_share_report(
-    spark: SparkSession, data_dir: str, output: str | None = None, scope: ReportScope = SHARE_SCOPE
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    scope: ReportScope = SHARE_SCOPE,
 ) -> DataFrame:
-    """Report successes, failures and shares of all that the window's converters did since its start."""
+    """Report successes, failures and shares of what the window's converters did since its start."""
     output = output or fresh_folder(spark, "shares")
-    return run_share_report(spark, scope, hit_paths(data_dir), f"{output}/{scope.run_name}")
+    return run_share_report(spark, scope, hit_paths(data_dir), f"{output}/")
 
 
-def lookback_share_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def lookback_share_report(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    scope: ReportScope = DEFAULT_SCOPE,
+) -> DataFrame:
     """Report successes, failures and shares over paths that reach back before the window."""
-    return path_share_report(spark, data_dir, output, DEFAULT_SCOPE)
+    return path_share_report(spark, data_dir, output, scope)
 
 
-def timeline_csv_reload(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def timeline_csv_reload(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    scope: ReportScope = DEFAULT_SCOPE,
+) -> DataFrame:
     """Read the timeline export back as one row per step; quarantine rows that do not line up."""
     output = output or fresh_folder(spark, "timeline-reload")
-    steps, misaligned = unfold_timelines(path_timeline_export(spark, data_dir, f"{output}/timelines"))
+    path_timeline_export(spark, data_dir, output, scope)
+    exported = read_csv(spark, timeline_folder(f"{output}/", scope), TIMELINE_SCHEMA)
+    steps, misaligned = unfold_timelines(exported)
     write_csv(misaligned, f"{output}/quarantine")
     return steps
 
@@ -146,15 +162,14 @@ def cohort_history_extract(
 
 
 def _find_cohort(
-    spark: SparkSession, scope: ReportScope, inputs: Sequence[str], *outputs: str
+    spark: SparkSession, scope: ReportScope, inputs: Sequence[str], output: str
 ) -> Cohort:
     """Read a run's input, once it is clear that the run will not overwrite it; log the tally."""
-    for output in outputs:
-        refuse_output_over_input(spark, output, inputs)
+    refuse_output_over_input(spark, output, inputs)
     cohort = Cohort(read_hits(spark, inputs), scope)
     log.info(
         "%s: %d converting clients, %d hits set aside for lack of a client or a channel",
         scope.run_name,
-        *cohort.tally(),
+        *cohort.tally,
     )
     return cohort

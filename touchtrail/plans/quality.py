@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchtrail.operators import quality
-from touchtrail.plans.inputs import read_usable_hits
+from touchtrail.operators.journeys import CLIENT, cut_journeys
+from touchtrail.operators.paths import project_paths
+from touchtrail.plans.inputs import read_touches, read_usable_hits
 from touchtrail.scope import DEFAULT_SCOPE, ReportScope
 from touchtrail.sources.tables import CURRENT, HISTORY, read_all_hits, read_table
 from touchtrail.study import DEFAULT_STUDY, Study
@@ -40,3 +42,12 @@ def heavy_client_screen(
 ) -> DataFrame:
     """Find crawlers and shared placeholder ids by their volume, for an exclusion list."""
     return quality.heavy_clients(read_usable_hits(spark, data_dir, study))
+
+
+def screened_path_report(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Count converting paths without the crawlers and placeholder ids that the screen finds."""
+    excluded = quality.outsized_clients(read_usable_hits(spark, data_dir, study))
+    touches = excluded.join(read_touches(spark, data_dir, study), CLIENT, "anti")
+    return project_paths(cut_journeys(touches))

@@ -1,6 +1,7 @@
 """Working off the queue of requested path frequency reports."""
 
 import logging
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from itertools import batched
 
@@ -8,16 +9,17 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchtrail.operators.path_reports import most_frequent_first
 from touchtrail.operators.requests import (
     ACCEPTED,
     check_requests,
     mark_overwritten,
     request_frequencies,
 )
-from touchtrail.plans.path_reports import FREQUENCY_SCHEMA, write_frequencies
-from touchtrail.sources.csv_files import read_csv, write_report
+from touchtrail.plans.path_reports import FREQUENCY_SCHEMA
+from touchtrail.sources.csv_files import read_csv, write_report, write_sorted
 from touchtrail.sources.folders import finished_folders
-from touchtrail.sources.tables import REPORT_REQUESTS, read_all_hits, read_table
+from touchtrail.sources.tables import REPORT_REQUESTS, read_all_hits, read_table, write_table
 from touchtrail.study import DEFAULT_STUDY, Study
 from touchtrail.workspace import fresh_folder
 
@@ -72,17 +74,19 @@ def _report_name(request: int) -> str:
     return f"request_id={request}"
 
 
-def _publish(counts: DataFrame, requests: tuple[int, ...], reports: str) -> None:
+def _publish(counts: DataFrame, requests: Sequence[int], reports: str) -> None:
     """Commit one report per request, with just a header if the request has no paths."""
     spark = counts.sparkSession
+    # Laid out by request, so that each report reads only its own rows.
     staging = fresh_folder(spark, "requested-counts")
-    counts.write.partitionBy("request_id").parquet(staging)
-    staged = spark.read.schema(_REPORTS_SCHEMA).parquet(staging)
+    staged = write_table(counts.hint("rebalance", "request_id"), staging, ["request_id"])
+    sizes = dict(staged.groupBy("request_id").agg(F.sum(F.octet_length("user_path"))).collect())
+    order = most_frequent_first()
 
     @inheritable_thread_target(spark)
     def publish(request: int) -> None:
         report = staged.where(F.col("request_id") == request).drop("request_id")
-        write_frequencies(report, f"{reports}/{_report_name(request)}")
+        write_sorted(report, f"{reports}/{_report_name(request)}", order, sizes.get(request, 0))
 
     with ThreadPoolExecutor(_PARALLEL_WRITES) as pool:
         list(pool.map(publish, requests))

@@ -155,7 +155,7 @@ run_hits AS (
 ),
 run_steps AS (
     SELECT *, row_number() OVER earlier AS position,
-        1 + count(*) FILTER (is_conversion) OVER earlier AS journey_no
+        count(*) FILTER (is_conversion) OVER earlier AS piece
     FROM run_hits
     WHERE clientid IS NOT NULL AND channel IS NOT NULL
     WINDOW earlier AS (
@@ -164,13 +164,14 @@ run_steps AS (
     QUALIFY bool_or(qualifies) OVER (PARTITION BY run, clientid)
 ),
 run_journeys AS (
-    SELECT run, clientid, journey_no, bool_or(is_conversion) AS converted,
+    SELECT run, clientid, bool_or(is_conversion) AS converted,
+        row_number() OVER (PARTITION BY run, clientid ORDER BY piece) AS journey_no,
         string_agg(channel, '=>' ORDER BY position) AS user_path,
         string_agg(hittimestamp::VARCHAR, '=>' ORDER BY position) AS timeline,
         list(channel || '::_' || mark ORDER BY position) AS labels,
         list(hittimestamp || '::_' || mark ORDER BY position) AS marked_times,
         list(hittimestamp ORDER BY position) AS times
-    FROM run_steps GROUP BY run, clientid, journey_no
+    FROM run_steps GROUP BY run, clientid, piece
     HAVING NOT converted OR max(hittimestamp) >= max(start_ms)
 ),
 run_frequencies AS (

@@ -1,2 +1,2 @@
-SELECT clientid, position, hittimestamp, channel, mark AS "conversion"
+SELECT clientid, position AS touch_no, hittimestamp, channel, mark AS "conversion"
 FROM run_steps WHERE run = 'lookback'

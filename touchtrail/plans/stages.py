@@ -12,19 +12,17 @@ from touchtrail.functions.goals import goal_or_plain, reaches
 from touchtrail.functions.paths import conversion_mark, in_step_order, marked
 from touchtrail.functions.times import midnight_ms
 from touchtrail.operators import path_reports as reports
-from touchtrail.operators.timelines import POSITION
-from touchtrail.plans.path_reports import (
-    FREQUENCY_SCHEMA,
-    PRODUCT_SCOPE,
-    SHARE_SCOPE,
-    write_frequencies,
-)
+from touchtrail.operators.journeys import JOURNEY_ID, journey_number, spell_journeys
+from touchtrail.operators.timelines import sum_before
+from touchtrail.plans.path_reports import FREQUENCY_SCHEMA, PRODUCT_SCOPE, SHARE_SCOPE
 from touchtrail.scope import DEFAULT_SCOPE, ReportScope
-from touchtrail.sources.csv_files import read_csv
+from touchtrail.sources.csv_files import read_csv, write_report
 from touchtrail.sources.hits import read_hit_files, read_hits
 from touchtrail.sources.tables import CURRENT, HISTORY, hit_paths, read_all_hits, table_path
 from touchtrail.workspace import fresh_folder
 
+_NUMBERED = ("clientid", "journey_no")
+
 
 def scan_merge_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every export that a file pattern matches, with the union of their columns."""
@@ -141,9 +139,10 @@ def ordered_touches(
     spark: SparkSession, data_dir: str, scope: ReportScope = DEFAULT_SCOPE
 ) -> DataFrame:
     """Number the touches of each client of the cohort in the order that paths follow."""
-    steps = reports.cohort_steps(_cohort(spark, data_dir, scope).touches())
+    touches = _cohort(spark, data_dir, scope).touches()
+    steps = reports.cohort_steps(touches, touch_no=sum_before(F.lit(1), start=1))
     mark = conversion_mark().alias("conversion")
-    return steps.select("clientid", POSITION, "hittimestamp", "channel", mark)
+    return steps.select("clientid", "touch_no", "hittimestamp", "channel", mark)
 
 
 def lookback_trim(
@@ -154,9 +153,11 @@ def lookback_trim(
     return touches.select("clientid", "hittimestamp", marked("channel").alias("channel_conv"))
 
 
-def window_start_trim(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_start_trim(
+    spark: SparkSession, data_dir: str, scope: ReportScope = SHARE_SCOPE
+) -> DataFrame:
     """Keep the cohort's touches from the start of the window on, as the share report does."""
-    return lookback_trim(spark, data_dir, SHARE_SCOPE)
+    return lookback_trim(spark, data_dir, scope)
 
 
 def client_touch_array(
@@ -193,14 +194,14 @@ def success_paths(
     spark: SparkSession, data_dir: str, scope: ReportScope = DEFAULT_SCOPE
 ) -> DataFrame:
     """List the cohort's paths that end in a conversion."""
-    journeys = _cohort(spark, data_dir, scope).journeys()
-    return journeys.where("converted").select("clientid", "journey_no", "user_path")
+    journeys = spell_journeys(_kept_steps(spark, data_dir, scope).where("converted"), _NUMBERED)
+    return journeys.select(*_NUMBERED, "user_path")
 
 
 def fail_paths(spark: SparkSession, data_dir: str, scope: ReportScope = DEFAULT_SCOPE) -> DataFrame:
     """List what each client of the cohort did after its last conversion."""
-    journeys = _cohort(spark, data_dir, scope).journeys()
-    return journeys.where(~F.col("converted")).select("clientid", "journey_no", "user_path")
+    remainders = _kept_steps(spark, data_dir, scope).where(~F.col("converted"))
+    return spell_journeys(remainders, _NUMBERED).select(*_NUMBERED, "user_path")
 
 
 def path_timeline(
@@ -215,15 +216,19 @@ def path_frequency(
 ) -> DataFrame:
     """Count the successful paths, the most frequent first, without publishing them."""
     counts = reports.path_frequencies(path_timeline(spark, data_dir, scope))
-    return counts.orderBy(F.desc("count"), "user_path")
+    return counts.orderBy(reports.most_frequent_first())
 
 
 def csv_report_roundtrip(
-    spark: SparkSession, data_dir: str, output: str | None = None, scope: ReportScope = DEFAULT_SCOPE
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    scope: ReportScope = DEFAULT_SCOPE,
 ) -> DataFrame:
     """Publish the path counts and read the file back, as its recipient would."""
     folder = f"{output or fresh_folder(spark, 'frequencies')}/{scope.run_name}"
-    write_frequencies(reports.path_frequencies(path_timeline(spark, data_dir, scope)), folder)
+    counts = reports.path_frequencies(path_timeline(spark, data_dir, scope))
+    write_report(counts, folder, reports.most_frequent_first())
     return read_csv(spark, folder, FREQUENCY_SCHEMA)
 
 
@@ -273,10 +278,12 @@ def _cohort(spark: SparkSession, data_dir: str, scope: ReportScope) -> reports.C
 
 
 def _kept_steps(spark: SparkSession, data_dir: str, scope: ReportScope) -> DataFrame:
-    return reports.cohort_steps(_cohort(spark, data_dir, scope).kept_touches())
+    """The steps of the journeys that the reports keep, numbered from each client's first such."""
+    touches = _cohort(spark, data_dir, scope).kept_touches()
+    return reports.cohort_steps(touches, journey_no=journey_number())
 
 
 def _gather(steps: DataFrame, **values: Column) -> DataFrame:
     """Lists are per journey, not per client: a shared cookie's whole history fits in no row."""
-    journeys = steps.withColumns(values).groupBy("clientid", "journey_no")
-    return journeys.agg(*(in_step_order(name).alias(name) for name in values))
+    journeys = steps.withColumns(values).groupBy(*_NUMBERED, *JOURNEY_ID)
+    return journeys.agg(*(in_step_order(name).alias(name) for name in values)).drop(*JOURNEY_ID)

@@ -6,15 +6,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchtrail.functions.times import months_touched
-from touchtrail.operators.changes import AFTER, BEFORE, SIGNED_CLIENT, reopened_steps
+from touchtrail.functions.times import month_label
+from touchtrail.operators.changes import AFTER, BEFORE, SIGNED_CLIENT, reopened_touches
 from touchtrail.operators.deliveries import (
     mark_replaced,
     mergeable_lines,
     type_lines,
     winning_lines,
 )
-from touchtrail.operators.journeys import converted_journeys
+from touchtrail.operators.journeys import converted_journeys, cut_journeys
 from touchtrail.operators.paths import monthly_paths
 from touchtrail.operators.touches import study_touches
 from touchtrail.plans.inputs import read_steps
@@ -47,16 +47,16 @@ def monthly_report_backfill(
     pass over the hits, the months that are not finished yet and those named in ``rerun``.
     """
     output = output or fresh_folder(spark, "monthly-paths")
-    months = months_touched(study.lookback_start, study.finish)
+    months = {month_label(first): first for first in study.months}
     if unknown := sorted(set(rerun) - set(months)):
         raise ValueError(f"not a month of the study: {', '.join(unknown)}")
     finished = finished_folders(spark, output)
     due = [month for month in months if month in rerun or f"month={month}" not in finished]
     if due:
-        report = monthly_paths(read_steps(spark, data_dir, study), due)
+        report = monthly_paths(read_steps(spark, data_dir, study), [months[month] for month in due])
         for month in due:
-            rows = report.where(F.col("month") == month).drop("month")
-            write_table(rows.hint("rebalance", "projectid"), f"{output}/month={month}", ["projectid"])
+            rows = report.where(F.col("month") == month).hint("rebalance", "projectid")
+            write_table(rows.drop("month"), f"{output}/month={month}", ["projectid"])
     log.info("built %d of %d months", len(due), len(months))
     table = spark.read.schema(MONTHLY_SCHEMA).parquet(output)
     return table.select("projectid", "month", "user_path", "conversions", "clients", "share")
@@ -116,5 +116,5 @@ def _delivery_effects(spark: SparkSession, data_dir: str, study: Study) -> DataF
         .unionByName(current.withColumn("signs", current_signs).drop("replaced"))
         .unionByName(winners.withColumn("signs", F.lit([AFTER])))
     )
-    steps = reopened_steps(study_touches(hits, study), winners)
+    steps = cut_journeys(reopened_touches(study_touches(hits, study), winners), SIGNED_CLIENT)
     return converted_journeys(steps, SIGNED_CLIENT).select(*PATH, "sign")

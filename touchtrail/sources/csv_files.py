@@ -4,10 +4,17 @@ Spark's defaults trim values, escape with backslashes and confuse empty text wit
 options follow RFC 4180 instead: quotes are doubled, and null is an unquoted empty field.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from touchtrail.settings import SINGLE_FILE_BYTES
+from touchtrail.sources.folders import refuse_foreign_content
+from touchtrail.workspace import measured
+
+log = logging.getLogger(__name__)
+
 _FORMAT = {
     "header": True,
     "escape": '"',
@@ -17,18 +24,27 @@ _FORMAT = {
 }
 
 
-def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Write ``rows`` from all tasks at once, replacing what ``folder`` held."""
-    rows.write.mode("overwrite").options(**_FORMAT).partitionBy(*partition_by).csv(folder)
+def write_csv(rows: DataFrame, folder: str) -> None:
+    """Write ``rows`` from all tasks at once, replacing earlier output in ``folder``."""
+    refuse_foreign_content(rows.sparkSession, folder)
+    rows.write.mode("overwrite").options(**_FORMAT).csv(folder)
+
+
+def write_report(rows: DataFrame, folder: str, order: Sequence[Column | str]) -> DataFrame:
+    """Write ``rows`` as one sorted file, and return them without computing them again."""
+    report = measured(rows)
+    write_sorted(report.rows, folder, order, report.byte_count)
+    return report.rows
 
 
-def write_report(
-    rows: DataFrame, folder: str, order: Sequence[Column | str], single_file: bool = True
+def write_sorted(
+    rows: DataFrame, folder: str, order: Sequence[Column | str], byte_count: int
 ) -> None:
-    """Write a sorted report as one file or, for reports too large for that, as numbered parts."""
-    if single_file:
-        write_csv(rows.repartition(1).sortWithinPartitions(*order), folder)
+    """Write one sorted file or, if ``byte_count`` is too much for one task, numbered parts."""
+    if byte_count <= SINGLE_FILE_BYTES.of(rows.sparkSession):
+        write_csv(rows.coalesce(1).sortWithinPartitions(*order), folder)
     else:
+        log.warning("%s exceeds %s and is written in parts", folder, SINGLE_FILE_BYTES.name)
         write_csv(rows.orderBy(*order), folder)
 
 

@@ -1,23 +1,25 @@
 """Questions about folders, on any file system that Hadoop can reach. Nothing here changes one."""
 
+import re
 from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _FINISHED_MARKER = "_SUCCESS"
+_SPARK_OUTPUT = ("part-*", "_*", ".*")
 
 
 def finished_folders(spark: SparkSession, parent: str) -> set[str]:
     """Names of the folders in ``parent`` that Spark has written to the end."""
-    path, file_system = _locate(spark, parent)
-    if not file_system.exists(path):
-        return set()
-    children = (status.getPath() for status in file_system.listStatus(path))
-    return {
-        child.getName()
-        for child in children
-        if file_system.exists(child.suffix(f"/{_FINISHED_MARKER}"))
-    }
+    markers = _matches(spark, parent, f"*/{_FINISHED_MARKER}")
+    return {marker.getPath().getParent().getName() for marker in markers}
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that a pattern, or a plain path, stands for."""
+    path, file_system = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
 def refuse_output_over_input(spark: SparkSession, output: str, inputs: Sequence[str]) -> None:
@@ -28,11 +30,25 @@ def refuse_output_over_input(spark: SparkSession, output: str, inputs: Sequence[
             raise ValueError(f"the output folder {output} holds the input {location}")
 
 
+def refuse_foreign_content(spark: SparkSession, output: str, layout: Sequence[str] = ()) -> None:
+    """Raise if ``output`` holds anything but earlier output, partitioned by ``layout``."""
+    if entries := len(_matches(spark, output, "*")):
+        own = ",".join([*_SPARK_OUTPUT, *(f"{column}=*" for column in layout)])
+        if len(_matches(spark, output, f"{{{own}}}")) < entries:
+            raise ValueError(f"{output} holds other files than earlier output and is not replaced")
+
+
+def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
+    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    path, file_system = _locate(spark, f"{literal_folder}/{pattern}")
+    return file_system.globStatus(path) or []
+
+
 def _full_name(spark: SparkSession, location: str) -> str:
     path, file_system = _locate(spark, location)
     return file_system.makeQualified(path).toString().rstrip("/") + "/"
 
 
-def _locate(spark: SparkSession, location: str):
+def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path, path.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchtrail.functions.text import parse_integer
+from touchtrail.sources.folders import matching_paths
 
 # The eleven hit columns and their types.
 HIT_TYPES = {
@@ -77,10 +78,12 @@ def _as_type(stored: tuple[str, str] | None, wanted: str) -> Column:
 
 
 def _scans(spark: SparkSession, locations: list[str]) -> list[DataFrame]:
-    """One scan for all locations, or one each if they disagree on the type of a column."""
+    """One scan for all locations; if they disagree on the type of a column, halves that agree."""
     try:
         return [spark.read.parquet(*locations, mergeSchema=True)]
     except Py4JJavaError as error:
-        if "CANNOT_MERGE_SCHEMAS" not in str(error) or len(locations) == 1:
+        matched = [path for location in locations for path in matching_paths(spark, location)]
+        if "CANNOT_MERGE_SCHEMAS" not in str(error) or len(matched) < 2:
             raise
-    return [spark.read.parquet(location, mergeSchema=True) for location in locations]
+    half = len(matched) // 2
+    return _scans(spark, matched[:half]) + _scans(spark, matched[half:])

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchtrail.sources.folders import refuse_foreign_content
 from touchtrail.sources.hits import HIT_COLUMNS, HIT_SCHEMA
 
 HISTORY = "hits_history"
@@ -69,7 +70,8 @@ def read_all_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_table(rows: DataFrame, folder: str, layout: Sequence[str] = ()) -> DataFrame:
-    """Write ``rows`` as Parquet, replacing what ``folder`` held, and return the written table."""
+    """Write ``rows`` as Parquet, replacing earlier output, and return the written table."""
+    refuse_foreign_content(rows.sparkSession, folder, layout)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
         folder, partitionBy=list(layout)
     )

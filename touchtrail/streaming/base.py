@@ -5,23 +5,20 @@ is tied to its micro-batch's number, so a batch that is replayed after a stop ch
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from touchtrail.operators.changes import AFTER, BEFORE, SIGNED_CLIENT, reopened_steps
+from touchtrail.operators.changes import AFTER, BEFORE, SIGNED_CLIENT, reopened_touches
 from touchtrail.operators.journeys import CLIENT, TOUCH_ORDER, cut_journeys
+from touchtrail.operators.timelines import Scan
 from touchtrail.sources.versioned import AppendLog, VersionedTable
 from touchtrail.study import DEFAULT_STUDY, Study
 
 _TOUCH_SCHEMA = (
     "clientid string, projectid bigint, hittimestamp bigint, is_conversion boolean, channel string"
 )
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class StreamJob(ABC):
@@ -49,19 +46,18 @@ class StreamJob(ABC):
     def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` so often, such as "10 minutes", or else just until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
+        return (
             self.prepare(arrivals)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/progress")
             .foreachBatch(self.publish)
             .trigger(**trigger)
+            .start()
         )
-        with _state_on_disk(arrivals.sparkSession):
-            return writer.start()
 
-    def catch_up(self, arrivals: DataFrame) -> DataFrame:
-        """Process what has arrived and not been processed yet, and return the result."""
-        self.start(arrivals).awaitTermination()
+    def run(self, arrivals: DataFrame, every: str | None = None) -> DataFrame:
+        """Start, wait until the stream has caught up or is stopped, and return the result."""
+        self.start(arrivals, every).awaitTermination()
         return self.result()
 
 
@@ -96,8 +92,8 @@ class TimelineJob(StreamJob):
             old = None if published is None else self.touch_log.read(up_to=published)
             self.table.upsert(self.changes(old, self.touch_log.read(after=published)), logged)
 
-    def catch_up(self, arrivals: DataFrame) -> DataFrame:
-        self.start(arrivals).awaitTermination()
+    def run(self, arrivals: DataFrame, every: str | None = None) -> DataFrame:
+        self.start(arrivals, every).awaitTermination()
         self.refresh()
         return self.result()
 
@@ -105,25 +101,12 @@ class TimelineJob(StreamJob):
         return self.table.read()
 
 
-def signed_steps(old: DataFrame | None, new: DataFrame) -> DataFrame:
+def signed_steps(old: DataFrame | None, new: DataFrame, **scans: Scan) -> DataFrame:
     """The steps that ``new`` touches can have changed, as they were and as they are."""
     if old is None:
-        first = new.withColumns({"sign": F.lit(AFTER), "settled_ms": F.lit(None).cast("bigint")})
-        return cut_journeys(first, SIGNED_CLIENT)
-    touches = old.withColumn("signs", F.lit([BEFORE, AFTER])).unionByName(
-        new.withColumn("signs", F.lit([AFTER]))
-    )
-    return reopened_steps(touches, new)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries with RocksDB, unless a store was chosen: their state outgrows the heap."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB_STATE_STORE)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        touches = new.withColumns({"sign": F.lit(AFTER), "settled_ms": F.lit(None).cast("bigint")})
+    else:
+        unchanged = old.withColumn("signs", F.lit([BEFORE, AFTER]))
+        added = new.withColumn("signs", F.lit([AFTER]))
+        touches = reopened_touches(unchanged.unionByName(added), new)
+    return cut_journeys(touches, SIGNED_CLIENT, keep=["settled_ms"], **scans)

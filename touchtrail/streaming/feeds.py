@@ -1,7 +1,10 @@
-"""Streaming jobs on Spark's own stateful operators: ingesting deliveries and counting by the hour."""
+"""Streaming jobs on Spark's own stateful operators: delivery ingest and hourly counts."""
+
+from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from touchtrail.functions.channels import channel_or_null
 from touchtrail.functions.goals import is_plain
@@ -14,8 +17,41 @@ from touchtrail.streaming.base import StreamJob
 from touchtrail.study import DEFAULT_STUDY, Study
 from touchtrail.workspace import fresh_folder
 
+_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+class StatefulJob(StreamJob):
+    """A job whose streaming plan keeps state, one small row per key, in Spark's state store."""
+
+    @abstractmethod
+    def last_stored_batch(self) -> int | None:
+        """The number of the last batch that ``store`` has seen through."""
 
-class DeliveryIngest(StreamJob):
+    @abstractmethod
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        """Write a batch that has not been stored in full yet."""
+
+    def publish(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id == self.last_stored_batch():
+            # State is committed only when a batch is computed, so a replayed one has to be.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.store(batch, batch_id)
+
+    def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Uses RocksDB unless the session names a store: without a watermark, state only grows."""
+        settings = arrivals.sparkSession.conf
+        if settings.get(_STORE_SETTING, None):
+            return super().start(arrivals, every)
+        settings.set(_STORE_SETTING, _ROCKSDB_STORE)
+        try:
+            return super().start(arrivals, every)
+        finally:
+            settings.unset(_STORE_SETTING)
+
+
+class DeliveryIngest(StatefulJob):
     """Adds each delivered line once to ``hits``, typed and labelled, or else to ``quarantine``."""
 
     def __init__(self, spark: SparkSession, folder: str, study: Study = DEFAULT_STUDY) -> None:
@@ -33,12 +69,15 @@ class DeliveryIngest(StreamJob):
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return type_lines(arrivals.dropDuplicates(["line_id"]))
 
-    def publish(self, batch: DataFrame, batch_id: int) -> None:
+    def last_stored_batch(self) -> int | None:
+        return self.quarantine.latest_version()
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
         is_late = F.col("hittimestamp") < F.ceil(F.unix_micros("received_at") / 1000) - DAY_MS
-        sound = batch.where(F.isnull("malformed"))
+        labelled = batch.withColumns({"channel": channel_or_null(), "is_late": is_late})
         batch.persist()
         try:
-            self.hits.append(sound.withColumns({"channel": channel_or_null(), "is_late": is_late}), batch_id)
+            self.hits.append(labelled.where(F.isnull("malformed")), batch_id)
             self.quarantine.append(quarantined_lines(batch, malformed_reason()), batch_id)
         finally:
             batch.unpersist()
@@ -47,7 +86,7 @@ class DeliveryIngest(StreamJob):
         return self.hits.read()
 
 
-class ChannelHours(StreamJob):
+class ChannelHours(StatefulJob):
     """Keeps a table of hits, conversions and other goals per project, channel and clock hour."""
 
     output_mode = "update"
@@ -74,22 +113,31 @@ class ChannelHours(StreamJob):
             )
         )
 
-    def publish(self, batch: DataFrame, batch_id: int) -> None:
+    def last_stored_batch(self) -> int | None:
+        return self.table.latest_version()
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
 
-def stream_delivery_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_delivery_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Ingest arriving deliveries into a typed, channel-labelled table, each line exactly once."""
     job = DeliveryIngest(spark, output or fresh_folder(spark, "delivery-ingest"))
-    return job.catch_up(stream_table(spark, data_dir, DELIVERIES))
+    return job.run(stream_table(spark, data_dir, DELIVERIES), every)
 
 
 def stream_channel_hours(
-    spark: SparkSession, data_dir: str, output: str | None = None, study: Study = DEFAULT_STUDY
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    study: Study = DEFAULT_STUDY,
+    every: str | None = None,
 ) -> DataFrame:
     """Monitor hits and conversions per project, channel and hour while hits arrive."""
     job = ChannelHours(spark, output or fresh_folder(spark, "channel-hours"), study)
-    return job.catch_up(stream_table(spark, data_dir, CURRENT))
+    return job.run(stream_table(spark, data_dir, CURRENT), every)

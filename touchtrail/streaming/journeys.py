@@ -9,7 +9,7 @@ from touchtrail.functions.channels import is_ad_click, is_site_hit
 from touchtrail.functions.times import WEEK_MS
 from touchtrail.operators.ads import match_clicks
 from touchtrail.operators.changes import AFTER, SIGNED_CLIENT, changed_rows, with_settled_time
-from touchtrail.operators.journeys import CLIENT, TOUCH_ORDER, spell_journeys
+from touchtrail.operators.journeys import CLIENT, TOUCH_ORDER, journey_number, spell_journeys
 from touchtrail.operators.skew import lookup_join, repeat_rows, with_totals
 from touchtrail.operators.touches import study_touches
 from touchtrail.sources.tables import CURRENT, HISTORY, read_table, stream_table
@@ -70,7 +70,8 @@ class PathShare(TimelineJob):
     def changes(self, old: DataFrame | None, new: DataFrame) -> DataFrame:
         converted, sign = F.col("converted"), F.col("sign")
         is_converter = converted | (F.col("journey_no") > 1) | F.isnotnull("settled_ms")
-        gains = spell_journeys(signed_steps(old, new).where(is_converter), SIGNED_CLIENT).select(
+        steps = signed_steps(old, new, journey_no=journey_number()).where(is_converter)
+        gains = spell_journeys(steps, SIGNED_CLIENT).select(
             *self.result_keys,
             F.when(converted, sign).otherwise(0).alias("successes"),
             F.when(converted, 0).otherwise(sign).alias("failures"),
@@ -118,7 +119,8 @@ class StalledJourneys(TimelineJob):
         due_ms = F.col("due_ms")
         alerts = (
             signed_steps(old, new)
-            .withColumns({"due_ms": F.col("hittimestamp") + self.quiet_ms, "touches": F.col("step")})
+            .withColumn("due_ms", F.col("hittimestamp") + self.quiet_ms)
+            .withColumnRenamed("step", "touches")
             .where(~F.col("is_conversion") & (due_ms < self.study.finish_ms))
             .where(F.isnull("next_ms") | (F.col("next_ms") > due_ms))
         )
@@ -152,33 +154,49 @@ class ClickMatching(TimelineJob):
 
 
 def stream_success_paths(
-    spark: SparkSession, data_dir: str, output: str | None = None, study: Study = DEFAULT_STUDY
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    study: Study = DEFAULT_STUDY,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep every conversion's path and timeline current while hits arrive on top of the archive."""
     job = SuccessPaths(spark, output or fresh_folder(spark, "success-paths"), study)
     job.load_archive(read_table(spark, data_dir, HISTORY))
-    return job.catch_up(stream_table(spark, data_dir, CURRENT))
+    return job.run(stream_table(spark, data_dir, CURRENT), every)
 
 
 def stream_path_share(
-    spark: SparkSession, data_dir: str, output: str | None = None, study: Study = DEFAULT_STUDY
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    study: Study = DEFAULT_STUDY,
+    every: str | None = None,
 ) -> DataFrame:
     """Maintain every project's success, failure and share report while hits arrive."""
     job = PathShare(spark, output or fresh_folder(spark, "path-share"), study)
-    return job.catch_up(stream_table(spark, data_dir, CURRENT))
+    return job.run(stream_table(spark, data_dir, CURRENT), every)
 
 
 def stream_stalled_journeys(
-    spark: SparkSession, data_dir: str, output: str | None = None, study: Study = DEFAULT_STUDY
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    study: Study = DEFAULT_STUDY,
+    every: str | None = None,
 ) -> DataFrame:
     """Raise an alert when an open journey goes quiet for seven days, to trigger a reminder."""
     job = StalledJourneys(spark, output or fresh_folder(spark, "stalled-journeys"), study)
-    return job.catch_up(stream_table(spark, data_dir, CURRENT))
+    return job.run(stream_table(spark, data_dir, CURRENT), every)
 
 
 def stream_click_matching(
-    spark: SparkSession, data_dir: str, output: str | None = None, study: Study = DEFAULT_STUDY
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    study: Study = DEFAULT_STUDY,
+    every: str | None = None,
 ) -> DataFrame:
     """Match site conversions to the ad clicks of the week before, whichever arrives first."""
     job = ClickMatching(spark, output or fresh_folder(spark, "click-matches"), study)
-    return job.catch_up(stream_table(spark, data_dir, CURRENT))
+    return job.run(stream_table(spark, data_dir, CURRENT), every)

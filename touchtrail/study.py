@@ -2,11 +2,12 @@
 
 from dataclasses import dataclass
 from datetime import date
+from itertools import count, takewhile
 
 from pyspark.sql import Column
 
 from touchtrail.functions.goals import PLAIN_GOAL
-from touchtrail.functions.times import in_span, midnight_ms
+from touchtrail.functions.times import in_span, midnight_ms, month_start
 
 
 @dataclass(frozen=True)
@@ -23,7 +24,7 @@ class Study:
     goals: tuple[int, ...] = (5,)
 
     def __post_init__(self) -> None:
-        if not self.lookback_start <= self.start < self.finish:
+        if not (self.lookback_start and self.lookback_start <= self.start < self.finish):
             raise ValueError("a study needs lookback_start <= start < finish")
         if not self.goals or PLAIN_GOAL in self.goals:
             raise ValueError(f"a study needs at least one goal, and {PLAIN_GOAL} is not a goal")
@@ -40,6 +41,12 @@ class Study:
     def finish_ms(self) -> int:
         return midnight_ms(self.finish)
 
+    @property
+    def months(self) -> list[date]:
+        """The first day of every month that overlaps ``[lookback_start, finish)``."""
+        firsts = (month_start(self.lookback_start, later) for later in count())
+        return list(takewhile(lambda first: first < self.finish, firsts))
+
     def in_period(self) -> Column:
         """Whether a hit lies in the time from which journeys are built."""
         return in_span(self.lookback_ms, self.finish_ms)

@@ -1,12 +1,28 @@
-"""The shared folder in which jobs cut lineage and keep output that the caller gave no place for."""
+"""The shared folder in which jobs cut lineage and keep output that was given no other place."""
 
 import tempfile
 import uuid
+from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_FIELD_BYTES = 16
+_FIXED_WIDTH_TYPES = ("boolean", "int", "bigint", "double", "date", "timestamp")
+
+
+@dataclass(frozen=True)
+class Measured:
+    """Checkpointed rows, and what was counted while they were written."""
+
+    rows: DataFrame
+    row_count: int
+    byte_count: int
+    totals: dict[str, Any]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any one of them.
@@ -15,12 +31,13 @@ def shared_folder(spark: SparkSession) -> str:
     unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="touchtrail-")
-    if not context.getCheckpointDir():
+    if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -34,3 +51,19 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, so that they survive the loss of executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def measured(rows: DataFrame, **totals: Column) -> Measured:
+    """Checkpoint ``rows`` and, in the same pass, take their size and any further aggregates."""
+    observation = Observation()
+    wanted = {"row_count": F.count("*"), "byte_count": F.sum(_row_bytes(rows)), **totals}
+    observed = rows.observe(observation, *(total.alias(name) for name, total in wanted.items()))
+    stored = checkpointed(observed)
+    found = observation.get
+    return Measured(stored, found.pop("row_count"), found.pop("byte_count") or 0, found)
+
+
+def _row_bytes(rows: DataFrame) -> Column:
+    varying = [name for name, kind in rows.dtypes if kind not in _FIXED_WIDTH_TYPES]
+    lengths = [f"coalesce(bigint(octet_length(string(`{name}`))), 0)" for name in varying]
+    return F.expr(" + ".join([str(_FIELD_BYTES * len(rows.columns)), *lengths]))
