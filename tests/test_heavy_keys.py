@@ -100,7 +100,7 @@ def test_scans_reach_across_many_slices(spark):
         later=first_after(F.when(time == 190, "end")),
     )
     expected = [
-        (n + 1, list(range(n))[-3:], 5 if n > 5 else None, "end" if n < 190 else None)
+        (n + 1, list(range(n))[::-1][:3], 5 if n > 5 else None, "end" if n < 190 else None)
         for n in range(200)
     ]
     assert_same_rows(scanned.select("position", "recent", "earlier", "later").collect(), expected)

@@ -1,6 +1,7 @@
 """Mined patterns and resolved persons against exhaustive searches."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations, pairwise
 
@@ -68,8 +69,8 @@ def test_channel_sets_of_odd_rows(spark, odd_dir):
 
 
 @pytest.mark.parametrize("shuffled", [False, True])
-def test_long_chains_and_large_stars_become_one_person_each(spark, shuffled):
-    chain = [f"chain{n:03}" for n in range(150)]
+def test_long_chains_and_large_stars_become_one_person_each(spark, shuffled, capsys):
+    chain = [f"chain{n:03}" for n in range(900)]
     if shuffled:
         random.Random(4).shuffle(chain)
     rays = [f"ray{n:03}" for n in range(200)]
@@ -77,7 +78,10 @@ def test_long_chains_and_large_stars_become_one_person_each(spark, shuffled):
     matches = [(2, *link) for link in links] + [(3, "star", "chain007")]
     schema = "projectid bigint, clientid string, other_clientid string"
     persons = [(2, chain), (2, [*rays, "star"]), (2, ["alone"]), (3, ["star", "chain007"])]
+    found = resolve_persons(spark.createDataFrame(matches, schema))
+    found.explain("cost")
+    assert not re.search(r"E\+[0-9]{3}", capsys.readouterr().out), "size estimates have run away"
     assert_same_rows(
-        resolve_persons(spark.createDataFrame(matches, schema)).collect(),
+        found.collect(),
         [(project, cookie, min(ids), len(ids)) for project, ids in persons for cookie in ids],
     )

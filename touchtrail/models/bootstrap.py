@@ -14,22 +14,27 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchtrail.operators.journeys import CLIENT, JOURNEY, journey_length
+from touchtrail.operators.journeys import CLIENT, journey_length
+from touchtrail.operators.timelines import STRETCH
 
 _CHANNEL = ["channel", "projectid"]
-_DRAWS_PER_HASH = 4
-# Weights stay below 2^4, so the sums of a chunk of rows fit in 64 bits.
-_UNITS_PER_CONVERSION = 2**50
+# How many of a byte's 256 values give the weights 0, 1, 2 and so on. This is Poisson(1), rounded so
+# that its mean and variance stay exactly 1.
+_POISSON_IN_256 = (94, 95, 46, 16, 4, 1)
+_DRAWS_PER_HASH = 8
+# Together with weights below 2^3, these keep the sums of a chunk within 64 bits.
+_UNITS_PER_CONVERSION = 2**46
+_JOURNEYS_PER_ROW = 2**6
 _CHUNK_ROWS = 2**7
 
 
 def credit_intervals(steps: DataFrame, replicates: int = 256, coverage: float = 0.95) -> DataFrame:
     """Per channel its linear credit with the standard error and a percentile interval."""
-    units = F.rint(F.count("*") / F.max(journey_length()) * _UNITS_PER_CONVERSION).cast("bigint")
+    units = F.rint(_UNITS_PER_CONVERSION / journey_length()).cast("bigint")
     earned = (
         steps.where("converted")
-        .groupBy(*JOURNEY, "channel")
-        .agg(units.alias("units"))
+        .groupBy(*CLIENT, STRETCH, F.floor(F.col("journey_key") / _JOURNEYS_PER_ROW), "channel")
+        .agg(F.sum(units).alias("units"))
         .select(*_CHANNEL, F.xxhash64(*CLIENT).alias("seed"), "units")
     )
     total = F.sum(F.col("units").cast("decimal(19,0)")).cast("double") / _UNITS_PER_CONVERSION
@@ -77,8 +82,7 @@ def _quantile(replicates: int, fraction: float) -> Column:
 
 def _replicate_sums(batches: Iterator[pd.DataFrame], replicates: int) -> Iterator[pd.DataFrame]:
     """Per run of rows with the same channel: the sum of units, then that of every replicate."""
-    cumulative = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(16)])
-    poisson = np.searchsorted(cumulative, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
+    poisson = np.repeat(np.arange(len(_POISSON_IN_256)), _POISSON_IN_256)
     for batch in batches:
         channels, seeds, units = (batch[name].to_numpy() for name in (_CHANNEL, "seed", "units"))
         starts_run = np.r_[True, (channels[1:] != channels[:-1]).any(axis=1)]
@@ -86,7 +90,8 @@ def _replicate_sums(batches: Iterator[pd.DataFrame], replicates: int) -> Iterato
         replicated = []
         for first in range(0, len(batch), _CHUNK_ROWS):
             chunk = slice(first, first + _CHUNK_ROWS)
-            weighted = poisson.take(_uniform_draws(seeds[chunk], replicates)) * units[chunk, None]
+            weighted = poisson.take(_uniform_draws(seeds[chunk], replicates))
+            weighted *= units[chunk, None]
             replicated.append(np.add.reduceat(weighted, np.flatnonzero(starts_run[chunk])))
         original = np.add.reduceat(units, np.flatnonzero(starts_run))
         sums = np.column_stack([original, np.concatenate(replicated)])
@@ -94,9 +99,9 @@ def _replicate_sums(batches: Iterator[pd.DataFrame], replicates: int) -> Iterato
 
 
 def _uniform_draws(seeds: np.ndarray, draws: int) -> np.ndarray:
-    """For each seed, ``draws`` 16-bit numbers from the SplitMix64 generator."""
+    """For each seed, ``draws`` bytes from the SplitMix64 generator."""
     counters = np.arange(1, math.ceil(draws / _DRAWS_PER_HASH) + 1, dtype=np.uint64)
     state = seeds.astype(np.uint64)[:, None] + counters * 0x9E3779B97F4A7C15
     state = (state ^ (state >> 30)) * 0xBF58476D1CE4E5B9
     state = (state ^ (state >> 27)) * 0x94D049BB133111EB
-    return (state ^ (state >> 31)).view(np.uint16)[:, :draws]
+    return (state ^ (state >> 31)).view(np.uint8)[:, :draws]

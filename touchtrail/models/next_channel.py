@@ -2,43 +2,43 @@
 
 The model has two parts, both learned from switches before a cut-off: a table of where clients go
 from each channel, smoothed towards the project's favourites, and the extra chance that a client
-returns to a channel which it left recently.
+returns to the channel which it was at some touches earlier in the journey.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchtrail.operators.journeys import CLIENT
-from touchtrail.operators.skew import lookup_join
-from touchtrail.operators.timelines import recent_before, scan_timelines
+from touchtrail.operators.journeys import cut_journeys, journey_number
+from touchtrail.operators.skew import Lookup, lookup_join
+from touchtrail.operators.timelines import confined, recent_before
 from touchtrail.workspace import checkpointed
 
 SUGGESTIONS = 3
 
-_SWITCH_ORDER = ("hittimestamp", "journey_no", "step")
-_REMEMBERED_CHANNELS = 3
+_SWITCH = ("projectid", "clientid", "journey_no", "step", "from_channel", "channel")
+# The remembered channels, by how many touches they lie back. One back is the channel being left.
+_MEMORY = {f"back_{touches}": touches for touches in (2, 3, 4, 6)}
 _TABLE_WIDTH = 8
 _PRIOR_SWITCHES = 30
 
 
-def predict_switches(steps: DataFrame, cutoff_ms: int) -> DataFrame:
+def predict_switches(touches: DataFrame, cutoff_ms: int) -> DataFrame:
     """Every switch of channel from ``cutoff_ms`` on, with the channels ``predicted`` for it."""
-    switches = checkpointed(_switches(steps))
+    switches = checkpointed(_switches(touches))
     is_training = F.col("hittimestamp") < cutoff_ms
-    moves = checkpointed(
-        switches.where(is_training).groupBy("projectid", "from_channel", "channel").count()
-    )
+    training = switches.where(is_training)
+    moves = checkpointed(training.groupBy("projectid", "from_channel", "channel").count())
     popularity = _shares(moves.groupBy("projectid", "channel").agg(F.sum("count").alias("count")))
-    favourites = _likeliest(popularity, ["projectid"], _TABLE_WIDTH, "favourites")
-    table = _move_table(moves, popularity, favourites)
-    informed = lookup_join(switches, favourites, ["projectid"], "left")
-    informed = lookup_join(informed, table, ["projectid", "from_channel"], "left").withColumn(
-        "chances", F.coalesce("chances", "favourites", F.create_map())
-    )
-    predicted = _suggestions(_return_bonus(informed.where(is_training))).alias("predicted")
-    return informed.where(~is_training).select(
-        "projectid", "clientid", "journey_no", "step", "from_channel", "channel", predicted
-    )
+    favourites = Lookup(_likeliest(popularity, ["projectid"], _TABLE_WIDTH, "favourites"))
+    table = Lookup(_move_table(moves, popularity, favourites))
+
+    def with_chances(rows: DataFrame) -> DataFrame:
+        informed = favourites.join(rows, ["projectid"], "left")
+        informed = table.join(informed, ["projectid", "from_channel"], "left")
+        return informed.withColumn("chances", F.coalesce("chances", "favourites", F.create_map()))
+
+    predicted = _suggestions(_return_bonuses(with_chances(training))).alias("predicted")
+    return with_chances(switches.where(~is_training)).select(*_SWITCH, predicted)
 
 
 def hit_rates(predictions: DataFrame, touches: DataFrame, cutoff_ms: int) -> DataFrame:
@@ -57,18 +57,19 @@ def hit_rates(predictions: DataFrame, touches: DataFrame, cutoff_ms: int) -> Dat
     )
 
 
-def _switches(steps: DataFrame) -> DataFrame:
-    """Steps that change the channel, with the other channels that the client ``left`` lately."""
-    switches = steps.where(F.col("previous_channel") != F.col("channel")).select(
-        *CLIENT, *_SWITCH_ORDER, F.col("previous_channel").alias("from_channel"), "channel"
+def _switches(touches: DataFrame) -> DataFrame:
+    """Steps that change the channel, with the channels that their journey was at earlier."""
+    recent = confined(recent_before(F.col("channel"), max(_MEMORY.values())))
+    remembered = (
+        F.when(F.col("step") > back, F.get("recent", back - 1)).alias(name)
+        for name, back in _MEMORY.items()
     )
-    scanned = scan_timelines(
-        checkpointed(switches),
-        CLIENT,
-        _SWITCH_ORDER,
-        left=recent_before(F.col("from_channel"), _REMEMBERED_CHANNELS),
+    return (
+        cut_journeys(touches, journey_no=journey_number(), recent=recent)
+        .withColumnRenamed("previous_channel", "from_channel")
+        .where(F.col("from_channel") != F.col("channel"))
+        .select(*_SWITCH, "hittimestamp", *remembered)
     )
-    return scanned.withColumn("left", F.array_remove("left", F.col("from_channel")))
 
 
 def _shares(counts: DataFrame) -> DataFrame:
@@ -88,13 +89,11 @@ def _likeliest(chances: DataFrame, keys: list[str], width: int, name: str) -> Da
     )
 
 
-def _move_table(moves: DataFrame, popularity: DataFrame, favourites: DataFrame) -> DataFrame:
+def _move_table(moves: DataFrame, popularity: DataFrame, favourites: Lookup) -> DataFrame:
     """Where clients go from each channel, as if a few more of them had followed the crowd."""
     source = ["projectid", "from_channel"]
     unseen = (
-        moves.select(*source)
-        .distinct()
-        .join(favourites, "projectid")
+        favourites.join(moves.select(*source).distinct(), ["projectid"])
         .select(*source, F.explode(F.map_keys("favourites")).alias("channel"), F.lit(0))
         .where(F.col("channel") != F.col("from_channel"))
     )
@@ -110,19 +109,28 @@ def _move_table(moves: DataFrame, popularity: DataFrame, favourites: DataFrame)
     return _likeliest(chances, source, _TABLE_WIDTH, "chances")
 
 
-def _return_bonus(training: DataFrame) -> float:
-    """By how much returns to a recently left channel exceed what the table expects."""
-    offers = training.select("channel", "chances", F.explode("left").alias("option"))
-    returned = (F.col("channel") == F.col("option")).cast("double")
-    excess = returned - F.try_element_at("chances", "option")
-    return round(max(offers.agg(F.avg(excess)).first()[0] or 0.0, 0.0), 4)
+def _return_bonuses(training: DataFrame) -> dict[str, float]:
+    """By how much returns to each remembered channel exceed what the table expects."""
 
+    def excess(name: str) -> Column:
+        option = F.nullif(name, "from_channel")
+        return F.avg((F.col("channel") == option).cast("double") - _chance(option)).alias(name)
+
+    found = training.agg(*map(excess, _MEMORY)).first()
+    return {name: round(max(found[name] or 0.0, 0.0), 4) for name in _MEMORY}
+
+
+def _suggestions(bonuses: dict[str, float]) -> Column:
+    """Bonuses only lift remembered channels, so the best are among those and the table's first."""
 
-def _suggestions(return_bonus: float) -> Column:
     def rated(channel: Column) -> Column:
-        visits = F.size("left") - F.size(F.array_remove("left", channel))
-        chance = F.coalesce(F.try_element_at("chances", channel), F.lit(0.0))
-        return F.struct(-(chance + return_bonus * visits), channel.alias("channel"))
+        lifts = (channel.eqNullSafe(F.col(name)).cast("int") * by for name, by in bonuses.items())
+        return F.struct((-sum(lifts, _chance(channel))).alias("rank"), channel.alias("channel"))
+
+    leading = (F.get(F.map_keys("chances"), place) for place in range(SUGGESTIONS + 1))
+    ranked = F.sort_array(F.array(*map(rated, (*leading, *map(F.col, bonuses)))))["channel"]
+    return F.slice(F.array_except(ranked, F.array("from_channel", F.lit(None))), 1, SUGGESTIONS)
+
 
-    options = F.array_remove(F.array_union(F.map_keys("chances"), "left"), F.col("from_channel"))
-    return F.slice(F.sort_array(F.transform(options, rated))["channel"], 1, SUGGESTIONS)
+def _chance(channel: Column) -> Column:
+    return F.coalesce(F.try_element_at("chances", channel), F.lit(0.0))

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchtrail.operators.journeys import CLIENT, TOUCH_ORDER, cut_journeys, spell_journeys
-from touchtrail.operators.skew import Lookup, lookup_join, with_totals
-from touchtrail.workspace import measured
+from touchtrail.operators.skew import Lookup, with_totals
+from touchtrail.workspace import checkpointed, measured, tabled
 
 PERSON = ("person_id", "projectid")
 
@@ -23,7 +23,7 @@ def cookie_owners(matches: DataFrame) -> DataFrame:
     links = matches.where(F.isnotnull("projectid") & (first != second))
     links, moved = links.select(*_link(first, second)), True
     while moved:
-        shortened = measured(_shorten_links(links), moved=F.count_if("moved"))
+        shortened = measured(_shorten_links(links), tabled, moved=F.count_if("moved"))
         links, moved = shortened.rows, shortened.totals["moved"]
     return links.select(
         "projectid", F.col("cookie").alias("clientid"), F.col("parent").alias("person_id")
@@ -48,8 +48,11 @@ def resolve_persons(matches: DataFrame) -> DataFrame:
 
 def person_paths(touches: DataFrame, matches: DataFrame) -> DataFrame:
     """Count converting paths per person, and how many of them span several cookies."""
-    narrow = touches.select(*CLIENT, *TOUCH_ORDER)
-    owned = lookup_join(narrow, cookie_owners(matches), CLIENT, "left")
+    owners = Lookup(cookie_owners(matches))
+    owned = owners.join(touches.select(*CLIENT, *TOUCH_ORDER), CLIENT, "left")
+    if not owners.is_broadcast:
+        # Cutting reads its input more than once, and a join that shuffles is too dear to repeat.
+        owned = checkpointed(owned)
     by_person = owned.withColumn("person_id", F.coalesce("person_id", "clientid"))
     steps = cut_journeys(by_person, PERSON, (*TOUCH_ORDER, "clientid")).where("converted")
     journeys = spell_journeys(steps, PERSON, is_mixed=F.min("clientid") != F.max("clientid"))

@@ -15,7 +15,7 @@ from touchtrail.functions.paths import in_step_order
 from touchtrail.operators.journeys import JOURNEY, journey_length
 from touchtrail.operators.skew import Lookup, lookup_join
 from touchtrail.settings import PART_ROWS
-from touchtrail.workspace import checkpointed
+from touchtrail.workspace import Measured, checkpointed, measured, tabled
 
 LONGEST_SUBPATH = 4
 
@@ -39,7 +39,7 @@ def common_subpaths(steps: DataFrame, min_journeys: int = 5, one_in: int = 100)
 
 def common_channel_sets(steps: DataFrame, min_journeys: int = 10, one_in: int = 200) -> DataFrame:
     """Sets of any size that many journeys contain, and their ``lift`` in conversion rate."""
-    sequences = _distinct_sequences(steps, F.sort_array(F.collect_set("channel")))
+    sequences = _distinct_sequences(steps, F.sort_array(F.collect_set("channel"))).rows
     rate = F.col("conversions") / F.col("journeys")
     average_rate = F.col("all_conversions") / F.col("all_journeys")
     return _grow_patterns(sequences, min_journeys, one_in).select(
@@ -47,27 +47,25 @@ def common_channel_sets(steps: DataFrame, min_journeys: int = 10, one_in: int =
     )
 
 
-def _distinct_sequences(steps: DataFrame, channels: Column) -> DataFrame:
+def _distinct_sequences(steps: DataFrame, channels: Column) -> Measured:
     """One row per distinct list of channels, weighted by the journeys that have it."""
-    journeys = steps.groupBy(*JOURNEY).agg(
-        channels.alias("channels"), F.max("is_conversion").alias("converted")
-    )
-    return checkpointed(
-        journeys.groupBy("projectid", "channels").agg(
-            F.count("*").alias("journeys"), F.count_if("converted").alias("conversions")
-        )
+    sequences = (
+        steps.groupBy(*JOURNEY)
+        .agg(channels.alias("channels"), F.max("is_conversion").alias("converted"))
+        .groupBy("projectid", "channels")
+        .agg(F.count("*").alias("journeys"), F.count_if("converted").alias("conversions"))
     )
+    return measured(sequences, empty=F.count_if(F.size("channels") == 0))
 
 
 def _bounded_sequences(steps: DataFrame) -> DataFrame:
     """The journeys' channel lists; a journey too long for a row is first reduced, without loss."""
     fits = journey_length() <= PART_ROWS.of(steps.sparkSession)
-    sequences = _distinct_sequences(steps, in_step_order("channel", keep=fits))
-    left_out = F.size("channels") == 0
-    if sequences.where(left_out).isEmpty():
-        return sequences
+    whole = _distinct_sequences(steps, in_step_order("channel", keep=fits))
+    if not whole.totals["empty"]:
+        return whole.rows
     reduced = _distinct_sequences(_decisive_steps(steps.where(~fits)), in_step_order("channel"))
-    return sequences.where(~left_out).unionByName(reduced)
+    return whole.rows.where(F.size("channels") > 0).unionByName(reduced.rows)
 
 
 def _decisive_steps(steps: DataFrame) -> DataFrame:
@@ -149,7 +147,7 @@ def _alphabets(sequences: DataFrame, min_journeys: int, one_in: int) -> DataFram
 
 def _merged(suffixes: DataFrame) -> DataFrame:
     """Equal suffixes of a pattern as one weighted row."""
-    return checkpointed(
+    return tabled(
         suffixes.where(F.size("suffix") > 0)
         .groupBy("pattern_id", "suffix")
         .agg(*(F.sum(weight).alias(weight) for weight in _WEIGHTS))

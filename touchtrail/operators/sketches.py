@@ -7,7 +7,7 @@ from touchtrail.functions.paths import path_text
 from touchtrail.functions.times import utc_day
 from touchtrail.operators.journeys import JOURNEY
 from touchtrail.settings import PART_ROWS
-from touchtrail.workspace import checkpointed, measured
+from touchtrail.workspace import Measured, checkpointed, measured
 
 # 2^13 registers or retained hashes give a standard error of about 1.1%.
 _SKETCH_BITS = 13
@@ -79,23 +79,26 @@ def heavy_paths(steps: DataFrame, one_in: int = 1_000) -> DataFrame:
     A crawler's endless journey is not spelled out, unless so many journeys are that long that one
     of their paths could be heavy.
     """
-    counts, total = _count_paths(steps, longest=PART_ROWS.of(steps.sparkSession))
-    is_heavy = F.col("journeys") * one_in > total
-    if not counts.where(is_heavy & F.isnull("user_path")).isEmpty():
-        counts, _ = _count_paths(steps)
-    return counts.where(is_heavy).withColumn("total_journeys", F.lit(total).cast("bigint"))
+    counts = _count_paths(steps, longest=PART_ROWS.of(steps.sparkSession))
+    total = counts.totals["journeys"]
+    if counts.totals["unspelled"] * one_in > total:
+        counts = _count_paths(steps)
+    heavy = counts.rows.where(F.col("journeys") * one_in > total)
+    return heavy.withColumn("total_journeys", F.lit(total).cast("bigint"))
 
 
-def _count_paths(steps: DataFrame, longest: int | None = None) -> tuple[DataFrame, int]:
-    """Journeys per path and in total. Those with more than ``longest`` touches have a null path."""
+def _count_paths(steps: DataFrame, longest: int | None = None) -> Measured:
+    """Journeys per path. Those with more than ``longest`` touches are unspelled: a null path."""
     if longest is None:
         path = path_text()
     else:
         path = F.when(F.count("*") <= longest, path_text(keep=F.col("step") <= longest))
     journeys = steps.groupBy(*JOURNEY).agg(path.alias("user_path"))
-    counts = journeys.groupBy("user_path").agg(F.count("*").alias("journeys"))
-    stored = measured(counts, journeys=F.zeroifnull(F.sum("journeys")))
-    return stored.rows, stored.totals["journeys"]
+    return measured(
+        journeys.groupBy("user_path").agg(F.count("*").alias("journeys")),
+        journeys=F.zeroifnull(F.sum("journeys")),
+        unspelled=F.zeroifnull(F.sum(F.when(F.isnull("user_path"), F.col("journeys")))),
+    )
 
 
 def _client_hash() -> Column:

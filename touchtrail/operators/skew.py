@@ -20,8 +20,8 @@ from touchtrail.workspace import checkpointed, measured
 MAX_HEAVY_KEYS = 2_000
 
 _MAX_PROBED_ROWS = 2_000_000
-_PROBED_ROWS_PER_PART = 100
-_PARTS_PER_TASK = 8
+_PROBED_ROWS_PER_PART = 50
+_PARTS_PER_TASK = 32
 _COPIES_PER_BUNDLE = 10_000
 
 
@@ -30,12 +30,14 @@ class HeavyKeys:
     """The keys that a thin random probe found too large for one task, known by their hashes.
 
     ``sizes`` counts each one's rows in the probe, the heaviest first, and ``probed`` holds those
-    rows. ``part_size`` probed rows stand for as many real ones as a part of a key should have.
+    rows. Counted the same way, a key is heavy from ``threshold`` rows and its parts aim at
+    ``part_size``.
     """
 
     key_hash: Column
     sizes: dict[int, int]
     probed: pa.Table
+    threshold: int
     part_size: int
 
 
@@ -58,14 +60,16 @@ def find_heavy_keys(rows: DataFrame, keys: Sequence[str], *columns: str) -> Heav
 
     thinning = min(1.0, _MAX_PROBED_ROWS / probe.row_count)
     probed = probe.rows.sample(fraction=thinning, seed=2).toArrow()
-    part_size = max(part_size, len(probed) // (_PARTS_PER_TASK * _shuffle_tasks(spark)))
+    task_size = len(probed) // _shuffle_tasks(spark)
+    threshold = max(2 * part_size, task_size // 4)
+    part_size = max(part_size, task_size // _PARTS_PER_TASK)
     hashes, sizes = np.unique(probed["key_hash"], return_counts=True)
     heaviest = np.argsort(-sizes)[:MAX_HEAVY_KEYS]
-    heavy = {int(hashes[n]): int(sizes[n]) for n in heaviest if sizes[n] >= 2 * part_size}
+    heavy = {int(hashes[n]): int(sizes[n]) for n in heaviest if sizes[n] >= threshold}
     if not heavy:
         return None
     is_heavy = np.isin(probed["key_hash"], list(heavy))
-    return HeavyKeys(key_hash, heavy, probed.filter(is_heavy), part_size)
+    return HeavyKeys(key_hash, heavy, probed.filter(is_heavy), threshold, part_size)
 
 
 class Lookup:
@@ -78,11 +82,11 @@ class Lookup:
     def __init__(self, table: DataFrame, **totals: Column) -> None:
         stored = measured(table, **totals)
         self.table, self.row_count, self.totals = stored.rows, stored.row_count, stored.totals
-        self._is_small = stored.byte_count <= BROADCAST_BYTES.of(table.sparkSession)
+        self.is_broadcast = stored.byte_count <= BROADCAST_BYTES.of(table.sparkSession)
 
     def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """``rows`` joined with the table on ``keys``; ``how`` is inner, left, semi or anti."""
-        if self._is_small:
+        if self.is_broadcast:
             return rows.join(F.broadcast(self.table), list(keys), how)
         heavy = find_heavy_keys(rows, keys)
         if heavy is None:

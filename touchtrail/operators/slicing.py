@@ -23,8 +23,8 @@ _PIECE = "_piece"
 _PLACE = "_place"
 # Each key's band on the axis spans the years 1970 to 2109; all places are exact as doubles.
 _BAND_MS = 1 << 42
-# A slice may grow to this many parts while it waits for a clean cut.
-_PATIENCE = 4
+# While it waits for a clean cut, a slice may grow to this multiple of the smallest heavy key.
+_PATIENCE = 2
 
 
 @dataclass(frozen=True)
@@ -60,16 +60,16 @@ def slice_timelines(
         allowed = np.union1d(places[heavy.probed[cut_after].to_numpy()], band_ends)
         clean_cuts = np.union1d(allowed[np.searchsorted(allowed, cuts)], band_ends)
         sizes = np.diff(np.searchsorted(ascending, clean_cuts, "right"), prepend=0)
-        if sizes.max() <= _PATIENCE * heavy.part_size:
+        if sizes.max() <= _PATIENCE * heavy.threshold:
             return Slices(_numbered(placed, clean_cuts), (SLICE,))
 
     instants, sizes = np.unique(places, return_counts=True)
-    crowded = instants[sizes >= 2 * heavy.part_size]
+    crowded = instants[sizes >= heavy.threshold]
     numbered = _numbered(placed, np.unique(np.r_[cuts, crowded - 1, crowded]))
     if not len(crowded):
         return Slices(numbered, (SLICE,), is_clean=False)
 
-    # A single millisecond that fills several parts, as a flood of copies does, is cut further by
+    # A single millisecond that is heavy by itself, as a flood of copies is, is cut further by
     # the rest of the order and then by arrival. Arrival is not repeatable, hence the checkpoint.
     arrival = F.expr(f"monotonically_increasing_id() div {PART_ROWS.of(rows.sparkSession)}")
     piece = F.when(F.col(_PLACE).isin(crowded.tolist()), F.struct(*order, arrival))

@@ -7,6 +7,7 @@ what lies before and after it across the cuts. The rows are still shuffled and s
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -20,18 +21,26 @@ STRETCH = "stretch"
 _OFFSET = "_offset"
 
 
+class Scanned(NamedTuple):
+    """What the rows of a slice offer to summarise it: a scan's value, its result, their order."""
+
+    value: str
+    result: str
+    order: Column
+
+
 @dataclass(frozen=True)
 class Scan:
     """A look along a timeline that leaves the current row out.
 
     ``over`` is the window function; it is applied to the rows of a slice and to the summaries of
-    the slices alike. ``summary`` aggregates a slice, given what its rows are ordered by, and
-    ``merge`` unites the result within a slice with the one carried in from the other slices.
+    the slices alike. ``summary`` aggregates a slice, and ``merge`` unites the result within a
+    slice with the one carried in from the other slices.
     """
 
     value: Column
     over: Callable[[str, WindowSpec], Column]
-    summary: Callable[[str, Column], Column]
+    summary: Callable[[Scanned], Column]
     merge: Callable[[Column, Column], Column] = F.coalesce
     is_position: bool = False
     is_confined: bool = False
@@ -42,7 +51,7 @@ def sum_before(value: Column, start: int = 0) -> Scan:
     return Scan(
         value,
         over=lambda name, window: F.zeroifnull(F.sum(name).over(_earlier(window))) + start,
-        summary=lambda name, order: F.sum(name),
+        summary=lambda rows: F.sum(rows.value),
         merge=lambda within, carried: within + F.zeroifnull(carried - start),
     )
 
@@ -80,22 +89,18 @@ def position_after(condition: Column) -> Scan:
 
 
 def recent_before(value: Column, count: int) -> Scan:
-    """``value`` of the ``count`` nearest earlier rows, as a list that ends with the nearest."""
+    """``value`` of the ``count`` nearest earlier rows, as a list that starts with the nearest."""
 
-    def newest(values: Column) -> Column:
-        return F.reverse(F.slice(F.reverse(values), 1, count))
+    def nearest(*lists: Column | str) -> Column:
+        return F.slice(F.concat(*(F.coalesce(values, F.array()) for values in lists)), 1, count)
 
     def over(name: str, window: WindowSpec) -> Column:
-        lags = (F.lag(name, back).over(window) for back in range(count, 0, -1))
-        return newest(F.concat(*(F.coalesce(lag, F.array()) for lag in lags)))
+        return nearest(*(F.lag(name, 1 + back).over(window) for back in range(count)))
 
-    def summary(name: str, order: Column) -> Column:
-        return newest(F.flatten(F.sort_array(F.collect_list(F.struct(order, name)))[name]))
+    def summary(rows: Scanned) -> Column:
+        return F.max_by(nearest(rows.value, rows.result), POSITION)
 
-    def merge(within: Column, carried: Column) -> Column:
-        return newest(F.concat(F.coalesce(carried, F.array()), within))
-
-    return Scan(F.array(value), over, summary, merge)
+    return Scan(F.array(value), over, summary, merge=nearest)
 
 
 def confined(scan: Scan) -> Scan:
@@ -156,14 +161,16 @@ def _carry_across_cuts(
     order: Sequence[str],
     scans: dict[str, Scan],
 ) -> DataFrame:
-    """Complete ``scans`` with what the other slices hold, and add how many rows those precede."""
+    """Complete ``scans`` with what the other slices hold, and count the rows before each slice."""
 
     def in_timeline(name: str) -> Column:
         return F.col(name) + F.zeroifnull(_OFFSET) if scans[name].is_position else F.col(name)
 
     slices = Window.partitionBy(*keys).orderBy(*slice_columns)
     place = F.struct(*order)
-    summaries = (scan.summary(f"_{name}", place).alias(name) for name, scan in scans.items())
+    summaries = (
+        scan.summary(Scanned(f"_{name}", name, place)).alias(name) for name, scan in scans.items()
+    )
     outside = (scan.over(name, slices).alias(f"_outside_{name}") for name, scan in scans.items())
     carries = (
         scanned.where(F.col(SLICE) != UNCUT)
@@ -193,18 +200,18 @@ def _nearest_later(name: str, window: WindowSpec) -> Column:
     return F.expr(f"lead({name}) IGNORE NULLS").over(window)
 
 
-def _first_value(name: str, order: Column) -> Column:
-    return F.min_by(name, F.when(F.isnotnull(name), order))
+def _first_value(rows: Scanned) -> Column:
+    return F.min_by(rows.value, F.when(F.isnotnull(rows.value), rows.order))
 
 
-def _last_value(name: str, order: Column) -> Column:
-    return F.max_by(name, F.when(F.isnotnull(name), order))
+def _last_value(rows: Scanned) -> Column:
+    return F.max_by(rows.value, F.when(F.isnotnull(rows.value), rows.order))
 
 
-def _least_value(name: str, order: Column) -> Column:
+def _least_value(rows: Scanned) -> Column:
     """The first of values that rise along the timeline, which Spark finds without sorting."""
-    return F.min(name)
+    return F.min(rows.value)
 
 
-def _greatest_value(name: str, order: Column) -> Column:
-    return F.max(name)
+def _greatest_value(rows: Scanned) -> Column:
+    return F.max(rows.value)

@@ -10,7 +10,7 @@ from touchtrail.models.embeddings import embed_channels
 from touchtrail.models.hazard import hazard_credit
 from touchtrail.models.incrementality import placement_lift
 from touchtrail.models.logistic import channel_effects
-from touchtrail.plans.inputs import read_numbered_steps, read_steps, read_touches, read_usable_hits
+from touchtrail.plans.inputs import read_steps, read_touches, read_usable_hits
 from touchtrail.sources.csv_files import write_report
 from touchtrail.study import DEFAULT_STUDY, Study
 from touchtrail.workspace import checkpointed, fresh_folder
@@ -38,9 +38,8 @@ def next_channel_prediction(
 ) -> DataFrame:
     """Suggest three channels for every switch in the window; write the hit rates to ``quality``."""
     output = output or fresh_folder(spark, "next-channel")
-    steps = read_numbered_steps(spark, data_dir, study)
-    predictions = checkpointed(next_channel.predict_switches(steps, study.start_ms))
     touches = read_touches(spark, data_dir, study)
+    predictions = checkpointed(next_channel.predict_switches(touches, study.start_ms))
     rates = next_channel.hit_rates(predictions, touches, study.start_ms)
     write_report(rates, f"{output}/quality", ["switches"])
     return predictions

@@ -16,7 +16,7 @@ class Setting(NamedTuple):
 
 
 # A heavy key is never split into parts of fewer rows than this.
-PART_ROWS = Setting("spark.touchtrail.partRows", 50_000)
+PART_ROWS = Setting("spark.touchtrail.partRows", 25_000)
 
 # Input up to this estimated size fits in any one task, so it is not searched for heavy keys.
 SMALL_INPUT_BYTES = Setting("spark.touchtrail.smallInputBytes", 4 << 20)

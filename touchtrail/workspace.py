@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
@@ -16,7 +17,7 @@ _FIXED_WIDTH_TYPES = ("boolean", "int", "bigint", "double", "date", "timestamp")
 
 @dataclass(frozen=True)
 class Measured:
-    """Checkpointed rows, and what was counted while they were written."""
+    """Stored rows, and what was counted while they were written."""
 
     rows: DataFrame
     row_count: int
@@ -53,12 +54,25 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measured(rows: DataFrame, **totals: Column) -> Measured:
-    """Checkpoint ``rows`` and, in the same pass, take their size and any further aggregates."""
+def tabled(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but as a Parquet table. This is the one to use for a loop's state.
+
+    A checkpoint inherits the size estimate of its plan. In a loop of joins those estimates multiply
+    until planning alone takes minutes, whereas a table starts afresh from its real size.
+    """
+    folder = fresh_folder(rows.sparkSession, "state")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def measured(
+    rows: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpointed, **totals: Column
+) -> Measured:
+    """Store ``rows`` and, in the same pass, take their size and any further aggregates."""
     observation = Observation()
     wanted = {"row_count": F.count("*"), "byte_count": F.sum(_row_bytes(rows)), **totals}
-    observed = rows.observe(observation, *(total.alias(name) for name, total in wanted.items()))
-    stored = checkpointed(observed)
+    aggregates = (total.alias(name) for name, total in wanted.items())
+    stored = store(rows.observe(observation, *aggregates))
     found = observation.get
     return Measured(stored, found.pop("row_count"), found.pop("byte_count") or 0, found)
 
