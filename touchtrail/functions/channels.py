@@ -1,10 +1,9 @@
 """The marketing channel of a hit, worked out from the columns that its platform fills."""
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from touchtrail.functions.reuse import built_once
 from touchtrail.functions.text import is_blank, trim_blanks, trim_trailing_blanks
 
 # Values of src, and the codes and channel names that go with them.
@@ -31,7 +30,7 @@ def is_ad_click() -> Column:
     return (F.col("src") == PLACEMENT_PLATFORM) & ~F.col("adr_typenum").eqNullSafe(AD_VIEW_TYPE)
 
 
-@cache
+@built_once
 def channel_fault() -> Column:
     """Why the hit has no channel, or null if it has one."""
     src = F.col("src")
@@ -48,7 +47,7 @@ def has_channel() -> Column:
     return channel_fault().isNull()
 
 
-@cache
+@built_once
 def channel_label() -> Column:
     """The channel of a hit that is known to have one."""
     placement = F.concat(
@@ -69,3 +68,8 @@ def channel_label() -> Column:
 def channel_or_null() -> Column:
     """The channel of any hit; null if it has none."""
     return F.when(has_channel(), channel_label())
+
+
+def without_placement(channel: Column) -> Column:
+    """A channel less the placement that ends an ad's label, and that only one project knows."""
+    return F.regexp_replace(channel, r"\A((?:view|click):.*):[^:]*\z", "$1")

@@ -58,6 +58,11 @@ def utc_day(time: str = "hittimestamp") -> Column:
     return F.date_from_unix_date(time_cell(DAY_MS, time).cast("int"))
 
 
+def week_of(day: Column) -> Column:
+    """The Monday of a date's week."""
+    return F.date_sub(day, F.weekday(day))
+
+
 def month_of(day: Column) -> Column:
     """The month of a date, as yyyy-mm."""
     return F.substring(day.cast("string"), 1, len("yyyy-mm"))

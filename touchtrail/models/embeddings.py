@@ -10,33 +10,32 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from touchtrail.functions.channels import without_placement
 from touchtrail.models.markov import count_moves
-from touchtrail.models.training import as_matrix, sum_over_batches
+from touchtrail.models.training import Entries, sum_over_batches
 from touchtrail.workspace import checkpointed
 
+_ROLE_CANDIDATES = 100
+
 
 def embed_channels(
-    steps: DataFrame, dimensions: int = 16, contexts: int = 256, roles: int = 20
+    steps: DataFrame, dimensions: int = 16, contexts: int = 256, same_role: float = 0.7
 ) -> DataFrame:
     """Per channel, over all projects: a unit ``vector``, and the major channel it is most like.
 
-    ``plays_role_of`` is the nearest of the ``roles`` busiest channels by cosine ``similarity``. A
-    channel whose neighbours tell nothing has a zero vector and no role.
+    A busy channel founds a role unless its cosine ``similarity`` to a busier founder reaches
+    ``same_role``. ``plays_role_of`` is the nearest founder. A channel whose neighbours tell nothing
+    has a zero vector and no role.
     """
     pairs = checkpointed(_neighbour_counts(steps))
     common = _busiest(pairs.where(F.isnotnull("context")), "context", contexts)
-    described = checkpointed(
-        pairs.groupBy("channel").agg(
-            (F.sum("count") / 2).cast("bigint").alias("touches"), _counts_in(common).alias("counts")
-        )
-    )
+    described = checkpointed(_describe(pairs, common))
     usual = np.array([row["count"] for row in common], dtype=float)
     gram = sum_over_batches(described, _gram_matrix, usual, (len(usual), len(usual)))
     axes = _main_axes(gram, dimensions)
-    majors = described.orderBy(F.desc("touches"), "channel").limit(roles).collect()
-    return described.withColumn("placed", _placement(usual, axes, majors)).select(
-        "channel", "touches", "placed.*"
-    )
+    majors = described.orderBy(F.desc("touches"), "channel").limit(_ROLE_CANDIDATES).toArrow()
+    placed = described.withColumn("placed", _placement(usual, axes, majors, same_role))
+    return placed.select("channel", "touches", "placed.*")
 
 
 def _neighbour_counts(steps: DataFrame) -> DataFrame:
@@ -44,7 +43,7 @@ def _neighbour_counts(steps: DataFrame) -> DataFrame:
     source, target = F.col("from_channel"), F.col("to_channel")
 
     def seen(channel: Column, prefix: str, neighbour: Column, otherwise: Column) -> Column:
-        context = F.coalesce(F.concat(F.lit(prefix), neighbour), otherwise)
+        context = F.coalesce(F.concat(F.lit(prefix), without_placement(neighbour)), otherwise)
         return F.struct(
             channel.alias("channel"), F.when(~source.eqNullSafe(target), context).alias("context")
         )
@@ -67,23 +66,29 @@ def _busiest(pairs: DataFrame, column: str, most: int) -> list[Row]:
     return totals.orderBy(F.desc("count"), column).limit(most).collect()
 
 
-def _counts_in(common: list[Row]) -> Column:
-    """Aggregate: a channel's count in each of the common contexts."""
+def _describe(pairs: DataFrame, common: list[Row]) -> DataFrame:
+    """Per channel its ``touches``, and the ``place`` and ``count`` of the common contexts seen."""
     names = F.lit([row.context for row in common]).cast("array<string>")
-    entry = F.when(F.array_contains(names, F.col("context")), F.struct("context", "count"))
-    counts = F.map_from_entries(F.collect_list(entry))
-    return F.transform(names, lambda name: F.coalesce(F.try_element_at(counts, name), F.lit(0)))
+    entry = F.when(F.col("place") >= 0, F.struct("place", "count"))
+    return (
+        pairs.withColumn("place", F.array_position(names, F.col("context")) - 1)
+        .groupBy("channel")
+        .agg(F.expr("sum(count) div 2").alias("touches"), F.collect_list(entry).alias("seen"))
+        .select("channel", "touches", "seen.place", "seen.count")
+    )
 
 
-def _information(counts: np.ndarray, usual: np.ndarray) -> np.ndarray:
+def _information(places: pa.Array, sightings: pa.Array, usual: np.ndarray) -> np.ndarray:
     """Rows of positive pointwise mutual information; one extra sighting tempers rare pairs."""
+    counts = np.zeros((len(places), len(usual)))
+    counts[Entries.of(places)] = Entries.of(sightings).value
     expected = counts.sum(axis=1, keepdims=True) * usual / usual.sum()
     return _unit_rows(np.maximum(np.log((counts + 1) / (expected + 1)), 0))
 
 
 def _gram_matrix(batch: pa.RecordBatch, usual: np.ndarray) -> np.ndarray:
     """Well-observed channels weigh more in choosing the axes."""
-    rows = _information(as_matrix(batch["counts"], len(usual)), usual)
+    rows = _information(batch["place"], batch["count"], usual)
     return (rows.T * np.sqrt(batch["touches"].to_numpy())) @ rows
 
 
@@ -94,14 +99,26 @@ def _main_axes(gram: np.ndarray, dimensions: int) -> np.ndarray:
     return np.pad(signed, ((0, 0), (0, dimensions - signed.shape[1])))
 
 
-def _placement(usual: np.ndarray, axes: np.ndarray, majors: list[Row]) -> Column:
-    names = np.array([row.channel for row in majors], dtype=object)
-    major_counts = np.array([row.counts for row in majors]).reshape(len(majors), len(usual))
-    anchors = _unit_rows(_information(major_counts, usual) @ axes)
+def _founders(vectors: np.ndarray, same_role: float) -> list[int]:
+    """The rows, taken in order, that resemble no row taken before."""
+    taken = []
+    for row, vector in enumerate(vectors):
+        if not taken or (vector.any() and (vectors[taken] @ vector).max() < same_role):
+            taken.append(row)
+    return taken
+
+
+def _placement(usual: np.ndarray, axes: np.ndarray, majors: pa.Table, same_role: float) -> Column:
+    def embed(places: pa.Array, sightings: pa.Array) -> np.ndarray:
+        return _unit_rows(_information(places, sightings, usual) @ axes)
+
+    major_vectors = embed(majors["place"].combine_chunks(), majors["count"].combine_chunks())
+    founders = _founders(major_vectors, same_role)
+    names, anchors = majors["channel"].to_numpy()[founders], major_vectors[founders]
 
     @F.arrow_udf("vector array<double>, plays_role_of string, similarity double")
-    def place(counts: pa.Array) -> pa.Array:
-        vectors = _unit_rows(_information(as_matrix(counts, len(usual)), usual) @ axes)
+    def place(places: pa.Array, sightings: pa.Array) -> pa.Array:
+        vectors = embed(places, sightings)
         cosines, is_blank = vectors @ anchors.T, ~vectors.any(axis=1)
         columns = [
             pa.array(list(vectors), pa.list_(pa.float64())),
@@ -110,7 +127,7 @@ def _placement(usual: np.ndarray, axes: np.ndarray, majors: list[Row]) -> Column
         ]
         return pa.StructArray.from_arrays(columns, ["vector", "plays_role_of", "similarity"])
 
-    return place("counts")
+    return place("place", "count")
 
 
 def _unit_rows(rows: np.ndarray) -> np.ndarray:

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from touchtrail.functions.channels import DIRECT_CHANNEL
 from touchtrail.functions.goals import PLAIN_GOAL, is_plain
-from touchtrail.functions.text import trim_blanks
-from touchtrail.functions.times import WEEK_MS, month_of, utc_day
+from touchtrail.functions.times import WEEK_MS, utc_day
 from touchtrail.operators.journeys import (
     CLIENT,
     JOURNEY,
@@ -20,7 +19,8 @@ from touchtrail.operators.journeys import (
     leads_to_conversion,
 )
 from touchtrail.operators.skew import lookup_join
-from touchtrail.study import Study
+from touchtrail.operators.timelines import confined, first_after
+from touchtrail.scope import NO_PRODUCT
 from touchtrail.workspace import checkpointed
 
 END_WEIGHT = 0.4
@@ -171,28 +171,27 @@ def goal_value_credit(hits: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
-def latest_costs(costs: DataFrame) -> DataFrame:
-    """Each billing line as it was last restated, with its channel trimmed like a hit's."""
-    line = F.struct("projectid", "cost_date", "channel", "amount_cents")
-    latest = costs.groupBy("cost_id").agg(F.max_by(line, "reported_at").alias("line"))
-    channel = F.nullif(trim_blanks(F.col("channel")), F.lit(""))
-    return latest.select("line.*").withColumn("channel", channel)
-
-
-def cost_per_conversion(steps: DataFrame, costs: DataFrame, study: Study) -> DataFrame:
-    """Monthly spend against linear credit. Spend without credit and credit without spend stay."""
-    day = F.col("cost_date")
-    spend = (
-        latest_costs(costs)
-        .where((day >= study.lookback_start) & (day < study.finish))
-        .withColumnRenamed("cost_date", "day")
+def halo_credit(touches: DataFrame) -> DataFrame:
+    """Linear credit by the product sold and the product that the touch was about; null if none."""
+    converts, product = F.col("is_conversion"), F.col("product")
+    named = F.when(~F.col("ga_location").isin(*NO_PRODUCT), F.col("ga_location")).otherwise("")
+    steps = cut_journeys(
+        touches.withColumn("product", named),
+        order=(*TOUCH_ORDER, "product"),
+        sold_next=confined(first_after(F.when(converts, product))),
     )
-    ledger = spend.unionByName(linear_credit(steps).drop("journeys"), allowMissingColumns=True)
-    totals = ledger.groupBy("projectid", month_of(F.col("day")).alias("month"), "channel").agg(
-        F.coalesce(F.sum("amount_cents"), F.lit(0)).alias("cost_cents"),
-        F.coalesce(F.sum("credit"), F.lit(0.0)).alias("credit"),
+    sold = F.when(converts, product).otherwise(F.col("sold_next"))
+    credits = (
+        steps.where("converted")
+        .groupBy(
+            "projectid",
+            F.nullif(sold, F.lit("")).alias("sold_product"),
+            F.nullif(product, F.lit("")).alias("touched_product"),
+        )
+        .agg(F.sum(1 / journey_length()).alias("credit"))
     )
-    return totals.withColumn("cents_per_conversion", F.try_divide("cost_cents", "credit"))
+    sales = F.sum("credit").over(Window.partitionBy("projectid", "sold_product"))
+    return credits.withColumn("share", F.col("credit") / sales)
 
 
 def _position_share(end_weight: float) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchtrail.functions.channels import is_site_hit
-from touchtrail.functions.times import MINUTE_MS, in_month, month_label, time_cell, utc_day
+from touchtrail.functions.times import MINUTE_MS, in_month, month_label, time_cell, utc_day, week_of
 from touchtrail.operators.journeys import CLIENT, TOUCH_ORDER, cut_journeys
 from touchtrail.operators.skew import Lookup
 from touchtrail.operators.timelines import sum_before, time_before
@@ -123,7 +123,7 @@ def _funnel_arrivals(goal_hits: DataFrame, depth: int) -> DataFrame:
 
 def repeat_cohorts(touches: DataFrame) -> DataFrame:
     """Follow first-time converters week by week, by the channel that first reached them."""
-    monday = F.date_sub(utc_day(), F.weekday(utc_day()))
+    monday = week_of(utc_day())
     # Plain touches share the null week: a client has that row and one per week with a conversion.
     weeks = touches.groupBy(*CLIENT, F.when(F.col("is_conversion"), monday).alias("week")).agg(
         F.min(F.struct(*TOUCH_ORDER)).alias("first_touch"), F.count("*").alias("conversions")

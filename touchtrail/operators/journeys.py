@@ -6,12 +6,12 @@ has to fit in a row. Only results that spell a path out gather a journey's touch
 """
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchtrail.functions.paths import marked, path_text, timeline_text
+from touchtrail.functions.reuse import built_once
 from touchtrail.functions.times import in_span, utc_day
 from touchtrail.operators.timelines import (
     POSITION,
@@ -146,7 +146,7 @@ def day_sequences(touches: DataFrame) -> DataFrame:
     )
 
 
-@cache
+@built_once
 def _journey_scans() -> dict[str, Scan]:
     converts = F.col("is_conversion")
     scans = {
@@ -160,7 +160,7 @@ def _journey_scans() -> dict[str, Scan]:
     return {name: confined(scan) for name, scan in scans.items()}
 
 
-@cache
+@built_once
 def _step_columns() -> dict[str, Column]:
     """What the scans mean once they are stopped at the ends of the journey."""
     converts, position = F.col("is_conversion"), F.col(POSITION)
@@ -177,7 +177,7 @@ def _step_columns() -> dict[str, Column]:
     }
 
 
-@cache
+@built_once
 def _journey_columns() -> tuple[Column, ...]:
     return (
         F.max("is_conversion").alias("converted"),

@@ -110,8 +110,8 @@ def _grow_patterns(
     rest = F.slice("suffix", F.array_position("suffix", F.col("letter")) + 1, F.size("suffix"))
     frequent, found = projects, []
     for length in count(1):
-        # The longest patterns have by far the most suffixes, but these are only counted.
-        extended = (suffixes if length == longest else _merged(suffixes)).select(
+        # A search of a few levels is cheaper if it derives suffixes anew than if it shuffles them.
+        extended = (suffixes if longest and length > 1 else _merged(suffixes)).select(
             F.col("pattern_id").alias("prefix_id"),
             F.explode(F.array_distinct("suffix")).alias("letter"),
             "suffix",
@@ -132,6 +132,7 @@ def _alphabets(sequences: DataFrame, min_journeys: int, one_in: int) -> DataFram
     """Per project its totals, its threshold, its frequent channels and its empty pattern."""
     totals = sequences.groupBy("projectid").agg(*(F.sum(w).alias(f"all_{w}") for w in _WEIGHTS))
     threshold = F.greatest(F.lit(min_journeys), F.ceil(F.col("all_journeys") / one_in))
+    commonest_first = F.sort_array(F.collect_list(F.struct("journeys", "channel")), asc=False)
     return (
         sequences.withColumn("channel", F.explode(F.array_distinct("channels")))
         .groupBy("projectid", "channel")
@@ -139,7 +140,7 @@ def _alphabets(sequences: DataFrame, min_journeys: int, one_in: int) -> DataFram
         .join(totals.withColumn("threshold", threshold), "projectid")
         .where(F.col("journeys") >= F.col("threshold"))
         .groupBy(*totals.columns, "threshold")
-        .agg(F.sort_array(F.collect_list("channel")).alias("alphabet"))
+        .agg(commonest_first["channel"].alias("alphabet"))
         .withColumn("pattern", F.array().cast("array<int>"))
         .withColumn("pattern_id", F.monotonically_increasing_id())
     )

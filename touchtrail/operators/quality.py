@@ -1,5 +1,7 @@
 """Checks on hits: the faults that would stop or distort the path reports."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +43,29 @@ def fault_profile(hits: DataFrame, study: Study) -> DataFrame:
     )
 
 
+def daily_volumes(hits: DataFrame, finish: date, weeks: int = 4, min_usual: int = 50) -> DataFrame:
+    """Hits per project, platform and day, silent days included, against the same weekday before.
+
+    ``is_drop`` marks a day with under half its ``usual_hits``, if those reach ``min_usual``.
+    """
+    platform = Window.partitionBy("projectid", "src").orderBy("day")
+    next_seen = F.coalesce(F.lead("day").over(platform), F.lit(finish))
+    seen = hits.groupBy("projectid", "src", utc_day().alias("day")).count()
+    days = (
+        seen.withColumns({"seen_on": F.col("day"), "silent_until": F.date_sub(next_seen, 1)})
+        .withColumn("day", F.explode(F.sequence("seen_on", "silent_until")))
+        .withColumn("hits", F.when(F.col("day") == F.col("seen_on"), F.col("count")).otherwise(0))
+    )
+    weekday = Window.partitionBy("projectid", "src", F.weekday("day")).orderBy("day")
+    usual = F.col("usual_hits")
+    is_drop = (usual >= min_usual) & (F.col("hits") < usual / 2)
+    return (
+        days.select("projectid", "src", "day", "hits")
+        .withColumn("usual_hits", F.avg("hits").over(weekday.rowsBetween(-weeks, -1)))
+        .withColumn("is_drop", is_drop.eqNullSafe(True))
+    )
+
+
 def rule_waterfall(hits: DataFrame, scope: ReportScope) -> DataFrame:
     """How many hits and clients are left after each rule of the timeline export."""
     rules = {

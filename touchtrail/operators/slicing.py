@@ -45,6 +45,7 @@ def slice_timelines(
     """Slice heavy timelines, if possible only after rows whose column ``cut_after`` is true.
 
     ``order`` starts with a time in milliseconds, and sorts such rows last in their millisecond.
+    ``rows`` are read more than once, and must be the same each time.
     """
     time = order[0]
     heavy = find_heavy_keys(rows, keys, *filter(None, (time, cut_after)))

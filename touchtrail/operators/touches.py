@@ -1,13 +1,13 @@
 """From raw hits to touches: the hits that can be a step of a journey."""
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchtrail.functions.channels import channel_fault, channel_label, channel_or_null, has_channel
 from touchtrail.functions.goals import is_touch, reaches
+from touchtrail.functions.reuse import built_once
 from touchtrail.study import Study
 
 MOMENT = "moment"
@@ -18,13 +18,13 @@ def moment_hash() -> Column:
     return F.xxhash64("projectid", "clientid", "hittimestamp").alias(MOMENT)
 
 
-@cache
+@built_once
 def is_attributable() -> Column:
     """Whether the hit has the client and the channel that a path needs. Never null."""
     return F.isnotnull("clientid") & has_channel()
 
 
-@cache
+@built_once
 def is_usable(study: Study) -> Column:
     """Whether the hit is attributable, belongs to a project and lies in the study's span."""
     in_study = F.isnotnull("hittimestamp") & study.in_period()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchtrail.models import bootstrap, markov
-from touchtrail.operators import attribution, sketches
+from touchtrail.operators import attribution, costs, sketches
 from touchtrail.plans.inputs import read_numbered_steps, read_steps, read_touches, read_usable_hits
 from touchtrail.sources.tables import AD_COSTS, PROJECT_GOALS, read_table
 from touchtrail.study import DEFAULT_STUDY, Study
@@ -70,8 +70,23 @@ def channel_cost_per_conversion(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Set each channel's monthly spend, as last restated, against its attributed conversions."""
-    costs = read_table(spark, data_dir, AD_COSTS)
-    return attribution.cost_per_conversion(read_steps(spark, data_dir, study), costs, study)
+    spend = costs.study_spend(read_table(spark, data_dir, AD_COSTS), study)
+    return costs.cost_per_conversion(spend, linear_attribution(spark, data_dir, study))
+
+
+def channel_spend_response(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Estimate what one more conversion costs on each channel, to see where budget should move."""
+    spend = costs.study_spend(read_table(spark, data_dir, AD_COSTS), study)
+    return costs.spend_response(spend, linear_attribution(spark, data_dir, study))
+
+
+def product_halo_attribution(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Show what sales owe to touches about other products, which per-product reports leave out."""
+    return attribution.halo_credit(read_touches(spark, data_dir, study))
 
 
 def attribution_intervals(

@@ -166,6 +166,8 @@ def _find_cohort(
 ) -> Cohort:
     """Read a run's input, once it is clear that the run will not overwrite it; log the tally."""
     refuse_output_over_input(spark, output, inputs)
+    if scope.lookback_start and scope.lookback_start > scope.start:
+        log.warning("%s: hits before %s are not read", scope.run_name, scope.lookback_start)
     cohort = Cohort(read_hits(spark, inputs), scope)
     log.info(
         "%s: %d converting clients, %d hits set aside for lack of a client or a channel",

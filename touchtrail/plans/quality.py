@@ -23,6 +23,13 @@ def hit_quality_profile(
     return quality.fault_profile(history.unionByName(current), study)
 
 
+def platform_volume_monitor(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Flag days on which a platform sent far fewer hits than usual, leaving holes in the paths."""
+    return quality.daily_volumes(read_usable_hits(spark, data_dir, study), study.finish)
+
+
 def scope_waterfall(
     spark: SparkSession, data_dir: str, scope: ReportScope = DEFAULT_SCOPE
 ) -> DataFrame:

@@ -1,12 +1,6 @@
-WITH latest AS (
-    SELECT * FROM ad_costs
-    QUALIFY row_number() OVER (PARTITION BY cost_id ORDER BY reported_at DESC) = 1
-),
-spend AS (
-    SELECT projectid, strftime(cost_date, '%Y-%m') AS month,
-        nullif(regexp_replace(channel, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS channel,
-        sum(amount_cents) AS cents
-    FROM latest WHERE cost_date BETWEEN DATE '2019-07-01' AND DATE '2019-10-31' GROUP BY 1, 2, 3
+WITH spend AS (
+    SELECT projectid, strftime(cost_date, '%Y-%m') AS month, channel, sum(amount_cents) AS cents
+    FROM kept_costs GROUP BY ALL
 ),
 earned AS (
     SELECT projectid, strftime(day, '%Y-%m') AS month, channel, fsum(credit) AS conversions

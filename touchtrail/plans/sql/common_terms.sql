@@ -101,6 +101,13 @@ linear_credit AS (
         count(DISTINCT (clientid, journey_no)) AS journeys
     FROM steps WHERE converted GROUP BY 1, 2, 3
 ),
+kept_costs AS (
+    SELECT * REPLACE (
+        nullif(regexp_replace(channel, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS channel)
+    FROM ad_costs
+    QUALIFY row_number() OVER (PARTITION BY cost_id ORDER BY reported_at DESC) = 1
+        AND cost_date BETWEEN DATE '2019-07-01' AND DATE '2019-10-31'
+),
 checked_requests AS (
     SELECT *,
         CASE
