@@ -73,15 +73,16 @@ def test_second_order_removal(spark, odd_dir, tile_states):
     assert_same_rows(credit.collect(), expected_credit(odd_dir, second_order))
 
 
-def test_outlook(spark, tiny_dir):
-    expected = []
-    for project, journeys in brute_force.journeys_by_project(tiny_dir).items():
+@pytest.mark.parametrize("folder", ["odd_dir", "tiny_dir"])
+def test_outlook(spark, request, folder):
+    data_dir, expected = request.getfixturevalue(folder), []
+    for project, journeys in brute_force.journeys_by_project(data_dir).items():
         chain = first_order(journeys)
         chances, to_come = chain.solve(chain.closes), chain.solve(chain.moves.sum(axis=1))
         for n, state in enumerate(chain.states):
             values = float(chances[n]), float(to_come[n])
             expected.append((project, state[1], chain.visits[state], *values))
-    assert_same_rows(channel_conversion_outlook(spark, tiny_dir).collect(), expected)
+    assert_same_rows(channel_conversion_outlook(spark, data_dir).collect(), expected)
 
 
 def test_dead_ends_get_exactly_zero(spark, tmp_path):

@@ -7,7 +7,7 @@ NeurIPS 2014). Unlike word2vec it takes a single counting pass over the journeys
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchtrail.functions.channels import without_placement
@@ -27,10 +27,10 @@ def embed_channels(
     ``same_role``. ``plays_role_of`` is the nearest founder. A channel whose neighbours tell nothing
     has a zero vector and no role.
     """
-    pairs = checkpointed(_neighbour_counts(steps))
-    common = _busiest(pairs.where(F.isnotnull("context")), "context", contexts)
-    described = checkpointed(_describe(pairs, common))
-    usual = np.array([row["count"] for row in common], dtype=float)
+    cells = checkpointed(_in_contexts(checkpointed(_neighbour_counts(steps)), contexts))
+    totals = dict(cells.groupBy("place").sum("count").collect())
+    usual = np.array([totals.get(place, 0) for place in range(contexts + 1)], dtype=float)
+    described = checkpointed(_describe(cells))
     gram = sum_over_batches(described, _gram_matrix, usual, (len(usual), len(usual)))
     axes = _main_axes(gram, dimensions)
     majors = described.orderBy(F.desc("touches"), "channel").limit(_ROLE_CANDIDATES).toArrow()
@@ -61,18 +61,20 @@ def _neighbour_counts(steps: DataFrame) -> DataFrame:
     )
 
 
-def _busiest(pairs: DataFrame, column: str, most: int) -> list[Row]:
-    totals = pairs.groupBy(column).agg(F.sum("count").alias("count"))
-    return totals.orderBy(F.desc("count"), column).limit(most).collect()
+def _in_contexts(pairs: DataFrame, contexts: int) -> DataFrame:
+    """Counts by the ``place`` of the context among the commonest. All rarer ones share place 0."""
+    totals = pairs.dropna(subset="context").groupBy("context").agg(F.sum("count").alias("count"))
+    common = totals.orderBy(F.desc("count"), "context").limit(contexts).collect()
+    names = F.lit([row.context for row in common]).cast("array<string>")
+    place = F.array_position(names, F.col("context")).alias("place")
+    return pairs.groupBy("channel", place).agg(F.sum("count").alias("count"))
 
 
-def _describe(pairs: DataFrame, common: list[Row]) -> DataFrame:
-    """Per channel its ``touches``, and the ``place`` and ``count`` of the common contexts seen."""
-    names = F.lit([row.context for row in common]).cast("array<string>")
-    entry = F.when(F.col("place") >= 0, F.struct("place", "count"))
+def _describe(cells: DataFrame) -> DataFrame:
+    """Per channel its ``touches``, and the ``place`` and ``count`` of the contexts it is in."""
+    entry = F.when(F.isnotnull("place"), F.struct("place", "count"))
     return (
-        pairs.withColumn("place", F.array_position(names, F.col("context")) - 1)
-        .groupBy("channel")
+        cells.groupBy("channel")
         .agg(F.expr("sum(count) div 2").alias("touches"), F.collect_list(entry).alias("seen"))
         .select("channel", "touches", "seen.place", "seen.count")
     )

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchtrail.operators.skew import Lookup
-from touchtrail.workspace import checkpointed
 
 MAX_PARAMETERS = 4_000_000
 
@@ -39,20 +38,28 @@ class ChannelIndex:
 def index_channels(channels: DataFrame, most: int) -> Iterator[ChannelIndex]:
     """Number distinct ``projectid`` and ``channel`` rows, whole projects at a time.
 
-    There is one index unless that would hold over ``most`` channels; none holds twice as many.
+    There is one index, unless that would hold over ``most`` channels.
     """
-    sizes = channels.groupBy("projectid").agg(F.count("*").alias("size"))
-    before = F.sum("size").over(Window.orderBy("projectid")) - F.col("size")
-    projects = checkpointed(sizes.withColumn("wave", F.floor(before / most)))
-    for (wave,) in projects.select("wave").distinct().collect():
-        members = projects.where(F.col("wave") == wave).select("projectid", "size")
-        counts = members.toArrow().sort_by("projectid")["size"].to_numpy()
-        if counts.max() > most:
-            raise ValueError(f"a project has {counts.max()} channels; the model holds {most}")
-        feature = F.row_number().over(Window.orderBy("projectid", "channel")) - 1
-        numbered = channels.join(members, "projectid", "semi").withColumn("feature", feature)
-        project_of = np.repeat(np.arange(len(counts)), counts)
-        yield ChannelIndex(Lookup(numbered), project_of)
+    sizes, total = {}, 0
+    for project, size in channels.groupBy("projectid").count().toLocalIterator():
+        if size > most:
+            raise ValueError(f"project {project} has {size} channels; the model holds {most}")
+        if total + size > most:
+            yield _index_projects(channels, sizes)
+            sizes, total = {}, 0
+        sizes[project] = size
+        total += size
+    if sizes:
+        yield _index_projects(channels, sizes)
+
+
+def _index_projects(channels: DataFrame, sizes: dict[int, int]) -> ChannelIndex:
+    projects, counts = np.array(sorted(sizes.items())).T
+    starts = pa.table({"projectid": projects, "start": counts.cumsum() - counts})
+    place = F.row_number().over(Window.partitionBy("projectid").orderBy("channel")) - 1
+    members = channels.join(channels.sparkSession.createDataFrame(starts), "projectid")
+    numbered = members.withColumn("feature", (F.col("start") + place).cast("int")).drop("start")
+    return ChannelIndex(Lookup(numbered), np.repeat(np.arange(len(counts)), counts))
 
 
 class Entries(NamedTuple):

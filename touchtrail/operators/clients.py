@@ -44,26 +44,29 @@ def site_sessions(hits: DataFrame, idle_ms: int = 30 * MINUTE_MS) -> DataFrame:
     """Group usable site hits into visits that end after more than ``idle_ms`` without a hit.
 
     No visit can end inside a cell of time that is ``idle_ms`` wide. Hits are therefore summed per
-    cell first, and a client's window holds at most one row per cell however many hits it has.
+    cell and channel first, which bounds a client's window however many hits it has.
     """
     cells = (
         hits.where(is_site_hit())
-        .groupBy(*CLIENT, time_cell(idle_ms).alias("cell"))
+        .groupBy(*CLIENT, time_cell(idle_ms), "channel")
         .agg(
-            F.min(F.struct("hittimestamp", "channel")).alias("entry"),
+            F.min("hittimestamp").alias("start_ms"),
             F.max("hittimestamp").alias("end_ms"),
             F.count("*").alias("hits"),
             F.count_if("is_conversion").alias("conversions"),
         )
     )
-    timeline = Window.partitionBy(*CLIENT).orderBy("cell")
-    pause_ms = F.col("entry.hittimestamp") - F.lag("end_ms").over(timeline)
+    timeline = Window.partitionBy(*CLIENT).orderBy("start_ms", "channel")
+    earlier, so_far = (timeline.rowsBetween(Window.unboundedPreceding, end) for end in (-1, 0))
+    pause_ms = F.col("start_ms") - F.max("end_ms").over(earlier)
+    entry = F.when(F.col("starts"), F.col("channel"))
     return (
         cells.withColumn("starts", F.coalesce(pause_ms > idle_ms, F.lit(True)))
-        .withColumn("session_no", F.count_if("starts").over(timeline))
-        .groupBy(*CLIENT, "session_no")
+        .withColumn("session_no", F.count(entry).over(so_far))
+        .withColumn("entry_channel", F.last(entry, ignorenulls=True).over(so_far))
+        .groupBy(*CLIENT, "session_no", "entry_channel")
         .agg(
-            F.min("entry").alias("entry"),
+            F.min("start_ms").alias("start_ms"),
             F.max("end_ms").alias("end_ms"),
             F.sum("hits").alias("hits"),
             F.sum("conversions").alias("conversions"),
@@ -72,11 +75,11 @@ def site_sessions(hits: DataFrame, idle_ms: int = 30 * MINUTE_MS) -> DataFrame:
             "projectid",
             "clientid",
             "session_no",
-            F.col("entry.hittimestamp").alias("start_ms"),
+            "start_ms",
             "end_ms",
             "hits",
             "conversions",
-            F.col("entry.channel").alias("entry_channel"),
+            "entry_channel",
         )
     )
 

@@ -1,6 +1,4 @@
-"""Streaming jobs on Spark's own stateful operators: delivery ingest and hourly counts."""
-
-from abc import abstractmethod
+"""Streaming jobs that need no order among hits: ingesting deliveries and counting by the hour."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,44 +13,18 @@ from touchtrail.sources.tables import CURRENT, DELIVERIES, SCHEMAS, stream_table
 from touchtrail.sources.versioned import AppendLog, VersionedTable
 from touchtrail.streaming.base import StreamJob
 from touchtrail.study import DEFAULT_STUDY, Study
-from touchtrail.workspace import fresh_folder
+from touchtrail.workspace import checkpointed, fresh_folder, measured
 
 _STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-class StatefulJob(StreamJob):
-    """A job whose streaming plan keeps state, one small row per key, in Spark's state store."""
-
-    @abstractmethod
-    def last_stored_batch(self) -> int | None:
-        """The number of the last batch that ``store`` has seen through."""
-
-    @abstractmethod
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Write a batch that has not been stored in full yet."""
-
-    def publish(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id == self.last_stored_batch():
-            # State is committed only when a batch is computed, so a replayed one has to be.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self.store(batch, batch_id)
-
-    def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Uses RocksDB unless the session names a store: without a watermark, state only grows."""
-        settings = arrivals.sparkSession.conf
-        if settings.get(_STORE_SETTING, None):
-            return super().start(arrivals, every)
-        settings.set(_STORE_SETTING, _ROCKSDB_STORE)
-        try:
-            return super().start(arrivals, every)
-        finally:
-            settings.unset(_STORE_SETTING)
-
+class DeliveryIngest(StreamJob):
+    """Adds each delivered line once to ``hits``, typed and labelled, or else to ``quarantine``.
 
-class DeliveryIngest(StatefulJob):
-    """Adds each delivered line once to ``hits``, typed and labelled, or else to ``quarantine``."""
+    The two tables are also the record of which lines have been seen. Streaming deduplication would
+    keep every id a second time, for ever, and send all copies of a line to one task.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, study: Study = DEFAULT_STUDY) -> None:
         super().__init__(spark, folder, study)
@@ -67,26 +39,33 @@ class DeliveryIngest(StatefulJob):
         )
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return type_lines(arrivals.dropDuplicates(["line_id"]))
+        return arrivals
 
-    def last_stored_batch(self) -> int | None:
-        return self.quarantine.latest_version()
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
+    def publish(self, batch: DataFrame, batch_id: int) -> None:
+        lines = self._new_lines(batch, batch_id)
         is_late = F.col("hittimestamp") < F.ceil(F.unix_micros("received_at") / 1000) - DAY_MS
-        labelled = batch.withColumns({"channel": channel_or_null(), "is_late": is_late})
-        batch.persist()
-        try:
-            self.hits.append(labelled.where(F.isnull("malformed")), batch_id)
-            self.quarantine.append(quarantined_lines(batch, malformed_reason()), batch_id)
-        finally:
-            batch.unpersist()
+        labelled = lines.withColumns({"channel": channel_or_null(), "is_late": is_late})
+        self.hits.append(labelled.where(F.isnull("malformed")), batch_id)
+        self.quarantine.append(quarantined_lines(lines, malformed_reason()), batch_id)
 
     def result(self) -> DataFrame:
         return self.hits.read()
 
+    def _new_lines(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The typed lines that no earlier batch had. Their range of ids prunes the scan."""
+        line_id = F.col("line_id")
+        lines = measured(type_lines(batch.distinct()), low=F.min(line_id), high=F.max(line_id))
+        if batch_id == 0:
+            return lines.rows
+        loaded, refused = (
+            table.read(up_to=batch_id - 1).select(line_id) for table in (self.hits, self.quarantine)
+        )
+        in_range = line_id.between(lines.totals["low"], lines.totals["high"])
+        seen = loaded.union(refused).where(in_range)
+        return checkpointed(lines.rows.join(seen, "line_id", "anti"))
+
 
-class ChannelHours(StatefulJob):
+class ChannelHours(StreamJob):
     """Keeps a table of hits, conversions and other goals per project, channel and clock hour."""
 
     output_mode = "update"
@@ -113,11 +92,23 @@ class ChannelHours(StatefulJob):
             )
         )
 
-    def last_stored_batch(self) -> int | None:
-        return self.table.latest_version()
+    def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Uses RocksDB unless the session names a store: every hour of the study stays open."""
+        settings = arrivals.sparkSession.conf
+        if settings.get(_STORE_SETTING, None):
+            return super().start(arrivals, every)
+        settings.set(_STORE_SETTING, _ROCKSDB_STORE)
+        try:
+            return super().start(arrivals, every)
+        finally:
+            settings.unset(_STORE_SETTING)
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch, batch_id)
+    def publish(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id == self.table.latest_version():
+            # State is committed only when a batch is computed, so a replayed one has to be.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.table.upsert(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()
