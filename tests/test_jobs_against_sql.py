@@ -18,12 +18,14 @@ SPLITTING_JOBS = [
     "late_hit_report_refresh",
     "delivery_upsert",
     "month_close_archive",
+    "hit_quality_profile",
     "scope_waterfall",
     "journey_table",
     "approx_heavy_paths",
     "collapsed_path_report",
     "path_length_distribution",
     "lookback_sensitivity",
+    "stitched_path_report",
     "retargeting_audience",
     "view_through_conversions",
     "ad_frequency_response",

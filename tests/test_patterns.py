@@ -69,7 +69,8 @@ def test_channel_sets_of_odd_rows(spark, odd_dir):
 
 
 @pytest.mark.parametrize("shuffled", [False, True])
-def test_long_chains_and_large_stars_become_one_person_each(spark, shuffled, capsys):
+def test_long_chains_and_large_stars_become_one_person_each(spark, shuffled, configure, capsys):
+    configure(PART_ROWS.name, 3)
     chain = [f"chain{n:03}" for n in range(900)]
     if shuffled:
         random.Random(4).shuffle(chain)

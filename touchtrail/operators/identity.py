@@ -1,58 +1,44 @@
-"""From matched cookies to persons, and paths that follow a person across devices."""
+"""From matched cookies to persons, and paths that follow a person across devices.
 
+Persons are the connected components of the matches, found by contraction (Lacki, Mirrokni and
+Wlodarczyk, "Connected Components at Scale via Local Contractions", 2018). Each pass merges cookies
+with a neighbour and hands on only the links between the merged groups, so most persons are done
+after the first. No pass adds a link or gathers a cookie's partners, however many it has.
+"""
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchtrail.operators.journeys import CLIENT, TOUCH_ORDER, cut_journeys, spell_journeys
-from touchtrail.operators.skew import Lookup, with_totals
-from touchtrail.workspace import checkpointed, measured, tabled
+from touchtrail.operators.skew import Lookup, lookup_join, with_totals
+from touchtrail.settings import PART_ROWS
+from touchtrail.workspace import measured, tabled
 
 PERSON = ("person_id", "projectid")
 
-_COOKIE = ("projectid", "cookie")
-
-
-def cookie_owners(matches: DataFrame) -> DataFrame:
-    """The ``person_id`` of each matched cookie that is not itself its person's smallest id.
-
-    Persons are the connected components of the matches. Links point from a cookie to a smaller one
-    and are rewritten until every component is a star. Each pass halves the length of chains, never
-    adds a link and never gathers a cookie's partners, so a cookie matched to millions does no harm.
-    """
-    first, second = F.col("clientid"), F.col("other_clientid")
-    links = matches.where(F.isnotnull("projectid") & (first != second))
-    links, moved = links.select(*_link(first, second)), True
-    while moved:
-        shortened = measured(_shorten_links(links), tabled, moved=F.count_if("moved"))
-        links, moved = shortened.rows, shortened.totals["moved"]
-    return links.select(
-        "projectid", F.col("cookie").alias("clientid"), F.col("parent").alias("person_id")
-    )
+_COMPONENT_SCHEMA = "projectid bigint, cookie string, component string"
+# Contraction stops when the links that are left would fill no more than this many parts.
+_FINAL_PARTS = 4
 
 
 def resolve_persons(matches: DataFrame) -> DataFrame:
-    """Every matched cookie with its ``person_id`` and that person's number of ``cookies``."""
+    """Every matched cookie with its person's smallest id and number of ``cookies``."""
     complete = matches.dropna(subset=["projectid", "clientid", "other_clientid"])
-    cookies = complete.select(
-        "projectid", F.explode(F.array("clientid", "other_clientid")).alias("clientid")
-    )
-    persons = (
-        cookies.withColumn("person_id", F.col("clientid"))
-        .unionByName(cookie_owners(complete))
-        .groupBy("projectid", "clientid")
-        .agg(F.min("person_id").alias("person_id"))
+    persons = with_totals(
+        _components(complete.select(*_link("clientid", "other_clientid"))),
+        ["projectid", "component"],
+        person_id=F.min("cookie"),
+        cookies=F.count("*"),
     )
-    sized = with_totals(persons, PERSON, cookies=F.count("*"))
-    return sized.select("projectid", "clientid", "person_id", "cookies")
+    return persons.select("projectid", F.col("cookie").alias("clientid"), "person_id", "cookies")
 
 
 def person_paths(touches: DataFrame, matches: DataFrame) -> DataFrame:
     """Count converting paths per person, and how many of them span several cookies."""
-    owners = Lookup(cookie_owners(matches))
-    owned = owners.join(touches.select(*CLIENT, *TOUCH_ORDER), CLIENT, "left")
-    if not owners.is_broadcast:
-        # Cutting reads its input more than once, and a join that shuffles is too dear to repeat.
-        owned = checkpointed(owned)
+    renamed = resolve_persons(matches).where(F.col("clientid") != F.col("person_id"))
+    owners = Lookup(renamed.drop("cookies"))
+    owned = owners.join_for_reuse(touches.select(*CLIENT, *TOUCH_ORDER), CLIENT, "left")
     by_person = owned.withColumn("person_id", F.coalesce("person_id", "clientid"))
     steps = cut_journeys(by_person, PERSON, (*TOUCH_ORDER, "clientid")).where("converted")
     journeys = spell_journeys(steps, PERSON, is_mixed=F.min("clientid") != F.max("clientid"))
@@ -61,28 +47,57 @@ def person_paths(touches: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
-def _link(one: Column, other: Column) -> list[Column | str]:
-    """A link between two cookies, pointing from the greater to the smaller."""
-    cookie, parent = F.greatest(one, other), F.least(one, other)
-    return ["projectid", cookie.alias("cookie"), parent.alias("parent")]
+def _link(one: str, other: str) -> list[Column | str]:
+    """A link between two cookies, spelled the same in either direction."""
+    return ["projectid", F.least(one, other).alias("one"), F.greatest(one, other).alias("other")]
 
 
-def _shorten_links(links: DataFrame) -> DataFrame:
-    """One pass: a cookie's best link skips to its grandparent, and its other links join parents."""
-    smallest = links.groupBy(*_COOKIE).agg(F.min("parent").alias("smallest"))
-    lookup = Lookup(smallest)
-    by_parent = lookup.join(links, _COOKIE).select(
-        "projectid",
-        F.col("cookie").alias("child"),
-        F.col("smallest").alias("best_parent"),
-        F.col("parent").alias("cookie"),
+def _components(links: DataFrame, depth: int = 0) -> DataFrame:
+    """Each linked ``cookie`` with its ``component``, which is named after any one member."""
+    stored = measured(links.distinct(), tabled)
+    if stored.row_count <= _FINAL_PARTS * PART_ROWS.of(links.sparkSession):
+        return stored.rows.groupBy("projectid").applyInArrow(_union_find, _COMPONENT_SCHEMA)
+
+    leaders, key = Lookup(_leaders(stored.rows, seed=depth)), ["projectid", "cookie"]
+    half = leaders.join_for_reuse(stored.rows.withColumnRenamed("one", "cookie"), key)
+    turned = half.select("projectid", F.col("leader").alias("one"), F.col("other").alias("cookie"))
+    crossing = leaders.join(turned, key).where(F.col("one") != F.col("leader"))
+    merged = _components(crossing.select(*_link("one", "leader")), depth + 1)
+    members = lookup_join(
+        leaders.table, merged.withColumnRenamed("cookie", "leader"), ["projectid", "leader"], "left"
     )
-    is_best = F.col("cookie") == F.col("best_parent")
-    near = F.when(is_best, F.col("child")).otherwise(F.col("best_parent"))
-    far = F.coalesce("smallest", "cookie")
+    return members.select(*key, F.coalesce("component", "leader").alias("component"))
+
+
+def _leaders(links: DataFrame, seed: int) -> DataFrame:
+    """Each cookie's ``leader``: of itself and its neighbours, the first in a hashed order.
+
+    In the order of the ids, a chain of ascending ids would lose only one link per pass.
+    """
+
+    def rank(cookie: str) -> Column:
+        return F.xxhash64(F.lit(seed), cookie)
+
+    first = F.when(rank("one") < rank("other"), F.col("one")).otherwise(F.col("other"))
+    ends = F.explode(F.array("one", "other")).alias("cookie")
     return (
-        lookup.join(by_parent, _COOKIE, "left")
-        .where(near != far)
-        .groupBy(*_link(near, far))
-        .agg(F.bool_or(~is_best | F.isnotnull("smallest")).alias("moved"))
+        links.select("projectid", ends, first.alias("candidate"))
+        .groupBy("cookie", "projectid")
+        .agg(F.min_by("candidate", rank("candidate")).alias("leader"))
     )
+
+
+def _union_find(links: pa.Table) -> pa.Table:
+    """The components among one project's last few links."""
+    parents = {}
+
+    def root(cookie: str) -> str:
+        while parents.setdefault(cookie, cookie) != cookie:
+            parents[cookie] = parents[parents[cookie]]
+            cookie = parents[cookie]
+        return cookie
+
+    for one, other in zip(links["one"].to_pylist(), links["other"].to_pylist(), strict=True):
+        parents[root(one)] = root(other)
+    project, cookies = pa.repeat(links["projectid"][0], len(parents)), list(parents)
+    return pa.table({"projectid": project, "cookie": cookies, "component": [*map(root, cookies)]})

@@ -25,21 +25,31 @@ _BLOCK_MS = 10 * MINUTE_MS
 
 def fault_profile(hits: DataFrame, study: Study) -> DataFrame:
     """Count faults per ``source_table``, project and platform. A row may have several."""
-    distinct = hits.groupBy("source_table", *HIT_COLUMNS).agg(F.count("*").alias("copies"))
-    faults = {
+    counted = {
+        "hits": F.lit(True),
         "no_client": F.isnull("clientid"),
         "no_time": F.isnull("hittimestamp"),
         "outside_window": ~study.in_period(),
         "no_channel": ~has_channel(),
         "has_separator": channel_or_null().contains(STEP_SEPARATOR),
     }
-    copies = F.col("copies")
-    return distinct.groupBy("source_table", "projectid", "src").agg(
-        F.sum(copies).alias("hits"),
-        *(F.sum(F.when(found, copies).otherwise(0)).alias(name) for name, found in faults.items()),
-        F.sum(copies - 1).alias("repeats"),
-        F.min("hittimestamp").alias("first_ms"),
-        F.max("hittimestamp").alias("last_ms"),
+    group = ("source_table", "projectid", "src")
+    repeats = F.when(F.col("may_repeat"), F.col("hits") - 1).otherwise(0)
+    return (
+        _mark_possible_repeats(hits)
+        .groupBy(*group, "may_repeat", F.when(F.col("may_repeat"), F.struct(*HIT_COLUMNS)))
+        .agg(
+            *(F.count_if(found).alias(name) for name, found in counted.items()),
+            F.min("hittimestamp").alias("first_ms"),
+            F.max("hittimestamp").alias("last_ms"),
+        )
+        .groupBy(*group)
+        .agg(
+            *(F.sum(name).alias(name) for name in counted),
+            F.sum(repeats).alias("repeats"),
+            F.min("first_ms").alias("first_ms"),
+            F.max("last_ms").alias("last_ms"),
+        )
     )
 
 
@@ -154,6 +164,21 @@ def heavy_clients(hits: DataFrame) -> DataFrame:
     )
 
 
+def _mark_possible_repeats(hits: DataFrame) -> DataFrame:
+    """Add ``may_repeat``, true for the rows that have to be compared in full.
+
+    Those are the few that agree with another in a hash of table, client, time and goal, or all rows
+    if such hashes are too many to broadcast.
+    """
+    digest = F.xxhash64("source_table", "clientid", "hittimestamp", "goal")
+    hashed = hits.withColumn("digest", digest)
+    counts = hashed.groupBy("digest").agg((F.count("*") > 1).alias("may_repeat"))
+    repeated = Lookup(counts.where("may_repeat"))
+    if repeated.is_broadcast:
+        return repeated.join(hashed, ["digest"], "left")
+    return hits.withColumn("may_repeat", F.lit(True))
+
+
 def _usual_volumes(volumes: DataFrame, percentile: int) -> DataFrame:
     """The exact percentile of hits per client. N hits allow at most sqrt(2N) distinct counts."""
     histogram = volumes.groupBy("projectid", "hits").agg(F.count("*").alias("clients"))

@@ -97,6 +97,11 @@ class Lookup:
         repeated = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
+    def join_for_reuse(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """A join that will be read more than once: stored if it shuffles, else cheap to repeat."""
+        joined = self.join(rows, keys, how)
+        return joined if self.is_broadcast else checkpointed(joined)
+
 
 def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
