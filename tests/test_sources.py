@@ -1,6 +1,7 @@
 """Reading hit files, CSV round trips, versioned tables and the shared folder."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -132,3 +133,9 @@ def test_checkpoints_and_default_output_go_to_the_shared_folder(spark):
     assert checkpoints.is_relative_to(folder.removeprefix("file:"))
     assert fresh_folder(spark, "x").startswith(folder)
     assert fresh_folder(spark, "x") != fresh_folder(spark, "x")
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))

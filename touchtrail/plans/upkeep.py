@@ -58,7 +58,8 @@ def monthly_report_backfill(
             rows = report.where(F.col("month") == month).hint("rebalance", "projectid")
             write_table(rows.drop("month"), f"{output}/month={month}", ["projectid"])
     log.info("built %d of %d months", len(due), len(months))
-    table = spark.read.schema(MONTHLY_SCHEMA).parquet(output)
+    reader = spark.read.schema(MONTHLY_SCHEMA).option("basePath", output)
+    table = reader.parquet(f"{output}/month=*")
     return table.select("projectid", "month", "user_path", "conversions", "clients", "share")
 
 
