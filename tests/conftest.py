@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import made_up
-from touchtrail.settings import BROADCAST_BYTES, PART_ROWS, SMALL_INPUT_BYTES
+from touchtrail.settings import BROADCAST_BYTES, PART_ROWS
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -53,7 +53,6 @@ def configure(spark):
 def as_on_a_cluster(configure):
     """Treat a few rows like terabytes: split heavy keys and broadcast no lookup table."""
     configure(PART_ROWS.name, 10)
-    configure(SMALL_INPUT_BYTES.name, 0)
     configure(BROADCAST_BYTES.name, 0)
 
 

@@ -1,103 +1,44 @@
-"""From matched cookies to persons, and paths that follow a person across devices.
+"""From matched cookies to persons, and paths that follow a person across devices."""
 
-Persons are the connected components of the matches, found by contraction (Lacki, Mirrokni and
-Wlodarczyk, "Connected Components at Scale via Local Contractions", 2018). Each pass merges cookies
-with a neighbour and hands on only the links between the merged groups, so most persons are done
-after the first. No pass adds a link or gathers a cookie's partners, however many it has.
-"""
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchtrail.operators.components import connected_components
 from touchtrail.operators.journeys import CLIENT, TOUCH_ORDER, cut_journeys, spell_journeys
-from touchtrail.operators.skew import Lookup, lookup_join, with_totals
-from touchtrail.settings import PART_ROWS
-from touchtrail.workspace import measured, tabled
+from touchtrail.operators.skew import Lookup, with_totals
 
 PERSON = ("person_id", "projectid")
-
-_COMPONENT_SCHEMA = "projectid bigint, cookie string, component string"
-# Contraction stops when the links that are left would fill no more than this many parts.
-_FINAL_PARTS = 4
+MATCH_IDS = ("projectid", "clientid", "other_clientid")
 
 
 def resolve_persons(matches: DataFrame) -> DataFrame:
-    """Every matched cookie with its person's smallest id and number of ``cookies``."""
-    complete = matches.dropna(subset=["projectid", "clientid", "other_clientid"])
+    """Every matched cookie with its person's smallest id and number of ``cookies``.
+
+    Persons are the connected components of a project's complete matches.
+    """
+    links = matches.select(*MATCH_IDS).dropna().toDF("projectid", "one", "other")
     persons = with_totals(
-        _components(complete.select(*_link("clientid", "other_clientid"))),
+        connected_components(links, ["projectid"]),
         ["projectid", "component"],
-        person_id=F.min("cookie"),
+        person_id=F.min("node"),
         cookies=F.count("*"),
     )
-    return persons.select("projectid", F.col("cookie").alias("clientid"), "person_id", "cookies")
+    return persons.select("projectid", F.col("node").alias("clientid"), "person_id", "cookies")
 
 
-def person_paths(touches: DataFrame, matches: DataFrame) -> DataFrame:
-    """Count converting paths per person, and how many of them span several cookies."""
+def person_steps(touches: DataFrame, matches: DataFrame) -> DataFrame:
+    """Steps of journeys that are cut per person; an unmatched cookie is its own person."""
     renamed = resolve_persons(matches).where(F.col("clientid") != F.col("person_id"))
     owners = Lookup(renamed.drop("cookies"))
     owned = owners.join_for_reuse(touches.select(*CLIENT, *TOUCH_ORDER), CLIENT, "left")
     by_person = owned.withColumn("person_id", F.coalesce("person_id", "clientid"))
-    steps = cut_journeys(by_person, PERSON, (*TOUCH_ORDER, "clientid")).where("converted")
+    return cut_journeys(by_person, PERSON, (*TOUCH_ORDER, "clientid"))
+
+
+def person_paths(touches: DataFrame, matches: DataFrame) -> DataFrame:
+    """Count converting paths per person, and how many of them span several cookies."""
+    steps = person_steps(touches, matches).where("converted")
     journeys = spell_journeys(steps, PERSON, is_mixed=F.min("clientid") != F.max("clientid"))
     return journeys.groupBy("projectid", "user_path").agg(
         F.count("*").alias("conversions"), F.count_if("is_mixed").alias("cross_cookie")
     )
-
-
-def _link(one: str, other: str) -> list[Column | str]:
-    """A link between two cookies, spelled the same in either direction."""
-    return ["projectid", F.least(one, other).alias("one"), F.greatest(one, other).alias("other")]
-
-
-def _components(links: DataFrame, depth: int = 0) -> DataFrame:
-    """Each linked ``cookie`` with its ``component``, which is named after any one member."""
-    stored = measured(links.distinct(), tabled)
-    if stored.row_count <= _FINAL_PARTS * PART_ROWS.of(links.sparkSession):
-        return stored.rows.groupBy("projectid").applyInArrow(_union_find, _COMPONENT_SCHEMA)
-
-    leaders, key = Lookup(_leaders(stored.rows, seed=depth)), ["projectid", "cookie"]
-    half = leaders.join_for_reuse(stored.rows.withColumnRenamed("one", "cookie"), key)
-    turned = half.select("projectid", F.col("leader").alias("one"), F.col("other").alias("cookie"))
-    crossing = leaders.join(turned, key).where(F.col("one") != F.col("leader"))
-    merged = _components(crossing.select(*_link("one", "leader")), depth + 1)
-    members = lookup_join(
-        leaders.table, merged.withColumnRenamed("cookie", "leader"), ["projectid", "leader"], "left"
-    )
-    return members.select(*key, F.coalesce("component", "leader").alias("component"))
-
-
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """Each cookie's ``leader``: of itself and its neighbours, the first in a hashed order.
-
-    In the order of the ids, a chain of ascending ids would lose only one link per pass.
-    """
-
-    def rank(cookie: str) -> Column:
-        return F.xxhash64(F.lit(seed), cookie)
-
-    first = F.when(rank("one") < rank("other"), F.col("one")).otherwise(F.col("other"))
-    ends = F.explode(F.array("one", "other")).alias("cookie")
-    return (
-        links.select("projectid", ends, first.alias("candidate"))
-        .groupBy("cookie", "projectid")
-        .agg(F.min_by("candidate", rank("candidate")).alias("leader"))
-    )
-
-
-def _union_find(links: pa.Table) -> pa.Table:
-    """The components among one project's last few links."""
-    parents = {}
-
-    def root(cookie: str) -> str:
-        while parents.setdefault(cookie, cookie) != cookie:
-            parents[cookie] = parents[parents[cookie]]
-            cookie = parents[cookie]
-        return cookie
-
-    for one, other in zip(links["one"].to_pylist(), links["other"].to_pylist(), strict=True):
-        parents[root(one)] = root(other)
-    project, cookies = pa.repeat(links["projectid"][0], len(parents)), list(parents)
-    return pa.table({"projectid": project, "cookie": cookies, "component": [*map(root, cookies)]})

@@ -10,17 +10,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchtrail.settings import BROADCAST_BYTES, PART_ROWS, SMALL_INPUT_BYTES
-from touchtrail.workspace import checkpointed, measured
-
-# Keys beyond the heaviest 2,000 stay whole: each holds less than 1/2,000 of the rows.
-MAX_HEAVY_KEYS = 2_000
+from touchtrail.functions.naming import unused_name
+from touchtrail.settings import BROADCAST_BYTES, PART_ROWS, shuffle_tasks
+from touchtrail.workspace import Store, checkpointed, measured
 
 _MAX_PROBED_ROWS = 2_000_000
 _PROBED_ROWS_PER_PART = 50
+_HEAVY_KEYS_PER_TASK = 4
 _PARTS_PER_TASK = 32
 _COPIES_PER_BUNDLE = 10_000
 
@@ -47,29 +46,44 @@ def find_heavy_keys(rows: DataFrame, keys: Sequence[str], *columns: str) -> Heav
     A key is heavy from a quarter of the rows that an average shuffle task receives.
     """
     spark = rows.sparkSession
-    narrow = rows.select(*keys, *columns)
-    if _estimated_bytes(narrow) <= SMALL_INPUT_BYTES.of(spark):
-        return None
-    part_rows = PART_ROWS.of(spark)
-    part_size = min(part_rows, _PROBED_ROWS_PER_PART)
-    key_hash = F.xxhash64(*keys)
-    drawn = narrow.sample(fraction=part_size / part_rows, seed=1)
-    probe = measured(drawn.select(key_hash.alias("key_hash"), *columns))
+    drawn, part_size = _probe(rows, keys, *columns)
+    probe = measured(drawn)
     if probe.row_count < 2 * part_size:
         return None
 
     thinning = min(1.0, _MAX_PROBED_ROWS / probe.row_count)
     probed = probe.rows.sample(fraction=thinning, seed=2).toArrow()
-    task_size = len(probed) // _shuffle_tasks(spark)
-    threshold = max(2 * part_size, task_size // 4)
-    part_size = max(part_size, task_size // _PARTS_PER_TASK)
+    threshold, part_size = _limits(len(probed) // shuffle_tasks(spark), part_size)
     hashes, sizes = np.unique(probed["key_hash"], return_counts=True)
-    heaviest = np.argsort(-sizes)[:MAX_HEAVY_KEYS]
-    heavy = {int(hashes[n]): int(sizes[n]) for n in heaviest if sizes[n] >= threshold}
+    heaviest = np.argsort(-sizes)[: np.count_nonzero(sizes >= threshold)]
+    heavy = dict(zip(hashes[heaviest].tolist(), sizes[heaviest].tolist(), strict=True))
     if not heavy:
         return None
     is_heavy = np.isin(probed["key_hash"], list(heavy))
-    return HeavyKeys(key_hash, heavy, probed.filter(is_heavy), threshold, part_size)
+    return HeavyKeys(F.xxhash64(*keys), heavy, probed.filter(is_heavy), threshold, part_size)
+
+
+def salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many parts a row's key is split: 1, or a power of two that suits its weight.
+
+    None if no key is heavy. Only the counts of heavy keys, four per task at most, are collected.
+    """
+    drawn, part_size = _probe(rows, keys)
+    tasks = shuffle_tasks(rows.sparkSession)
+    counts = drawn.rollup("key_hash").count().where(F.col("count") >= 2 * part_size)
+    sizes = dict(counts.orderBy(F.desc("count")).take(_HEAVY_KEYS_PER_TASK * tasks + 1))
+    threshold, part_size = _limits(sizes.pop(None, 0) // tasks, part_size)
+    keys_by_salts = defaultdict(list)
+    for key_hash, size in sizes.items():
+        if size >= threshold:
+            keys_by_salts[1 << (size // part_size).bit_length()].append(key_hash)
+    choices = [F.when(F.xxhash64(*keys).isin(found), n) for n, found in keys_by_salts.items()]
+    return F.coalesce(*choices, F.lit(1)) if choices else None
+
+
+def salt(salts: Column) -> Column:
+    """One of ``salts`` parts. It ignores the order of rows, so a repeated task repeats it."""
+    return F.pmod(F.spark_partition_id(), salts)
 
 
 class Lookup:
@@ -79,8 +93,8 @@ class Lookup:
     lookup rows of those keys are repeated. ``totals`` are aggregates to take of it on the way.
     """
 
-    def __init__(self, table: DataFrame, **totals: Column) -> None:
-        stored = measured(table, **totals)
+    def __init__(self, table: DataFrame, store: Store = checkpointed, **totals: Column) -> None:
+        stored = measured(table, store, **totals)
         self.table, self.row_count, self.totals = stored.rows, stored.row_count, stored.totals
         self.is_broadcast = stored.byte_count <= BROADCAST_BYTES.of(table.sparkSession)
 
@@ -88,14 +102,13 @@ class Lookup:
         """``rows`` joined with the table on ``keys``; ``how`` is inner, left, semi or anti."""
         if self.is_broadcast:
             return rows.join(F.broadcast(self.table), list(keys), how)
-        heavy = find_heavy_keys(rows, keys)
-        if heavy is None:
+        salts = salts_per_key(rows, keys)
+        if salts is None:
             return rows.join(self.table.hint("merge"), list(keys), how)
-        salts = _salts_per_key(heavy)
-        # The salt does not depend on the order of rows, so a task that is run again repeats it.
-        salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
-        repeated = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+        part = unused_name("_salt", rows, self.table)
+        salted = rows.withColumn(part, salt(salts))
+        repeated = self.table.withColumn(part, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return salted.join(repeated.hint("merge"), [*keys, part], how).drop(part)
 
     def join_for_reuse(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """A join that will be read more than once: stored if it shuffles, else cheap to repeat."""
@@ -125,24 +138,19 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     first_copies = F.sequence(F.lit(1), F.col(times), F.lit(_COPIES_PER_BUNDLE))
     bundles = rows.where(F.col(times) > 0).withColumn("_first", F.explode(first_copies))
     copies = F.sequence("_first", F.least(times, F.col("_first") + (_COPIES_PER_BUNDLE - 1)))
-    spread = bundles.repartition(_shuffle_tasks(rows.sparkSession))
+    spread = bundles.repartition(shuffle_tasks(rows.sparkSession))
     return spread.withColumn("_copy", F.explode(copies)).drop(times, "_first", "_copy")
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size by which Spark itself plans joins, as ``explain("cost")`` shows it."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def _shuffle_tasks(spark: SparkSession) -> int:
-    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+def _probe(rows: DataFrame, keys: Sequence[str], *columns: str) -> tuple[DataFrame, int]:
+    """A thin random draw of key hashes, and how many drawn rows stand for the smallest part."""
+    part_rows = PART_ROWS.of(rows.sparkSession)
+    part_size = min(part_rows, _PROBED_ROWS_PER_PART)
+    drawn = rows.select(*keys, *columns).sample(fraction=part_size / part_rows, seed=1)
+    return drawn.select(F.xxhash64(*keys).alias("key_hash"), *columns), part_size
 
 
-def _salts_per_key(heavy: HeavyKeys) -> Column:
-    """Into how many parts a row's key is split: 1, or a power of two that suits its weight."""
-    keys_by_salts = defaultdict(list)
-    for key_hash, size in heavy.sizes.items():
-        keys_by_salts[1 << (size // heavy.part_size).bit_length()].append(key_hash)
-    choices = (F.when(heavy.key_hash.isin(keys), salts) for salts, keys in keys_by_salts.items())
-    return F.coalesce(*choices, F.lit(1))
+def _limits(task_size: int, smallest_part: int) -> tuple[int, int]:
+    """In drawn rows: from where on a key is heavy, and the size that its parts aim at."""
+    threshold = max(2 * smallest_part, task_size // _HEAVY_KEYS_PER_TASK + 1)
+    return threshold, max(smallest_part, task_size // _PARTS_PER_TASK)

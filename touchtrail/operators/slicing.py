@@ -21,8 +21,9 @@ UNCUT = -1
 
 _PIECE = "_piece"
 _PLACE = "_place"
-# Each key's band on the axis spans the years 1970 to 2109; all places are exact as doubles.
-_BAND_MS = 1 << 42
+# Each key's band on the axis spans nearly nine years around the typical time; rows beyond share the
+# ends of the band. So many bands are exact as doubles that no probe can hold more heavy keys.
+_BAND_MS = 1 << 38
 # While it waits for a clean cut, a slice may grow to this multiple of the smallest heavy key.
 _PATIENCE = 2
 
@@ -51,14 +52,16 @@ def slice_timelines(
     heavy = find_heavy_keys(rows, keys, *filter(None, (time, cut_after)))
     if heavy is None:
         return Slices(rows)
-    placed = rows.withColumn(_PLACE, _place(heavy, time))
-    places = _probed_places(heavy, time)
+    origin = int(np.median(heavy.probed[time].to_numpy())) - _BAND_MS // 2
+    placed = rows.withColumn(_PLACE, _place(heavy, time, origin))
+    places = _probed_places(heavy, time, origin)
     ascending = np.sort(places)
     cuts = ascending[heavy.part_size - 1 :: heavy.part_size]
 
     if cut_after:
         band_ends = np.arange(1, len(heavy.sizes) + 1) * _BAND_MS - 1
-        allowed = np.union1d(places[heavy.probed[cut_after].to_numpy()], band_ends)
+        is_allowed = heavy.probed[cut_after].to_numpy() & (places % _BAND_MS > 0)
+        allowed = np.union1d(places[is_allowed], band_ends)
         clean_cuts = np.union1d(allowed[np.searchsorted(allowed, cuts)], band_ends)
         sizes = np.diff(np.searchsorted(ascending, clean_cuts, "right"), prepend=0)
         if sizes.max() <= _PATIENCE * heavy.threshold:
@@ -78,18 +81,19 @@ def slice_timelines(
     return Slices(checkpointed(pieces), (SLICE, _PIECE), is_clean=False)
 
 
-def _place(heavy: HeavyKeys, time: str) -> Column:
+def _place(heavy: HeavyKeys, time: str, origin: int) -> Column:
     """Where a row lies on the axis; null for an ordinary key."""
     hashes = list(heavy.sizes)
     band = F.array_position(F.lit(hashes), heavy.key_hash) - 1
-    within_band = F.least(F.greatest(F.col(time), F.lit(0)), F.lit(_BAND_MS - 1))
+    within_band = F.least(F.greatest(time, F.lit(origin)), F.lit(origin + _BAND_MS - 1)) - origin
     return F.when(heavy.key_hash.isin(hashes), band * _BAND_MS + within_band)
 
 
-def _probed_places(heavy: HeavyKeys, time: str) -> np.ndarray:
+def _probed_places(heavy: HeavyKeys, time: str, origin: int) -> np.ndarray:
     band_of = {key_hash: band for band, key_hash in enumerate(heavy.sizes)}
     bands = np.array([band_of[key_hash] for key_hash in heavy.probed["key_hash"].to_pylist()])
-    return bands * _BAND_MS + np.clip(heavy.probed[time].to_numpy(), 0, _BAND_MS - 1)
+    within_band = np.clip(heavy.probed[time].to_numpy(), origin, origin + _BAND_MS - 1) - origin
+    return bands * _BAND_MS + within_band
 
 
 def _numbered(placed: DataFrame, cuts: np.ndarray) -> DataFrame:

@@ -18,11 +18,14 @@ class Setting(NamedTuple):
 # A heavy key is never split into parts of fewer rows than this.
 PART_ROWS = Setting("spark.touchtrail.partRows", 25_000)
 
-# Input up to this estimated size fits in any one task, so it is not searched for heavy keys.
-SMALL_INPUT_BYTES = Setting("spark.touchtrail.smallInputBytes", 4 << 20)
-
 # A table may be sent to every executor up to this measured size.
 BROADCAST_BYTES = Setting("spark.touchtrail.broadcastBytes", 64 << 20)
 
 # A report is one file up to this measured size, and numbered files in order beyond it.
 SINGLE_FILE_BYTES = Setting("spark.touchtrail.singleFileBytes", 4 << 30)
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Over how many tasks the session spreads a shuffle, before small ones are merged."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 _FIELD_BYTES = 16
 _FIXED_WIDTH_TYPES = ("boolean", "int", "bigint", "double", "date", "timestamp")
 
@@ -65,9 +67,7 @@ def tabled(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def measured(
-    rows: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpointed, **totals: Column
-) -> Measured:
+def measured(rows: DataFrame, store: Store = checkpointed, **totals: Column) -> Measured:
     """Store ``rows`` and, in the same pass, take their size and any further aggregates."""
     observation = Observation()
     wanted = {"row_count": F.count("*"), "byte_count": F.sum(_row_bytes(rows)), **totals}
