@@ -1,4 +1,4 @@
-"""Questions about folders, on any file system that Hadoop can reach. Nothing here changes one."""
+"""Folders on any file system that Hadoop can reach."""
 
 import re
 from collections.abc import Sequence
@@ -38,6 +38,14 @@ def refuse_foreign_content(spark: SparkSession, output: str, layout: Sequence[st
             raise ValueError(f"{output} holds other files than earlier output and is not replaced")
 
 
+def change_extensions(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Rename the part files that this run has just written into ``folder``."""
+    for part in _matches(spark, folder, f"part-*{old}"):
+        renamed, file_system = _locate(spark, part.getPath().toString().removesuffix(old) + new)
+        if not file_system.rename(part.getPath(), renamed):
+            raise OSError(f"could not rename {part.getPath().toString()}")
+
+
 def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
     literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
     path, file_system = _locate(spark, f"{literal_folder}/{pattern}")
