@@ -10,12 +10,14 @@ from tests import brute_force
 from tests.brute_force import Touch
 from tests.comparing import assert_matches_sql, assert_same_rows
 from touchtrail.operators.journeys import CLIENT, TOUCH_ORDER, cut_journeys, journey_number
+from touchtrail.operators.requests import check_requests, concerns_any, distinct_questions
 from touchtrail.operators.skew import Lookup, find_heavy_keys, repeat_rows
 from touchtrail.operators.slicing import slice_timelines
 from touchtrail.operators.timelines import first_after, recent_before, scan_timelines, time_before
 from touchtrail.plans.attribution import attribution_rule_comparison
 from touchtrail.plans.journeys import collapsed_path_report, journey_table
 from touchtrail.plans.path_reports import converter_cohort
+from touchtrail.sources.tables import REPORT_REQUESTS, read_all_hits, read_table
 
 TOUCH_SCHEMA = (
     "clientid string, projectid bigint, hittimestamp bigint, is_conversion boolean, channel string"
@@ -127,6 +129,32 @@ def test_a_scope_reaches_the_parquet_scan(spark, tiny_dir, configure, capsys):
     assert "ga_sourcemedium" not in scan
 
 
+def test_the_filters_of_queued_requests_reach_the_scan(spark, odd_dir, configure, capsys):
+    configure("spark.sql.maxMetadataStringLength", 2_000)
+    checked = check_requests(read_table(spark, odd_dir, REPORT_REQUESTS))
+    questions = distinct_questions(checked.where("request_id IN (1, 5)")).collect()
+    hits = read_all_hits(spark, odd_dir).where(concerns_any(questions))
+    pushed = physical_plan(hits, capsys).partition("PushedFilters")[2]
+    assert all(test in pushed for test in ("In(projectid", "In(src", "LessThan(hittimestamp"))
+
+
+def test_a_client_whose_hits_compress_to_nothing_is_sliced_at_default_settings(spark, tmp_path):
+    columns = "'one' AS clientid", "2L AS projectid", "id div 1000 AS hittimestamp"
+    flood = spark.range(2_000_000).selectExpr(*columns, "id % 1000 = 0 AS is_conversion")
+    flood.write.parquet(f"{tmp_path}/hits")
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 1 << 20
+    hits = spark.read.parquet(f"{tmp_path}/hits")
+    slices = slice_timelines(hits, CLIENT, TOUCH_ORDER[:2], "is_conversion")
+    assert max(row[-1] for row in slices.rows.groupBy(*slices.columns).count().collect()) < 100_000
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_every_heavy_key_is_found_however_many_there_are(spark, configure):
+    configure("spark.sql.shuffle.partitions", 2_000)
+    rows = spark.range(90_000).selectExpr("id % 3000 AS key")
+    assert len(find_heavy_keys(rows, ["key"]).sizes) == 3_000
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_even_keys_are_not_heavy(spark):
     assert find_heavy_keys(spark.range(2_000).selectExpr("id % 100 AS key"), ["key"]) is None

@@ -5,7 +5,7 @@ import logging
 import re
 from argparse import SUPPRESS, ArgumentParser, ArgumentTypeError
 from collections.abc import Callable, Sequence
-from dataclasses import fields, replace
+from dataclasses import fields, is_dataclass, replace
 from datetime import date
 from functools import partial
 from typing import Any
@@ -13,6 +13,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from touchtrail.catalogue import jobs
+from touchtrail.functions.paths import DEFAULT_NOTATION
 from touchtrail.functions.text import BLANKS
 from touchtrail.functions.times import DAY_FORMAT
 from touchtrail.plans.path_reports import (
@@ -58,22 +59,31 @@ def _report_run(command: str, inputs: Sequence[str], output: str, **scope: Any)
     if command == "share" and "lookback_start" not in scope:
         scope |= {"lookback_start": None, "open_ended": True}
     report, _ = _REPORTS[command]
+    scope["notation"] = _with_options(DEFAULT_NOTATION, scope)
     return partial(report, scope=ReportScope(**scope), inputs=inputs, output_prefix=output)
 
 
 def _job_run(job: str, **options: Any) -> Run:
-    """Options change the job's default scope or study, or else are arguments of the job itself."""
+    """Options change the job's scope, study or notation, or else are its own arguments."""
     function = jobs()[job]
     parameters = inspect.signature(function).parameters
-    for name in parameters.keys() & {"scope", "study"}:
-        default = parameters[name].default
-        given = [field.name for field in fields(default) if field.name in options]
-        options[name] = replace(default, **{field: options.pop(field) for field in given})
+    for name in parameters.keys() & {"scope", "study", "notation"}:
+        options[name] = _with_options(parameters[name].default, options)
     if unknown := sorted(options.keys() - parameters.keys()):
         raise ValueError(f"{job} does not take: {', '.join(unknown)}")
     return partial(function, **options)
 
 
+def _with_options[Settings](default: Settings, options: dict[str, Any]) -> Settings:
+    """A dataclass with its fields, and those of one inside it, taken out of ``options``."""
+    values = {field.name: getattr(default, field.name) for field in fields(default)}
+    changed = {
+        name: _with_options(value, options) if is_dataclass(value) else options.pop(name, value)
+        for name, value in values.items()
+    }
+    return replace(default, **changed)
+
+
 def _session(command: str) -> SparkSession:
     builder = SparkSession.builder.appName(f"touchtrail {command}")
     return builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", True).getOrCreate()
@@ -98,6 +108,9 @@ def _parser() -> ArgumentParser:
     run.add_argument("--strict", action="store_true", help="stop at a hit without a channel")
     run.add_argument("--rerun", type=_texts, help="months to backfill again, as yyyy-mm")
     run.add_argument("--every", type=_text, help="keep a stream running, such as '10 minutes'")
+    run.add_argument("--cutoff", type=_day, help="purge the persons not seen since this day")
+    run.add_argument("--conversion-mark", help="text after a converting touch in marked sequences")
+    run.add_argument("--plain-mark", help="text after any other touch")
     commands.add_parser("jobs", help="list the jobs")
     return parser
 
@@ -114,6 +127,7 @@ def _add_scope_options(parser: ArgumentParser, required: bool) -> None:
     lookback = partial(parser.add_mutually_exclusive_group().add_argument, dest="lookback_start")
     lookback("--lookback-start", type=_day, help="day to which paths may reach back")
     lookback("--no-lookback", action="store_const", const=None, help="keep paths to the window")
+    parser.add_argument("--separator", help="text between the steps of a path")
 
 
 def _trimmed(text: str) -> str:

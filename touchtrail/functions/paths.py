@@ -1,5 +1,7 @@
 """How journeys are written down as text."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,34 +12,53 @@ CONVERSION_MARK = "get@conv"
 PLAIN_MARK = "get@no_conv"
 
 
+@dataclass(frozen=True)
+class Notation:
+    """The literal texts between the steps of a path, and after a converting or a plain touch.
+
+    They only spell results out. Journeys are cut before that, so a channel may hold any of them.
+    """
+
+    separator: str = STEP_SEPARATOR
+    conversion_mark: str = MARK_SEPARATOR + CONVERSION_MARK
+    plain_mark: str = MARK_SEPARATOR + PLAIN_MARK
+
+    def __post_init__(self) -> None:
+        if not self.separator:
+            raise ValueError("the separator must not be empty")
+
+    def marked(self, value: Column | str, is_conversion: Column | str = "is_conversion") -> Column:
+        """A touch's ``value`` as text, followed by its mark."""
+        marks = F.lit(self.conversion_mark), F.lit(self.plain_mark)
+        text = F.call_function("string", value)
+        return F.concat(text, F.call_function("if", is_conversion, *marks))
+
+
+DEFAULT_NOTATION = Notation()
+
+
 def conversion_mark(is_conversion: Column | str = "is_conversion") -> Column:
     """The word that tells a converting touch from a plain one in exported sequences."""
     return F.call_function("if", is_conversion, F.lit(CONVERSION_MARK), F.lit(PLAIN_MARK))
 
 
-def marked(value: Column | str, is_conversion: Column | str = "is_conversion") -> Column:
-    """A touch's ``value`` as text, followed by its conversion mark."""
-    text = F.call_function("string", value)
-    return F.concat(text, F.lit(MARK_SEPARATOR), conversion_mark(is_conversion))
-
-
 def in_step_order(column: str, keep: Column | None = None) -> Column:
     """Aggregate: ``column`` of a journey's steps, or of those that meet ``keep``, as a list."""
     step = F.struct("position", column)
     return F.sort_array(F.collect_list(step if keep is None else F.when(keep, step)))[column]
 
 
-def path_text(keep: Column | None = None) -> Column:
+def path_text(keep: Column | None = None, separator: str = STEP_SEPARATOR) -> Column:
     """Aggregate: the channels of a journey's steps, or of those that meet ``keep``, as one text."""
-    return F.array_join(in_step_order("channel", keep), STEP_SEPARATOR)
+    return F.array_join(in_step_order("channel", keep), separator)
 
 
-def timeline_text() -> Column:
+def timeline_text(separator: str = STEP_SEPARATOR) -> Column:
     """Aggregate: the times of a journey's touches in step order, as one text."""
     times = F.sort_array(F.collect_list("hittimestamp"))
-    return F.array_join(times.cast("array<string>"), STEP_SEPARATOR)
+    return F.array_join(times.cast("array<string>"), separator)
 
 
-def split_steps(text: Column | str) -> Column:
+def split_steps(text: Column | str, separator: str = STEP_SEPARATOR) -> Column:
     """The pieces of a path or timeline, empty ones included."""
-    return F.split(text, STEP_SEPARATOR)
+    return F.split(text, "".join(f"\\x{{{ord(character):x}}}" for character in separator))

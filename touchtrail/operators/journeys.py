@@ -10,7 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchtrail.functions.paths import marked, path_text, timeline_text
+from touchtrail.functions.paths import (
+    DEFAULT_NOTATION,
+    STEP_SEPARATOR,
+    Notation,
+    path_text,
+    timeline_text,
+)
 from touchtrail.functions.reuse import built_once
 from touchtrail.functions.times import in_span, utc_day
 from touchtrail.operators.timelines import (
@@ -91,11 +97,13 @@ def conversion_spans(
 
     Conversions are few among the touches, so a report finds these bounds first and then shuffles
     only the touches between them. ``settled_ms`` is the last conversion before ``start_ms``, if
-    any, and ``in_cohort`` tells whether one lies in ``[start_ms, finish_ms)``.
+    any, and ``in_cohort`` tells whether one lies in ``[start_ms, finish_ms)``. ``successes``
+    counts those from ``start_ms`` on.
     """
     time = F.col("hittimestamp")
     return conversions.groupBy(*keys).agg(
         F.count("*").alias("span_rows"),
+        F.count_if(time >= start_ms).alias("successes"),
         F.bool_or(in_span(start_ms, finish_ms)).alias("in_cohort"),
         F.max(F.when(time < start_ms, time)).alias("settled_ms"),
         F.max(time).alias("last_conversion_ms"),
@@ -112,10 +120,20 @@ def leads_to_conversion() -> Column:
     return F.col("hittimestamp") <= F.col("last_conversion_ms")
 
 
-def spell_journeys(steps: DataFrame, keys: Sequence[str] = CLIENT, **extra: Column) -> DataFrame:
+def spell_journeys(
+    steps: DataFrame, keys: Sequence[str] = CLIENT, separator: str = STEP_SEPARATOR, **extra: Column
+) -> DataFrame:
     """One row per journey with its ``keys``, status, size, span, ``user_path`` and ``timeline``."""
     extras = (aggregate.alias(name) for name, aggregate in extra.items())
-    return steps.groupBy(*keys, *JOURNEY_ID).agg(*_journey_columns(), *extras).drop(*JOURNEY_ID)
+    journeys = steps.groupBy(*keys, *JOURNEY_ID)
+    return journeys.agg(*_journey_columns(separator), *extras).drop(*JOURNEY_ID)
+
+
+def numbered_journeys(touches: DataFrame) -> DataFrame:
+    """All journeys, converted and open, by project, client and ``journey_no``."""
+    steps = cut_journeys(touches, journey_no=journey_number())
+    journeys = spell_journeys(steps, (*CLIENT, "journey_no"))
+    return journeys.select("projectid", *journeys.drop("projectid").columns)
 
 
 def converted_journeys(steps: DataFrame, keys: Sequence[str] = CLIENT) -> DataFrame:
@@ -123,11 +141,11 @@ def converted_journeys(steps: DataFrame, keys: Sequence[str] = CLIENT) -> DataFr
     return spell_journeys(steps.where("converted"), keys)
 
 
-def day_sequences(touches: DataFrame) -> DataFrame:
+def day_sequences(touches: DataFrame, notation: Notation = DEFAULT_NOTATION) -> DataFrame:
     """Per client and day, its touches in order: marked channels, marked times and plain times."""
 
     def marks(field: str) -> Column:
-        return F.transform("touches", lambda touch: marked(touch[field], touch["is_conversion"]))
+        return F.transform("touches", lambda t: notation.marked(t[field], t["is_conversion"]))
 
     # Lists do not shrink when they are gathered early, so the narrow rows are what is shuffled.
     days = touches.select(*CLIENT, utc_day().alias("day"), *TOUCH_ORDER).repartition(*CLIENT, "day")
@@ -178,12 +196,12 @@ def _step_columns() -> dict[str, Column]:
 
 
 @built_once
-def _journey_columns() -> tuple[Column, ...]:
+def _journey_columns(separator: str) -> tuple[Column, ...]:
     return (
         F.max("is_conversion").alias("converted"),
         F.count("*").alias("touches"),
         F.min("hittimestamp").alias("start_ms"),
         F.max("hittimestamp").alias("end_ms"),
-        path_text().alias("user_path"),
-        timeline_text().alias("timeline"),
+        path_text(separator=separator).alias("user_path"),
+        timeline_text(separator).alias("timeline"),
     )

@@ -39,6 +39,7 @@ class Cohort:
     """
 
     def __init__(self, hits: DataFrame, scope: ReportScope) -> None:
+        self._separator = scope.notation.separator
         self._touches = scoped_touches(hits, scope).select(*COOKIE, *TOUCH_ORDER)
         # Hits without a client or a channel are counted in the same pass, under the null client.
         counted = hits.where(scope.covers() & (reaches(scope.goals) | ~is_attributable()))
@@ -62,12 +63,13 @@ class Cohort:
 
     def journeys(self) -> DataFrame:
         """The successes from the start on, and each client's open remainder, if it has one."""
-        return spell_journeys(cohort_steps(self.kept_touches()), COOKIE)
+        return spell_journeys(cohort_steps(self.kept_touches()), COOKIE, self._separator)
 
     def timelines(self) -> DataFrame:
         """Per conversion from the start on: ``clientid``, ``user_path`` and ``timeline``."""
         steps = cohort_steps(self.kept_touches().where(leads_to_conversion()))
-        return spell_journeys(steps, COOKIE).select("clientid", "user_path", "timeline")
+        journeys = spell_journeys(steps, COOKIE, self._separator)
+        return journeys.select("clientid", "user_path", "timeline")
 
 
 def scoped_touches(hits: DataFrame, scope: ReportScope) -> DataFrame:
@@ -105,14 +107,20 @@ def path_shares(journeys: DataFrame) -> DataFrame:
     return outcomes.rows.withColumn("share", share)
 
 
-def unfold_timelines(timelines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def total_successes(hits: DataFrame, scope: ReportScope) -> DataFrame:
+    """The number of the cohort's successes, for which its conversions alone are read."""
+    conversions = hits.where(scope.covers() & reaches(scope.goals) & is_attributable())
+    spans = conversion_spans(conversions, COOKIE, scope.start_ms, scope.finish_ms)
+    return spans.where("in_cohort").agg(F.zeroifnull(F.sum("successes")).alias("total_conversion"))
+
+
+def unfold_timelines(timelines: DataFrame, separator: str) -> tuple[DataFrame, DataFrame]:
     """Exported timelines as one row per step, and the rows for which that cannot be done.
 
     A channel that itself holds the separator gives a path more pieces than its timeline has.
     """
-    lists = timelines.withColumns(
-        {"channel": split_steps("user_path"), "hittimestamp": split_steps("timeline")}
-    )
+    texts = {"channel": "user_path", "hittimestamp": "timeline"}
+    lists = timelines.withColumns({name: split_steps(texts[name], separator) for name in texts})
     aligned = F.size("channel") == F.size("hittimestamp")
     pieces = lists.where(aligned).withColumn(
         "conversion_ms", F.element_at("hittimestamp", -1).cast("bigint")

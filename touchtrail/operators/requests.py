@@ -1,13 +1,14 @@
 """Queued requests for path frequency reports: checking them, and answering many in one pass."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from touchtrail.functions.channels import channel_label
-from touchtrail.functions.goals import is_plain
+from touchtrail.functions.goals import is_plain, is_touch
 from touchtrail.functions.text import trim_blanks
 from touchtrail.functions.times import parse_midnight_ms
 from touchtrail.operators.journeys import (
@@ -70,6 +71,29 @@ def mark_overwritten(checked: DataFrame) -> DataFrame:
     return joined.select(*checked.columns, overwritten.alias("overwritten"))
 
 
+def distinct_questions(accepted: DataFrame) -> DataFrame:
+    """One ``request_id`` for all that ask the same, who are listed as ``askers``."""
+    product = F.col("product_name")
+    canonical = {name: F.sort_array(F.array_distinct(name)) for name in _LIST_ARGUMENTS} | {
+        "product_name": F.when(product.isin(*NO_PRODUCT), NO_PRODUCT[0]).otherwise(product)
+    }
+    return (
+        accepted.withColumns(canonical)
+        .groupBy("projectid", *_CONDITIONS)
+        .agg(F.min("request_id").alias("request_id"), F.collect_list("request_id").alias("askers"))
+    )
+
+
+def concerns_any(questions: Sequence[Row]) -> Column:
+    """A test that the scan can apply, and that no hit fails which one of ``questions`` needs."""
+    return (
+        F.col("projectid").isin({question.projectid for question in questions})
+        & F.col("src").isin({src for question in questions for src in question.source_platform})
+        & (F.col("hittimestamp") < max(question.finish_ms for question in questions))
+        & is_touch(sorted({goal for question in questions for goal in question.target_numbers}))
+    )
+
+
 def request_frequencies(hits: DataFrame, accepted: DataFrame, lookback_ms: int) -> DataFrame:
     """``request_id``, ``user_path`` and ``count`` for all accepted requests, in two passes.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from touchtrail.functions.naming import unused_name
 from touchtrail.settings import BROADCAST_BYTES, PART_ROWS, shuffle_tasks
-from touchtrail.workspace import Store, checkpointed, measured
+from touchtrail.workspace import Measured, checkpointed, measured
 
 _MAX_PROBED_ROWS = 2_000_000
 _PROBED_ROWS_PER_PART = 50
@@ -93,10 +93,10 @@ class Lookup:
     lookup rows of those keys are repeated. ``totals`` are aggregates to take of it on the way.
     """
 
-    def __init__(self, table: DataFrame, store: Store = checkpointed, **totals: Column) -> None:
-        stored = measured(table, store, **totals)
+    def __init__(self, table: DataFrame | Measured, **totals: Column) -> None:
+        stored = table if isinstance(table, Measured) else measured(table, **totals)
         self.table, self.row_count, self.totals = stored.rows, stored.row_count, stored.totals
-        self.is_broadcast = stored.byte_count <= BROADCAST_BYTES.of(table.sparkSession)
+        self.is_broadcast = stored.byte_count <= BROADCAST_BYTES.of(self.table.sparkSession)
 
     def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """``rows`` joined with the table on ``keys``; ``how`` is inner, left, semi or anti."""

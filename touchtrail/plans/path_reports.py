@@ -56,8 +56,9 @@ def run_frequency_report(
     """Write the path counts to ``output_prefix + scope.run_name``, and the timeline export."""
     folder = output_prefix + scope.run_name
     refuse_output_over_input(spark, folder, inputs)
-    timelines = run_timeline_export(spark, scope, inputs, output_prefix)
-    return write_report(path_frequencies(timelines), folder, most_frequent_first())
+    report = path_frequencies(run_timeline_export(spark, scope, inputs, output_prefix))
+    write_report(report, folder, most_frequent_first())
+    return report
 
 
 def run_share_report(
@@ -66,7 +67,8 @@ def run_share_report(
     """Write each path's successes, failures and share to ``output_prefix + scope.run_name``."""
     folder = output_prefix + scope.run_name
     report = path_shares(_find_cohort(spark, scope, inputs, folder).journeys())
-    return write_report(report, folder, [F.desc_nulls_last("true"), "paths"])
+    write_report(report, folder, [F.desc_nulls_last("true"), "paths"])
+    return report
 
 
 def path_timeline_export(
@@ -142,7 +144,7 @@ def timeline_csv_reload(
     output = output or fresh_folder(spark, "timeline-reload")
     path_timeline_export(spark, data_dir, output, scope)
     exported = read_csv(spark, timeline_folder(f"{output}/", scope), TIMELINE_SCHEMA)
-    steps, misaligned = unfold_timelines(exported)
+    steps, misaligned = unfold_timelines(exported, scope.notation.separator)
     write_csv(misaligned, f"{output}/quarantine")
     return steps
 

@@ -1,11 +1,8 @@
 """Working off the queue of requested path frequency reports."""
 
 import logging
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from itertools import batched
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,20 +10,22 @@ from touchtrail.operators.path_reports import most_frequent_first
 from touchtrail.operators.requests import (
     ACCEPTED,
     check_requests,
+    concerns_any,
+    distinct_questions,
     mark_overwritten,
     request_frequencies,
 )
 from touchtrail.plans.path_reports import FREQUENCY_SCHEMA
-from touchtrail.sources.csv_files import read_csv, write_report, write_sorted
+from touchtrail.sources.csv_files import read_csv, write_report, write_reports
 from touchtrail.sources.folders import finished_folders
-from touchtrail.sources.tables import REPORT_REQUESTS, read_all_hits, read_table, write_table
+from touchtrail.sources.tables import REPORT_REQUESTS, read_all_hits, read_table
 from touchtrail.study import DEFAULT_STUDY, Study
-from touchtrail.workspace import fresh_folder
+from touchtrail.workspace import checkpointed, fresh_folder
 
 log = logging.getLogger(__name__)
 
+_REPORT_NAME = "request_id=%d"
 _REPORTS_SCHEMA = f"request_id bigint, {FREQUENCY_SCHEMA}"
-_PARALLEL_WRITES = 8
 
 
 def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,51 +41,35 @@ def request_batch_reports(
     data_dir: str,
     output: str | None = None,
     study: Study = DEFAULT_STUDY,
-    requests_per_pass: int = 64,
+    requests_per_pass: int = 256,
 ) -> DataFrame:
     """Write the frequency report of every valid queued request, and list the rejected ones.
 
     Requests may ask for the same folder, so each report goes to ``reports/request_id=<id>``.
-    Finished reports are kept: a restart answers only the requests that are still open.
+    Finished reports are kept: a restart answers only the requests that are still open. Requests
+    that ask the same are worked out once, and a pass reads only its own projects and platforms.
     """
     output = output or fresh_folder(spark, "requested-reports")
     reports = f"{output}/reports"
-    checked = check_requests(read_table(spark, data_dir, REPORT_REQUESTS))
+    checked = checkpointed(check_requests(read_table(spark, data_dir, REPORT_REQUESTS)))
     is_accepted = F.col("status") == ACCEPTED
     rejected = checked.where(~is_accepted).select("request_id", F.col("status").alias("reason"))
     write_report(rejected, f"{output}/rejected", ["request_id"])
 
-    finished = finished_folders(spark, reports)
-    queue = (row.request_id for row in checked.where(is_accepted).toLocalIterator())
-    pending = (request for request in queue if _report_name(request) not in finished)
-    for requests in batched(pending, requests_per_pass):
-        accepted = checked.where(F.col("request_id").isin(*requests))
-        counts = request_frequencies(read_all_hits(spark, data_dir), accepted, study.lookback_ms)
-        _publish(counts, requests, reports)
-        log.info("answered %d requests", len(requests))
-
-    folders = [f"{reports}/{name}" for name in finished_folders(spark, reports)]
-    written = read_csv(spark, folders, _REPORTS_SCHEMA, base=reports if folders else None)
-    return written.select("request_id", "user_path", "count")
-
-
-def _report_name(request: int) -> str:
-    return f"request_id={request}"
-
-
-def _publish(counts: DataFrame, requests: Sequence[int], reports: str) -> None:
-    """Commit one report per request, with just a header if the request has no paths."""
-    spark = counts.sparkSession
-    # Laid out by request, so that each report reads only its own rows.
-    staging = fresh_folder(spark, "requested-counts")
-    staged = write_table(counts.hint("rebalance", "request_id"), staging, ["request_id"])
-    sizes = dict(staged.groupBy("request_id").agg(F.sum(F.octet_length("user_path"))).collect())
-    order = most_frequent_first()
-
-    @inheritable_thread_target(spark)
-    def publish(request: int) -> None:
-        report = staged.where(F.col("request_id") == request).drop("request_id")
-        write_sorted(report, f"{reports}/{_report_name(request)}", order, sizes.get(request, 0))
-
-    with ThreadPoolExecutor(_PARALLEL_WRITES) as pool:
-        list(pool.map(publish, requests))
+    is_finished = F.format_string(_REPORT_NAME, "request_id").isin(finished_folders(spark, reports))
+    pending = distinct_questions(checked.where(is_accepted & ~is_finished))
+    for questions in batched(pending.orderBy("projectid").toLocalIterator(), requests_per_pass):
+        hits = read_all_hits(spark, data_dir).where(concerns_any(questions))
+        asked = checked.where(F.col("request_id").isin([row.request_id for row in questions]))
+        folders = {
+            f"{reports}/{_REPORT_NAME % asker}": question.request_id
+            for question in questions
+            for asker in question.askers
+        }
+        counts = request_frequencies(hits, asked, study.lookback_ms)
+        write_reports(counts, "request_id", folders, most_frequent_first())
+        log.info("answered %d requests", len(folders))
+
+    finished = [f"{reports}/{name}" for name in finished_folders(spark, reports)]
+    written = read_csv(spark, finished, _REPORTS_SCHEMA, base=reports if finished else None)
+    return written.join(checked.where(is_accepted).select("request_id"), "request_id", "semi")

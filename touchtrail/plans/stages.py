@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from touchtrail.functions.channels import channel_or_null
 from touchtrail.functions.goals import goal_or_plain, reaches
-from touchtrail.functions.paths import conversion_mark, in_step_order, marked
-from touchtrail.functions.times import midnight_ms
+from touchtrail.functions.paths import conversion_mark, in_step_order
 from touchtrail.operators import path_reports as reports
 from touchtrail.operators.journeys import JOURNEY_ID, journey_number, spell_journeys
 from touchtrail.operators.timelines import sum_before
@@ -124,7 +123,8 @@ def touch_label(
 ) -> DataFrame:
     """Write each touch in scope as its channel followed by its conversion mark."""
     touches = reports.scoped_touches(read_all_hits(spark, data_dir), scope)
-    return touches.select("clientid", marked("channel").alias("channel_conv"), "hittimestamp")
+    label = scope.notation.marked("channel").alias("channel_conv")
+    return touches.select("clientid", label, "hittimestamp")
 
 
 def touch_record(
@@ -150,7 +150,8 @@ def lookback_trim(
 ) -> DataFrame:
     """Keep the cohort's touches after each client's last conversion before the window."""
     touches = _cohort(spark, data_dir, scope).kept_touches()
-    return touches.select("clientid", "hittimestamp", marked("channel").alias("channel_conv"))
+    label = scope.notation.marked("channel").alias("channel_conv")
+    return touches.select("clientid", "hittimestamp", label)
 
 
 def window_start_trim(
@@ -164,23 +165,22 @@ def client_touch_array(
     spark: SparkSession, data_dir: str, scope: ReportScope = DEFAULT_SCOPE
 ) -> DataFrame:
     """Gather the kept touches journey by journey, as parallel lists of labels and times."""
-    return _gather(
-        _kept_steps(spark, data_dir, scope), labels=marked("channel"), times=F.col("hittimestamp")
-    )
+    labels = scope.notation.marked("channel")
+    return _gather(_kept_steps(spark, data_dir, scope), labels=labels, times=F.col("hittimestamp"))
 
 
 def channel_sequence(
     spark: SparkSession, data_dir: str, scope: ReportScope = DEFAULT_SCOPE
 ) -> DataFrame:
     """List each kept journey's marked channels."""
-    return _gather(_kept_steps(spark, data_dir, scope), seq=marked("channel"))
+    return _gather(_kept_steps(spark, data_dir, scope), seq=scope.notation.marked("channel"))
 
 
 def timestamp_label_sequence(
     spark: SparkSession, data_dir: str, scope: ReportScope = DEFAULT_SCOPE
 ) -> DataFrame:
     """List each kept journey's marked times."""
-    return _gather(_kept_steps(spark, data_dir, scope), seq=marked("hittimestamp"))
+    return _gather(_kept_steps(spark, data_dir, scope), seq=scope.notation.marked("hittimestamp"))
 
 
 def timestamp_sequence(
@@ -194,14 +194,12 @@ def success_paths(
     spark: SparkSession, data_dir: str, scope: ReportScope = DEFAULT_SCOPE
 ) -> DataFrame:
     """List the cohort's paths that end in a conversion."""
-    journeys = spell_journeys(_kept_steps(spark, data_dir, scope).where("converted"), _NUMBERED)
-    return journeys.select(*_NUMBERED, "user_path")
+    return _numbered_paths(_kept_steps(spark, data_dir, scope).where("converted"), scope)
 
 
 def fail_paths(spark: SparkSession, data_dir: str, scope: ReportScope = DEFAULT_SCOPE) -> DataFrame:
     """List what each client of the cohort did after its last conversion."""
-    remainders = _kept_steps(spark, data_dir, scope).where(~F.col("converted"))
-    return spell_journeys(remainders, _NUMBERED).select(*_NUMBERED, "user_path")
+    return _numbered_paths(_kept_steps(spark, data_dir, scope).where("NOT converted"), scope)
 
 
 def path_timeline(
@@ -242,7 +240,7 @@ def total_conversions(
     spark: SparkSession, data_dir: str, scope: ReportScope = SHARE_SCOPE
 ) -> DataFrame:
     """Count the successes: the divisor of every share."""
-    return path_status(spark, data_dir, scope).agg(F.count_if("status").alias("total_conversion"))
+    return reports.total_successes(read_all_hits(spark, data_dir), scope)
 
 
 def path_status_pivot(
@@ -252,23 +250,6 @@ def path_status_pivot(
     return reports.path_outcomes(_cohort(spark, data_dir, scope).journeys())
 
 
-def date_bounds_millis(
-    spark: SparkSession, data_dir: str, scope: ReportScope = DEFAULT_SCOPE
-) -> DataFrame:
-    """Show the scope's days as UTC milliseconds, with the number of hits before each."""
-    days = {name: getattr(scope, name) for name in ("lookback_start", "start", "finish")}
-    bounds = (
-        F.struct(
-            F.lit(name).alias("bound"),
-            F.lit(midnight_ms(day)).cast("bigint").alias("millis"),
-            F.count_if(F.col("hittimestamp") < midnight_ms(day)).alias("hits_before"),
-        )
-        for name, day in days.items()
-        if day
-    )
-    return read_all_hits(spark, data_dir).agg(F.array(*bounds).alias("all")).select(F.inline("all"))
-
-
 def _cohort_hits(spark: SparkSession, data_dir: str, scope: ReportScope) -> DataFrame:
     return reports.cohort_hits(read_all_hits(spark, data_dir).where(scope.covers()), scope)
 
@@ -283,6 +264,11 @@ def _kept_steps(spark: SparkSession, data_dir: str, scope: ReportScope) -> DataF
     return reports.cohort_steps(touches, journey_no=journey_number())
 
 
+def _numbered_paths(steps: DataFrame, scope: ReportScope) -> DataFrame:
+    journeys = spell_journeys(steps, _NUMBERED, scope.notation.separator)
+    return journeys.select(*_NUMBERED, "user_path")
+
+
 def _gather(steps: DataFrame, **values: Column) -> DataFrame:
     """Lists are per journey, not per client: a shared cookie's whole history fits in no row."""
     journeys = steps.withColumns(values).groupBy(*_NUMBERED, *JOURNEY_ID)

@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from touchtrail.functions.goals import is_touch, reaches
+from touchtrail.functions.paths import DEFAULT_NOTATION, Notation
 from touchtrail.functions.times import in_span, midnight_ms
 from touchtrail.study import DEFAULT_STUDY
 
@@ -22,6 +23,7 @@ class ReportScope:
 
     Paths reach back to ``lookback_start``; with ``None`` they hold no hits from before ``start``.
     If ``open_ended``, clients who converted in the window are followed beyond ``finish`` too.
+    Paths, timelines and marked sequences are written in ``notation``.
     """
 
     project: int
@@ -32,6 +34,7 @@ class ReportScope:
     product: str = NO_PRODUCT[0]
     lookback_start: date | None = DEFAULT_STUDY.lookback_start
     open_ended: bool = False
+    notation: Notation = DEFAULT_NOTATION
 
     def __post_init__(self) -> None:
         required = ("project", "start", "finish", "product")

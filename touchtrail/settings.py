@@ -21,9 +21,6 @@ PART_ROWS = Setting("spark.touchtrail.partRows", 25_000)
 # A table may be sent to every executor up to this measured size.
 BROADCAST_BYTES = Setting("spark.touchtrail.broadcastBytes", 64 << 20)
 
-# A report is one file up to this measured size, and numbered files in order beyond it.
-SINGLE_FILE_BYTES = Setting("spark.touchtrail.singleFileBytes", 4 << 30)
-
 
 def shuffle_tasks(spark: SparkSession) -> int:
     """Over how many tasks the session spreads a shuffle, before small ones are merged."""

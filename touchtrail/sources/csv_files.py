@@ -2,18 +2,20 @@
 
 Spark's defaults trim values, escape with backslashes and confuse empty text with null. These
 options follow RFC 4180 instead: quotes are doubled, and null is an unquoted empty field.
+
+A report is one file at any size. Its rows are sorted and formatted by all tasks at once, and only
+the finished bytes of their parts are then strung together.
 """
 
-import logging
-from collections.abc import Sequence
+import csv
+import io
+import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from touchtrail.settings import SINGLE_FILE_BYTES
-from touchtrail.sources.folders import refuse_foreign_content
-from touchtrail.workspace import measured
-
-log = logging.getLogger(__name__)
+from touchtrail.sources.folders import has_content, join_parts, refuse_foreign_content
+from touchtrail.workspace import staging_folder
 
 _FORMAT = {
     "header": True,
@@ -22,6 +24,7 @@ _FORMAT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_MARKS_AS_FINISHED = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -30,22 +33,26 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     rows.write.mode("overwrite").options(**_FORMAT).csv(folder)
 
 
-def write_report(rows: DataFrame, folder: str, order: Sequence[Column | str]) -> DataFrame:
-    """Write ``rows`` as one sorted file, and return them without computing them again."""
-    report = measured(rows)
-    write_sorted(report.rows, folder, order, report.byte_count)
-    return report.rows
+def write_report(rows: DataFrame, folder: str, order: Sequence[Column | str]) -> None:
+    """Write ``rows`` as one sorted file, replacing earlier output in ``folder``."""
+    refuse_foreign_content(rows.sparkSession, folder)
+    with staging_folder(rows.sparkSession) as parts:
+        rows.orderBy(*order).write.options(**_FORMAT).csv(parts, header=False)
+        _publish(rows.sparkSession, rows.columns, parts, folder)
 
 
-def write_sorted(
-    rows: DataFrame, folder: str, order: Sequence[Column | str], byte_count: int
+def write_reports(
+    rows: DataFrame, by: str, folders: Mapping[str, int], order: Sequence[Column | str]
 ) -> None:
-    """Write one sorted file or, if ``byte_count`` is too much for one task, numbered parts."""
-    if byte_count <= SINGLE_FILE_BYTES.of(rows.sparkSession):
-        write_csv(rows.coalesce(1).sortWithinPartitions(*order), folder)
-    else:
-        log.warning("%s exceeds %s and is written in parts", folder, SINGLE_FILE_BYTES.name)
-        write_csv(rows.orderBy(*order), folder)
+    """Write many reports in one sort. Each of ``folders`` gets the rows with its value of ``by``.
+
+    They are finished one after the other, and one without rows is just a header.
+    """
+    with staging_folder(rows.sparkSession) as parts:
+        rows.orderBy(by, *order).write.partitionBy(by).options(**_FORMAT).csv(parts, header=False)
+        for folder, value in folders.items():
+            refuse_foreign_content(rows.sparkSession, folder)
+            _publish(rows.sparkSession, rows.drop(by).columns, f"{parts}/{by}={value}", folder)
 
 
 def read_csv(
@@ -59,3 +66,15 @@ def read_csv(
     if base:
         reader = reader.option("basePath", base)
     return reader.schema(schema).csv(folders).fillna("")
+
+
+def _publish(spark: SparkSession, columns: Sequence[str], parts: str, folder: str) -> None:
+    if has_content(spark, folder):
+        # Spark's overwrite retires the earlier report; no rows in partitions leave no file.
+        nothing = spark.range(0).selectExpr("id", "id AS part").write.partitionBy("part")
+        nothing.mode("overwrite").option(_MARKS_AS_FINISHED, False).option(
+            "partitionOverwriteMode", "static"
+        ).csv(folder)
+    header = io.StringIO()
+    csv.writer(header, lineterminator=_FORMAT["lineSep"]).writerow(columns)
+    join_parts(spark, header.getvalue().encode(), parts, f"{folder}/part-{uuid.uuid4()}.csv")

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -10,15 +11,31 @@ _FINISHED_MARKER = "_SUCCESS"
 _SPARK_OUTPUT = ("part-*", "_*", ".*")
 
 
+def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's path object for ``location``, and the file system that holds it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 def finished_folders(spark: SparkSession, parent: str) -> set[str]:
     """Names of the folders in ``parent`` that Spark has written to the end."""
     markers = _matches(spark, parent, f"*/{_FINISHED_MARKER}")
     return {marker.getPath().getParent().getName() for marker in markers}
 
 
+def has_content(spark: SparkSession, folder: str) -> bool:
+    return len(_matches(spark, folder, "*")) > 0
+
+
+def files_signature(spark: SparkSession, locations: Sequence[str]) -> int:
+    """A number that changes when a file in ``locations`` comes, goes or is written anew."""
+    files = spark.read.format("binaryFile").load(list(locations), recursiveFileLookup=True)
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0] or 0
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that a pattern, or a plain path, stands for."""
-    path, file_system = _locate(spark, pattern)
+    path, file_system = locate(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
@@ -41,22 +58,35 @@ def refuse_foreign_content(spark: SparkSession, output: str, layout: Sequence[st
 def change_extensions(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Rename the part files that this run has just written into ``folder``."""
     for part in _matches(spark, folder, f"part-*{old}"):
-        renamed, file_system = _locate(spark, part.getPath().toString().removesuffix(old) + new)
+        renamed, file_system = locate(spark, part.getPath().toString().removesuffix(old) + new)
         if not file_system.rename(part.getPath(), renamed):
             raise OSError(f"could not rename {part.getPath().toString()}")
 
 
+def join_parts(spark: SparkSession, head: bytes, parts: str, file: str) -> None:
+    """Stream ``head`` and the files in ``parts`` into a new ``file``, and finish its folder."""
+
+    def task_number(part: JavaObject) -> int:
+        return int(part.getName().split("-")[1])
+
+    target, file_system = locate(spark, file)
+    _, source_system = locate(spark, parts)
+    found = [status.getPath() for status in _matches(spark, parts, "part-*")]
+    with closing(file_system.create(target, False)) as joined:
+        joined.write(head)
+        for part in sorted(found, key=task_number):
+            with closing(source_system.open(part)) as source:
+                source.transferTo(joined)
+    marker, _ = locate(spark, f"{target.getParent().toString()}/{_FINISHED_MARKER}")
+    file_system.createNewFile(marker)
+
+
 def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
     literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    path, file_system = _locate(spark, f"{literal_folder}/{pattern}")
+    path, file_system = locate(spark, f"{literal_folder}/{pattern}")
     return file_system.globStatus(path) or []
 
 
 def _full_name(spark: SparkSession, location: str) -> str:
-    path, file_system = _locate(spark, location)
+    path, file_system = locate(spark, location)
     return file_system.makeQualified(path).toString().rstrip("/") + "/"
-
-
-def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path, path.getFileSystem(spark._jsc.hadoopConfiguration())

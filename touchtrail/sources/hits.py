@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,25 +33,27 @@ NUMBER_COLUMNS = tuple(name for name, kind in HIT_TYPES.items() if kind == "bigi
 OPTIONAL_COLUMNS = ("adr_format", "utm_campaign", "landing_url")
 
 
-def read_hit_files(spark: SparkSession, locations: str | Sequence[str]) -> DataFrame:
+def read_hit_files(
+    spark: SparkSession, locations: str | Sequence[str], required: Sequence[str] = HIT_COLUMNS
+) -> DataFrame:
     """Files, folders or file patterns as one table with the union of their columns.
 
     The eleven hit columns come first, matched by name in any case and brought to their types;
-    the others follow as they are. Input in which no file has one of the hit columns is refused.
+    the others follow as they are. Input in which no file has one of those ``required`` is refused.
     """
     locations = [locations] if isinstance(locations, str) else list(locations)
     if not locations:
         raise ValueError("no input location was given")
     parts = _scans(spark, locations)
     present = {name.lower() for part in parts for name in part.columns}
-    missing = [name for name in HIT_COLUMNS if name not in present]
+    missing = [name for name in required if name not in present]
     if missing:
         raise ValueError(f"no input file has the hit columns {', '.join(missing)}")
     merged = reduce(
         lambda left, right: left.unionByName(right, allowMissingColumns=True),
         map(with_hit_types, parts),
     )
-    known = [name for name in (*HIT_COLUMNS, *OPTIONAL_COLUMNS) if name in present]
+    known = [*HIT_COLUMNS, *(name for name in OPTIONAL_COLUMNS if name in present)]
     others = sorted(f"`{name}`" for name in merged.columns if name.lower() not in known)
     return merged.select(*known, *others)
 
@@ -77,13 +80,20 @@ def _as_type(stored: tuple[str, str] | None, wanted: str) -> Column:
     return parse_integer(name) if kind == "string" else F.col(name).try_cast(wanted)
 
 
-def _scans(spark: SparkSession, locations: list[str]) -> list[DataFrame]:
+def _scans(spark: SparkSession, locations: list[str], **options: str) -> list[DataFrame]:
     """One scan for all locations; if they disagree on the type of a column, halves that agree."""
     try:
-        return [spark.read.parquet(*locations, mergeSchema=True)]
+        return [spark.read.options(**options).parquet(*locations, mergeSchema=True)]
     except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
         matched = [path for location in locations for path in matching_paths(spark, location)]
-        if "CANNOT_MERGE_SCHEMAS" not in str(error) or len(matched) < 2:
+        if len(matched) == 1:
+            # The files of one folder disagree. Their base keeps the columns in folder names.
+            options = {"basePath": matched[0]} | options
+            files = spark.read.format("binaryFile").load(matched).inputFiles()
+            matched = sorted(map(unquote, files))
+        if len(matched) < 2:
             raise
     half = len(matched) // 2
-    return _scans(spark, matched[:half]) + _scans(spark, matched[half:])
+    return _scans(spark, matched[:half], **options) + _scans(spark, matched[half:], **options)

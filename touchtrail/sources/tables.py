@@ -1,6 +1,7 @@
 """The tables of a data folder. Each is a Parquet file or folder named ``<table>.parquet``.
 
-Their schemas are declared, so reading starts without a pass over the files' footers.
+Hits are brought to their types from whatever their files store. All other schemas, and those of
+streams, are declared.
 """
 
 from collections.abc import Sequence
@@ -8,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from touchtrail.sources.folders import refuse_foreign_content
-from touchtrail.sources.hits import HIT_COLUMNS, HIT_SCHEMA
+from touchtrail.sources.hits import HIT_COLUMNS, HIT_SCHEMA, read_hit_files, read_hits
 
 HISTORY = "hits_history"
 CURRENT = "hits_current"
@@ -52,6 +53,8 @@ def hit_paths(data_dir: str) -> list[str]:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    if table in (HISTORY, CURRENT):
+        return read_hit_files(spark, table_path(data_dir, table), required=()).select(*HIT_COLUMNS)
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
@@ -65,8 +68,8 @@ def stream_table(
 
 
 def read_all_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive and the latest export in one scan. Hits that both hold appear twice."""
-    return spark.read.schema(HIT_SCHEMA).parquet(*hit_paths(data_dir))
+    """The archive and the latest export together. Hits that both hold appear twice."""
+    return read_hits(spark, hit_paths(data_dir))
 
 
 def write_table(rows: DataFrame, folder: str, layout: Sequence[str] = ()) -> DataFrame:

@@ -2,13 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
-from dataclasses import dataclass
-from typing import Any
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from touchtrail.sources.folders import locate
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 Store = Callable[[DataFrame], DataFrame]
@@ -26,6 +29,10 @@ class Measured:
     byte_count: int
     totals: dict[str, Any]
 
+    def narrowed(self, condition: str, *columns: str) -> Self:
+        """Some of the rows and columns, for which the counts are upper bounds."""
+        return replace(self, rows=self.rows.where(condition).select(*columns))
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any one of them.
@@ -50,6 +57,17 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def staging_folder(spark: SparkSession) -> Iterator[str]:
+    """A fresh folder for the length of a ``with`` block."""
+    folder = fresh_folder(spark, "staging")
+    try:
+        yield folder
+    finally:
+        path, file_system = locate(spark, folder)
+        file_system.delete(path, True)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, so that they survive the loss of executors."""
     shared_folder(rows.sparkSession)
@@ -60,10 +78,13 @@ def tabled(rows: DataFrame) -> DataFrame:
     """Like ``checkpointed``, but as a Parquet table. This is the one to use for a loop's state.
 
     A checkpoint inherits the size estimate of its plan. In a loop of joins those estimates multiply
-    until planning alone takes minutes, whereas a table starts afresh from its real size.
+    until planning alone takes minutes, whereas a table starts afresh from its real size. It is
+    removed when the application ends.
     """
     folder = fresh_folder(rows.sparkSession, "state")
     rows.write.parquet(folder)
+    path, file_system = locate(rows.sparkSession, folder)
+    file_system.deleteOnExit(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
