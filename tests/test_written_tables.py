@@ -6,7 +6,7 @@ import pytest
 
 from tests import made_up
 from tests.comparing import assert_matches_sql, assert_same_rows, file_names, report_lines
-from tests.made_up import DAY, OCTOBER, SEPTEMBER, add_file, hit, line, write_folder
+from tests.made_up import DAY, OCTOBER, SEPTEMBER, add_file, hit, line, request, write_folder
 from touchtrail.plans.clients import retargeting_audience
 from touchtrail.plans.ingest import (
     delivery_typed_load,
@@ -93,6 +93,22 @@ def test_a_refresh_changes_only_the_counts_that_late_hits_touch(spark, tmp_path)
     assert_same_rows(table.read().collect(), [(2, "b", 1), (2, "corrected=>a", 1)])
 
 
+@pytest.mark.parametrize("job", [delivery_upsert, late_hit_report_refresh])
+def test_a_rerun_on_changed_hits_gives_what_a_fresh_run_gives(spark, tmp_path, job):
+    late = line(1, 0, hit("a", OCTOBER, "late"))
+    first = [hit("a", OCTOBER + 2 * DAY, "shop", goal=5)]
+    data_dir = write_folder(tmp_path / "data", hits_current=first, hit_deliveries=[late])
+    job(spark, data_dir, f"{tmp_path}/out")
+    add_file(data_dir, "hits_current", [hit("a", OCTOBER + DAY, "added")])
+    again = job(spark, data_dir, f"{tmp_path}/out").collect()
+    assert_same_rows(again, job(spark, data_dir, f"{tmp_path}/fresh").collect())
+    if job is late_hit_report_refresh:
+        stored = path_count_table(spark, f"{tmp_path}/out").read().collect()
+        assert stored == [(2, "late=>added=>shop", 1)]
+    else:
+        assert sorted(row.outcome for row in again) == ["inserted", "kept", "kept"]
+
+
 def test_closing_files_late_hits_under_their_month_and_can_be_repeated(spark, tmp_path):
     overlap, late = hit("a", OCTOBER), hit("b", SEPTEMBER, utm_campaign="autumn")
     current = [overlap, overlap, late, hit("c", None, projectid=None)]
@@ -134,6 +150,16 @@ def test_a_restarted_queue_keeps_finished_reports_and_completes_the_rest(spark,
     assert reasons == ["bad_date"] * 2 + ["bad_order"] + ["missing"] * 3
 
 
+def test_equal_requests_each_get_a_report_and_withdrawn_ones_are_not_returned(spark, tmp_path):
+    hits, output = [hit("a", OCTOBER, "shop", goal=5)], f"{tmp_path}/out"
+    queue = [request(1), request(2, product_name="", source_platform=["bq", "adriver", "bq"])]
+    for asked in (queue, queue[1:]):
+        folder = tmp_path / str(len(asked))
+        data_dir = write_folder(folder, hits_current=hits, report_requests=asked)
+        expected = [(row["request_id"], "shop", 1) for row in asked]
+        assert_same_rows(request_batch_reports(spark, data_dir, output).collect(), expected)
+
+
 def test_new_audience_lists_replace_those_of_all_projects(spark, tmp_path):
     for project in (1, 2):
         hits = [hit("a", OCTOBER + 25 * DAY, projectid=project)]

@@ -42,17 +42,19 @@ class MonthClose:
         self._unmatched = shared.join(exported, [MOMENT], "anti").drop(MOMENT)
         self._compared = checkpointed(_surplus(shared.join(hashed, [MOMENT], "semi").drop(MOMENT)))
 
-    def archive_rows(self) -> DataFrame:
-        """The rows of the new archive, gathered by project and month into even partitions."""
+    def hits(self) -> DataFrame:
+        """The hits of the new archive."""
         return (
             self._rows.where("is_archived")
             .unionByName(self._unmatched)
             .unionByName(repeat_rows(self._compared.drop("copies"), "surplus"))
             .drop("is_archived")
-            .withColumn("month", archive_month())
-            .hint("rebalance", *ARCHIVE_LAYOUT)
         )
 
+    def archive_rows(self) -> DataFrame:
+        """Those hits with their ``month``, gathered by project and month into even partitions."""
+        return self.hits().withColumn("month", archive_month()).hint("rebalance", *ARCHIVE_LAYOUT)
+
     def balance(self, archive: DataFrame) -> DataFrame:
         """Per project and month: the rows of both inputs, of their overlap and of ``archive``."""
         layout, archived = ("projectid", archive_month().alias("month")), F.col("is_archived")

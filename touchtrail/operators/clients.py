@@ -44,26 +44,26 @@ def site_sessions(hits: DataFrame, idle_ms: int = 30 * MINUTE_MS) -> DataFrame:
     """Group usable site hits into visits that end after more than ``idle_ms`` without a hit.
 
     No visit can end inside a cell of time that is ``idle_ms`` wide. Hits are therefore summed per
-    cell and channel first, which bounds a client's window however many hits it has.
+    cell first, which bounds a client's window however many hits and channels it has.
     """
     cells = (
         hits.where(is_site_hit())
-        .groupBy(*CLIENT, time_cell(idle_ms), "channel")
+        .groupBy(*CLIENT, time_cell(idle_ms))
         .agg(
             F.min("hittimestamp").alias("start_ms"),
             F.max("hittimestamp").alias("end_ms"),
+            F.min(F.struct("hittimestamp", "channel"))["channel"].alias("channel"),
             F.count("*").alias("hits"),
             F.count_if("is_conversion").alias("conversions"),
         )
     )
-    timeline = Window.partitionBy(*CLIENT).orderBy("start_ms", "channel")
-    earlier, so_far = (timeline.rowsBetween(Window.unboundedPreceding, end) for end in (-1, 0))
-    pause_ms = F.col("start_ms") - F.max("end_ms").over(earlier)
+    timeline = Window.partitionBy(*CLIENT).orderBy("start_ms")
+    pause_ms = F.col("start_ms") - F.lag("end_ms").over(timeline)
     entry = F.when(F.col("starts"), F.col("channel"))
     return (
         cells.withColumn("starts", F.coalesce(pause_ms > idle_ms, F.lit(True)))
-        .withColumn("session_no", F.count(entry).over(so_far))
-        .withColumn("entry_channel", F.last(entry, ignorenulls=True).over(so_far))
+        .withColumn("session_no", F.count(entry).over(timeline))
+        .withColumn("entry_channel", F.last(entry, ignorenulls=True).over(timeline))
         .groupBy(*CLIENT, "session_no", "entry_channel")
         .agg(
             F.min("start_ms").alias("start_ms"),

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from touchtrail.functions.text import trim_blanks
 from touchtrail.functions.times import month_of, week_of
+from touchtrail.operators.skew import lookup_join
 from touchtrail.study import Study
 
+_ROUNDING = 1e-9
+
 
 def study_spend(costs: DataFrame, study: Study) -> DataFrame:
     """The study's billing lines as last restated, with channels trimmed like those of hits."""
@@ -29,31 +32,59 @@ def cost_per_conversion(spend: DataFrame, daily_credit: DataFrame) -> DataFrame:
     return months.withColumn("cents_per_conversion", F.try_divide("cost_cents", "credit"))
 
 
+def channel_returns(spend: DataFrame, daily_credit: DataFrame, values: DataFrame) -> DataFrame:
+    """Monthly credit, spend and revenue, given each project's ``value_cents`` of a conversion."""
+    months = _ledger(spend, daily_credit, month_of).withColumnRenamed("period", "month")
+    revenue, cost = F.col("credit") * F.col("value_cents"), F.col("cost_cents")
+    return lookup_join(months, values, ["projectid"], "left").select(
+        "projectid",
+        "month",
+        "channel",
+        "credit",
+        cost,
+        revenue.alias("revenue_cents"),
+        F.when(cost > 0, revenue / cost).alias("return_on_spend"),
+    )
+
+
 def spend_response(
-    spend: DataFrame, daily_credit: DataFrame, min_weeks: int = 4, min_elasticity: float = 0.05
+    spend: DataFrame,
+    daily_credit: DataFrame,
+    study: Study,
+    min_weeks: int = 4,
+    min_elasticity: float = 0.05,
 ) -> DataFrame:
-    """Per channel, a power law through its weeks with both spend and credit.
+    """Per channel with any bill or credit, all of both, and how its credit followed its spend.
 
-    ``elasticity`` is the percent of credit that came with one percent more spend. From it follows
-    ``marginal_cents``, the cost of one more conversion, which is null where credit barely responds.
+    A straight line is fitted through the credit and spend per day of every week of the study, those
+    with neither included, and a week weighs as many days as the study holds of it. ``elasticity``
+    is the percent of credit that came with one percent more spend. It is null without credit or net
+    spend, if the spend never varied, or with under ``min_weeks`` ``weeks`` of spend.
+    ``marginal_cents``, the cost of one more conversion, is null too where credit barely responds.
     This describes how the two moved together; it does not prove that spend was the cause.
     """
     cost, credit, elasticity = F.col("cost_cents"), F.col("credit"), F.col("elasticity")
+    end = F.least(F.date_add("period", 7), F.lit(study.finish))
+    days = F.datediff(end, F.greatest("period", F.lit(study.lookback_start)))
+    mean_cost = cost / (study.finish - study.lookback_start).days
+    variation = F.col("cost_by_cost") - mean_cost * cost
+    slope = (F.col("cost_by_credit") - mean_cost * credit) / variation
+    varies = variation > _ROUNDING * F.col("cost_by_cost")
+    is_estimable = (F.col("weeks") >= min_weeks) & (cost > 0) & (credit > 0) & varies
     marginal_cents = F.when(elasticity >= min_elasticity, cost / credit / elasticity)
     return (
         _ledger(spend, daily_credit, week_of)
-        .where((cost > 0) & (credit > 0))
         .groupBy("projectid", "channel")
         .agg(
-            F.count("*").alias("weeks"),
+            F.count_if(cost != 0).alias("weeks"),
             F.sum(cost).alias("cost_cents"),
             F.sum(credit).alias("credit"),
-            F.regr_slope(F.log(credit), F.log(cost)).alias("elasticity"),
-            (F.min(cost) < F.max(cost)).alias("spend_varies"),
+            F.sum(cost / days * cost).alias("cost_by_cost"),
+            F.sum(cost / days * credit).alias("cost_by_credit"),
         )
-        .where((F.col("weeks") >= min_weeks) & F.col("spend_varies"))
+        .withColumn("elasticity", F.when(is_estimable, slope * cost / credit))
         .withColumn("marginal_cents", marginal_cents)
-        .drop("spend_varies")
+        .drop("cost_by_cost", "cost_by_credit")
     )
 
 

@@ -1,15 +1,17 @@
 """The raw feed of hits: typing its text lines and merging them into a hit table."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchtrail.functions.goals import goal_or_plain, reaches
 from touchtrail.functions.text import parse_integer
-from touchtrail.functions.times import DAY_MS
+from touchtrail.functions.times import DAY_MS, in_span, midnight_ms
 from touchtrail.operators.skew import Lookup, lookup_join
 from touchtrail.operators.touches import MOMENT, moment_hash
 from touchtrail.sources.hits import HIT_COLUMNS, HIT_SCHEMA, NUMBER_COLUMNS
-from touchtrail.study import Study
 from touchtrail.workspace import checkpointed
 
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
@@ -20,6 +22,7 @@ MERGED_SCHEMA = f"{HIT_SCHEMA}, outcome string, received_at timestamp, line_id b
 _REQUIRED = ("projectid", "clientid", "hittimestamp", "src")
 _IDENTITY = (*_REQUIRED, "goal_key")
 _LINE_AGE = ("received_at", "line_id")
+_EARLIEST_REAL_MS = midnight_ms(date(2000, 1, 1))
 
 
 def type_lines(lines: DataFrame) -> DataFrame:
@@ -57,24 +60,26 @@ def mergeable_lines(typed: DataFrame) -> DataFrame:
     return typed.where(rejection_reason().isNull()).select(*HIT_COLUMNS, *_LINE_AGE)
 
 
-def lateness(lines: DataFrame, study: Study) -> DataFrame:
-    """Mergeable lines by the whole days they came late, and the share that had arrived by then.
+def lateness(typed: DataFrame, goals: Sequence[int]) -> DataFrame:
+    """All distinct lines by the whole days they came late, and the share that had arrived by then.
 
-    Lines dated before the study's lookback are left out, as no report waits for them.
+    ``days_late`` is null where the hit's time is unusable: missing, malformed, before the year
+    2000, as zeros and times in seconds are, or a day or more after the line arrived. The shares are
+    those among the other lines.
     """
-    received_ms = F.unix_millis("received_at")
-    delay_ms = received_ms - F.least("hittimestamp", received_ms)
-    days_late = F.floor(delay_ms / DAY_MS).alias("days_late")
+    time, received_ms = F.col("hittimestamp"), F.unix_millis("received_at")
+    is_usable = in_span(_EARLIEST_REAL_MS, received_ms + DAY_MS)
+    days_late = F.when(is_usable, F.floor((received_ms - F.least(time, received_ms)) / DAY_MS))
     counts = (
-        lines.where(F.col("hittimestamp") >= study.lookback_ms)
-        .select("line_id", "projectid", "src", days_late, "goal")
+        typed.select("line_id", "projectid", "src", days_late.alias("days_late"), "goal")
         .distinct()
         .groupBy("projectid", "src", "days_late")
-        .agg(F.count("*").alias("lines"), F.count_if(reaches(study.goals)).alias("conversions"))
+        .agg(F.count("*").alias("lines"), F.count_if(reaches(goals)).alias("conversions"))
     )
     platform = Window.partitionBy("projectid", "src")
-    arrived = F.sum("lines").over(platform.orderBy("days_late"))
-    return counts.withColumn("arrived_share", arrived / F.sum("lines").over(platform))
+    dated = F.sum(F.when(F.isnotnull("days_late"), F.col("lines")))
+    arrived = dated.over(platform.orderBy("days_late"))
+    return counts.withColumn("arrived_share", arrived / dated.over(platform))
 
 
 def as_merged_table(hits: DataFrame) -> DataFrame:

@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchtrail.functions.paths import in_step_order
-from touchtrail.operators.journeys import JOURNEY, journey_length
+from touchtrail.operators.journeys import JOURNEY
 from touchtrail.operators.skew import Lookup, lookup_join
-from touchtrail.settings import PART_ROWS
-from touchtrail.workspace import Measured, checkpointed, measured, tabled
+from touchtrail.workspace import checkpointed, tabled
 
 LONGEST_SUBPATH = 4
 
@@ -27,7 +26,8 @@ def common_subpaths(steps: DataFrame, min_journeys: int = 5, one_in: int = 100)
 
     A pattern needs ``min_journeys`` journeys and at least ``one_in`` so many of its project's.
     """
-    sequences = _bounded_sequences(steps.where("converted"))
+    decisive = _decisive_steps(steps.where("converted"))
+    sequences = _distinct_sequences(decisive, in_step_order("channel"))
     patterns = _grow_patterns(sequences, min_journeys, one_in, LONGEST_SUBPATH)
     return patterns.where(F.size("channels") > 1).select(
         "projectid",
@@ -39,7 +39,7 @@ def common_subpaths(steps: DataFrame, min_journeys: int = 5, one_in: int = 100)
 
 def common_channel_sets(steps: DataFrame, min_journeys: int = 10, one_in: int = 200) -> DataFrame:
     """Sets of any size that many journeys contain, and their ``lift`` in conversion rate."""
-    sequences = _distinct_sequences(steps, F.sort_array(F.collect_set("channel"))).rows
+    sequences = _distinct_sequences(steps, F.sort_array(F.collect_set("channel")))
     rate = F.col("conversions") / F.col("journeys")
     average_rate = F.col("all_conversions") / F.col("all_journeys")
     return _grow_patterns(sequences, min_journeys, one_in).select(
@@ -47,25 +47,14 @@ def common_channel_sets(steps: DataFrame, min_journeys: int = 10, one_in: int =
     )
 
 
-def _distinct_sequences(steps: DataFrame, channels: Column) -> Measured:
+def _distinct_sequences(steps: DataFrame, channels: Column) -> DataFrame:
     """One row per distinct list of channels, weighted by the journeys that have it."""
-    sequences = (
+    return checkpointed(
         steps.groupBy(*JOURNEY)
         .agg(channels.alias("channels"), F.max("is_conversion").alias("converted"))
         .groupBy("projectid", "channels")
         .agg(F.count("*").alias("journeys"), F.count_if("converted").alias("conversions"))
     )
-    return measured(sequences, empty=F.count_if(F.size("channels") == 0))
-
-
-def _bounded_sequences(steps: DataFrame) -> DataFrame:
-    """The journeys' channel lists; a journey too long for a row is first reduced, without loss."""
-    fits = journey_length() <= PART_ROWS.of(steps.sparkSession)
-    whole = _distinct_sequences(steps, in_step_order("channel", keep=fits))
-    if not whole.totals["empty"]:
-        return whole.rows
-    reduced = _distinct_sequences(_decisive_steps(steps.where(~fits)), in_step_order("channel"))
-    return whole.rows.where(F.size("channels") > 0).unionByName(reduced.rows)
 
 
 def _decisive_steps(steps: DataFrame) -> DataFrame:

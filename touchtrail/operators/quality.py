@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchtrail.functions.channels import channel_or_null, has_channel
@@ -24,7 +24,10 @@ _BLOCK_MS = 10 * MINUTE_MS
 
 
 def fault_profile(hits: DataFrame, study: Study) -> DataFrame:
-    """Count faults per ``source_table``, project and platform. A row may have several."""
+    """Count faults per ``source_table``, project and platform. A row may have several.
+
+    The hits are read once, and to find repeats only a digest of each is shuffled.
+    """
     counted = {
         "hits": F.lit(True),
         "no_client": F.isnull("clientid"),
@@ -33,23 +36,11 @@ def fault_profile(hits: DataFrame, study: Study) -> DataFrame:
         "no_channel": ~has_channel(),
         "has_separator": channel_or_null().contains(STEP_SEPARATOR),
     }
-    group = ("source_table", "projectid", "src")
-    repeats = F.when(F.col("may_repeat"), F.col("hits") - 1).otherwise(0)
-    return (
-        _mark_possible_repeats(hits)
-        .groupBy(*group, "may_repeat", F.when(F.col("may_repeat"), F.struct(*HIT_COLUMNS)))
-        .agg(
-            *(F.count_if(found).alias(name) for name, found in counted.items()),
-            F.min("hittimestamp").alias("first_ms"),
-            F.max("hittimestamp").alias("last_ms"),
-        )
-        .groupBy(*group)
-        .agg(
-            *(F.sum(name).alias(name) for name in counted),
-            F.sum(repeats).alias("repeats"),
-            F.min("first_ms").alias("first_ms"),
-            F.max("last_ms").alias("last_ms"),
-        )
+    return hits.groupBy("source_table", "projectid", "src").agg(
+        *(F.count_if(found).alias(name) for name, found in counted.items()),
+        (F.count("*") - F.count_distinct(*_hit_digest())).alias("repeats"),
+        F.min("hittimestamp").alias("first_ms"),
+        F.max("hittimestamp").alias("last_ms"),
     )
 
 
@@ -108,23 +99,33 @@ def rule_waterfall(hits: DataFrame, scope: ReportScope) -> DataFrame:
     return per_client.agg(F.array(*totals).alias("stages")).select(F.inline("stages"))
 
 
-def double_reports(hits: DataFrame, echo_ms: int = 5_000) -> DataFrame:
-    """Per project and day, how many conversions among usable hits are repeats or echoes.
+def conversion_reports(hits: DataFrame, echo_ms: int = 5_000) -> DataFrame:
+    """The conversions among usable hits, one *report* per client, time and platform.
 
-    A repeat is a further row of the same client, time and platform. An echo is a report that
-    follows one from another platform within ``echo_ms``.
+    It has the ``count`` of its rows and their smallest ``channel``. ``is_echo`` tells that it
+    follows a report from another platform within ``echo_ms``.
     """
-    reports = hits.where("is_conversion").groupBy(*CLIENT, "hittimestamp", "src").count()
+    reports = (
+        hits.where("is_conversion")
+        .groupBy(*CLIENT, "hittimestamp", "src", "is_conversion")
+        .agg(F.count("*").alias("count"), F.min("channel").alias("channel"))
+    )
     timeline = Window.partitionBy(*CLIENT, "block").orderBy("hittimestamp", "src")
     switched = F.lag("src").over(timeline) != F.col("src")
     other_platform_ms = F.max("switched_from_ms").over(timeline)
-    marked = (
+    is_echo = F.col("hittimestamp") - other_platform_ms <= echo_ms
+    return (
         in_overlapping_blocks(reports, max(_BLOCK_MS, echo_ms), echo_ms)
         .withColumn("switched_from_ms", F.when(switched, F.lag("hittimestamp").over(timeline)))
-        .withColumn("is_echo", F.col("hittimestamp") - other_platform_ms <= echo_ms)
+        .withColumn("is_echo", is_echo.eqNullSafe(True))
         .where("is_own")
     )
-    return marked.groupBy("projectid", utc_day().alias("day")).agg(
+
+
+def double_reports(hits: DataFrame) -> DataFrame:
+    """Per project and day, how many conversions are further rows of a report, or echoes."""
+    daily = conversion_reports(hits).groupBy("projectid", utc_day().alias("day"))
+    return daily.agg(
         F.sum("count").alias("conversions"),
         F.sum(F.col("count") - 1).alias("repeats"),
         F.count_if("is_echo").alias("echoes"),
@@ -164,19 +165,10 @@ def heavy_clients(hits: DataFrame) -> DataFrame:
     )
 
 
-def _mark_possible_repeats(hits: DataFrame) -> DataFrame:
-    """Add ``may_repeat``, true for the rows that have to be compared in full.
-
-    Those are the few that agree with another in a hash of table, client, time and goal, or all rows
-    if such hashes are too many to broadcast.
-    """
-    digest = F.xxhash64("source_table", "clientid", "hittimestamp", "goal")
-    hashed = hits.withColumn("digest", digest)
-    counts = hashed.groupBy("digest").agg((F.count("*") > 1).alias("may_repeat"))
-    repeated = Lookup(counts.where("may_repeat"))
-    if repeated.is_broadcast:
-        return repeated.join(hashed, ["digest"], "left")
-    return hits.withColumn("may_repeat", F.lit(True))
+def _hit_digest() -> list[Column]:
+    """128 bits of the hit columns. The hash passes over nulls, so it is told which they are."""
+    nulls = F.expr(" + ".join(f"if({c} IS NULL, {1 << n}, 0)" for n, c in enumerate(HIT_COLUMNS)))
+    return [F.xxhash64(F.lit(half), nulls, *HIT_COLUMNS) for half in range(2)]
 
 
 def _usual_volumes(volumes: DataFrame, percentile: int) -> DataFrame:

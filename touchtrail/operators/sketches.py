@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchtrail.functions.paths import path_text
+from touchtrail.functions.paths import path_text, split_steps
 from touchtrail.functions.times import utc_day
-from touchtrail.operators.journeys import JOURNEY
-from touchtrail.settings import PART_ROWS
-from touchtrail.workspace import Measured, checkpointed, measured
+from touchtrail.operators.journeys import CLIENT, JOURNEY, TOUCH_ORDER, cut_journeys
+from touchtrail.operators.skew import Lookup
+from touchtrail.workspace import checkpointed, measured
 
 # 2^13 registers or retained hashes give a standard error of about 1.1%.
 _SKETCH_BITS = 13
@@ -73,32 +73,48 @@ def lag_quantiles(steps: DataFrame) -> DataFrame:
     )
 
 
-def heavy_paths(steps: DataFrame, one_in: int = 1_000) -> DataFrame:
-    """The paths of more than ``one_in`` so many of all journeys. The counts come out exact.
+def heavy_paths(touches: DataFrame, one_in: int = 1_000) -> DataFrame:
+    """The paths of more than ``one_in`` so many of all journeys.
 
-    A crawler's endless journey is not spelled out, unless so many journeys are that long that one
-    of their paths could be heavy.
+    Journeys are counted by hash, which gathers none of them. Only the hashes that may belong to a
+    heavy path are then spelled out, each from the touches of one client who took that path.
     """
-    counts = _count_paths(steps, longest=PART_ROWS.of(steps.sparkSession))
-    total = counts.totals["journeys"]
-    if counts.totals["unspelled"] * one_in > total:
-        counts = _count_paths(steps)
-    heavy = counts.rows.where(F.col("journeys") * one_in > total)
-    return heavy.withColumn("total_journeys", F.lit(total).cast("bigint"))
-
-
-def _count_paths(steps: DataFrame, longest: int | None = None) -> Measured:
-    """Journeys per path. Those with more than ``longest`` touches are unspelled: a null path."""
-    if longest is None:
-        path = path_text()
-    else:
-        path = F.when(F.count("*") <= longest, path_text(keep=F.col("step") <= longest))
-    journeys = steps.groupBy(*JOURNEY).agg(path.alias("user_path"))
-    return measured(
-        journeys.groupBy("user_path").agg(F.count("*").alias("journeys")),
+    hashed = cut_journeys(touches).groupBy(*JOURNEY).agg(_sequence_hash(), _pieces_hash())
+    witness = F.min(F.xxhash64(*CLIENT)).alias("witness")
+    sequences = measured(
+        hashed.groupBy("pieces", "sequence").agg(F.count("*").alias("journeys"), witness),
         journeys=F.zeroifnull(F.sum("journeys")),
-        unspelled=F.zeroifnull(F.sum(F.when(F.isnull("user_path"), F.col("journeys")))),
     )
+    total, journeys = sequences.totals["journeys"], F.sum("journeys").alias("journeys")
+    is_heavy = F.col("journeys") * one_in > total
+    heavy_pieces = sequences.rows.groupBy("pieces").agg(journeys).where(is_heavy)
+    candidates = Lookup(sequences.rows.join(F.broadcast(heavy_pieces), "pieces", "semi"))
+
+    named = touches.withColumn("witness", F.xxhash64(*CLIENT))
+    witnessed = candidates.join(named, ["witness"], "semi").select(*CLIENT, *TOUCH_ORDER)
+    spelled = (
+        cut_journeys(checkpointed(witnessed))
+        .groupBy(*JOURNEY)
+        .agg(_sequence_hash(), path_text().alias("user_path"))
+    )
+    return (
+        candidates.join(spelled.select("sequence", "user_path").distinct(), ["sequence"])
+        .groupBy("user_path")
+        .agg(journeys)
+        .where(is_heavy)
+        .withColumn("total_journeys", F.lit(total).cast("bigint"))
+    )
+
+
+def _sequence_hash() -> Column:
+    """Aggregate: tells a journey's channels and their order from any other."""
+    return F.bit_xor(F.xxhash64("step", "channel")).alias("sequence")
+
+
+def _pieces_hash() -> Column:
+    """Aggregate: equal for all journeys with one text, also if a channel holds the separator."""
+    pieces = F.aggregate(split_steps("channel"), F.expr("0L"), lambda n, piece: n + F.crc32(piece))
+    return F.sum(pieces.cast("decimal(20)")).alias("pieces")
 
 
 def _client_hash() -> Column:

@@ -79,7 +79,7 @@ def channel_spend_response(
 ) -> DataFrame:
     """Estimate what one more conversion costs on each channel, to see where budget should move."""
     spend = costs.study_spend(read_table(spark, data_dir, AD_COSTS), study)
-    return costs.spend_response(spend, linear_attribution(spark, data_dir, study))
+    return costs.spend_response(spend, linear_attribution(spark, data_dir, study), study)
 
 
 def product_halo_attribution(

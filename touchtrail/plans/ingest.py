@@ -10,12 +10,11 @@ from touchtrail.operators.deliveries import (
     lateness,
     malformed_reason,
     merge_lines,
-    mergeable_lines,
     quarantined_lines,
-    rejection_reason,
     type_lines,
 )
 from touchtrail.operators.touches import hits_without_channel, label_hits
+from touchtrail.plans.inputs import accept_lines
 from touchtrail.sources.folders import refuse_output_over_input
 from touchtrail.sources.hits import HIT_COLUMNS, read_hit_files
 from touchtrail.sources.tables import (
@@ -71,15 +70,15 @@ def delivery_typed_load(spark: SparkSession, data_dir: str, output: str | None =
 def delivery_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge late and corrected deliveries into a copy of the current hits; the latest line wins.
 
-    The copy is a versioned table in ``hits``. The first run makes it; every run adds a version.
+    The copy is a versioned table in ``hits``. Every run adds a version: the current hits as they
+    are now, merged with the new lines and with those that earlier runs took in.
     """
     output = output or fresh_folder(spark, "merged-hits")
     table = VersionedTable(spark, f"{output}/hits", MERGED_SCHEMA)
-    if table.latest_version() is None:
-        table.replace(as_merged_table(read_table(spark, data_dir, CURRENT)), version=0)
-    typed = checkpointed(type_lines(read_table(spark, data_dir, DELIVERIES)))
-    write_table(quarantined_lines(typed, rejection_reason()).distinct(), f"{output}/quarantine")
-    table.replace(merge_lines(table.read(), mergeable_lines(typed)), table.latest_version() + 1)
+    lines = accept_lines(spark, data_dir, f"{output}/quarantine")
+    earlier = table.read().where(F.isnotnull("line_id")).select(*lines.columns)
+    current = as_merged_table(read_table(spark, data_dir, CURRENT))
+    table.replace(merge_lines(current, lines.union(earlier)), (table.latest_version() or 0) + 1)
     return table.read().select(*HIT_COLUMNS, "outcome")
 
 
@@ -87,8 +86,7 @@ def delivery_lateness(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Show how many days late each platform's hits arrive, to decide when a report is final."""
-    lines = read_table(spark, data_dir, DELIVERIES)
-    return lateness(mergeable_lines(type_lines(lines)), study)
+    return lateness(type_lines(read_table(spark, data_dir, DELIVERIES)), study.goals)
 
 
 def month_close_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -2,10 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchtrail.operators.archive import MonthClose
+from touchtrail.operators.deliveries import (
+    mergeable_lines,
+    quarantined_lines,
+    rejection_reason,
+    type_lines,
+)
 from touchtrail.operators.journeys import cut_journeys, journey_number
 from touchtrail.operators.touches import study_touches, usable_hits
-from touchtrail.sources.tables import read_all_hits
+from touchtrail.sources.tables import (
+    CURRENT,
+    DELIVERIES,
+    HISTORY,
+    read_all_hits,
+    read_table,
+    write_table,
+)
 from touchtrail.study import Study
+from touchtrail.workspace import checkpointed
 
 
 def read_usable_hits(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
@@ -26,3 +41,16 @@ def read_steps(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
 def read_numbered_steps(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
     """The steps with ``journey_no`` too, which takes a further look at heavy clients' touches."""
     return cut_journeys(read_touches(spark, data_dir, study), journey_no=journey_number())
+
+
+def accept_lines(spark: SparkSession, data_dir: str, quarantine: str) -> DataFrame:
+    """The delivered lines that can be merged. The others go to ``quarantine``, with the reason."""
+    typed = checkpointed(type_lines(read_table(spark, data_dir, DELIVERIES)))
+    write_table(quarantined_lines(typed, rejection_reason()).distinct(), quarantine)
+    return mergeable_lines(typed)
+
+
+def read_hits_once(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
+    """The hits of the study's span, without doubling those that both exports hold."""
+    exports = (read_table(spark, data_dir, table) for table in (HISTORY, CURRENT))
+    return MonthClose(*(export.where(study.in_period()) for export in exports)).hits()

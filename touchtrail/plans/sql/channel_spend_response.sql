@@ -1,14 +1,23 @@
-WITH spend AS (
-    SELECT projectid, channel, date_trunc('week', cost_date) AS week, sum(amount_cents) AS cents
-    FROM kept_costs GROUP BY ALL
+WITH entries AS (
+    SELECT projectid, channel, cost_date AS day, amount_cents FROM kept_costs
+    UNION ALL BY NAME SELECT projectid, channel, day, credit AS earned FROM linear_credit
 ),
-earned AS (
-    SELECT projectid, channel, date_trunc('week', day) AS week, fsum(credit) AS conversions
-    FROM linear_credit GROUP BY ALL
+days AS (
+    SELECT channels.*, date_trunc('week', calendar.day) AS week,
+        coalesce(sum(amount_cents), 0) AS cents, coalesce(fsum(earned), 0) AS conversions
+    FROM (SELECT DISTINCT projectid, channel FROM entries) channels
+    CROSS JOIN range(DATE '2019-07-01', DATE '2019-11-01', INTERVAL 1 DAY) calendar (day)
+    LEFT JOIN entries ON entries.projectid = channels.projectid AND entries.day = calendar.day
+        AND entries.channel IS NOT DISTINCT FROM channels.channel
+    GROUP BY 1, 2, calendar.day
+),
+evened AS (
+    SELECT *, avg(cents) OVER same_week AS x, avg(conversions) OVER same_week AS y
+    FROM days WINDOW same_week AS (PARTITION BY projectid, channel, week)
 )
-SELECT projectid, channel, count(*) AS weeks, sum(cents)::BIGINT AS cost_cents,
-    fsum(conversions) AS credit, regr_slope(ln(conversions), ln(cents)) AS elasticity,
+SELECT projectid, channel, count(DISTINCT week) FILTER (x <> 0) AS weeks,
+    sum(cents)::BIGINT AS cost_cents, fsum(conversions) AS credit,
+    CASE WHEN weeks >= 4 AND cost_cents > 0 AND credit > 0 AND min(x) < max(x)
+        THEN regr_slope(y, x) * cost_cents / credit END AS elasticity,
     CASE WHEN elasticity >= 0.05 THEN cost_cents / credit / elasticity END AS marginal_cents
-FROM spend JOIN earned USING (projectid, channel, week)
-WHERE cents > 0
-GROUP BY projectid, channel HAVING weeks >= 4 AND min(cents) < max(cents)
+FROM evened GROUP BY projectid, channel

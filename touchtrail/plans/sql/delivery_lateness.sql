@@ -1,9 +1,15 @@
-SELECT projectid, src,
-    greatest(epoch_us(received_at) // 1000 - hittimestamp, 0) // 86400000 AS days_late,
-    count(*) AS lines, count(*) FILTER (goal = 5) AS conversions,
-    sum(lines) OVER (PARTITION BY projectid, src ORDER BY days_late)
-        / sum(lines) OVER (PARTITION BY projectid, src) AS arrived_share
-FROM typed_lines
-WHERE malformed IS NULL AND projectid IS NOT NULL AND clientid IS NOT NULL AND src IS NOT NULL
-    AND hittimestamp >= 1561939200000
-GROUP BY 1, 2, 3
+WITH counts AS (
+    SELECT projectid, src,
+        CASE WHEN hittimestamp >= 946684800000
+                AND hittimestamp < epoch_us(received_at) // 1000 + 86400000
+            THEN greatest(epoch_us(received_at) // 1000 - hittimestamp, 0) // 86400000
+        END AS days_late,
+        count(*) AS lines, count(*) FILTER (goal = 5) AS conversions
+    FROM typed_lines GROUP BY 1, 2, 3
+)
+SELECT *,
+    CASE WHEN days_late IS NOT NULL
+        THEN sum(lines) OVER (platform ORDER BY days_late) / sum(lines) OVER platform
+    END AS arrived_share
+FROM counts
+WINDOW platform AS (PARTITION BY projectid, src, days_late IS NULL)

@@ -1,4 +1,12 @@
-WITH seen AS (SELECT projectid, src, day, count(*) AS hits FROM usable GROUP BY ALL),
+WITH alike AS (
+    SELECT projectid, src, day, greatest(
+        count(*) FILTER (source_table = 'hits_history'),
+        count(*) FILTER (source_table = 'hits_current')) AS copies
+    FROM usable
+    GROUP BY projectid, clientid, hittimestamp, ga_sourcemedium, utm_source, utm_medium,
+        adr_typenum, adr_profile, ga_location, goal, src, day
+),
+seen AS (SELECT projectid, src, day, sum(copies)::BIGINT AS hits FROM alike GROUP BY ALL),
 calendar AS (
     SELECT projectid, src, unnest(range(min(day), DATE '2019-11-01', INTERVAL 1 DAY))::DATE AS day
     FROM seen GROUP BY projectid, src

@@ -1,5 +1,6 @@
 """Keeping stored path reports complete and current."""
 
+import hashlib
 import logging
 from collections.abc import Sequence
 
@@ -18,9 +19,16 @@ from touchtrail.operators.journeys import converted_journeys, cut_journeys
 from touchtrail.operators.paths import monthly_paths
 from touchtrail.operators.touches import study_touches
 from touchtrail.plans.inputs import read_steps
-from touchtrail.sources.folders import finished_folders
+from touchtrail.sources.folders import files_signature, finished_folders
 from touchtrail.sources.hits import HIT_COLUMNS
-from touchtrail.sources.tables import CURRENT, DELIVERIES, HISTORY, read_table, write_table
+from touchtrail.sources.tables import (
+    CURRENT,
+    DELIVERIES,
+    HISTORY,
+    hit_paths,
+    read_table,
+    write_table,
+)
 from touchtrail.sources.versioned import DELETED, VersionedTable
 from touchtrail.study import DEFAULT_STUDY, Study
 from touchtrail.workspace import checkpointed, fresh_folder
@@ -33,6 +41,8 @@ MONTHLY_SCHEMA = (
 )
 PATH = ("projectid", "user_path")
 
+_COUNT_SCHEMA = "projectid bigint, user_path string, conversions bigint"
+
 
 def monthly_report_backfill(
     spark: SparkSession,
@@ -65,8 +75,7 @@ def monthly_report_backfill(
 
 def path_count_table(spark: SparkSession, folder: str) -> VersionedTable:
     """The stored number of converted journeys per project and path."""
-    schema = "projectid bigint, user_path string, conversions bigint"
-    return VersionedTable(spark, folder, schema, PATH)
+    return VersionedTable(spark, folder, _COUNT_SCHEMA, PATH)
 
 
 def late_hit_report_refresh(
@@ -74,15 +83,17 @@ def late_hit_report_refresh(
 ) -> DataFrame:
     """Bring stored path counts up to date with the deliveries, and list the counts they changed.
 
-    The first run stores the counts of the two exports as version 0. After that only the journeys
-    that a delivery touches are cut again, and only counts that differ are written.
+    The counts of the two exports are stored under a signature of their files, and are worked out
+    anew only when that changes. Beyond them, only the journeys that a delivery touches are cut
+    again, and only counts that differ are written.
     """
-    table = path_count_table(spark, output or fresh_folder(spark, "path-counts"))
+    output = output or fresh_folder(spark, "path-counts")
+    table = path_count_table(spark, output)
+    exported = _exported_counts(spark, data_dir, output, study)
     if table.latest_version() is None:
-        journeys = converted_journeys(read_steps(spark, data_dir, study))
-        table.replace(journeys.groupBy(*PATH).agg(F.count("*").alias("conversions")), version=0)
+        table.replace(exported, version=0)
 
-    exported = table.read(as_of=0).withColumnRenamed("conversions", "count_before")
+    exported = exported.withColumnRenamed("conversions", "count_before")
     stored = table.read().withColumnRenamed("conversions", "count_stored")
     before, after = F.col("count_before"), F.col("count_after")
     is_outdated = after != F.col("count_stored")
@@ -104,6 +115,17 @@ def late_hit_report_refresh(
     return counts.where(after != before).drop("count_stored")
 
 
+def _exported_counts(spark: SparkSession, data_dir: str, output: str, study: Study) -> DataFrame:
+    """The path counts before any delivery, for exactly these files and this study."""
+    origin = repr((files_signature(spark, hit_paths(data_dir)), study))
+    name = f"exported-{hashlib.sha256(origin.encode()).hexdigest()[:16]}"
+    if name in finished_folders(spark, output):
+        return spark.read.schema(_COUNT_SCHEMA).parquet(f"{output}/{name}")
+    journeys = converted_journeys(read_steps(spark, data_dir, study))
+    counts = journeys.groupBy(*PATH).agg(F.count("*").alias("conversions"))
+    return write_table(counts, f"{output}/{name}")
+
+
 def _delivery_effects(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
     """The paths of the converted journeys that deliveries touch, signed as they were and are."""
     lines = mergeable_lines(checkpointed(type_lines(read_table(spark, data_dir, DELIVERIES))))
