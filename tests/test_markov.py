@@ -10,7 +10,7 @@ from tests import brute_force
 from tests.comparing import assert_same_rows
 from tests.made_up import OCTOBER, hit, write_folder
 from touchtrail.models import markov
-from touchtrail.models.absorbing import TILE_STATES
+from touchtrail.models.absorbing import BLOCK_CHANNELS, removal_losses, walk_outlook
 from touchtrail.plans.attribution import channel_conversion_outlook, markov_removal_attribution
 from touchtrail.plans.inputs import read_steps, read_touches
 from touchtrail.study import DEFAULT_STUDY
@@ -60,16 +60,16 @@ def expected_credit(data_dir, model):
                 yield project, channel, effect, total * effect / sum(effects.values())
 
 
-@pytest.mark.parametrize("tile_states", [TILE_STATES, 15])
-def test_first_order_removal(spark, odd_dir, tile_states):
-    credit = markov.first_order_credit(read_steps(spark, odd_dir, DEFAULT_STUDY), tile_states)
+@pytest.mark.parametrize("block_channels", [BLOCK_CHANNELS, 5])
+def test_first_order_removal(spark, odd_dir, block_channels):
+    credit = markov.first_order_credit(read_steps(spark, odd_dir, DEFAULT_STUDY), block_channels)
     assert_same_rows(credit.collect(), expected_credit(odd_dir, first_order))
 
 
-@pytest.mark.parametrize("tile_states", [TILE_STATES, 60])
-def test_second_order_removal(spark, odd_dir, tile_states):
+@pytest.mark.parametrize("block_channels", [BLOCK_CHANNELS, 3])
+def test_second_order_removal(spark, odd_dir, block_channels):
     touches = read_touches(spark, odd_dir, DEFAULT_STUDY)
-    credit = markov.second_order_credit(touches, tile_states=tile_states)
+    credit = markov.second_order_credit(touches, block_channels=block_channels)
     assert_same_rows(credit.collect(), expected_credit(odd_dir, second_order))
 
 
@@ -94,3 +94,25 @@ def test_dead_ends_get_exactly_zero(spark, tmp_path):
     outlook = channel_conversion_outlook(spark, data_dir).collect()
     assert {row.channel for row in outlook if row.conversion_chance == 0} == set("xyz")
     assert {row.channel for row in outlook if row.touches_to_come == 0} == {"z", "buy"}
+
+
+def moves_along(spark, states, next_state, moves, conversions):
+    columns = "2L AS projectid", "string(id) AS channel", "id AS state"
+    onward = f"{next_state} AS next_state", f"{moves} AS moves", f"{conversions} AS conversions"
+    return spark.range(states).selectExpr(*columns, *onward)
+
+
+def test_twenty_thousand_channels_need_no_dense_matrix(spark):
+    """Each walk passes two channels of its own, and every other walk converts."""
+    moves = moves_along(spark, 20_000, "if(id % 2 = 0, id + 1, NULL)", "1L", "bigint(id % 4 = 1)")
+    lost = {int(row.channel): row.lost for row in removal_losses(moves).collect()}
+    assert lost == pytest.approx({n: float(n % 4 < 2) for n in range(20_000)}, abs=0, rel=1e-9)
+
+
+def test_a_crawler_that_circles_a_long_chain(spark):
+    """One walk goes fifty times round 150 channels and then converts."""
+    rounds = moves_along(spark, 150, "(id + 1) % 150", "if(id = 149, 49L, 50L)", "0L")
+    end = moves_along(spark, 150, "bigint(NULL)", "1L", "1L").where("state = 149")
+    for row in walk_outlook(rounds.union(end)).collect():
+        assert row.conversion_chance == pytest.approx(1, rel=1e-9)
+        assert row.touches_to_come == pytest.approx(50 * 150 - 1 - int(row.channel), rel=1e-9)

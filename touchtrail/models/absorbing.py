@@ -1,159 +1,145 @@
-"""Exact answers about random walks that end in a conversion or a drop, for all projects at once.
+"""Answers about random walks that end in a conversion or a drop, for all projects at once.
 
-Let ``L`` have each state's visits on its diagonal, less the counts of moves between states. Its
-inverse ``G`` answers everything without simulation or a limit on steps:
+Let ``L`` have each state's visits on its diagonal, less the counts of moves between states, and let
+``G`` be its inverse. Then, without simulation or a limit on steps:
 
 * ``G @ conversions`` is the chance of converting from each state;
 * ``G @ onward moves`` is the expected number of further touches;
 * ``sum(solve(G[S, S], chance[S]))`` is how many conversions are lost if the states ``S`` drop every
-  walk, so one inversion serves the removal of every channel.
+  walk, which needs only the columns of ``G`` for ``S``.
 
-The size of ``L`` depends on the number of channels, not of hits. A project whose states are counted
-and found to fit in one tile is solved in one task; larger ones are inverted tile by tile.
+``G`` is never formed. Each of these is a solve with the sparse ``L``, whose size follows the
+distinct moves and not the hits. For removal, a project's channels are dealt out to many tasks.
 """
 
+from itertools import batched
+
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchtrail.models.tiles import SIDES, as_matrices, invert, invert_tiled
-from touchtrail.operators.skew import Lookup
-from touchtrail.workspace import checkpointed, measured
+from touchtrail.settings import shuffle_tasks
+from touchtrail.workspace import checkpointed
 
-TILE_STATES = 2_000
+BLOCK_CHANNELS = 128
 
-_ANSWERS = ("conversion_chance", "touches_to_come", "lost_conversions")
-_ANSWER_SCHEMA = ", ".join(f"{name} double" for name in _ANSWERS)
-_STATE_SCHEMA = "projectid bigint, channel string, visits bigint, conversions bigint"
-_PLACE_SCHEMA = "projectid bigint, tile int, offset int"
+_SOLVED_TOGETHER = 32
+_RESTART = 20
+_RESIDUAL = 1e-15
 
 
-def solve_walks(moves: DataFrame, tile_states: int = TILE_STATES) -> DataFrame:
-    """Per state: ``visits``, ``conversion_chance``, ``touches_to_come`` and ``lost_conversions``.
+def walk_outlook(moves: DataFrame) -> DataFrame:
+    """Per state: its ``channel``, ``visits``, ``conversion_chance`` and ``touches_to_come``.
 
     ``moves`` counts, per ``projectid``, the ``moves`` from a ``state`` of some ``channel`` to a
     ``next_state``. Moves that end a walk have a null ``next_state`` and say how many were
-    ``conversions``. Summed over a channel's states, ``lost_conversions`` is what its removal costs.
+    ``conversions``.
+    """
+    answers = "visits bigint, conversion_chance double, touches_to_come double"
+    schema = f"projectid bigint, channel string, {answers}"
+    return moves.groupBy("projectid").applyInArrow(_outlook, schema)
+
+
+def removal_losses(moves: DataFrame, block_channels: int = BLOCK_CHANNELS) -> DataFrame:
+    """Per ``channel`` the conversions it ``closed``, and those ``lost`` by its removal."""
+    moves, tasks = checkpointed(moves), shuffle_tasks(moves.sparkSession)
+    blocks = F.least(F.floor(F.count_distinct("channel") / block_channels) + 1, F.lit(tasks))
+    sized = moves.join(moves.groupBy("projectid").agg(blocks.alias("blocks")), "projectid")
+    dealt = sized.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    task = F.pmod(F.hash("projectid") + F.col("block"), F.lit(tasks)).cast("int")
+    is_own = F.pmod(F.hash("channel"), "blocks") == F.col("block")
+    spread = dealt.withColumns({"task": task, "is_own": is_own}).repartitionById(tasks, "task")
+    schema = "projectid bigint, channel string, closed bigint, lost double"
+    return spread.groupBy("task", "projectid").applyInArrow(_losses, schema)
+
+
+class _Chain:
+    """One project's ``L``, scaled to a unit diagonal so that it is ``I - onward``.
+
+    No state is entered more often than it is left. ``onward`` therefore lengthens no vector, which
+    is why the iteration in ``solve`` always converges.
     """
-    moves = checkpointed(moves)
-    # Every state moves somewhere, so the sources of moves are all the states there are.
-    sizes = moves.groupBy("projectid").agg(F.count_distinct("state").alias("states"))
-    large = Lookup(sizes.where(F.col("states") > tile_states))
-    if not large.row_count:
-        return _solve_whole(moves)
-    solved = _solve_whole(large.join(moves, ["projectid"], "anti"))
-    return solved.unionByName(_solve_tiled(large.join(moves, ["projectid"], "semi"), tile_states))
-
-
-def _solve_whole(moves: DataFrame) -> DataFrame:
-    schema = f"{_STATE_SCHEMA}, {_ANSWER_SCHEMA}"
-    return moves.groupBy("projectid").applyInArrow(_solve_project, schema)
-
-
-def _solve_project(moves: pa.Table) -> pa.Table:
-    names = pc.unique(moves["state"])
-    source = pc.index_in(moves["state"], names).to_numpy()
-    # Moves to an end are counted in a last column, which the matrix then leaves out.
-    target = pc.index_in(moves["next_state"], names).fill_null(len(names)).to_numpy()
-    counts = np.zeros((len(names), len(names) + 1))
-    np.add.at(counts, (source, target), moves["moves"].to_numpy())
-    visits, onward = counts.sum(axis=1), counts[:, :-1]
-    conversions = np.bincount(source, moves["conversions"].to_numpy())
-
-    states = moves.select(["projectid", "channel"]).take(np.unique(source, return_index=True)[1])
-    channel_of = pc.index_in(states["channel"], states["channel"]).to_numpy()
-    inverse = invert(np.diag(visits) - onward)
-    solutions = inverse @ np.column_stack([conversions, onward.sum(axis=1)])
-    totals = {"visits": visits.astype(np.int64), "conversions": conversions.astype(np.int64)}
-    labels = {name: states[name] for name in states.column_names}
-    return pa.table(labels | totals | _answers(inverse, solutions, channel_of))
-
-
-def _answers(inverse: np.ndarray, solutions: np.ndarray, channel_of: np.ndarray) -> dict:
-    chance, to_come = solutions.T
-    lost = np.zeros(len(chance))
-    for channel in np.unique(channel_of):
-        members = np.flatnonzero(channel_of == channel)
-        lost[members] = np.linalg.solve(inverse[np.ix_(members, members)], chance[members])
-    return dict(zip(_ANSWERS, (chance, to_come, lost), strict=True))
-
-
-def _solve_tiled(moves: DataFrame, tile_states: int) -> DataFrame:
-    placed = measured(_place_states(moves, tile_states), most_tiles=F.max("tiles"))
-    states = placed.rows
-    tiles = invert_tiled(_cells(moves, states), placed.totals["most_tiles"])
-    diagonal = tiles.where(F.col("tile_column").isin(F.col("tile_row"), SIDES))
-    layout = states.select("projectid", "tile", "offset", "channel_start")
-    answers = (
-        diagonal.groupBy("projectid", "tile_row")
-        .cogroup(layout.groupBy("projectid", "tile"))
-        .applyInPandas(_read_answers, f"{_PLACE_SCHEMA}, {_ANSWER_SCHEMA}")
-    )
-    return states.join(answers, ["projectid", "tile", "offset"]).select(
-        "projectid", "channel", "visits", "conversions", *_ANSWERS
-    )
-
-
-def _place_states(moves: DataFrame, tile_states: int) -> DataFrame:
-    """Give each state a tile and an offset in it. The states of a channel share a tile."""
-    states = moves.groupBy("projectid", "channel", "state").agg(
-        F.sum("moves").alias("visits"),
-        F.sum("conversions").alias("conversions"),
-        F.sum(F.when(F.isnull("next_state"), 0).otherwise(F.col("moves"))).alias("onward"),
-    )
-    project = Window.partitionBy("projectid")
-    tile = Window.partitionBy("projectid", "tile")
-    band = F.floor((F.col("channel_start") - 1) / tile_states)
-    return (
-        states.withColumn("channel_start", F.rank().over(project.orderBy("channel")))
-        .withColumn("tile", F.dense_rank().over(project.orderBy(band)) - 1)
-        .withColumns(
-            {
-                "tiles": F.max("tile").over(project) + 1,
-                "size": F.count("*").over(tile).cast("int"),
-                "offset": F.row_number().over(tile.orderBy("state")) - 1,
-            }
-        )
-    )
-
-
-def _cells(moves: DataFrame, states: DataFrame) -> DataFrame:
-    """The non-zero cells of ``L`` and of the right-hand sides; cells of equal place add up."""
-    place = F.struct("tile", "size", "offset")
-    targets = states.select("projectid", F.col("state").alias("next_state"), place.alias("column"))
-    off_diagonal = (
-        moves.drop("channel", "conversions")
-        .join(targets, ["projectid", "next_state"])
-        .join(states, ["projectid", "state"])
-        .withColumn("value", -F.col("moves"))
-    )
-
-    def cell(column: Column, value: str) -> Column:
-        return F.struct(column.alias("column"), F.col(value).alias("value"))
-
-    def side(offset: int) -> Column:
-        return F.expr(f"named_struct('tile', {SIDES}, 'size', 2, 'offset', {offset})")
-
-    own = F.array(cell(place, "visits"), cell(side(0), "conversions"), cell(side(1), "onward"))
-    cells = off_diagonal.unionByName(states.select("*", F.inline(own)), allowMissingColumns=True)
-    return cells.select(
-        "projectid",
-        "tiles",
-        F.col("tile").alias("tile_row"),
-        F.col("size").alias("height"),
-        F.col("offset").alias("row"),
-        F.col("column.tile").alias("tile_column"),
-        F.col("column.size").alias("width"),
-        F.col("column.offset").alias("column"),
-        "value",
-    )
-
-
-def _read_answers(tiles: pd.DataFrame, layout: pd.DataFrame) -> pd.DataFrame:
-    matrices = as_matrices(tiles, "tile_column")
-    layout = layout.sort_values("offset")
-    inverse, channel_of = matrices[layout["tile"].iloc[0]], layout.pop("channel_start").to_numpy()
-    return layout.assign(**_answers(inverse, matrices[SIDES], channel_of))
+
+    def __init__(self, moves: pa.Table) -> None:
+        # Every state moves somewhere, so the sources of moves are all the states there are.
+        names = pc.unique(moves["state"])
+        source = pc.index_in(moves["state"], names).to_numpy()
+        target = pc.index_in(moves["next_state"], names).fill_null(-1).to_numpy()
+        counts = moves["moves"].to_numpy()
+        self.states = moves.take(np.unique(source, return_index=True)[1])
+        self.visits = np.bincount(source, counts)
+        self.conversions = np.bincount(source, moves["conversions"].to_numpy())
+        self.continuations = np.bincount(source, counts * (target >= 0))
+        self._scale = 1 / np.sqrt(np.bincount(source, counts * (target != source)))
+
+        between = np.flatnonzero((target >= 0) & (target != source))
+        between = between[np.argsort(source[between], kind="stable")]
+        self._targets = target[between].astype(np.intp)
+        self._sources, self._starts = np.unique(source[between], return_index=True)
+        self._weights = (counts * self._scale[source] * self._scale[target])[between]
+
+    def solve(self, sides: np.ndarray) -> np.ndarray:
+        """``G @ side`` for each row of ``sides``, by restarted minimal-residual iteration.
+
+        A state that cannot reach a side's non-zero entries only ever receives zeros, so its answer
+        is exactly 0.
+        """
+        residual = sides * self._scale
+        solution, enough = np.zeros_like(residual), _RESIDUAL * _lengths(residual)
+        tried = []
+        while (_lengths(residual) > enough).any():
+            step, effect = residual, residual - self._onward(residual)
+            for earlier_step, earlier_effect in tried:
+                overlap = np.vecdot(effect, earlier_effect)[:, None]
+                step, effect = step - overlap * earlier_step, effect - overlap * earlier_effect
+            is_new = (_lengths(residual) > enough) & (_lengths(effect) > 1e-9 * _lengths(residual))
+            unit = np.divide(1, _lengths(effect), out=np.zeros_like(enough), where=is_new)
+            step, effect = unit * step, unit * effect
+            size = np.vecdot(residual, effect)[:, None]
+            solution, residual = solution + size * step, residual - size * effect
+            tried.append((step, effect))
+            if len(tried) == _RESTART:
+                # Plain steps of the walk get along long chains, where restarts alone would crawl.
+                for _ in range(_RESTART):
+                    solution, residual = solution + residual, self._onward(residual)
+                tried = []
+        return solution * self._scale
+
+    def _onward(self, rows: np.ndarray) -> np.ndarray:
+        product = np.zeros_like(rows)
+        for row, result in zip(rows, product, strict=True):
+            terms = self._weights * row[self._targets]
+            result[self._sources] = np.add.reduceat(terms, self._starts)
+        return product
+
+
+def _outlook(moves: pa.Table) -> pa.Table:
+    chain = _Chain(moves)
+    chance, to_come = chain.solve(np.stack([chain.conversions, chain.continuations]))
+    labels = {name: chain.states[name] for name in ("projectid", "channel")}
+    answers = {"conversion_chance": chance, "touches_to_come": to_come}
+    return pa.table(labels | {"visits": chain.visits.astype(np.int64)} | answers)
+
+
+def _losses(moves: pa.Table) -> pa.Table:
+    chain = _Chain(moves)
+    (chance,) = chain.solve(chain.conversions[None])
+    own = chain.states.append_column("number", [np.arange(len(chance))]).filter(pc.field("is_own"))
+    channels = own.group_by(["projectid", "channel"]).aggregate([("number", "list")])
+    members = channels["number_list"].to_pylist()
+
+    states_of = {state: states for states in members for state in states}
+    columns = {}
+    for asked in batched(states_of, _SOLVED_TOGETHER):
+        solved = chain.solve(np.equal.outer(asked, np.arange(len(chance))))
+        columns |= {state: solved[n, states_of[state]] for n, state in enumerate(asked)}
+    lost = [np.linalg.solve(np.transpose([*map(columns.get, s)]), chance[s]).sum() for s in members]
+    closed = [int(chain.conversions[states].sum()) for states in members]
+    labels = {name: channels[name] for name in ("projectid", "channel")}
+    return pa.table(labels | {"closed": np.array(closed, np.int64), "lost": np.array(lost)})
+
+
+def _lengths(rows: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.vecdot(rows, rows))[:, None]

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchtrail.models.absorbing import TILE_STATES, solve_walks
+from touchtrail.models.absorbing import BLOCK_CHANNELS, removal_losses, walk_outlook
 from touchtrail.operators.journeys import cut_journeys
 from touchtrail.operators.skew import lookup_join
 from touchtrail.operators.timelines import confined, first_after
@@ -39,9 +39,9 @@ def transitions(steps: DataFrame) -> DataFrame:
     return count_moves(steps).withColumn("probability", F.col("moves") / leaving)
 
 
-def outlook(steps: DataFrame, tile_states: int = TILE_STATES) -> DataFrame:
+def outlook(steps: DataFrame) -> DataFrame:
     """Per channel the chance that a walk from it converts, and how many touches it has left."""
-    return solve_walks(_first_order_moves(steps), tile_states).select(
+    return walk_outlook(_first_order_moves(steps)).select(
         "projectid",
         "channel",
         F.col("visits").alias("touches"),
@@ -50,13 +50,13 @@ def outlook(steps: DataFrame, tile_states: int = TILE_STATES) -> DataFrame:
     )
 
 
-def first_order_credit(steps: DataFrame, tile_states: int = TILE_STATES) -> DataFrame:
+def first_order_credit(steps: DataFrame, block_channels: int = BLOCK_CHANNELS) -> DataFrame:
     """Each channel's removal effect, and the conversions shared out in proportion to it."""
-    return _removal_credit(solve_walks(_first_order_moves(steps), tile_states))
+    return _removal_credit(removal_losses(_first_order_moves(steps), block_channels))
 
 
 def second_order_credit(
-    touches: DataFrame, one_in: int = 100, tile_states: int = TILE_STATES
+    touches: DataFrame, one_in: int = 100, block_channels: int = BLOCK_CHANNELS
 ) -> DataFrame:
     """Removal effects when a state is a channel together with the one before it.
 
@@ -81,7 +81,7 @@ def second_order_credit(
         )
         .agg(F.sum("moves").alias("moves"), F.sum("conversions").alias("conversions"))
     )
-    return _removal_credit(solve_walks(moves, tile_states))
+    return _removal_credit(removal_losses(moves, block_channels))
 
 
 def _first_order_moves(steps: DataFrame) -> DataFrame:
@@ -119,10 +119,7 @@ def _pair_state(previous: str, channel: str) -> Column:
     return F.concat_ws(" ", *numbers)
 
 
-def _removal_credit(walks: DataFrame) -> DataFrame:
-    channels = walks.groupBy("projectid", "channel").agg(
-        F.sum("lost_conversions").alias("lost"), F.sum("conversions").alias("closed")
-    )
+def _removal_credit(channels: DataFrame) -> DataFrame:
     project = Window.partitionBy("projectid")
     conversions, effect = F.col("conversions"), F.col("removal_effect")
     return (
