@@ -11,7 +11,7 @@ import pytest
 
 from tests import brute_force
 from tests.comparing import assert_same_rows, report_lines
-from tests.made_up import DAY, HOUR, JULY, OCTOBER, SEPTEMBER, ad_hit, hit, write_folder
+from tests.made_up import DAY, HOUR, JULY, NOVEMBER, OCTOBER, SEPTEMBER, ad_hit, hit, write_folder
 from touchtrail.models.logistic import channel_effects
 from touchtrail.plans import learning
 from touchtrail.plans.inputs import read_steps
@@ -163,9 +163,10 @@ class TestChannelEffects:
         rows = learning.logistic_channel_effects(spark, small_dir).collect()
         self.assert_optimal(rows, small_dir)
 
-    def test_projects_that_do_not_fit_together_are_fitted_in_turn(self, spark, odd_dir):
+    @pytest.mark.usefixtures("as_on_a_cluster")
+    def test_weights_too_many_to_broadcast_are_joined(self, spark, odd_dir):
         steps = read_steps(spark, odd_dir, DEFAULT_STUDY)
-        self.assert_optimal(channel_effects(steps, max_parameters=45).collect(), odd_dir)
+        self.assert_optimal(channel_effects(steps).collect(), odd_dir)
 
 
 def test_embeddings_put_a_rare_channel_beside_the_one_whose_role_it_plays(spark, tmp_path):
@@ -184,6 +185,18 @@ def test_embeddings_put_a_rare_channel_beside_the_one_whose_role_it_plays(spark,
     assert [np.linalg.norm(row.vector) for row in rows] == pytest.approx([1] * len(rows))
 
 
+def test_a_role_that_only_rare_channels_play_is_found(spark, tmp_path):
+    paths = [(f"banner {n}", "shop") for n in range(300)] * 9
+    paths += [(f"forum {n}", "manual") for n in range(20)] * 4
+    hits = [
+        hit(str(client), OCTOBER + step, channel)
+        for client, path in enumerate(paths)
+        for step, channel in enumerate(path[:: 1 if path[1] == "shop" else -1])
+    ]
+    rows = learning.channel_embeddings(spark, write_folder(tmp_path, hits_current=hits)).collect()
+    assert {row.plays_role_of for row in rows if row.channel.startswith("forum")} == {"forum 0"}
+
+
 def test_hazards_recover_planted_strengths_and_half_lives(spark, tmp_path):
     rng, hits = random.Random(5), []
     planted = {"quick": (0.7, 2), "slow": (0.3, 72)}
@@ -211,22 +224,36 @@ def test_hazard_credit_adds_up_to_the_conversions_of_odd_rows(spark, odd_dir):
     assert credit == pytest.approx(conversions)
 
 
-def test_incrementality_tells_a_real_effect_from_good_targeting(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("lag", "visit", "wait"),
+    [
+        (HOUR, JULY, 0),
+        (DAY, JULY, 0),
+        (8 * DAY, JULY, 0),
+        (DAY, SEPTEMBER, 6 * DAY),
+        (HOUR, NOVEMBER - DAY, 0),
+    ],
+    ids=["an hour", "a day", "eight days", "staggered ads", "on the last day"],
+)
+def test_incrementality_tells_a_real_effect_from_good_targeting(spark, tmp_path, lag, visit, wait):
     rng, hits = random.Random(6), []
     for client in map(str, range(6_000)):
-        is_keen = rng.random() < 0.3
+        is_keen, shown = rng.random() < 0.3, visit + rng.randint(0, wait)
         is_targeted, is_persuaded = rng.random() < (0.8 if is_keen else 0.1), rng.random() < 0.3
-        hits += [hit(client, JULY)] * (10 if is_keen else 1)
-        hits += [ad_hit(client, JULY, "targeted")] * is_targeted
-        hits += [ad_hit(client, JULY, "persuasive")] * is_persuaded
+        hits += [hit(client, visit)] * (10 if is_keen else 1)
+        hits += [ad_hit(client, shown, "targeted")] * is_targeted
+        hits += [ad_hit(client, shown, "persuasive"), hit(client, shown + 1)] * is_persuaded
         if rng.random() < 0.05 + 0.4 * is_keen + 0.2 * is_persuaded:
-            hits.append(hit(client, JULY + 8 * DAY, goal=5))
+            hits += [hit(client, shown + lag, goal=5), ad_hit(client, shown + lag + 1, "thanks")]
     data_dir = write_folder(tmp_path, hits_history=hits)
     lift = {row.placement: row for row in learning.ad_incrementality(spark, data_dir).collect()}
     for placement, effect in {"targeted": 0.0, "persuasive": 0.2}.items():
         row = lift[placement]
+        assert row.matched_exposures >= 0.98 * row.exposures
         assert abs(row.incremental_conversions - effect * row.exposures) <= 3 * row.std_error
-        assert row.std_error <= 0.03 * row.exposures
+        assert row.std_error <= (0.05 if wait else 0.03) * row.exposures
+        assert row.censored_exposures == (row.exposures if visit > OCTOBER else 0)
+    assert (lift["thanks"].conversions, lift["thanks"].incremental_conversions) == (0, None)
 
 
 @pytest.mark.parametrize("job", [learning.channel_embeddings, learning.ad_incrementality])

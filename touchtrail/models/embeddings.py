@@ -2,7 +2,8 @@
 
 Channels are described by their positive pointwise mutual information with neighbours, and that
 matrix is reduced by a truncated SVD, which is what word2vec does implicitly (Levy and Goldberg,
-NeurIPS 2014). Unlike word2vec it takes a single counting pass over the journeys and is repeatable.
+NeurIPS 2014). The matrix is a table of its non-zero cells, over all channels and contexts. Its
+leading axes are found by subspace iteration, in which each product is a join and a sum.
 """
 
 import numpy as np
@@ -12,30 +13,31 @@ from pyspark.sql import functions as F
 
 from touchtrail.functions.channels import without_placement
 from touchtrail.models.markov import count_moves
-from touchtrail.models.training import Entries, sum_over_batches
-from touchtrail.workspace import checkpointed
+from touchtrail.models.training import as_lists, as_matrix, sum_over_batches
+from touchtrail.operators.skew import Lookup, lookup_join, with_totals
+from touchtrail.workspace import checkpointed, tabled
 
-_ROLE_CANDIDATES = 100
+# Axes beyond the wanted ones, which make the iteration settle sooner.
+_SPARE_AXES = 16
+_CANDIDATES_PER_PASS = 10_000
 
 
 def embed_channels(
-    steps: DataFrame, dimensions: int = 16, contexts: int = 256, same_role: float = 0.7
+    steps: DataFrame, dimensions: int = 16, same_role: float = 0.7, tolerance: float = 0.01
 ) -> DataFrame:
-    """Per channel, over all projects: a unit ``vector``, and the major channel it is most like.
+    """Per channel, over all projects: a unit ``vector``, and the channel whose role it plays.
 
-    A busy channel founds a role unless its cosine ``similarity`` to a busier founder reaches
-    ``same_role``. ``plays_role_of`` is the nearest founder. A channel whose neighbours tell nothing
-    has a zero vector and no role.
+    From the busiest down, a channel founds a role unless its cosine ``similarity`` to a founder
+    reaches ``same_role``. ``plays_role_of`` is the nearest founder. A channel whose neighbours tell
+    nothing has a zero vector and no role. The axes are final once a pass adds less than
+    ``tolerance`` to the variance that they explain.
     """
-    cells = checkpointed(_in_contexts(checkpointed(_neighbour_counts(steps)), contexts))
-    totals = dict(cells.groupBy("place").sum("count").collect())
-    usual = np.array([totals.get(place, 0) for place in range(contexts + 1)], dtype=float)
-    described = checkpointed(_describe(cells))
-    gram = sum_over_batches(described, _gram_matrix, usual, (len(usual), len(usual)))
-    axes = _main_axes(gram, dimensions)
-    majors = described.orderBy(F.desc("touches"), "channel").limit(_ROLE_CANDIDATES).toArrow()
-    placed = described.withColumn("placed", _placement(usual, axes, majors, same_role))
-    return placed.select("channel", "touches", "placed.*")
+    counts = checkpointed(_neighbour_counts(steps))
+    channels = counts.groupBy("channel").agg(F.expr("sum(count) div 2").alias("touches"))
+    cells = tabled(lookup_join(_information(counts), channels, ["channel"]))
+    vectors = channels.join(_main_coordinates(cells, dimensions, tolerance), "channel", "left")
+    blank = F.array_repeat(F.lit(0.0), dimensions)
+    return _with_roles(tabled(vectors.withColumn("vector", F.coalesce("vector", blank))), same_role)
 
 
 def _neighbour_counts(steps: DataFrame) -> DataFrame:
@@ -61,77 +63,96 @@ def _neighbour_counts(steps: DataFrame) -> DataFrame:
     )
 
 
-def _in_contexts(pairs: DataFrame, contexts: int) -> DataFrame:
-    """Counts by the ``place`` of the context among the commonest. All rarer ones share place 0."""
-    totals = pairs.dropna(subset="context").groupBy("context").agg(F.sum("count").alias("count"))
-    common = totals.orderBy(F.desc("count"), "context").limit(contexts).collect()
-    names = F.lit([row.context for row in common]).cast("array<string>")
-    place = F.array_position(names, F.col("context")).alias("place")
-    return pairs.groupBy("channel", place).agg(F.sum("count").alias("count"))
-
-
-def _describe(cells: DataFrame) -> DataFrame:
-    """Per channel its ``touches``, and the ``place`` and ``count`` of the contexts it is in."""
-    entry = F.when(F.isnotnull("place"), F.struct("place", "count"))
-    return (
-        cells.groupBy("channel")
-        .agg(F.expr("sum(count) div 2").alias("touches"), F.collect_list(entry).alias("seen"))
-        .select("channel", "touches", "seen.place", "seen.count")
-    )
-
-
-def _information(places: pa.Array, sightings: pa.Array, usual: np.ndarray) -> np.ndarray:
-    """Rows of positive pointwise mutual information; one extra sighting tempers rare pairs."""
-    counts = np.zeros((len(places), len(usual)))
-    counts[Entries.of(places)] = Entries.of(sightings).value
-    expected = counts.sum(axis=1, keepdims=True) * usual / usual.sum()
-    return _unit_rows(np.maximum(np.log((counts + 1) / (expected + 1)), 0))
-
-
-def _gram_matrix(batch: pa.RecordBatch, usual: np.ndarray) -> np.ndarray:
-    """Well-observed channels weigh more in choosing the axes."""
-    rows = _information(batch["place"], batch["count"], usual)
-    return (rows.T * np.sqrt(batch["touches"].to_numpy())) @ rows
-
-
-def _main_axes(gram: np.ndarray, dimensions: int) -> np.ndarray:
-    """The leading eigenvectors, each with a positive sum, padded with zeros to ``dimensions``."""
-    leading = np.linalg.eigh(gram).eigenvectors[:, ::-1][:, :dimensions]
-    signed = leading * np.where(leading.sum(axis=0) < 0, -1, 1)
-    return np.pad(signed, ((0, 0), (0, dimensions - signed.shape[1])))
-
-
-def _founders(vectors: np.ndarray, same_role: float) -> list[int]:
-    """The rows, taken in order, that resemble no row taken before."""
-    taken = []
-    for row, vector in enumerate(vectors):
-        if not taken or (vector.any() and (vectors[taken] @ vector).max() < same_role):
-            taken.append(row)
-    return taken
-
-
-def _placement(usual: np.ndarray, axes: np.ndarray, majors: pa.Table, same_role: float) -> Column:
-    def embed(places: pa.Array, sightings: pa.Array) -> np.ndarray:
-        return _unit_rows(_information(places, sightings, usual) @ axes)
-
-    major_vectors = embed(majors["place"].combine_chunks(), majors["count"].combine_chunks())
-    founders = _founders(major_vectors, same_role)
-    names, anchors = majors["channel"].to_numpy()[founders], major_vectors[founders]
-
-    @F.arrow_udf("vector array<double>, plays_role_of string, similarity double")
-    def place(places: pa.Array, sightings: pa.Array) -> pa.Array:
-        vectors = embed(places, sightings)
-        cosines, is_blank = vectors @ anchors.T, ~vectors.any(axis=1)
+def _information(counts: DataFrame) -> DataFrame:
+    """The positive cells, each channel's of unit length. One extra sighting tempers rare pairs."""
+    pairs, sightings = counts.dropna(subset="context"), F.sum("count")
+    contexts = Lookup(pairs.groupBy("context").agg(sightings.alias("usual")), all=F.sum("usual"))
+    margins = with_totals(contexts.join(pairs, ["context"]), ["channel"], own=sightings)
+    expected = F.col("usual") / F.lit(contexts.totals["all"]) * F.col("own")
+    cells = margins.withColumn("value", F.log((F.col("count") + 1) / (expected + 1)))
+    sized = with_totals(cells.where("value > 0"), ["channel"], squares=F.expr("sum(value * value)"))
+    return sized.selectExpr("channel", "context", "value / sqrt(squares) AS value")
+
+
+def _main_coordinates(cells: DataFrame, dimensions: int, tolerance: float) -> DataFrame:
+    """Each channel's direction among the leading axes, in choosing which busy ones weigh more."""
+    width = dimensions + _SPARE_AXES
+    drawn = F.expr(f"transform(sequence(1, {width}), n -> hash(n, context) / 1e9)").alias("vector")
+    axes, explained = tabled(cells.select("context").distinct().select("context", drawn)), 0.0
+    while True:
+        lengths, turn = _spectrum(axes, F.lit(1.0), width)
+        is_real = lengths > 1e-12 * lengths[0]
+        unit = turn * is_real / np.sqrt(np.where(is_real, lengths, 1))
+        orthonormal = Lookup(axes.withColumn("vector", _times(unit)))
+        placed = Lookup(_product(orthonormal.join(cells, ["context"]), width, "channel", "touches"))
+        variances, main = _spectrum(placed.table, F.sqrt("touches"), width)
+        before, explained = explained, variances[:dimensions].sum()
+        if explained - before <= tolerance * explained:
+            break
+        weighed = placed.join(cells, ["channel", "touches"])
+        weighed = weighed.withColumn("value", F.col("value") * F.sqrt("touches"))
+        axes = tabled(_product(weighed, width, "context"))
+    return placed.table.select("channel", _times(main[:, :dimensions], unit=True).alias("vector"))
+
+
+def _product(joined: DataFrame, width: int, *keys: str) -> DataFrame:
+    sums = ", ".join(f"sum(value * vector[{n}])" for n in range(width))
+    return joined.groupBy(*keys).agg(F.expr(f"array({sums})").alias("vector"))
+
+
+def _spectrum(rows: DataFrame, weight: Column, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Falling eigenvalues of the weighted Gram matrix, and its eigenvectors of positive sum."""
+
+    def gram(batch: pa.RecordBatch, _: np.ndarray) -> np.ndarray:
+        vectors = as_matrix(batch["vector"], width)
+        return (vectors.T * batch["weight"].to_numpy()) @ vectors
+
+    weighted = rows.select("vector", weight.alias("weight"))
+    values, vectors = np.linalg.eigh(sum_over_batches(weighted, gram, np.empty(0), (width, width)))
+    return values[::-1], (vectors * np.where(vectors.sum(axis=0) < 0, -1, 1))[:, ::-1]
+
+
+def _times(matrix: np.ndarray, unit: bool = False) -> Column:
+    @F.arrow_udf("array<double>")
+    def multiply(vectors: pa.Array) -> pa.Array:
+        rows = as_matrix(vectors, len(matrix)) @ matrix
+        lengths = np.linalg.norm(rows, axis=1, keepdims=True) if unit else 1.0
+        return as_lists(np.divide(rows, lengths, out=np.zeros_like(rows), where=lengths > 1e-9))
+
+    return multiply("vector")
+
+
+def _with_roles(channels: DataFrame, same_role: float) -> DataFrame:
+    """Found roles until every channel has one. Directions so far apart are bounded in number."""
+    names, anchors = [], []
+    unplaced = channels.where("exists(vector, x -> x != 0)")
+    while busiest := unplaced.orderBy(F.desc("touches"), "channel").take(_CANDIDATES_PER_PASS):
+        vectors, nearest = np.array([row.vector for row in busiest]), np.full(len(busiest), -np.inf)
+        for number, row in enumerate(busiest):
+            if nearest[number] < same_role:
+                names.append(row.channel)
+                anchors.append(row.vector)
+                nearest = np.maximum(nearest, vectors @ vectors[number])
+        role = _nearest_founder(names, anchors)
+        is_founder = role["plays_role_of"] == F.col("channel")
+        unplaced = channels.where((role["similarity"] < same_role) & ~is_founder)
+    placed = channels.withColumn("role", _nearest_founder(names, anchors))
+    return placed.select("channel", "touches", "vector", "role.*")
+
+
+def _nearest_founder(names: list[str], anchors: list[list[float]]) -> Column:
+    @F.arrow_udf("plays_role_of string, similarity double")
+    def nearest(lists: pa.Array) -> pa.Array:
+        vectors = as_matrix(lists, len(lists[0]))
+        founder, cosine = np.zeros(len(lists), int), np.full(len(lists), -np.inf)
+        for number, anchor in enumerate(anchors):
+            found = vectors @ anchor
+            founder, cosine = np.where(found > cosine, number, founder), np.maximum(cosine, found)
+        is_blank = ~vectors.any(axis=1)
         columns = [
-            pa.array(list(vectors), pa.list_(pa.float64())),
-            pa.array(names[cosines.argmax(axis=1)], pa.string(), mask=is_blank),
-            pa.array(np.clip(cosines.max(axis=1), -1, 1), mask=is_blank),
+            pa.array(names, pa.string()).take(pa.array(founder, mask=is_blank)),
+            pa.array(np.clip(cosine, -1, 1), mask=is_blank),
         ]
-        return pa.StructArray.from_arrays(columns, ["vector", "plays_role_of", "similarity"])
-
-    return place("place", "count")
-
+        return pa.StructArray.from_arrays(columns, ["plays_role_of", "similarity"])
 
-def _unit_rows(rows: np.ndarray) -> np.ndarray:
-    lengths = np.linalg.norm(rows, axis=1, keepdims=True)
-    return np.divide(rows, lengths, out=np.zeros_like(rows), where=lengths > 1e-12)
+    return nearest("vector")

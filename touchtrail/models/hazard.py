@@ -4,27 +4,23 @@ Every plain touch raises its journey's hazard of converting by ``strength / t *
 with a strength and a fading time ``t`` per channel. Open journeys count as exposure that has not
 led to a conversion yet. The fit alternates two steps: share each conversion among the touches
 before it by their hazards, then choose the parameters that best explain that credit. Ages are kept
-in geometric bins, so a journey is a short list of counts however many touches it has.
+in geometric bins, so a journey is a few counts however many touches it has. The parameters are a
+table with a row per project and channel, which each pass joins to those counts.
 """
 
 import logging
-from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchtrail.functions.times import HOUR_MS, MINUTE_MS
-from touchtrail.models.training import (
-    MAX_PARAMETERS,
-    ChannelIndex,
-    Entries,
-    index_channels,
-    sum_over_batches,
-)
+from touchtrail.models.training import as_lists, as_matrix, number_channels
 from touchtrail.operators.journeys import JOURNEY
-from touchtrail.workspace import checkpointed
+from touchtrail.operators.skew import Lookup, with_totals
+from touchtrail.workspace import checkpointed, measured, tabled
 
 log = logging.getLogger(__name__)
 
@@ -36,12 +32,6 @@ _WIDTHS_MS = np.diff(_EDGES_MS)
 _FADING_MS = MINUTE_MS * 2 ** np.arange(0, 17, 0.125)
 _SPENT = np.maximum(-np.diff(np.exp(-_EDGES_MS / _FADING_MS[:, None])), 1e-200)
 
-_MAX_PASSES = 50
-_CREDIT_SCHEMA = (
-    "projectid bigint, channel string, touches bigint, strength double, half_life_hours double, "
-    "lone_conversions bigint, credit double"
-)
-
 
 def hazard_credit(
     steps: DataFrame, observed_until_ms: int, prior_touches: float = 20, tolerance: float = 1e-3
@@ -50,102 +40,119 @@ def hazard_credit(
 
     A conversion with no touch before it goes to its own channel and is also counted in
     ``lone_conversions``, so a project's credit sums to its conversions. Rare channels are drawn
-    towards their project's average as if they had ``prior_touches`` average touches more.
+    towards their project's average as if they had ``prior_touches`` average touches more. The fit
+    goes on until a pass moves no more than ``tolerance`` of all credit between channels.
     """
+    cells = checkpointed(_cells(steps, observed_until_ms))
+    channels = number_channels(_exposures(cells, prior_touches))
+    converted = channels.join(cells.where(F.isnotnull("journey")), ["projectid", "channel"])
+    entries = tabled(converted.select("projectid", "journey", "feature", "age_bin", "plain"))
+
+    flat = F.lit((1 / _WIDTHS_MS).tolist()).alias("hazards")
+    fit = measured(channels.table.select("*", flat, F.lit(0.0).alias("credit")), tabled)
+    for passes in count(1):
+        events = _shared_conversions(Lookup(fit.narrowed("true", "feature", "hazards")), entries)
+        refitted = _refit(fit.rows, events)
+        fit = measured(refitted, tabled, moved=F.sum("moved") / 2, credit=F.sum("credit"))
+        if not fit.row_count or fit.totals["moved"] <= tolerance * fit.totals["credit"]:
+            break
+    log.info("fitted %d channels in %d passes", fit.row_count, passes)
+    return fit.rows.select(
+        "projectid",
+        "channel",
+        "touches",
+        "strength",
+        "half_life_hours",
+        "lone_conversions",
+        (F.col("credit") + F.col("lone_conversions")).alias("credit"),
+    )
+
+
+def _cells(steps: DataFrame, observed_until_ms: int) -> DataFrame:
+    """Touches counted by journey, channel and the age they reached."""
     is_lone = F.col("is_conversion") & (F.col("step") == 1)
     age_ms = F.coalesce("conversion_ms", F.lit(observed_until_ms)) - F.col("hittimestamp")
     age_bin = F.when(age_ms < MINUTE_MS, 0).otherwise(F.floor(F.log2(age_ms / MINUTE_MS)) + 1)
     # Open journeys only add exposure, for which they need not be told apart.
     journey = F.when(F.col("converted") & ~F.col("is_conversion"), F.struct(*JOURNEY))
-    cells = checkpointed(
-        steps.groupBy(
-            journey.alias("journey"),
-            "projectid",
-            "channel",
-            F.least(age_bin, F.lit(_BINS - 1)).cast("int").alias("age_bin"),
-        ).agg(
-            F.count_if(~F.col("is_conversion")).alias("plain"),
-            F.sum(age_ms.cast("double")).alias("age_ms"),
-            F.count_if(is_lone).alias("lone"),
-        )
-    )
-    channels = cells.groupBy("projectid", "channel").agg(
-        F.sum("plain").alias("touches"), F.sum("lone").alias("lone_conversions")
-    )
-    fitted = [
-        _fit(index, index.channels.join(cells, ["projectid", "channel"]), prior_touches, tolerance)
-        for index in index_channels(checkpointed(channels), MAX_PARAMETERS // _BINS)
-    ]
-    if not fitted:
-        return steps.sparkSession.createDataFrame([], _CREDIT_SCHEMA)
-    return reduce(DataFrame.unionByName, fitted).select(
+    return steps.groupBy(
+        journey.alias("journey"),
         "projectid",
         "channel",
-        "touches",
-        "strength",
-        "half_life_hours",
-        "lone_conversions",
-        (F.col("shared_credit") + F.col("lone_conversions")).alias("credit"),
+        F.least(age_bin, F.lit(_BINS - 1)).cast("int").alias("age_bin"),
+    ).agg(
+        F.count_if(~F.col("is_conversion")).alias("plain"),
+        F.sum(age_ms.cast("double")).alias("age_ms"),
+        F.count_if(is_lone).alias("lone"),
     )
 
 
-def _fit(
-    index: ChannelIndex, cells: DataFrame, prior_touches: float, tolerance: float
-) -> DataFrame:
-    """Alternate until a pass moves less than ``tolerance`` of all credit between channels."""
-    cell = F.struct((F.col("feature") * _BINS + F.col("age_bin")).alias("cell"), "plain")
-    conversions = checkpointed(
-        cells.where(F.isnotnull("journey"))
-        .groupBy("journey")
-        .agg(F.collect_list(cell).alias("cells"))
-        .select("cells.cell", "cells.plain")
+def _exposures(cells: DataFrame, prior_touches: float) -> DataFrame:
+    """Per channel, how many times over its touches and the prior's lived through each bin."""
+    lived = (
+        f"sum(least(greatest((age_ms - plain * {edge}D) / {width}D, 0), plain))"
+        for edge, width in zip(_EDGES_MS[:-1], _WIDTHS_MS, strict=True)
+    )
+    own = cells.groupBy("projectid", "channel").agg(
+        F.sum("plain").alias("touches"),
+        F.sum("lone").alias("lone_conversions"),
+        F.expr(f"array({', '.join(lived)})").alias("exposure"),
+    )
+    totals = {"all_touches": F.sum("touches"), "all_exposure": _per_bin("sum(exposure[{n}])")}
+    return (
+        with_totals(own, ["projectid"], **totals)
+        .withColumn("prior_share", prior_touches / F.greatest("all_touches", F.lit(1)))
+        .withColumn("exposure", _with_prior("exposure", "all_exposure"))
+        .drop(*totals)
     )
-    touches, exposure = _exposure(cells, len(index))
-    prior_share = prior_touches / np.maximum(_project_sums(touches[:, None], index), 1)
-    exposure = exposure + prior_share * _project_sums(exposure, index)
-
-    hazards = np.broadcast_to(1 / _WIDTHS_MS, exposure.shape)
-    credit = np.zeros(len(index))
-    for passes in range(1, _MAX_PASSES + 1):
-        events = sum_over_batches(conversions, _share_conversions, hazards, hazards.shape)
-        strength, fading = _best_fit(events + prior_share * _project_sums(events, index), exposure)
-        hazards = np.maximum(strength[:, None] * _SPENT[fading] / _WIDTHS_MS, 1e-250)
-        moved, credit = np.abs(events.sum(axis=1) - credit).sum() / 2, events.sum(axis=1)
-        if moved <= tolerance * credit.sum():
-            break
-    log.info("fitted %d channels in %d passes; the last moved %.2f", len(index), passes, moved)
-    half_lives = _FADING_MS[fading] * np.log(2) / HOUR_MS
-    return index.with_values(strength=strength, half_life_hours=half_lives, shared_credit=credit)
 
 
-def _exposure(cells: DataFrame, channels: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per channel its touches, and per age bin how many times over they lived through that bin."""
-    sums = cells.groupBy("feature", "age_bin").sum("plain", "age_ms").toArrow()
-    feature, age_bin, plain, age_ms = (column.to_numpy() for column in sums.columns)
-    ended, partly = np.zeros((2, channels, _BINS))
-    ended[feature, age_bin] = plain
-    partly[feature, age_bin] = (age_ms - plain * _EDGES_MS[age_bin]) / _WIDTHS_MS[age_bin]
-    touches = ended.sum(axis=1)
-    return touches, touches[:, None] - ended.cumsum(axis=1) + np.clip(partly, 0, ended)
+def _shared_conversions(hazards: Lookup, entries: DataFrame) -> DataFrame:
+    """The ``events`` per feature and bin when each conversion is shared in proportion to hazard."""
+    hazard = F.col("hazard")
+    return (
+        hazards.join(entries, ["feature"])
+        .select(*entries.columns, F.expr("hazards[age_bin] * plain AS hazard"))
+        .withColumn("share", hazard / F.sum(hazard).over(Window.partitionBy("journey")))
+        .groupBy("projectid", "feature")
+        .agg(_per_bin("sum(if(age_bin = {n}, share, 0))").alias("events"))
+    )
+
+
+def _refit(fit: DataFrame, events: DataFrame) -> DataFrame:
+    """The parameters that best explain ``events``, and how much credit has ``moved``."""
 
+    @F.arrow_udf("strength double, half_life_hours double, hazards array<double>")
+    def most_likely(smoothed_events: pa.Array, exposure: pa.Array) -> pa.Array:
+        found = _best_fit(as_matrix(smoothed_events, _BINS), as_matrix(exposure, _BINS))
+        return pa.StructArray.from_arrays(found, ["strength", "half_life_hours", "hazards"])
 
-def _share_conversions(batch: pa.RecordBatch, hazards: np.ndarray) -> np.ndarray:
-    """The credit per channel and age bin when each conversion is shared in proportion to hazard."""
-    row, cell = Entries.of(batch["cell"])
-    hazard = hazards.ravel()[cell] * Entries.of(batch["plain"]).value
-    shares = hazard / np.bincount(row, hazard)[row]
-    return np.bincount(cell, shares, hazards.size).reshape(hazards.shape)
+    totals = events.groupBy("projectid").agg(_per_bin("sum(events[{n}])").alias("all_events"))
+    best = most_likely(_with_prior("events", "all_events"), "exposure")
+    credit = F.expr("coalesce(aggregate(events, 0D, (total, part) -> total + part), 0)")
+    refitted = {name: best[name] for name in ("strength", "half_life_hours", "hazards")}
+    return (
+        fit.join(events, ["projectid", "feature"], "left")
+        .join(totals, "projectid", "left")
+        .withColumns(refitted | {"credit": credit, "moved": F.abs(credit - F.col("credit"))})
+        .drop("events", "all_events")
+    )
 
 
-def _best_fit(events: np.ndarray, exposure: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per channel the most likely strength, and the position of its most likely fading time."""
+def _best_fit(events: np.ndarray, exposure: np.ndarray) -> list[np.ndarray | pa.Array]:
+    """Per channel the most likely strength and half-life, and the hazard they give in each bin."""
     total = events.sum(axis=1)
     spent = np.maximum(exposure @ _SPENT.T, 1e-9)
     fading = np.argmax(events @ np.log(_SPENT).T - total[:, None] * np.log(spent), axis=1)
-    return total / spent[np.arange(len(total)), fading], fading
+    strength = total / spent[np.arange(len(total)), fading]
+    hazards = np.maximum(strength[:, None] * _SPENT[fading] / _WIDTHS_MS, 1e-250)
+    return [strength, _FADING_MS[fading] * np.log(2) / HOUR_MS, as_lists(hazards)]
+
+
+def _with_prior(own: str, of_project: str) -> Column:
+    return _per_bin(f"coalesce({own}[{{n}}], 0) + prior_share * coalesce({of_project}[{{n}}], 0)")
 
 
-def _project_sums(values: np.ndarray, index: ChannelIndex) -> np.ndarray:
-    """For each channel, the sum of the rows of all channels in its project."""
-    starts = np.unique(index.project_of, return_index=True)[1]
-    return np.add.reduceat(values, starts)[index.project_of]
+def _per_bin(template: str) -> Column:
+    """An array of an SQL expression, in which ``{n}`` stands for the bin."""
+    return F.expr(f"array({', '.join(template.format(n=n) for n in range(_BINS))})")

@@ -1,91 +1,193 @@
-"""How many conversions ad placements caused, by coarsened exact matching.
+"""How many conversions ad placements caused, by matching each first exposure with a risk set.
 
-Ads go to clients who are active anyway, so raw conversion rates flatter them. Here each client that
-met a placement in some week is compared only with clients of the same project and week who behaved
-alike but did not meet it; the outcome is a conversion in the following week. Effects within the
-week of the contact are left out, and so are causes that the hits do not show: this is an estimate
-to choose experiments by, not a replacement for them.
+Ads go to clients who are active anyway, so raw conversion rates flatter them. Here a client's clock
+starts when it first meets a placement, and the outcome is a conversion within the horizon. It is
+compared with the clients of its project who were in the same position but had not met the placement
+yet: last active on the same day, with as many visits behind them, equally a customer or not, and
+silent for as long since. Their clocks start after that same silence. Nothing after the start enters
+the matching, and the end of the data cuts both sides short alike, so late exposures still count.
+
+Some controls meet the placement while their clock runs, and the difference is scaled up by their
+share. Causes that the hits do not show are left out: this is an estimate to choose experiments by,
+not a replacement for them.
+
+An *anchor* is a moment from which silence is measured: a site hit, a conversion, or a first hit
+that is an ad. Silence is cut into *bands*. An anchor is a control in a run of bands, so it is
+booked as +1 and -1 at the ends of that run, and running sums give the size of every risk set.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchtrail.functions.channels import PLACEMENT_PLATFORM, is_site_hit
-from touchtrail.functions.times import WEEK_MS, time_cell
+from touchtrail.functions.times import DAY_MS, MINUTE_MS, time_cell
 from touchtrail.operators.journeys import CLIENT
 from touchtrail.operators.skew import lookup_join
+from touchtrail.operators.timelines import scan_timelines, sum_before, time_after, time_before
 from touchtrail.workspace import checkpointed
 
-_STRATUM = ("projectid", "period", "behaviour")
-_TOP_BAND = 3
+# Kinds of event, in their order within a millisecond.
+_FIRST_SEEN, _VISIT, _EXPOSURE, _CONVERSION = range(4)
+_STRATUM = ("projectid", "anchor_day", "visit_band", "is_customer")
+_VISIT_BANDS = (1, 3, 9, 27)
+# Bands of silence double from a minute on, this many times, and then keep their width.
+_DOUBLINGS = 12
+_SETS = ("controls", "converters", "crossers")
 
 
-def placement_lift(
-    hits: DataFrame, start_ms: int, finish_ms: int, period_ms: int = WEEK_MS
-) -> DataFrame:
-    """Per placement: conversions after exposure, those expected without it, and the difference.
+def placement_lift(hits: DataFrame, finish_ms: int, horizon_ms: int = 14 * DAY_MS) -> DataFrame:
+    """Per placement: clients who converted after meeting it, those expected to, and the surplus.
 
-    ``exposures`` counts client-periods with a contact; ``matched_exposures`` those for which a like
-    client without contact exists. Only the matched ones enter the estimate.
+    ``exposures`` counts the clients who met it. Of those, ``censored_exposures`` were watched for
+    less than ``horizon_ms``, and ``matched_exposures`` have a control. Only the matched ones enter
+    the estimate, which is null without any.
     """
-    # Every client-period also counts under the null placement, which so holds its stratum's totals.
-    with_everyone = F.explode(F.array_append("placements", F.lit(None))).alias("placement")
-    counts = checkpointed(
-        _client_periods(hits, start_ms, finish_ms, period_ms)
-        .select(*_STRATUM, "converts_next", with_everyone)
-        .groupBy(*_STRATUM, "placement")
-        .agg(F.count("*").alias("clients"), F.count_if("converts_next").alias("converters"))
-    )
-    everyone = counts.where(F.isnull("placement")).select(
+    events = checkpointed(_placed_events(hits))
+    is_exposure, time = F.col("kind") == _EXPOSURE, F.col("hittimestamp")
+    exposed = events.where(is_exposure).select(
         *_STRATUM,
-        F.col("clients").alias("all_clients"),
-        F.col("converters").alias("all_converters"),
+        "placement",
+        _band(time - F.col("anchor_ms")).alias("band"),
+        F.lit(1).alias("exposed"),
+        (F.col("conversion_ms") < time + horizon_ms).cast("int").alias("converted"),
+        (time + horizon_ms > finish_ms).cast("int").alias("censored"),
     )
-    exposed, controls = F.col("clients"), F.col("all_clients") - F.col("clients")
-    control_rate = F.try_divide(F.col("all_converters") - F.col("converters"), controls)
-    pooled_rate = F.col("all_converters") / F.col("all_clients")
-    variance = pooled_rate * (1 - pooled_rate) * exposed * (1 + F.try_divide(exposed, controls))
-    matched = controls > 0
-    sums = (
-        lookup_join(counts.where(F.isnotnull("placement")), everyone, _STRATUM)
-        .groupBy("projectid", "placement")
-        .agg(
-            F.sum(exposed).alias("exposures"),
-            F.sum(F.when(matched, exposed).otherwise(0)).alias("matched_exposures"),
-            F.sum(F.when(matched, F.col("converters")).otherwise(0)).alias("conversions"),
-            F.sum(exposed * control_rate).alias("expected_conversions"),
-            F.sqrt(F.sum(variance)).alias("std_error"),
-        )
+    entries = exposed.unionByName(_control_entries(events, horizon_ms), allowMissingColumns=True)
+    sums = (F.zeroifnull(F.sum(n)).alias(n) for n in ("exposed", "converted", "censored", *_SETS))
+    booked = entries.groupBy(*_STRATUM, "placement", "band").agg(*sums)
+
+    everyone = Window.partitionBy(*_STRATUM).orderBy("band")
+    own = Window.partitionBy(*_STRATUM, "placement").orderBy("band")
+    of_all = {name: F.sum(F.when(F.isnull("placement"), F.col(name))) for name in _SETS}
+    risk_sets = {name: of_all[name].over(everyone) + F.sum(name).over(own) for name in _SETS}
+    return _estimates(booked.withColumns(risk_sets).where("exposed > 0"))
+
+
+def _placed_events(hits: DataFrame) -> DataFrame:
+    """Anchors and first exposures, each with its stratum and the next anchor and conversion."""
+    converts, kind, time = F.col("is_conversion"), F.col("kind"), F.col("hittimestamp")
+    is_active = converts | is_site_hit()
+    activity = F.when(converts, _CONVERSION).otherwise(_VISIT).alias("kind")
+    first = F.min(time).alias("hittimestamp")
+    newcomers = (
+        hits.groupBy(*CLIENT)
+        .agg(first, F.min(F.when(is_active, time)).alias("active_ms"))
+        .where(~time.eqNullSafe(F.col("active_ms")))
+        .select(*CLIENT, time, F.lit(_FIRST_SEEN).alias("kind"))
+    )
+    exposures = (
+        hits.where((F.col("src") == PLACEMENT_PLATFORM) & ~converts)
+        .groupBy(*CLIENT, F.col("adr_profile").alias("placement"))
+        .agg(first, F.lit(_EXPOSURE).alias("kind"))
+    )
+    events = (
+        hits.where(is_active)
+        .groupBy(*CLIENT, time, activity)
+        .count()
+        .unionByName(newcomers, allowMissingColumns=True)
+        .unionByName(exposures, allowMissingColumns=True)
     )
-    caused = F.col("conversions") - F.col("expected_conversions")
-    return sums.select(*sums.columns[:-1], caused.alias("incremental_conversions"), "std_error")
+    is_anchor = kind != _EXPOSURE
+    scanned = scan_timelines(
+        checkpointed(events),
+        CLIENT,
+        ("hittimestamp", "kind"),
+        visits=sum_before(F.zeroifnull("count")),
+        bought_ms=time_before(kind == _CONVERSION),
+        anchor_ms=time_before(is_anchor),
+        next_anchor_ms=time_after(is_anchor),
+        conversion_ms=time_after(kind == _CONVERSION),
+    )
+    visits = F.col("visits") + F.zeroifnull("count")
+    stratum = {
+        "anchor_day": time_cell(DAY_MS, "anchor_ms"),
+        "visit_band": sum((visits >= least).cast("int") for least in _VISIT_BANDS),
+        "is_customer": (kind == _CONVERSION) | F.isnotnull("bought_ms"),
+    }
+    anchor_ms = F.when(is_anchor, time).otherwise(F.coalesce("anchor_ms", time))
+    return scanned.withColumn("anchor_ms", anchor_ms).withColumns(stratum)
+
+
+def _control_entries(events: DataFrame, horizon_ms: int) -> DataFrame:
+    """Where anchors enter and leave each set: under no placement all, and under one the changes."""
 
+    def first_band_reaching(time: str) -> Column:
+        beyond_ms = F.col(time) - F.col("anchor_ms") - horizon_ms
+        return F.when(beyond_ms < 0, 0).otherwise(_band(beyond_ms) + 1)
 
-def _client_periods(hits: DataFrame, start_ms: int, finish_ms: int, period_ms: int) -> DataFrame:
-    """One row per client and period with a hit, if the following period is wholly observed."""
-    is_contact = (F.col("src") == PLACEMENT_PLATFORM) & ~F.col("is_conversion")
-    periods = (
-        hits.withColumn("elapsed_ms", F.col("hittimestamp") - start_ms)
-        .groupBy(*CLIENT, time_cell(period_ms, "elapsed_ms").alias("period"))
+    is_exposure, end = F.col("kind") == _EXPOSURE, F.col("end")
+    silence_end = _band(F.col("next_anchor_ms") - F.col("anchor_ms")) + 1
+    anchors = checkpointed(
+        events.where(~is_exposure)
+        .withColumn("end", F.coalesce(silence_end, F.lit(1 << 30)))
+        .withColumn("converting", first_band_reaching("conversion_ms"))
+        .groupBy("clientid", *_STRATUM, end, "converting")
         .agg(
-            F.collect_set(F.when(is_contact, F.col("adr_profile"))).alias("placements"),
-            F.count_if(is_site_hit()).alias("site_hits"),
-            F.bool_or("is_conversion").alias("converts"),
+            F.count("*").alias("anchors"),
+            *(F.max(name).alias(name) for name in ("anchor_ms", "next_anchor_ms", "conversion_ms")),
         )
     )
-    timeline = Window.partitionBy(*CLIENT).orderBy("period")
-    behaviour = F.struct(
-        _band(F.col("site_hits")).alias("visits_now"),
-        _band(F.sum("site_hits").over(timeline.rangeBetween(-4, -1))).alias("visits_lately"),
-        F.bool_or("converts").over(timeline).alias("is_customer"),
+    converting = F.coalesce("converting", end)
+    of_all = _runs(anchors, controls=(F.lit(0), end, 1), converters=(converting, end, 1))
+
+    met = events.where(is_exposure).select(*CLIENT, "placement", F.col("hittimestamp").alias("met"))
+
+    def is_met_by(time: str) -> Column:
+        return F.isnull(time) | (F.col("met") < F.col(time))
+
+    met_band = _band(F.greatest(F.col("met") - F.col("anchor_ms"), F.lit(0)))
+    barred = F.when(is_met_by("next_anchor_ms"), met_band).otherwise(end)
+    crossing = F.when(is_met_by("conversion_ms"), first_band_reaching("met")).otherwise(end)
+    changes = _runs(
+        lookup_join(anchors, met, CLIENT).withColumn("barred", F.least(barred, end)),
+        controls=(F.col("barred"), end, -1),
+        converters=(F.greatest("barred", converting), end, -1),
+        crossers=(crossing, F.col("barred"), 1),
     )
-    converts_next = F.bool_or("converts").over(timeline.rangeBetween(1, 1))
-    return periods.withColumns({"behaviour": behaviour, "converts_next": converts_next}).where(
-        F.col("period") + 2 <= (finish_ms - start_ms) // period_ms
+    return of_all.unionByName(changes, allowMissingColumns=True)
+
+
+def _runs(anchors: DataFrame, **runs: tuple[Column, Column, int]) -> DataFrame:
+    """Entries that add the anchors, with a sign, to each named set from one band up to another."""
+
+    def entry(name: str, band: Column, sign: int) -> Column:
+        amounts = ((F.col("anchors") * (sign if n == name else 0)).alias(n) for n in _SETS)
+        return F.struct(band.alias("band"), *amounts)
+
+    entries = (
+        F.when(first < end, entry(name, band, sign * way))
+        for name, (first, end, sign) in runs.items()
+        for band, way in ((first, 1), (end, -1))
     )
+    return anchors.select("*", F.inline(F.array(*entries))).where(F.isnotnull("band"))
 
 
-def _band(hits: Column) -> Column:
-    """0 for no hits, then 1 to 2, 3 to 8, and more; -1 for a client that was not seen at all."""
-    band = sum((hits >= 3**power).cast("int") for power in range(_TOP_BAND))
-    return F.coalesce(band, F.lit(-1))
+def _estimates(risk_sets: DataFrame) -> DataFrame:
+    exposed, converted, controls = F.col("exposed"), F.col("converted"), F.col("controls")
+    rate = F.try_divide("converters", controls)
+    surprises = converted * (1 - rate) ** 2 + (exposed - converted) * rate**2
+    variance = surprises + exposed**2 * F.try_divide(rate * (1 - rate), controls)
+
+    def matched(count: Column) -> Column:
+        return F.sum(F.when(controls > 0, count).otherwise(0))
+
+    crossed = F.try_divide(F.sum(exposed * F.try_divide("crossers", controls)), matched(exposed))
+    surplus = matched(converted) - F.sum(exposed * rate)
+    return risk_sets.groupBy("projectid", "placement").agg(
+        F.sum(exposed).alias("exposures"),
+        F.sum("censored").alias("censored_exposures"),
+        matched(exposed).alias("matched_exposures"),
+        matched(converted).alias("conversions"),
+        F.sum(exposed * rate).alias("expected_conversions"),
+        F.try_divide(surplus, 1 - crossed).alias("incremental_conversions"),
+        F.try_divide(F.sqrt(F.sum(variance)), 1 - crossed).alias("std_error"),
+    )
+
+
+def _band(silence_ms: Column) -> Column:
+    widest_ms = MINUTE_MS << _DOUBLINGS
+    return (
+        F.when(silence_ms < MINUTE_MS, 0)
+        .when(silence_ms < widest_ms, F.length(F.bin(F.floor(silence_ms / MINUTE_MS))))
+        .otherwise(_DOUBLINGS + F.floor(silence_ms / widest_ms))
+    )

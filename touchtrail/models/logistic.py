@@ -1,71 +1,78 @@
 """One ridge logistic regression per project: how each channel shifts the odds of converting.
 
-The projects are fitted side by side, so the number of passes over the data does not grow with
-their number. The intercept is the weight of a channel that every journey has.
+The weights are a table with a row per project and channel. A pass joins them to the journeys, sums
+the loss and its slopes per channel, and moves every unsettled project one step of L-BFGS on. So the
+number of passes grows with neither projects nor channels. The intercept is the weight of a channel
+that every journey has.
 """
 
 import logging
-from collections import deque
-from collections.abc import Callable
-from functools import partial, reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchtrail.models.training import MAX_PARAMETERS, Entries, index_channels, sum_over_batches
+from touchtrail.models.training import as_lists, as_matrix, number_channels
 from touchtrail.operators.journeys import JOURNEY
-from touchtrail.workspace import checkpointed
+from touchtrail.operators.skew import Lookup
+from touchtrail.workspace import checkpointed, measured, tabled
 
 log = logging.getLogger(__name__)
 
 # No channel is empty, and the empty text sorts first: it is each project's first feature.
 _INTERCEPT = ""
-_EFFECTS_SCHEMA = "projectid bigint, channel string, journeys bigint, weight double"
-_MAX_PASSES = 200
-_REMEMBERED_STEPS = 10
+_REMEMBERED_STEPS = 8
+# Per feature: the accepted weight, the gradient there, and each step with its change of gradient.
+_MEMORY = 2 + 2 * _REMEMBERED_STEPS
+_CHANNEL = ["projectid", "channel", "all_journeys", "feature"]
 
 
 def channel_effects(
-    steps: DataFrame,
-    penalty: float = 0.0005,
-    tolerance: float = 2e-6,
-    max_parameters: int = MAX_PARAMETERS,
+    steps: DataFrame, penalty: float = 0.0005, tolerance: float = 2e-6
 ) -> DataFrame:
-    """Weights that minimise mean log loss plus ``penalty`` times the squared channel weights.
+    """Weights within ``tolerance`` of the least mean log loss plus ``penalty`` x squared weights.
 
-    Only projects with both converted and open journeys are fitted. The intercept's channel is null.
+    Only projects with both converted and open journeys are fitted. The intercept's channel is null,
+    and it bears no penalty.
     """
     journeys = steps.groupBy(*JOURNEY).agg(
         F.array_prepend(F.sort_array(F.collect_set("channel")), _INTERCEPT).alias("channels"),
         F.max("is_conversion").alias("converted"),
     )
     counts = ("journeys", "conversions")
-    entries = checkpointed(
+    named = checkpointed(
         journeys.groupBy("projectid", "channels")
         .agg(F.count("*").alias("journeys"), F.count_if("converted").alias("conversions"))
         .withColumn("example", F.monotonically_increasing_id())
     ).select("projectid", "example", *counts, F.explode("channels").alias("channel"))
     totals = (F.sum(name).alias(f"all_{name}") for name in counts)
-    seen = entries.groupBy("projectid", "channel").agg(*totals)
+    seen = named.groupBy("projectid", "channel").agg(*totals)
     has_both_outcomes = F.col("all_conversions").between(1, F.col("all_journeys") - 1)
     fittable = seen.where((F.col("channel") == _INTERCEPT) & has_both_outcomes)
-    channels = checkpointed(seen.join(fittable.select("projectid"), "projectid", "semi"))
-
-    fitted = []
-    for index in index_channels(channels, max_parameters):
-        examples = checkpointed(
-            index.channels.join(entries, ["projectid", "channel"])
-            .groupBy("example", *counts)
-            .agg(F.collect_list("feature").alias("features"))
-        )
-        one_pass = partial(sum_over_batches, examples, _loss_sums, shape=(4, len(index)))
-        weights = _RidgeSolver(one_pass, index.project_of, penalty).minimise(tolerance)
-        fitted.append(index.with_values(weight=weights))
-    if not fitted:
-        return steps.sparkSession.createDataFrame([], _EFFECTS_SCHEMA)
-    return reduce(DataFrame.unionByName, fitted).select(
+    channels = number_channels(seen.join(fittable.select("projectid"), "projectid", "semi"))
+    numbered = channels.join(named, ["projectid", "channel"])
+    entries = tabled(numbered.select("example", "feature", *counts))
+
+    log_odds = F.expr("ln(all_conversions / (all_journeys - all_conversions))")
+    start = channels.table.select(
+        *_CHANNEL,
+        F.when(F.col("channel") == _INTERCEPT, log_odds).otherwise(0.0).alias("weight"),
+        F.lit(True).alias("is_open"),
+        F.lit(np.inf).alias("objective"),
+        F.array_repeat(F.lit(0.0), _MEMORY).alias("memory"),
+    )
+    state = measured(start, tabled, open=F.count_if("is_open"))
+    for passes in count():
+        if not state.totals["open"]:
+            break
+        sums = _loss_sums(Lookup(state.narrowed("is_open", "feature", "weight")), entries)
+        projects = state.rows.join(sums, "feature", "left").groupBy("projectid")
+        moved = projects.applyInArrow(lambda t: _advance(t, penalty, tolerance), state.rows.schema)
+        state = measured(moved, tabled, open=F.count_if("is_open"))
+    log.info("fitted %d weights in %d passes", state.row_count, passes)
+    return state.rows.select(
         "projectid",
         F.nullif("channel", F.lit(_INTERCEPT)).alias("channel"),
         F.col("all_journeys").alias("journeys"),
@@ -73,93 +80,71 @@ def channel_effects(
     )
 
 
-def _loss_sums(batch: pa.RecordBatch, weights: np.ndarray) -> np.ndarray:
-    """Per feature, over the journeys that have it: their number, loss, slope and curvature."""
-    row, feature = Entries.of(batch["features"])
-    journeys, conversions = batch["journeys"].to_numpy(), batch["conversions"].to_numpy()
-    margin = np.bincount(row, weights[feature], len(batch))
-    log_partition = np.logaddexp(0, margin)
-    chance = np.exp(margin - log_partition)
-    per_example = (
-        journeys,
-        journeys * log_partition - conversions * margin,
-        journeys * chance - conversions,
-        journeys * chance * (1 - chance),
+def _loss_sums(weights: Lookup, entries: DataFrame) -> DataFrame:
+    """Per feature, over the journeys that have it: their loss, its slope and its curvature."""
+    margin, journeys, conversions = F.col("margin"), F.col("journeys"), F.col("conversions")
+    log_partition = F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))
+    chance = F.exp(margin - log_partition)
+    return (
+        weights.join(entries, ["feature"])
+        .withColumn("margin", F.sum("weight").over(Window.partitionBy("example")))
+        .groupBy("feature")
+        .agg(
+            F.sum(journeys * log_partition - conversions * margin).alias("loss"),
+            F.sum(journeys * chance - conversions).alias("slope"),
+            F.sum(journeys * chance * (1 - chance)).alias("curvature"),
+        )
     )
-    return np.stack([np.bincount(feature, value[row], len(weights)) for value in per_example])
-
 
-class _RidgeSolver:
-    """L-BFGS with backtracking, run for every project at once.
 
-    All vectors have one element per feature. A quantity that belongs to a project, such as its
-    objective or step length, is repeated on each of its features.
-    """
-
-    def __init__(
-        self, one_pass: Callable[[np.ndarray], np.ndarray], project_of: np.ndarray, penalty: float
-    ) -> None:
-        self._one_pass = one_pass
-        self._project_of = project_of
-        self._intercept_of = np.searchsorted(project_of, project_of)
-        self._is_channel = self._intercept_of != np.arange(len(project_of))
-        self._ridge = 2 * penalty
-
-    def minimise(self, tolerance: float) -> np.ndarray:
-        weights = np.zeros(len(self._project_of))
-        here = self._evaluate(weights)
-        history: deque = deque(maxlen=_REMEMBERED_STEPS)
-        length = np.ones_like(weights)
-        for passes in range(1, _MAX_PASSES):
-            objective, gradient, curvature = here
-            is_open = self._gap_bound(gradient, curvature) > tolerance
-            if not is_open.any():
-                log.info("fitted %d weights in %d passes", len(weights), passes)
-                return weights
-            step = -length * is_open * self._direction(gradient, curvature, history)
-            there = self._evaluate(weights + step)
-            improved = there[0] <= objective + 1e-4 * self._total(gradient * step)
-            change = there[1] - gradient
-            alignment = self._total(step * change)
-            trust = np.divide(1, alignment, out=np.zeros_like(alignment), where=alignment > 0)
-            history.append((step, change, trust))
-            weights, here = weights + improved * step, np.where(improved, there, here)
-            length = np.where(improved, 1.0, length / 2)
-        raise RuntimeError(f"the fit did not converge in {_MAX_PASSES} passes")
-
-    def _evaluate(self, weights: np.ndarray) -> np.ndarray:
-        """The objective, its gradient, and the curvature of the loss alone."""
-        journeys, *sums = self._one_pass(weights)
-        loss, slope, curvature = np.array(sums) / journeys[self._intercept_of]
-        penalised = weights * self._is_channel
-        objective = loss[self._intercept_of] + self._ridge / 2 * self._total(penalised**2)
-        return np.stack([objective, slope + self._ridge * penalised, curvature])
-
-    def _direction(self, gradient: np.ndarray, curvature: np.ndarray, history: deque) -> np.ndarray:
-        """The two-loop recursion, around the Newton step that independent channels would take."""
-        factors = []
-        for step, change, trust in reversed(history):
-            factors.append(trust * self._total(step * gradient))
-            gradient = gradient - factors[-1] * change
-        presence, centred = self._centre(gradient, curvature)
-        channel_step = centred / (curvature * (1 - presence) + self._ridge)
-        drift = self._total(presence * channel_step)
-        intercept_step = gradient / curvature[self._intercept_of] - drift
-        direction = np.where(self._is_channel, channel_step, intercept_step)
-        for (step, change, trust), factor in zip(history, reversed(factors)):
-            direction = direction + step * (factor - trust * self._total(change * direction))
-        return direction
-
-    def _gap_bound(self, gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-        """How far above its minimum the objective can be, given that the ridge alone curves it."""
-        _, centred = self._centre(gradient, curvature)
-        along_intercept = gradient[self._intercept_of] ** 2 / curvature[self._intercept_of]
-        return (self._total(centred**2) / self._ridge + along_intercept) / 2
-
-    def _centre(self, gradient: np.ndarray, curvature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each feature's weighted presence, and the gradient less what the intercept explains."""
-        presence = curvature / curvature[self._intercept_of]
-        return presence, gradient - presence * gradient[self._intercept_of]
-
-    def _total(self, values: np.ndarray) -> np.ndarray:
-        return np.bincount(self._project_of, values)[self._project_of]
+def _advance(project: pa.Table, penalty: float, tolerance: float) -> pa.Table:
+    """Accept the weights just tried and propose the next, or else try again half as far."""
+    if not project["is_open"][0].as_py():
+        return project.drop_columns(["loss", "slope", "curvature"])
+    project = project.sort_by("channel")
+    tried, journeys, ridge = project["weight"].to_numpy(), project["all_journeys"][0], 2 * penalty
+    loss, slope, curvature = (
+        project[name].to_numpy() / journeys.as_py() for name in ("loss", "slope", "curvature")
+    )
+    penalised = np.r_[0, tried[1:]]
+    objective, gradient = loss[0] + penalty * penalised @ penalised, slope + ridge * penalised
+
+    memory, best = as_matrix(project["memory"], _MEMORY).T, project["objective"][0].as_py()
+    step, is_open = tried - memory[0], _gap_bound(gradient, curvature, ridge) > tolerance
+    if objective <= best + 1e-4 * memory[1] @ step:
+        history = np.vstack([step, gradient - memory[1], memory[2:-2]]) * np.isfinite(best)
+        memory, best = np.vstack([tried, gradient, history]), objective
+        step = -_direction(gradient, curvature, history, ridge)
+    else:
+        step = step / 2
+    moved = {
+        "weight": memory[0] + step if is_open else tried,
+        "is_open": np.full(len(tried), is_open),
+        "objective": np.full(len(tried), best),
+        "memory": as_lists(memory.T),
+    }
+    return pa.table({name: project[name] for name in _CHANNEL} | moved)
+
+
+def _direction(
+    gradient: np.ndarray, curvature: np.ndarray, history: np.ndarray, ridge: float
+) -> np.ndarray:
+    """The two-loop recursion, around the Newton step that independent channels would take."""
+    pairs = zip(history[::2], history[1::2], strict=True)
+    newest_first = [(step, change) for step, change in pairs if step @ change > 0]
+    factors = []
+    for step, change in newest_first:
+        factors.append(step @ gradient / (step @ change))
+        gradient = gradient - factors[-1] * change
+    presence = curvature / curvature[0]
+    direction = (gradient - presence * gradient[0]) / (curvature * (1 - presence) + ridge)
+    direction[0] = gradient[0] / curvature[0] - presence @ direction
+    for (step, change), factor in zip(newest_first[::-1], factors[::-1], strict=True):
+        direction += step * (factor - change @ direction / (step @ change))
+    return direction
+
+
+def _gap_bound(gradient: np.ndarray, curvature: np.ndarray, ridge: float) -> float:
+    """How far above its minimum the objective can be, given that the ridge alone curves it."""
+    unexplained = gradient - curvature / curvature[0] * gradient[0]
+    return (unexplained @ unexplained / ridge + gradient[0] ** 2 / curvature[0]) / 2

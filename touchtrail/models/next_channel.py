@@ -18,7 +18,7 @@ SUGGESTIONS = 3
 _SWITCH = ("projectid", "clientid", "journey_no", "step", "from_channel", "channel")
 # The remembered channels, by how many touches they lie back. One back is the channel being left.
 _MEMORY = {f"back_{touches}": touches for touches in (2, 3, 4, 6)}
-_TABLE_WIDTH = 8
+_SOURCE = ["projectid", "from_channel"]
 _PRIOR_SWITCHES = 30
 
 
@@ -29,22 +29,22 @@ def predict_switches(touches: DataFrame, cutoff_ms: int) -> DataFrame:
     training = switches.where(is_training)
     moves = checkpointed(training.groupBy("projectid", "from_channel", "channel").count())
     popularity = _shares(moves.groupBy("projectid", "channel").agg(F.sum("count").alias("count")))
-    favourites = Lookup(_likeliest(popularity, ["projectid"], _TABLE_WIDTH, "favourites"))
-    table = Lookup(_move_table(moves, popularity, favourites))
+    favourites = Lookup(_likeliest(popularity, ["projectid"], "favourites"))
+    table = checkpointed(_move_table(moves, popularity, _options(switches, favourites)))
+    leading = Lookup(_likeliest(table, _SOURCE, "leading"))
 
-    def with_chances(rows: DataFrame) -> DataFrame:
-        informed = favourites.join(rows, ["projectid"], "left")
-        informed = table.join(informed, ["projectid", "from_channel"], "left")
-        return informed.withColumn("chances", F.coalesce("chances", "favourites", F.create_map()))
-
-    predicted = _suggestions(_return_bonuses(with_chances(training))).alias("predicted")
-    return with_chances(switches.where(~is_training)).select(*_SWITCH, predicted)
+    informed = switches
+    for name in _MEMORY:
+        chances = Lookup(table.toDF(*_SOURCE, name, f"chance_{name}"))
+        informed = chances.join_for_reuse(informed, [*_SOURCE, name], "left")
+    predicted = _suggestions(_return_bonuses(informed.where(is_training))).alias("predicted")
+    return leading.join(informed.where(~is_training), _SOURCE, "left").select(*_SWITCH, predicted)
 
 
 def hit_rates(predictions: DataFrame, touches: DataFrame, cutoff_ms: int) -> DataFrame:
     """How often the model was right, and how often naming the busiest other channels would be."""
     earlier = touches.where(F.col("hittimestamp") < cutoff_ms).groupBy("projectid", "channel")
-    busiest = _likeliest(_shares(earlier.count()), ["projectid"], SUGGESTIONS + 1, "busiest")
+    busiest = _likeliest(_shares(earlier.count()), ["projectid"], "busiest")
     baseline = F.slice(F.array_remove(F.map_keys("busiest"), F.col("from_channel")), 1, SUGGESTIONS)
 
     def hit_rate(suggested: Column) -> Column:
@@ -77,44 +77,45 @@ def _shares(counts: DataFrame) -> DataFrame:
     return counts.select("projectid", "channel", chance.alias("chance"))
 
 
-def _likeliest(chances: DataFrame, keys: list[str], width: int, name: str) -> DataFrame:
-    """Per key a map from its ``width`` likeliest channels, in that order, to their chance."""
+def _likeliest(chances: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Per key a map of its likeliest channels, in order: enough, also without the one just left."""
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("chance"), "channel"))
     ranked = F.sort_array(F.collect_list(F.struct("rank", "channel", "chance")))
     return (
         chances.withColumn("rank", rank)
-        .where(F.col("rank") <= width)
+        .where(F.col("rank") <= SUGGESTIONS + 1)
         .groupBy(*keys)
         .agg(F.map_from_arrays(ranked["channel"], ranked["chance"]).alias(name))
     )
 
 
-def _move_table(moves: DataFrame, popularity: DataFrame, favourites: Lookup) -> DataFrame:
+def _options(switches: DataFrame, favourites: Lookup) -> DataFrame:
+    """The moves that may be suggested though nobody has made them: to favourites, and back."""
+    sources = favourites.join(switches.select(*_SOURCE).distinct(), ["projectid"])
+    popular = sources.select(*_SOURCE, F.explode(F.map_keys("favourites")).alias("channel"))
+    remembered = switches.select(*_SOURCE, F.explode(F.array(*_MEMORY)))
+    return popular.union(remembered).where(F.col("channel") != F.col("from_channel"))
+
+
+def _move_table(moves: DataFrame, popularity: DataFrame, options: DataFrame) -> DataFrame:
     """Where clients go from each channel, as if a few more of them had followed the crowd."""
-    source = ["projectid", "from_channel"]
-    unseen = (
-        favourites.join(moves.select(*source).distinct(), ["projectid"])
-        .select(*source, F.explode(F.map_keys("favourites")).alias("channel"), F.lit(0))
-        .where(F.col("channel") != F.col("from_channel"))
-    )
-    leaving = F.sum("count").over(Window.partitionBy(*source))
+    leaving = F.sum("count").over(Window.partitionBy(*_SOURCE))
     smoothed = (F.col("count") + _PRIOR_SWITCHES * F.col("chance")) / (leaving + _PRIOR_SWITCHES)
-    chances = (
-        moves.union(unseen)
-        .groupBy(*source, "channel")
+    return (
+        moves.union(options.withColumn("count", F.lit(0)))
+        .groupBy(*_SOURCE, "channel")
         .agg(F.sum("count").alias("count"))
         .join(popularity, ["projectid", "channel"])
-        .withColumn("chance", smoothed)
+        .select(*_SOURCE, "channel", smoothed.alias("chance"))
     )
-    return _likeliest(chances, source, _TABLE_WIDTH, "chances")
 
 
 def _return_bonuses(training: DataFrame) -> dict[str, float]:
     """By how much returns to each remembered channel exceed what the table expects."""
 
     def excess(name: str) -> Column:
-        option = F.nullif(name, "from_channel")
-        return F.avg((F.col("channel") == option).cast("double") - _chance(option)).alias(name)
+        returned = F.col("channel") == F.nullif(name, "from_channel")
+        return F.avg(returned.cast("double") - F.zeroifnull(f"chance_{name}")).alias(name)
 
     found = training.agg(*map(excess, _MEMORY)).first()
     return {name: round(max(found[name] or 0.0, 0.0), 4) for name in _MEMORY}
@@ -123,14 +124,14 @@ def _return_bonuses(training: DataFrame) -> dict[str, float]:
 def _suggestions(bonuses: dict[str, float]) -> Column:
     """Bonuses only lift remembered channels, so the best are among those and the table's first."""
 
-    def rated(channel: Column) -> Column:
+    def rated(channel: Column, chance: Column) -> Column:
         lifts = (channel.eqNullSafe(F.col(name)).cast("int") * by for name, by in bonuses.items())
-        return F.struct((-sum(lifts, _chance(channel))).alias("rank"), channel.alias("channel"))
+        return F.struct((-sum(lifts, F.zeroifnull(chance))).alias("rank"), channel.alias("channel"))
 
-    leading = (F.get(F.map_keys("chances"), place) for place in range(SUGGESTIONS + 1))
-    ranked = F.sort_array(F.array(*map(rated, (*leading, *map(F.col, bonuses)))))["channel"]
+    first = (F.get(F.map_entries("leading"), place) for place in range(SUGGESTIONS))
+    candidates = F.array(
+        *(rated(entry["key"], entry["value"]) for entry in first),
+        *(rated(F.col(name), F.col(f"chance_{name}")) for name in bonuses),
+    )
+    ranked = F.sort_array(candidates)["channel"]
     return F.slice(F.array_except(ranked, F.array("from_channel", F.lit(None))), 1, SUGGESTIONS)
-
-
-def _chance(channel: Column) -> Column:
-    return F.coalesce(F.try_element_at("chances", channel), F.lit(0.0))

@@ -4,6 +4,8 @@ Lloyd's iteration starts from one segment per leading channel instead of from ra
 segments are therefore the same on every run, and never looser than that simple grouping.
 """
 
+import itertools
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,8 +15,6 @@ from touchtrail.models.training import as_matrix, sum_over_batches
 from touchtrail.operators.journeys import CLIENT
 from touchtrail.workspace import checkpointed
 
-_MAX_PASSES = 100
-
 
 def leading_channels(touches: DataFrame, count: int = 20) -> list[str]:
     """The channels with most touches over all projects, in that order."""
@@ -40,7 +40,7 @@ def assign_segments(
     """Add ``segment``, iterating until under ``tolerance`` of the clients would still move."""
     profiles = checkpointed(clients.groupBy("profile").count())
     previous = centres = np.eye(segments, width)
-    for passes in range(_MAX_PASSES):
+    for passes in itertools.count():
         both = np.stack([centres, previous])
         sums = sum_over_batches(profiles, _segment_sums, both, (segments, width + 2))
         sizes, moved = sums[:, -2], sums[:, -1].sum()

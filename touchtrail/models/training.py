@@ -1,82 +1,34 @@
-"""Fitting models that have a few parameters per channel, for all projects in the same passes.
+"""What the models share. Examples stay on the executors, and a pass reduces them to sums.
 
-As in MLlib, examples stay on the executors. A pass sends out the parameters and brings back one
-vector of sums, and the size of both is checked beforehand.
+Parameters per channel are a table, since channels grow in number with the data. Only arrays whose
+size is a setting, such as centres and axes, are sent out and collected whole.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchtrail.operators.skew import Lookup
 
-MAX_PARAMETERS = 4_000_000
 
+def number_channels(channels: DataFrame) -> Lookup:
+    """Give each project's channel a ``feature`` number, by which every pass then joins."""
+    return Lookup(channels.withColumn("feature", F.monotonically_increasing_id()))
 
-@dataclass(frozen=True)
-class ChannelIndex:
-    """The channels of some projects, numbered from 0 in ``feature`` and project by project."""
 
-    channels: Lookup
-    project_of: np.ndarray
+def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """A column of equally long lists as a matrix."""
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), width)
 
-    def __len__(self) -> int:
-        return len(self.project_of)
 
-    def with_values(self, **columns: np.ndarray) -> DataFrame:
-        """The channels, each with its element of every one of ``columns``."""
-        values = pa.table({"feature": np.arange(len(self), dtype=np.int32), **columns})
-        table = self.channels.table
-        return table.join(table.sparkSession.createDataFrame(values), "feature")
-
-
-def index_channels(channels: DataFrame, most: int) -> Iterator[ChannelIndex]:
-    """Number distinct ``projectid`` and ``channel`` rows, whole projects at a time.
-
-    There is one index, unless that would hold over ``most`` channels.
-    """
-    sizes, total = {}, 0
-    for project, size in channels.groupBy("projectid").count().toLocalIterator():
-        if size > most:
-            raise ValueError(f"project {project} has {size} channels; the model holds {most}")
-        if total + size > most:
-            yield _index_projects(channels, sizes)
-            sizes, total = {}, 0
-        sizes[project] = size
-        total += size
-    if sizes:
-        yield _index_projects(channels, sizes)
-
-
-def _index_projects(channels: DataFrame, sizes: dict[int, int]) -> ChannelIndex:
-    projects, counts = np.array(sorted(sizes.items())).T
-    starts = pa.table({"projectid": projects, "start": counts.cumsum() - counts})
-    place = F.row_number().over(Window.partitionBy("projectid").orderBy("channel")) - 1
-    members = channels.join(channels.sparkSession.createDataFrame(starts), "projectid")
-    numbered = members.withColumn("feature", (F.col("start") + place).cast("int")).drop("start")
-    return ChannelIndex(Lookup(numbered), np.repeat(np.arange(len(counts)), counts))
-
-
-class Entries(NamedTuple):
-    """The elements of a list column, flattened, with the row that each belongs to."""
-
-    row: np.ndarray
-    value: np.ndarray
-
-    @classmethod
-    def of(cls, lists: pa.Array) -> "Entries":
-        lengths = lists.value_lengths().to_numpy()
-        return cls(np.repeat(np.arange(len(lists)), lengths), lists.flatten().to_numpy())
-
-
-def as_matrix(lists: pa.Array, width: int) -> np.ndarray:
-    """A column of equally long lists as a matrix, without copying."""
-    return lists.flatten().to_numpy().reshape(len(lists), width)
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as a column of lists."""
+    starts = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(starts, matrix.ravel())
 
 
 def sum_over_batches(

@@ -10,6 +10,7 @@ from touchtrail.models.embeddings import embed_channels
 from touchtrail.models.hazard import hazard_credit
 from touchtrail.models.incrementality import placement_lift
 from touchtrail.models.logistic import channel_effects
+from touchtrail.models.memory import memory_backtest
 from touchtrail.plans.inputs import read_steps, read_touches, read_usable_hits
 from touchtrail.sources.csv_files import write_report
 from touchtrail.study import DEFAULT_STUDY, Study
@@ -45,6 +46,13 @@ def next_channel_prediction(
     return predictions
 
 
+def journey_memory_backtest(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Test how many earlier channels a journey model should remember, from none to four."""
+    return memory_backtest(read_touches(spark, data_dir, study), study.start_ms)
+
+
 def client_segments(
     spark: SparkSession, data_dir: str, output: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
@@ -84,5 +92,4 @@ def ad_incrementality(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Estimate the conversions that each ad placement caused, against like unexposed clients."""
-    hits = read_usable_hits(spark, data_dir, study)
-    return placement_lift(hits, study.lookback_ms, study.finish_ms)
+    return placement_lift(read_usable_hits(spark, data_dir, study), study.finish_ms)
