@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, csv_files, csv_lines, report_lines
 from tests.made_up import ODD_CHANNELS, hit, write_rows
-from touchtrail.settings import SINGLE_FILE_BYTES
 from touchtrail.sources.csv_files import read_csv, write_csv, write_report
 from touchtrail.sources.folders import finished_folders
 from touchtrail.sources.hits import HIT_COLUMNS, read_hit_files, read_hits
@@ -33,10 +32,11 @@ def test_columns_are_matched_by_name_in_any_case_and_brought_to_their_types(spar
     )
 
 
-def test_files_of_one_pattern_may_disagree_on_types(spark, tmp_path):
-    write_rows(tmp_path / "2.parquet", "hits_current", [hit("a", 1, goal=7)])
+@pytest.mark.parametrize("ending", ["/*.parquet", ""], ids=["pattern", "folder"])
+def test_files_of_one_location_may_disagree_on_types(spark, tmp_path, ending):
+    write_rows(tmp_path / "2 é.parquet", "hits_current", [hit("a", 1, goal=7)])
     pq.write_table(pa.table({"goal": ["5"]}), tmp_path / "1.parquet")
-    goals = read_hits(spark, f"{tmp_path}/*.parquet").select("goal").collect()
+    goals = read_hits(spark, f"{tmp_path}{ending}").select("goal").collect()
     assert_same_rows(goals, [(5,), (7,)])
 
 
@@ -71,13 +71,21 @@ def test_a_report_is_one_sorted_file(spark, tmp_path):
     assert report_lines(tmp_path) == [["id"], *([str(n)] for n in reversed(range(50)))]
 
 
-def test_a_report_too_large_for_one_task_is_written_in_sorted_parts(spark, tmp_path, configure):
-    configure(SINGLE_FILE_BYTES.name, 100)
+def test_a_report_that_many_tasks_sorted_is_one_file_and_replaces_parts(spark, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", 13)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    write_report(spark.range(50), str(tmp_path), [F.desc("id")])
-    files = csv_files(tmp_path)
-    assert len(files) > 1
-    assert [int(n) for file in files for (n,) in csv_lines(file)[1:]] == list(reversed(range(50)))
+    write_csv(spark.range(9), str(tmp_path))
+    write_report(spark.range(500).toDF('a,"b"'), str(tmp_path), [F.desc('a,"b"')])
+    assert report_lines(tmp_path) == [['a,"b"'], *([str(n)] for n in reversed(range(500)))]
+    assert (tmp_path / "_SUCCESS").exists()
+    assert not list(Path(shared_folder(spark).removeprefix("file:")).glob("staging-*"))
+
+
+def test_a_report_that_fails_leaves_the_earlier_one(spark, tmp_path):
+    write_report(spark.range(1), str(tmp_path), ["id"])
+    with pytest.raises(Exception, match="lost"):
+        write_report(spark.sql("SELECT bigint(raise_error('lost')) AS id"), str(tmp_path), ["id"])
+    assert report_lines(tmp_path) == [["id"], ["0"]]
 
 
 @pytest.mark.parametrize("write", [write_csv, write_table])
@@ -124,6 +132,17 @@ def test_a_replayed_append_adds_nothing(spark, tmp_path):
     assert log.read(after=0).collect() == [("a", 1)]
 
 
+def test_a_log_merges_its_folders_and_still_tells_versions_apart(spark, tmp_path):
+    log = AppendLog(spark, str(tmp_path), PAIRS)
+    for version in range(18):
+        log.append(spark.sql(f"SELECT 'a' AS name, {version}L AS value"), version)
+    reopened = AppendLog(spark, str(tmp_path), PAIRS)
+    reopened.append(spark.sql("SELECT 'again' AS name, 3L AS value"), 3)
+    assert len({Path(file).parent for file in reopened.read().inputFiles()}) == 3
+    assert sorted(row.value for row in reopened.read().collect()) == [*range(18)]
+    assert sorted(row.value for row in reopened.read(after=2, up_to=9).collect()) == [*range(3, 10)]
+
+
 def test_checkpoints_and_default_output_go_to_the_shared_folder(spark):
     folder = shared_folder(spark)
     checkpoints = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))

@@ -1,15 +1,18 @@
 """Streams end with the batch result, whatever the order of arrival and wherever they stopped."""
 
+import os
 import random
+from pathlib import Path
 
 import pytest
 
 from tests import made_up
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.made_up import DAY, OCTOBER, add_file, hit, write_folder
+from tests.made_up import DAY, HOUR, OCTOBER, add_file, hit, write_folder
 from touchtrail.sources.tables import CURRENT, DELIVERIES, stream_table
 from touchtrail.streaming.feeds import stream_channel_hours, stream_delivery_ingest
 from touchtrail.streaming.journeys import (
+    PathShare,
     StalledJourneys,
     stream_click_matching,
     stream_path_share,
@@ -65,6 +68,25 @@ def test_a_late_conversion_splits_a_path_that_began_in_the_archive(spark, tmp_pa
     assert_same_rows(published().collect(), [("archived=>late",), ("closing",)])
 
 
+def test_a_batch_reads_no_more_of_the_log_as_that_grows(spark, tmp_path):
+    """Twenty clients come every day, convert and start anew."""
+    data_dir, read = write_folder(tmp_path / "data"), []
+    for day in range(7):
+        times = [(OCTOBER + day * DAY, 5), (OCTOBER + day * DAY + HOUR, None)]
+        add_file(data_dir, CURRENT, [hit(str(n), t, goal=g) for n in range(20) for t, g in times])
+    for number, file in enumerate(sorted(Path(data_dir, f"{CURRENT}.parquet").iterdir())):
+        os.utime(file, (number, number))
+
+    class Watched(PathShare):
+        def changes(self, old, new):
+            read.append(old.count() if old else 0)
+            return super().changes(old, new)
+
+    result = Watched(spark, f"{tmp_path}/out").run(stream_table(spark, data_dir, CURRENT, 1))
+    assert read == [0, 0, *[40] * 6]
+    assert_matches_sql(result, stream_path_share, data_dir)
+
+
 def test_a_running_stream_raises_an_alert_and_withdraws_it(spark, tmp_path):
     data_dir = write_folder(tmp_path / "data", hits_current=[hit("a", OCTOBER, "mail")])
     job = StalledJourneys(spark, f"{tmp_path}/out")

@@ -1,7 +1,13 @@
-"""Parquet tables that change atomically, without a table format such as Delta or Iceberg."""
+"""Parquet tables that change atomically, without a table format such as Delta or Iceberg.
+
+Every change is a new numbered folder, and readers see finished folders only. Writing a finished
+version again does nothing, which makes a replay harmless. A table has one writer at a time. Folders
+that later ones stand for are no longer read; expiring them is left to the storage.
+"""
 
 import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,44 +20,100 @@ DELETED = "deleted"
 _ADDED = "added"
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
-_FOLDER_NAME = re.compile(rf"({_ADDED}|{_SNAPSHOT}|{_CHANGES})-([0-9]+)")
+_FOLDER_NAME = re.compile(rf"({_ADDED}|{_SNAPSHOT}|{_CHANGES})-(?:([0-9]+)-)?([0-9]+)")
+_MERGED_AT_ONCE = 4
+# Small pages without dictionaries let a reader skip all but the rows that its filter can match.
+_SKIPPABLE = {"parquet.page.row.count.limit": 2_000, "parquet.enable.dictionary": False}
 
 
-class AppendLog:
-    """Rows that are only ever added, one numbered folder at a time.
+class _Folder(NamedTuple):
+    """Holds the versions from ``first`` to ``last``."""
 
-    Readers see finished folders only, and adding a finished version again does nothing.
-    """
+    last: int
+    first: int
+    kind: str
+
+
+class _NumberedFolders:
+    """The finished folders of a table. Their writer lists them once and then keeps count itself."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
-        self._schema = StructType.fromDDL(schema)
+        self._written: list[_Folder] = []
 
     def latest_version(self) -> int | None:
-        return max(_finished_versions(self._spark, self._folder), default=None)
+        return max((found.last for found in self._folders()), default=None)
+
+    def _folders(self) -> list[_Folder]:
+        if self._written:
+            return self._written
+        names = map(_FOLDER_NAME.fullmatch, finished_folders(self._spark, self._folder))
+        return [_Folder(int(name[3]), int(name[2] or name[3]), name[1]) for name in names if name]
+
+    def _has(self, version: int) -> bool:
+        return any(found.first <= version <= found.last for found in self._folders())
+
+    def _path(self, found: _Folder) -> str:
+        versions = "-".join(f"{version:010d}" for version in sorted({found.first, found.last}))
+        return f"{self._folder}/{found.kind}-{versions}"
+
+    def _write(self, rows: DataFrame, new: _Folder, **options: object) -> None:
+        known = self._folders()
+        rows.write.mode("overwrite").options(**options).parquet(self._path(new))
+        self._written = [*known, new]
+
+
+class AppendLog(_NumberedFolders):
+    """Rows that are only ever added, a version at a time, in files that are sorted by ``order``.
+
+    Four folders that hold equally many versions are merged into one before the next is added. So
+    the folders read, and the times that a row is rewritten, grow with the logarithm of versions.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, order: Sequence[str] = ()
+    ) -> None:
+        super().__init__(spark, folder)
+        self._schema = StructType.fromDDL(schema)
+        self._order = list(order) or self._schema.fieldNames()[:1]
 
     def append(self, rows: DataFrame, version: int) -> None:
-        if version not in _finished_versions(self._spark, self._folder):
-            writer = rows.select(*self._schema.fieldNames()).write.mode("overwrite")
-            writer.parquet(_version_folder(self._folder, _ADDED, version))
+        if self._has(version):
+            return
+        while len(alike := self._newest_alike()) == _MERGED_AT_ONCE:
+            self._write_sorted(self._scan(alike), _Folder(alike[0].last, alike[-1].first, _ADDED))
+        self._write_sorted(rows, _Folder(version, version, _ADDED))
 
     def read(self, after: int | None = None, up_to: int | None = None) -> DataFrame:
         """All rows, or those of the versions between the given bounds."""
-        folders = [
-            _version_folder(self._folder, _ADDED, version)
-            for version in _finished_versions(self._spark, self._folder)
-            if (after is None or version > after) and (up_to is None or version <= up_to)
-        ]
-        return self._spark.read.schema(self._schema).parquet(*folders)
+        return self._scan(self._cover(after, up_to))
+
+    def _cover(self, after: int | None = None, up_to: int | None = None) -> list[_Folder]:
+        """The fewest folders that hold those versions, the newest first."""
+        cover = []
+        for found in sorted(self._folders(), key=lambda found: (-found.last, found.first)):
+            fits = (after is None or found.first > after) and (up_to is None or found.last <= up_to)
+            if fits and (not cover or found.last < cover[-1].first):
+                cover.append(found)
+        return cover
+
+    def _newest_alike(self) -> list[_Folder]:
+        newest = self._cover()[:_MERGED_AT_ONCE]
+        return newest if len({found.last - found.first for found in newest}) == 1 else []
+
+    def _scan(self, folders: list[_Folder]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*map(self._path, folders))
+
+    def _write_sorted(self, rows: DataFrame, new: _Folder) -> None:
+        narrow = rows.select(*self._schema.fieldNames()).hint("rebalance", self._order[0])
+        self._write(narrow.sortWithinPartitions(*self._order), new, **_SKIPPABLE)
 
 
-class VersionedTable:
-    """Every update is a new numbered folder: a whole snapshot, or only the rows that changed.
+class VersionedTable(_NumberedFolders):
+    """Every update is a whole snapshot, or only the rows that changed.
 
-    Readers see finished folders only, so a stop in mid-write leaves the version before readable.
-    Writing a finished version again does nothing, which makes a replayed update harmless. Folders
-    older than the latest snapshot are no longer read; expiring them is left to the storage.
+    A stop in mid-write leaves the version before readable.
     """
 
     def __init__(
@@ -62,77 +124,61 @@ class VersionedTable:
         keys: Sequence[str] = (),
         changes_per_snapshot: int = 16,
     ) -> None:
-        self._spark = spark
-        self._folder = folder
+        super().__init__(spark, folder)
         self._schema = schema
         self._columns = StructType.fromDDL(schema).fieldNames()
         self._keys = list(keys)
+        self._values = [name for name in self._columns if name not in keys]
         self._changes_per_snapshot = changes_per_snapshot
 
-    def latest_version(self) -> int | None:
-        return max(self._versions(), default=None)
-
     def read(self, as_of: int | None = None) -> DataFrame:
         """The rows at the latest version, or at the latest one up to ``as_of``."""
-        versions = self._live_versions(as_of)
-        stored = self._stored_rows(versions)
-        if _CHANGES not in versions.values():
-            return stored.select(*self._columns)
-        return self._newest_per_key(stored)
+        live = self._live(as_of)
+        stored = self._stored_rows(live)
+        return (self._per_key(stored) if len(live) > 1 else stored).select(*self._columns)
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table."""
-        if version not in self._versions():
-            self._write(rows.withColumn(DELETED, F.lit(False)), _SNAPSHOT, version)
+        if not self._has(version):
+            whole = self._stamped(rows.withColumn(DELETED, F.lit(False)), version)
+            self._write(whole, _Folder(version, version, _SNAPSHOT))
 
     def upsert(self, changes: DataFrame, version: int) -> None:
         """Apply one row per changed key. A true ``deleted`` column, if any, removes the key."""
-        if version in self._versions():
+        if self._has(version):
             return
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        live = self._live_versions()
+        live, stamped = self._live(), self._stamped(changes, version)
         if not live:
             self.replace(changes.where(~F.col(DELETED)), version)
         elif len(live) > self._changes_per_snapshot:
-            everything = self._stored_rows(live).unionByName(self._stamped(changes, version))
-            self.replace(self._newest_per_key(everything), version)
+            self.replace(self._per_key(self._stored_rows(live).unionByName(stamped)), version)
         else:
-            self._write(changes, _CHANGES, version)
+            self._write(stamped, _Folder(version, version, _CHANGES))
 
-    def _versions(self) -> dict[int, str]:
-        return _finished_versions(self._spark, self._folder)
-
-    def _live_versions(self, as_of: int | None = None) -> dict[int, str]:
+    def _live(self, as_of: int | None = None) -> list[_Folder]:
         """The last snapshot and the changes after it."""
-        kinds = {n: kind for n, kind in self._versions().items() if as_of is None or n <= as_of}
-        base = max((n for n, kind in kinds.items() if kind == _SNAPSHOT), default=0)
-        return {n: kind for n, kind in kinds.items() if n >= base}
+        folders = [found for found in self._folders() if as_of is None or found.last <= as_of]
+        base = max((found.last for found in folders if found.kind == _SNAPSHOT), default=0)
+        return [found for found in folders if found.last >= base]
 
-    def _stored_rows(self, versions: dict[int, str]) -> DataFrame:
-        folders = [_version_folder(self._folder, kind, n) for n, kind in versions.items()]
+    def _stored_rows(self, folders: list[_Folder]) -> DataFrame:
         reader = self._spark.read.schema(f"{self._schema}, {DELETED} boolean, version bigint")
-        return reader.parquet(*folders)
+        return reader.parquet(*map(self._path, folders))
 
-    def _newest_per_key(self, stored: DataFrame) -> DataFrame:
-        values = [name for name in self._columns if name not in self._keys]
-        newest = F.max_by(F.struct(*values, DELETED), "version").alias("newest")
+    def _per_key(self, stored: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*self._values, DELETED), "version").alias("newest")
         rows = stored.groupBy(*self._keys).agg(newest).select(*self._keys, "newest.*")
-        return rows.where(~F.col(DELETED)).select(*self._columns)
+        return rows.where(~F.col(DELETED))
 
     def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
         return rows.select(*self._columns, DELETED, F.lit(version).cast("bigint").alias("version"))
 
-    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        folder = _version_folder(self._folder, kind, version)
-        self._stamped(rows, version).write.mode("overwrite").parquet(folder)
-
-
-def _finished_versions(spark: SparkSession, folder: str) -> dict[int, str]:
-    """The kind of each finished version."""
-    names = map(_FOLDER_NAME.fullmatch, finished_folders(spark, folder))
-    return {int(name[2]): name[1] for name in names if name}
 
+class CountTable(VersionedTable):
+    """Counts to which an upsert adds, without reading them. A key whose counts are 0 goes."""
 
-def _version_folder(folder: str, kind: str, version: int) -> str:
-    return f"{folder}/{kind}-{version:010d}"
+    def _per_key(self, stored: DataFrame) -> DataFrame:
+        sums = stored.groupBy(*self._keys).agg(*(F.sum(name).alias(name) for name in self._values))
+        return sums.where(" OR ".join(f"{name} != 0" for name in self._values))

@@ -6,26 +6,33 @@ is tied to its micro-batch's number, so a batch that is replayed after a stop ch
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from touchtrail.functions.times import HOUR_MS, time_cell
 from touchtrail.operators.changes import AFTER, BEFORE, SIGNED_CLIENT, reopened_touches
 from touchtrail.operators.journeys import CLIENT, TOUCH_ORDER, cut_journeys
 from touchtrail.operators.timelines import Scan
+from touchtrail.operators.touches import study_touches
 from touchtrail.sources.versioned import AppendLog, VersionedTable
 from touchtrail.study import DEFAULT_STUDY, Study
+from touchtrail.workspace import checkpointed
 
-_TOUCH_SCHEMA = (
-    "clientid string, projectid bigint, hittimestamp bigint, is_conversion boolean, channel string"
+_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+_CLIENT_BUCKETS = 64
+_LOG_ORDER = ("bucket", "is_archived", "hittimestamp")
+_LOG_SCHEMA = (
+    "clientid string, projectid bigint, hittimestamp bigint, is_conversion boolean, "
+    "channel string, bucket int, is_archived boolean"
 )
 
 
 class StreamJob(ABC):
     """A job that keeps its tables and its progress in ``folder`` and resumes from there."""
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str, study: Study = DEFAULT_STUDY) -> None:
         self.spark = spark
         self.folder = folder
@@ -33,7 +40,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        """The streaming part of the plan."""
+        """The streaming part of the plan. Of an aggregation, a batch holds the changed rows."""
 
     @abstractmethod
     def publish(self, batch: DataFrame, batch_id: int) -> None:
@@ -44,16 +51,26 @@ class StreamJob(ABC):
         """What has been published so far."""
 
     def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch ``every`` so often, such as "10 minutes", or else just until caught up."""
+        """Run a batch ``every`` so often, such as "10 minutes", or else just until caught up.
+
+        No state ever expires, so it is kept in RocksDB unless the session names a store.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(arrivals)
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/progress")
             .foreachBatch(self.publish)
             .trigger(**trigger)
-            .start()
         )
+        settings = arrivals.sparkSession.conf
+        if settings.get(_STORE_SETTING, None):
+            return writer.start()
+        settings.set(_STORE_SETTING, _ROCKSDB_STORE)
+        try:
+            return writer.start()
+        finally:
+            settings.unset(_STORE_SETTING)
 
     def run(self, arrivals: DataFrame, every: str | None = None) -> DataFrame:
         """Start, wait until the stream has caught up or is stopped, and return the result."""
@@ -65,41 +82,90 @@ class TimelineJob(StreamJob):
     """A job whose result depends on the order of each client's touches.
 
     Keyed state would hold a client's whole timeline in one row of one task. The touches are kept in
-    a table instead, and each batch cuts again, in parallel, just the part that it can have changed.
+    a log instead, sorted by client bucket and time. A batch reads each bucket only from the first
+    time that one of its clients needs, and cuts again, in parallel, just what it can have changed.
     """
 
     result_schema: str
     result_keys: tuple[str, ...]
+    table_kind = VersionedTable
 
     def __init__(self, spark: SparkSession, folder: str, study: Study = DEFAULT_STUDY) -> None:
         super().__init__(spark, folder, study)
-        self.touch_log = AppendLog(spark, f"{folder}/touches", _TOUCH_SCHEMA)
-        self.table = VersionedTable(spark, f"{folder}/table", self.result_schema, self.result_keys)
+        self.touch_log = AppendLog(spark, f"{folder}/touches", _LOG_SCHEMA, _LOG_ORDER)
+        self.table = self.table_kind(spark, f"{folder}/table", self.result_schema, self.result_keys)
+
+    @abstractmethod
+    def needed_since(self) -> Column:
+        """Aggregate over a client's rows in a batch: no earlier touch bears on what they change."""
 
     @abstractmethod
     def changes(self, old: DataFrame | None, new: DataFrame) -> DataFrame:
         """The upserts that the ``new`` touches cause, given the ``old`` ones, if any."""
 
-    def publish(self, batch: DataFrame, batch_id: int) -> None:
-        # Version 0 is left for touches that are known before the stream starts.
-        self.touch_log.append(batch.select(*CLIENT, *TOUCH_ORDER), batch_id + 1)
-        self.refresh()
+    def log(self, touches: DataFrame, version: int) -> None:
+        """Add to the log. Version 0 is for archived touches, known before the stream starts."""
+        placed = touches.withColumns({"bucket": _bucket(), "is_archived": F.lit(version == 0)})
+        self.touch_log.append(placed, version)
 
-    def refresh(self) -> None:
-        """Bring the table up to the log. The table's version is the last one it has taken in."""
-        published, logged = self.table.latest_version(), self.touch_log.latest_version()
-        if logged != published:
-            old = None if published is None else self.touch_log.read(up_to=published)
-            self.table.upsert(self.changes(old, self.touch_log.read(after=published)), logged)
+    def publish(self, batch: DataFrame, batch_id: int) -> None:
+        # State is committed only when a batch is computed, so a replayed one has to be too.
+        batch = checkpointed(batch)
+        self.log(batch.where(F.isnotnull("hittimestamp")), batch_id + 1)
+        self._refresh(batch)
 
     def run(self, arrivals: DataFrame, every: str | None = None) -> DataFrame:
         self.start(arrivals, every).awaitTermination()
-        self.refresh()
+        self._refresh()
         return self.result()
 
     def result(self) -> DataFrame:
         return self.table.read()
 
+    def _refresh(self, batch: DataFrame | None = None) -> None:
+        """Bring the table up to the log. The table's version is the last one it has taken in."""
+        published, logged = self.table.latest_version(), self.touch_log.latest_version()
+        if logged == published:
+            return
+        old = None if published is None else self.touch_log.read(up_to=published)
+        if old and batch:
+            old = old.where(self._is_needed_by(batch))
+        self.table.upsert(self.changes(old, self.touch_log.read(after=published)), logged)
+
+    def _is_needed_by(self, batch: DataFrame) -> str:
+        """A filter by which the scan skips the files and pages that the batch cannot need."""
+        clients = batch.groupBy(*CLIENT).agg(self.needed_since().alias("since_ms"))
+        stretches = (
+            f"bucket = {bucket} AND (is_archived OR hittimestamp >= {since_ms})"
+            for bucket, since_ms in clients.groupBy(_bucket()).min("since_ms").collect()
+        )
+        return " OR ".join(stretches) or "false"
+
+
+class JourneyJob(TimelineJob):
+    """A timeline job for which nothing matters before a client's last earlier conversion.
+
+    Its keyed state is small: a client's first time, and the hours of the study in which it
+    converted. That tells where the journey begins that a touch belongs to, however late it is.
+    """
+
+    def touches(self, arrivals: DataFrame) -> DataFrame:
+        """The arriving hits that take part."""
+        return study_touches(arrivals, self.study)
+
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        touches = self.touches(arrivals).select(*CLIENT, *TOUCH_ORDER)
+        hour_ms = F.when(F.col("is_conversion"), time_cell(HOUR_MS) * HOUR_MS)
+        clients = touches.groupBy(*CLIENT).agg(
+            F.min("hittimestamp").alias("first_ms"), F.collect_set(hour_ms).alias("hours_ms")
+        )
+        return touches.unionByName(clients, allowMissingColumns=True)
+
+    def needed_since(self) -> Column:
+        changed_ms = F.min("hittimestamp")
+        settled = F.filter(F.max("hours_ms"), lambda hour_ms: hour_ms + HOUR_MS <= changed_ms)
+        return F.coalesce(F.array_max(settled), F.max("first_ms"))
+
 
 def signed_steps(old: DataFrame | None, new: DataFrame, **scans: Scan) -> DataFrame:
     """The steps that ``new`` touches can have changed, as they were and as they are."""
@@ -110,3 +176,7 @@ def signed_steps(old: DataFrame | None, new: DataFrame, **scans: Scan) -> DataFr
         added = new.withColumn("signs", F.lit([AFTER]))
         touches = reopened_touches(unchanged.unionByName(added), new)
     return cut_journeys(touches, SIGNED_CLIENT, keep=["settled_ms"], **scans)
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64(*CLIENT), F.lit(_CLIENT_BUCKETS)).cast("int")

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from touchtrail.functions.channels import channel_or_null
 from touchtrail.functions.goals import is_plain
@@ -15,9 +14,6 @@ from touchtrail.streaming.base import StreamJob
 from touchtrail.study import DEFAULT_STUDY, Study
 from touchtrail.workspace import checkpointed, fresh_folder, measured
 
-_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 class DeliveryIngest(StreamJob):
     """Adds each delivered line once to ``hits``, typed and labelled, or else to ``quarantine``.
@@ -68,8 +64,6 @@ class DeliveryIngest(StreamJob):
 class ChannelHours(StreamJob):
     """Keeps a table of hits, conversions and other goals per project, channel and clock hour."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, study: Study = DEFAULT_STUDY) -> None:
         super().__init__(spark, folder, study)
         self.table = VersionedTable(
@@ -92,17 +86,6 @@ class ChannelHours(StreamJob):
             )
         )
 
-    def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Uses RocksDB unless the session names a store: every hour of the study stays open."""
-        settings = arrivals.sparkSession.conf
-        if settings.get(_STORE_SETTING, None):
-            return super().start(arrivals, every)
-        settings.set(_STORE_SETTING, _ROCKSDB_STORE)
-        try:
-            return super().start(arrivals, every)
-        finally:
-            settings.unset(_STORE_SETTING)
-
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id == self.table.latest_version():
             # State is committed only when a batch is computed, so a replayed one has to be.

@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchtrail.functions.channels import is_ad_click, is_site_hit
@@ -13,13 +13,13 @@ from touchtrail.operators.journeys import CLIENT, TOUCH_ORDER, journey_number, s
 from touchtrail.operators.skew import lookup_join, repeat_rows, with_totals
 from touchtrail.operators.touches import study_touches
 from touchtrail.sources.tables import CURRENT, HISTORY, read_table, stream_table
-from touchtrail.sources.versioned import DELETED
-from touchtrail.streaming.base import TimelineJob, signed_steps
+from touchtrail.sources.versioned import DELETED, CountTable
+from touchtrail.streaming.base import JourneyJob, TimelineJob, signed_steps
 from touchtrail.study import DEFAULT_STUDY, Study
 from touchtrail.workspace import checkpointed, fresh_folder
 
 
-class SuccessPaths(TimelineJob):
+class SuccessPaths(JourneyJob):
     """Keeps the path and timeline of every conversion in the reporting window."""
 
     result_schema = (
@@ -38,10 +38,7 @@ class SuccessPaths(TimelineJob):
             touches = study_touches(hits, self.study).select(*CLIENT, *TOUCH_ORDER)
             from_start = touches.withColumn("changed_ms", F.lit(self.study.start_ms))
             matters = F.isnull("settled_ms") | (F.col("hittimestamp") >= F.col("settled_ms"))
-            self.touch_log.append(with_settled_time(from_start).where(matters), version=0)
-
-    def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return study_touches(arrivals, self.study)
+            self.log(with_settled_time(from_start).where(matters), version=0)
 
     def changes(self, old: DataFrame | None, new: DataFrame) -> DataFrame:
         steps = signed_steps(old, new).where(F.col("conversion_ms") >= self.study.start_ms)
@@ -58,31 +55,26 @@ class SuccessPaths(TimelineJob):
         return repeat_rows(self.table.read(), "copies")
 
 
-class PathShare(TimelineJob):
+class PathShare(JourneyJob):
     """Keeps each path's successes and failures among the clients who converted in the window."""
 
     result_schema = "projectid bigint, user_path string, successes bigint, failures bigint"
     result_keys = ("projectid", "user_path")
+    table_kind = CountTable
 
-    def prepare(self, arrivals: DataFrame) -> DataFrame:
+    def touches(self, arrivals: DataFrame) -> DataFrame:
         return study_touches(arrivals, replace(self.study, lookback_start=self.study.start))
 
     def changes(self, old: DataFrame | None, new: DataFrame) -> DataFrame:
         converted, sign = F.col("converted"), F.col("sign")
         is_converter = converted | (F.col("journey_no") > 1) | F.isnotnull("settled_ms")
         steps = signed_steps(old, new, journey_no=journey_number()).where(is_converter)
-        gains = spell_journeys(steps, SIGNED_CLIENT).select(
-            *self.result_keys,
-            F.when(converted, sign).otherwise(0).alias("successes"),
-            F.when(converted, 0).otherwise(sign).alias("failures"),
+        gains = (
+            F.sum(F.when(converted, sign).otherwise(0)).alias("successes"),
+            F.sum(F.when(converted, 0).otherwise(sign)).alias("failures"),
         )
-        is_zero = (F.col("successes") == 0) & (F.col("failures") == 0)
-        counts = self._summed(gains).where(~is_zero)
-        if old is not None:
-            counts = checkpointed(counts)
-            stored = self.table.read().join(counts, list(self.result_keys), "semi")
-            counts = self._summed(stored.unionByName(counts))
-        return counts.withColumn(DELETED, is_zero)
+        paths = spell_journeys(steps, SIGNED_CLIENT).groupBy(*self.result_keys).agg(*gains)
+        return paths.where("successes != 0 OR failures != 0")
 
     def result(self) -> DataFrame:
         """Shares are worked out on reading, since one more success changes them all."""
@@ -94,12 +86,8 @@ class PathShare(TimelineJob):
             F.try_divide(successes, "total").alias("share"),
         )
 
-    def _summed(self, counts: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in ("successes", "failures"))
-        return counts.groupBy(*self.result_keys).agg(*sums)
 
-
-class StalledJourneys(TimelineJob):
+class StalledJourneys(JourneyJob):
     """Keeps an alert for every plain touch after which its client was quiet for seven days.
 
     Only hit times count. An alert is published with the touch and falls due at ``due_ms``, so it
@@ -112,9 +100,6 @@ class StalledJourneys(TimelineJob):
     result_keys = ("due_ms", *CLIENT)
     quiet_ms = WEEK_MS
 
-    def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return study_touches(arrivals, self.study)
-
     def changes(self, old: DataFrame | None, new: DataFrame) -> DataFrame:
         due_ms = F.col("due_ms")
         alerts = (
@@ -139,7 +124,10 @@ class ClickMatching(TimelineJob):
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         takes_part = F.when(F.col("is_conversion"), is_site_hit()).otherwise(is_ad_click())
-        return study_touches(arrivals, self.study).where(takes_part)
+        return study_touches(arrivals, self.study).where(takes_part).select(*CLIENT, *TOUCH_ORDER)
+
+    def needed_since(self) -> Column:
+        return F.min("hittimestamp") - self.reach_ms
 
     def changes(self, old: DataFrame | None, new: DataFrame) -> DataFrame:
         """Match again the conversions from each client's earliest new hit on. None ever goes."""
