@@ -32,6 +32,8 @@ SPLITTING_JOBS = [
     "attribution_rule_comparison",
     "goal_value_attribution",
     "stream_click_matching",
+    "click_landing_reconciliation",
+    "inactive_client_purge",
 ]
 
 

@@ -13,6 +13,7 @@ from touchtrail.plans import (
     ingest,
     journeys,
     learning,
+    month_end,
     path_reports,
     quality,
     report_queue,
@@ -28,6 +29,7 @@ JOB_MODULES = (
     path_reports,
     report_queue,
     upkeep,
+    month_end,
     ingest,
     quality,
     journeys,

@@ -7,10 +7,17 @@ never pairs each conversion of a busy client with each of its contacts.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchtrail.functions.channels import is_ad_click, is_ad_view
-from touchtrail.functions.times import DAY_MS, WEEK_MS
+from touchtrail.functions.channels import is_ad_click, is_ad_view, is_site_hit
+from touchtrail.functions.goals import is_plain
+from touchtrail.functions.times import DAY_MS, MINUTE_MS, WEEK_MS, utc_day
 from touchtrail.operators.journeys import CLIENT, TOUCH_ORDER, cut_by_time, journey_number
-from touchtrail.operators.timelines import last_before, scan_timelines, sum_before
+from touchtrail.operators.timelines import (
+    first_after,
+    last_before,
+    scan_timelines,
+    sum_before,
+    time_after,
+)
 
 
 def post_contact_conversions(
@@ -76,6 +83,36 @@ def match_clicks(events: DataFrame, reach_ms: int = WEEK_MS) -> DataFrame:
     )
 
 
+def click_landings(hits: DataFrame, reach_ms: int = 30 * MINUTE_MS) -> DataFrame:
+    """Per channel and day, the distinct plain clicks that reached the site within ``reach_ms``.
+
+    Of the clicks before one site hit the latest has ``landed`` and the others are ``superseded``. A
+    click that no site hit follows in time is ``lost``.
+    """
+    on_site = F.col("on_site")
+    channel = F.when(is_site_hit(), "").otherwise(F.col("channel")).alias("channel")
+    events = hits.where(is_site_hit() | (is_ad_click() & is_plain())).select(
+        *CLIENT, "hittimestamp", is_site_hit().alias("on_site"), channel
+    )
+    order = ("hittimestamp", "on_site", "channel")
+    scanned = scan_timelines(
+        events, CLIENT, order, arrival_ms=time_after(on_site), next=first_after(F.struct(*order))
+    )
+    wait_ms = F.col("arrival_ms") - F.col("hittimestamp")
+    arrived = (wait_ms <= reach_ms).eqNullSafe(True)
+    landed = arrived & F.col("next.on_site")
+    # Copies of a click follow each other, and the last stands for them all.
+    clicks = scanned.where(~on_site & ~F.col("next").eqNullSafe(F.struct(*order)))
+    return clicks.groupBy("projectid", "channel", utc_day().alias("day")).agg(
+        F.count("*").alias("clicks"),
+        F.count_if(landed).alias("landed"),
+        F.count_if(arrived & ~landed).alias("superseded"),
+        F.count_if(~arrived).alias("lost"),
+        (F.count_if(landed) / F.count("*")).alias("landing_rate"),
+        F.avg(F.when(landed, wait_ms)).alias("mean_wait_ms"),
+    )
+
+
 def frequency_response(touches: DataFrame) -> DataFrame:
     """The conversion rate of first journeys by the number of ad views in them."""
     flagged = touches.withColumn("is_view", is_ad_view() & ~F.col("is_conversion"))

@@ -4,6 +4,8 @@ Every rule works on steps and aggregates before it shuffles. At most, a journey'
 are brought together; its touches never are.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from touchtrail.functions.times import WEEK_MS, utc_day
 from touchtrail.operators.journeys import (
     CLIENT,
     JOURNEY,
+    JOURNEY_ID,
     TOUCH_ORDER,
     cut_journeys,
     journey_length,
@@ -69,11 +72,11 @@ def last_non_direct_touches(steps: DataFrame) -> DataFrame:
     )
 
 
-def linear_credit(steps: DataFrame) -> DataFrame:
+def linear_credit(steps: DataFrame, keys: Sequence[str] = CLIENT) -> DataFrame:
     """Equal credit for every touch, booked on the day of the conversion."""
     return (
         steps.where("converted")
-        .groupBy(*JOURNEY, "conversion_ms", "channel")
+        .groupBy(*keys, *JOURNEY_ID, "conversion_ms", "channel")
         .agg(F.sum(1 / journey_length()).alias("credit"))
         .groupBy("projectid", utc_day("conversion_ms").alias("day"), "channel")
         .agg(F.sum("credit").alias("credit"), F.count("*").alias("journeys"))

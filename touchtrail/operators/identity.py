@@ -26,6 +26,13 @@ def resolve_persons(matches: DataFrame) -> DataFrame:
     return persons.select("projectid", F.col("node").alias("clientid"), "person_id", "cookies")
 
 
+def without_cookies(matches: DataFrame, clients: Lookup) -> DataFrame:
+    """The matches that name none of ``clients`` on either side."""
+    one_side = clients.join_for_reuse(matches.select(*MATCH_IDS), CLIENT, "anti")
+    turned = one_side.select("projectid", "other_clientid", "clientid").toDF(*MATCH_IDS)
+    return clients.join(turned, CLIENT, "anti")
+
+
 def person_steps(touches: DataFrame, matches: DataFrame) -> DataFrame:
     """Steps of journeys that are cut per person; an unmatched cookie is its own person."""
     renamed = resolve_persons(matches).where(F.col("clientid") != F.col("person_id"))

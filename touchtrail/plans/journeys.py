@@ -1,12 +1,29 @@
 """The journeys of all projects, and reports on their paths."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from touchtrail.functions.paths import DEFAULT_NOTATION, Notation
+from touchtrail.functions.sql import CHANNEL_ARGUMENTS, register_functions
 from touchtrail.functions.times import month_name, month_start
 from touchtrail.operators import identity, paths, patterns, sketches
-from touchtrail.operators.journeys import CLIENT, day_sequences, spell_journeys
+from touchtrail.operators.journeys import (
+    cut_journeys,
+    day_sequences,
+    numbered_journeys,
+    spell_journeys,
+)
+from touchtrail.operators.touches import study_touches
 from touchtrail.plans.inputs import read_numbered_steps, read_steps, read_touches
-from touchtrail.sources.tables import COOKIE_MATCHES, read_table, write_table
+from touchtrail.sources.hits import read_hits
+from touchtrail.sources.tables import (
+    COOKIE_MATCHES,
+    DELIVERIES,
+    hit_paths,
+    read_table,
+    table_path,
+    write_table,
+)
 from touchtrail.study import DEFAULT_STUDY, Study
 from touchtrail.workspace import fresh_folder
 
@@ -29,16 +46,43 @@ def journey_table(
     spark: SparkSession, data_dir: str, output: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Write a table of all converted and open journeys with their paths and timelines."""
-    journeys = spell_journeys(read_numbered_steps(spark, data_dir, study), (*CLIENT, "journey_no"))
-    ordered = journeys.select("projectid", *journeys.drop("projectid").columns)
-    return write_table(ordered, f"{output or fresh_folder(spark, 'journeys')}/journeys")
+    journeys = numbered_journeys(read_touches(spark, data_dir, study))
+    return write_table(journeys, f"{output or fresh_folder(spark, 'journeys')}/journeys")
 
 
-def client_day_sequences(
+def mixed_type_journeys(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Build the journeys straight from both exports and the all-text deliveries, unmerged."""
+    hits = read_hits(spark, [*hit_paths(data_dir), table_path(data_dir, DELIVERIES)])
+    return numbered_journeys(study_touches(hits, study))
+
+
+def sql_marked_paths(
+    spark: SparkSession,
+    data_dir: str,
+    study: Study = DEFAULT_STUDY,
+    notation: Notation = Notation(separator=" | ", conversion_mark="[+]", plain_mark="[-]"),
+) -> DataFrame:
+    """Count journeys spelled with a chosen separator and marks, by way of the SQL functions."""
+    register_functions(spark)
+    channel = F.call_function("channel_label", *CHANNEL_ARGUMENTS)
+    marks = F.lit(notation.conversion_mark), F.lit(notation.plain_mark)
+    label = F.concat("channel", F.call_function("conversion_mark", "is_conversion", *marks))
+    steps = cut_journeys(read_touches(spark, data_dir, study).withColumn("channel", channel))
+    journeys = spell_journeys(steps.withColumn("channel", label), separator=notation.separator)
+    spelled = journeys.groupBy("projectid", F.col("user_path").alias("marked_path"))
+    return spelled.agg(F.count("*").alias("journeys"))
+
+
+def client_day_sequences(
+    spark: SparkSession,
+    data_dir: str,
+    study: Study = DEFAULT_STUDY,
+    notation: Notation = DEFAULT_NOTATION,
 ) -> DataFrame:
     """Export each client's touches day by day, as sequences of marked channels and times."""
-    return day_sequences(read_touches(spark, data_dir, study))
+    return day_sequences(read_touches(spark, data_dir, study), notation)
 
 
 def path_conversion_rates(
@@ -57,7 +101,7 @@ def approx_heavy_paths(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Find the paths that make up more than a thousandth of the journeys of all projects."""
-    return sketches.heavy_paths(read_steps(spark, data_dir, study))
+    return sketches.heavy_paths(read_touches(spark, data_dir, study))
 
 
 def collapsed_path_report(

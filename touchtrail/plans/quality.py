@@ -4,11 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchtrail.operators import quality
+from touchtrail.operators.ads import click_landings
+from touchtrail.operators.aliases import channel_aliases
+from touchtrail.operators.costs import study_spend
 from touchtrail.operators.journeys import CLIENT, cut_journeys
 from touchtrail.operators.paths import project_paths
-from touchtrail.plans.inputs import read_touches, read_usable_hits
+from touchtrail.operators.touches import usable_hits
+from touchtrail.plans.inputs import read_hits_once, read_touches, read_usable_hits
 from touchtrail.scope import DEFAULT_SCOPE, ReportScope
-from touchtrail.sources.tables import CURRENT, HISTORY, read_all_hits, read_table
+from touchtrail.sources.tables import AD_COSTS, CURRENT, HISTORY, read_all_hits, read_table
 from touchtrail.study import DEFAULT_STUDY, Study
 
 
@@ -26,8 +30,12 @@ def hit_quality_profile(
 def platform_volume_monitor(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Flag days on which a platform sent far fewer hits than usual, leaving holes in the paths."""
-    return quality.daily_volumes(read_usable_hits(spark, data_dir, study), study.finish)
+    """Flag days on which a platform sent far fewer hits than usual, leaving holes in the paths.
+
+    Hits that both exports hold count once, so that their overlap can hide no outage.
+    """
+    hits = usable_hits(read_hits_once(spark, data_dir, study), study)
+    return quality.daily_volumes(hits, study.finish)
 
 
 def scope_waterfall(
@@ -58,3 +66,18 @@ def screened_path_report(
     excluded = quality.outsized_clients(read_usable_hits(spark, data_dir, study))
     touches = excluded.join(read_touches(spark, data_dir, study), CLIENT, "anti")
     return project_paths(cut_journeys(touches))
+
+
+def click_landing_reconciliation(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Reconcile the ad server with the site: the clicks that arrived, and those lost on the way."""
+    return click_landings(read_usable_hits(spark, data_dir, study))
+
+
+def channel_alias_map(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Map each spelling of a channel to its usual one, since spellings part spend from credit."""
+    spend = study_spend(read_table(spark, data_dir, AD_COSTS), study)
+    return channel_aliases(read_usable_hits(spark, data_dir, study), spend)
