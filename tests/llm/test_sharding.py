@@ -46,6 +46,13 @@ def test_a_thin_sample_is_made_good_and_the_layout_changes_nothing(spark):
     assert results[0] == results[1]
 
 
+def test_a_giant_record_leaves_no_shard_empty(spark):
+    records = spark.range(200).selectExpr("id AS doc_id", "if(id IN (50, 199), 900, 5) AS size")
+    rows = assign_shards(records, 20, F.col("doc_id"), F.col("size")).collect()
+    assert_sound(rows, 20)
+    assert {row.shard for row in rows} == set(range(20))
+
+
 def test_small_groups_stay_in_one_shard(spark):
     records = spark.range(40_000).selectExpr("id AS doc_id", "id % 10000 AS key", "10 AS size")
     assigned = assign_shards(records, 8, F.col("key"), F.col("size"))

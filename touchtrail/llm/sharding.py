@@ -162,12 +162,16 @@ def _quantiles(sample: Sequence[Row], target: float, splitters: _Splitters) -> I
 
 
 def _deal(ranges: Sequence[Row], range_count: int, parts: int) -> tuple[list[int], list[int]]:
-    """Per range, the one of ``parts`` equal weights that holds its middle, and rows before it."""
-    part_of, rows_before = [0] * range_count, [0] * range_count
-    rows_in = [0] * parts
-    total, passed = sum(found.weight for found in ranges), 0
-    for found in ranges:
-        part = (2 * passed + found.weight) * parts // (2 * total)
+    """Per range its part, and the rows before it there.
+
+    It goes to the one of ``parts`` equal weights that holds its middle, unless a heavy record would
+    thereby leave a part empty.
+    """
+    part_of, rows_before, rows_in = [0] * range_count, [0] * range_count, [0] * parts
+    total, passed, part = sum(found.weight for found in ranges), 0, -1
+    for dealt, found in enumerate(ranges):
+        by_weight = (2 * passed + found.weight) * parts // (2 * total)
+        part = min(part + 1, max(by_weight, part, parts - len(ranges) + dealt))
         part_of[found.number], rows_before[found.number] = part, rows_in[part]
         rows_in[part] += found.rows
         passed += found.weight
