@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before kept, and the data folder, which
 holds the ``labels``. All but the last return some of the rows they were given, with every column
-unchanged. What a stage does with nulls, repeats and empty input is what its operator says.
+unchanged, whatever further columns there are and however they are named. Any value may be null,
+texts are read whole at any length, a null text is an empty one, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,31 +20,47 @@ MIXTURE = Mixture(queries.DOMAIN_WEIGHTS, volume=0.6, max_rate=1.0)
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model learned from the labels takes for toxic."""
+    """Drop the documents that a model learned from the labels takes for toxic.
+
+    Equal texts fare alike. Without a toxic example among the labelled documents, all stay.
+    """
     model = queries.toxicity_model(docs, queries.read_corpus_table(spark, sf_dir, "labels"))
     return drop_toxic(docs, model, threshold=queries.TOXIC_FROM)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that are equal but for white space, keep the longest."""
+    """Of documents that are equal but for white space, keep the longest.
+
+    Ties go to the smallest id, a null id last. One blank text stays, and one of repeated rows.
+    """
     return drop_duplicates(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest id."""
+    """Of each group of near copies, keep the document with the smallest id.
+
+    A null id ranks last, blank texts are one group, and of repeated rows one stays.
+    """
     return drop_near_duplicates(
         docs, shingle_words=queries.SHINGLE_WORDS, max_distance=queries.MAX_BIT_DISTANCE
     )
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw documents at the rates that give the domains their weights."""
+    """Draw documents at the rates that give the domains their weights.
+
+    The draw is a hash of id and text, so repeated rows stay or go together. An empty text takes the
+    rate of the priors. Without a labelled document there is nothing to aim at, and all stay.
+    """
     classifier = queries.domain_classifier(docs, queries.read_corpus_table(spark, sf_dir, "labels"))
     return mix_documents(docs, classifier, MIXTURE)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
+    """Give every piece of every document its place in a training sequence.
+
+    An empty text is one piece, its end mark. Rows with a null or repeated id are packed too.
+    """
     return queries.packing_plan(docs)
 
 

@@ -52,6 +52,20 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     assert sorted(row.doc_id for row in pieces.collect()) == kept[3]
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_bears_odd_rows_and_odd_labels(spark, tmp_path, name, stage):
+    rows = [(*row, "en" if n % 2 else None, None, None) for n, row in enumerate(odd_rows())]
+    labels = [(-5, 1, 0), (-5, 0, 0), (-7, None, None), (None, 1, 1), (1_000_001, 1, 0)]
+    folder = write_folder(spark, tmp_path, rows, labels)
+    docs = queries.read_corpus_table(spark, folder)
+    result = tabled(stage(spark, docs, folder))
+    if name == "packing":
+        assert result.where("piece = 0").count() == len(rows)
+    else:
+        assert result.dtypes == docs.dtypes
+        assert Counter() < Counter(result.collect()) <= Counter(docs.collect())
+
+
 @pytest.mark.parametrize(("rows", "left"), [(odd_rows(), 8), ([], 0)], ids=["odd", "none"])
 def test_odd_documents_without_labels(spark, tmp_path, rows, left):
     folder = write_folder(spark, tmp_path, [(*row, None, None, None) for row in rows], [])
