@@ -25,10 +25,10 @@ from touchtrail.operators.timelines import (
     Scan,
     confined,
     last_before,
+    piece_number,
     position_after,
     position_before,
     scan_timelines,
-    sum_before,
     time_after,
 )
 
@@ -77,7 +77,7 @@ def cut_journeys(
 
 def journey_number() -> Scan:
     """The number of a touch's journey among all of its client's, from 1."""
-    return sum_before(F.col("is_conversion").cast("int"), start=1)
+    return piece_number("is_conversion")
 
 
 def journey_length() -> Column:

@@ -2,7 +2,8 @@
 
 ``Window.partitionBy(key)`` hands all rows of a key to one task. ``scan_timelines`` gives the same
 answers, but runs its windows per slice of a heavy key. A one-row summary of each slice then carries
-what lies before and after it across the cuts. The rows are still shuffled and sorted just once.
+what lies before and after it across the cuts. The rows are shuffled once. The summaries take a
+second scan, which for numbering journeys reads the conversions alone.
 """
 
 from collections.abc import Callable, Sequence
@@ -44,6 +45,7 @@ class Scan:
     merge: Callable[[Column, Column], Column] = F.coalesce
     is_position: bool = False
     is_confined: bool = False
+    counts_flag: str | None = None
 
 
 def sum_before(value: Column, start: int = 0) -> Scan:
@@ -56,6 +58,11 @@ def sum_before(value: Column, start: int = 0) -> Scan:
     )
 
 
+def piece_number(flag: str) -> Scan:
+    """From 1, the number of a row's piece if its timeline is cut after every true ``flag``."""
+    return replace(sum_before(F.col(flag).cast("int"), start=1), counts_flag=flag)
+
+
 def last_before(value: Column) -> Scan:
     """The nearest non-null ``value`` among the earlier rows."""
     return Scan(value, _nearest_earlier, _last_value)
@@ -137,8 +144,13 @@ def scan_timelines(
         scanned = carried.withColumn(POSITION, F.col(POSITION) + F.zeroifnull(_OFFSET))
     elif slices.columns:
         stretch = F.col(SLICE)
-        if crossing := {name: scan for name, scan in scans.items() if not scan.is_confined}:
+        crossing = {name: scan for name, scan in scans.items() if not scan.is_confined}
+        if any(scan.counts_flag != cut_after for scan in crossing.values()):
             scanned = _carry_across_cuts(scanned, keys, slices.columns, order, crossing)
+        elif crossing:
+            flags = _flags_before(slices.rows.where(cut_after), keys)
+            raised = {name: F.col(name) + F.zeroifnull(_OFFSET) for name in crossing}
+            scanned = scanned.join(flags, [*keys, SLICE], "left").withColumns(raised)
     return scanned.select(*rows.columns, stretch.alias(STRETCH), POSITION, *scans)
 
 
@@ -154,6 +166,13 @@ def in_overlapping_blocks(rows: DataFrame, block_ms: int, reach_ms: int) -> Data
     return blocked.withColumn("is_own", F.col("block") == own)
 
 
+def _flags_before(flagged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """How many ``flagged`` rows precede each slice. Every slice but a key's last ends with one."""
+    so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy(SLICE)).alias(_OFFSET)
+    counts = flagged.where(F.col(SLICE) != UNCUT).groupBy(*keys, SLICE).count()
+    return counts.select(*keys, SLICE, so_far).withColumn(SLICE, F.col(SLICE) + 1)
+
+
 def _carry_across_cuts(
     scanned: DataFrame,
     keys: Sequence[str],
