@@ -13,7 +13,7 @@ _SPARK_OUTPUT = ("part-*", "_*", ".*")
 
 def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's path object for ``location``, and the file system that holds it."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
 
 

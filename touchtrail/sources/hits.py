@@ -66,18 +66,20 @@ def read_hits(spark: SparkSession, locations: str | Sequence[str]) -> DataFrame:
 def with_hit_types(rows: DataFrame) -> DataFrame:
     """Put the hit columns first and in their types. Absent or malformed values become null."""
     stored = {name.lower(): (name, kind) for name, kind in rows.dtypes}
-    typed = [_as_type(stored.get(name), kind).alias(name) for name, kind in HIT_TYPES.items()]
+    typed = [_as_type(name, stored.get(name), kind) for name, kind in HIT_TYPES.items()]
     others = [f"`{name}`" for name in rows.columns if name.lower() not in HIT_COLUMNS]
     return rows.select(*typed, *others)
 
 
-def _as_type(stored: tuple[str, str] | None, wanted: str) -> Column:
+def _as_type(name: str, stored: tuple[str, str] | None, wanted: str) -> Column | str:
+    if stored == (name, wanted):
+        return name
     if stored is None:
-        return F.lit(None).cast(wanted)
-    name, kind = stored
-    if kind == wanted:
-        return F.col(name)
-    return parse_integer(name) if kind == "string" else F.col(name).try_cast(wanted)
+        return F.lit(None).cast(wanted).alias(name)
+    column, kind = stored
+    if kind == "string" and name in NUMBER_COLUMNS:
+        return parse_integer(column).alias(name)
+    return F.col(column).try_cast(wanted).alias(name)
 
 
 def _scans(spark: SparkSession, locations: list[str], **options: str) -> list[DataFrame]:
