@@ -46,8 +46,8 @@ def report_lines(folder):
 
 
 def file_names(folder):
-    """All data files below a folder. Spark names them anew with every write."""
-    return {str(file.relative_to(folder)) for file in Path(folder).rglob("part-*")}
+    """All data files below a folder, each with the time at which it was written."""
+    return {(file, file.stat().st_mtime_ns) for file in Path(folder).rglob("part-*")}
 
 
 def _exact_part(row):

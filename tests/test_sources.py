@@ -71,16 +71,24 @@ def test_a_report_is_one_sorted_file(spark, tmp_path):
     assert report_lines(tmp_path) == [["id"], *([str(n)] for n in reversed(range(50)))]
 
 
-def test_a_report_that_many_tasks_sorted_is_one_file_and_replaces_parts(spark, tmp_path, configure):
+def test_a_report_that_many_tasks_sorted_is_one_file_also_on_a_rerun(spark, tmp_path, configure):
     configure("spark.sql.shuffle.partitions", 13)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    write_csv(spark.range(9), str(tmp_path))
+    write_report(spark.range(9), str(tmp_path), ["id"])
     write_report(spark.range(500).toDF('a,"b"'), str(tmp_path), [F.desc('a,"b"')])
     assert report_lines(tmp_path) == [['a,"b"'], *([str(n)] for n in reversed(range(500)))]
     assert (tmp_path / "_SUCCESS").exists()
+    assert read_csv(spark, str(tmp_path), "n bigint").count() == 500
     assert not list(Path(shared_folder(spark).removeprefix("file:")).glob("staging-*"))
 
 
+def test_a_report_does_not_replace_an_export_of_many_parts(spark, tmp_path):
+    write_csv(spark.range(9), str(tmp_path))
+    with pytest.raises(ValueError, match="holds other files"):
+        write_report(spark.range(1), str(tmp_path), ["id"])
+    assert read_csv(spark, str(tmp_path), "id bigint").count() == 9
+
+
 def test_a_report_that_fails_leaves_the_earlier_one(spark, tmp_path):
     write_report(spark.range(1), str(tmp_path), ["id"])
     with pytest.raises(Exception, match="lost"):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from touchtrail.functions.goals import is_touch, reaches
 from touchtrail.functions.paths import DEFAULT_NOTATION, Notation
+from touchtrail.functions.reuse import built_once
 from touchtrail.functions.times import in_span, midnight_ms
 from touchtrail.study import DEFAULT_STUDY
 
@@ -47,6 +48,8 @@ class ReportScope:
             raise ValueError("at least one platform is needed, and none may be missing")
         if self.start >= self.finish:
             raise ValueError(f"the start {self.start} is not before the finish {self.finish}")
+        for name in ("goals", "platforms"):
+            object.__setattr__(self, name, tuple(getattr(self, name)))
 
     @property
     def run_name(self) -> str:
@@ -87,6 +90,7 @@ class ReportScope:
         """Whether a hit has the project, platform and product, whatever its time and goal."""
         return self.in_project() & self.on_platform() & self.about_product()
 
+    @built_once
     def covers(self) -> Column:
         """Whether a hit passes every rule of the scope."""
         return self.is_subject() & self.in_period() & is_touch(self.goals)

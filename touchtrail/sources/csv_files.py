@@ -9,12 +9,11 @@ the finished bytes of their parts are then strung together.
 
 import csv
 import io
-import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from touchtrail.sources.folders import has_content, join_parts, refuse_foreign_content
+from touchtrail.sources.folders import join_parts, refuse_foreign_content
 from touchtrail.workspace import staging_folder
 
 _FORMAT = {
@@ -24,7 +23,6 @@ _FORMAT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_MARKS_AS_FINISHED = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -34,11 +32,11 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
 
 def write_report(rows: DataFrame, folder: str, order: Sequence[Column | str]) -> None:
-    """Write ``rows`` as one sorted file, replacing earlier output in ``folder``."""
+    """Write ``rows`` as one sorted file, which replaces an earlier report in ``folder``."""
     refuse_foreign_content(rows.sparkSession, folder)
     with staging_folder(rows.sparkSession) as parts:
         rows.orderBy(*order).write.options(**_FORMAT).csv(parts, header=False)
-        _publish(rows.sparkSession, rows.columns, parts, folder)
+        join_parts(rows.sparkSession, _header(rows.columns), parts, folder)
 
 
 def write_reports(
@@ -48,11 +46,12 @@ def write_reports(
 
     They are finished one after the other, and one without rows is just a header.
     """
+    header = _header(rows.drop(by).columns)
     with staging_folder(rows.sparkSession) as parts:
         rows.orderBy(by, *order).write.partitionBy(by).options(**_FORMAT).csv(parts, header=False)
         for folder, value in folders.items():
             refuse_foreign_content(rows.sparkSession, folder)
-            _publish(rows.sparkSession, rows.drop(by).columns, f"{parts}/{by}={value}", folder)
+            join_parts(rows.sparkSession, header, f"{parts}/{by}={value}", folder)
 
 
 def read_csv(
@@ -68,13 +67,7 @@ def read_csv(
     return reader.schema(schema).csv(folders).fillna("")
 
 
-def _publish(spark: SparkSession, columns: Sequence[str], parts: str, folder: str) -> None:
-    if has_content(spark, folder):
-        # Spark's overwrite retires the earlier report; no rows in partitions leave no file.
-        nothing = spark.range(0).selectExpr("id", "id AS part").write.partitionBy("part")
-        nothing.mode("overwrite").option(_MARKS_AS_FINISHED, False).option(
-            "partitionOverwriteMode", "static"
-        ).csv(folder)
-    header = io.StringIO()
-    csv.writer(header, lineterminator=_FORMAT["lineSep"]).writerow(columns)
-    join_parts(spark, header.getvalue().encode(), parts, f"{folder}/part-{uuid.uuid4()}.csv")
+def _header(columns: Sequence[str]) -> bytes:
+    line = io.StringIO()
+    csv.writer(line, lineterminator=_FORMAT["lineSep"]).writerow(columns)
+    return line.getvalue().encode()

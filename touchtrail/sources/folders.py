@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -9,6 +10,7 @@ from pyspark.sql import SparkSession
 
 _FINISHED_MARKER = "_SUCCESS"
 _SPARK_OUTPUT = ("part-*", "_*", ".*")
+_RENAMED_AT_ONCE = 32
 
 
 def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
@@ -23,10 +25,6 @@ def finished_folders(spark: SparkSession, parent: str) -> set[str]:
     return {marker.getPath().getParent().getName() for marker in markers}
 
 
-def has_content(spark: SparkSession, folder: str) -> bool:
-    return len(_matches(spark, folder, "*")) > 0
-
-
 def files_signature(spark: SparkSession, locations: Sequence[str]) -> int:
     """A number that changes when a file in ``locations`` comes, goes or is written anew."""
     files = spark.read.format("binaryFile").load(list(locations), recursiveFileLookup=True)
@@ -56,31 +54,52 @@ def refuse_foreign_content(spark: SparkSession, output: str, layout: Sequence[st
 
 
 def change_extensions(spark: SparkSession, folder: str, old: str, new: str) -> None:
-    """Rename the part files that this run has just written into ``folder``."""
-    for part in _matches(spark, folder, f"part-*{old}"):
+    """Rename the part files that this run has just written into ``folder``, many at a time."""
+
+    def rename(part: JavaObject) -> None:
         renamed, file_system = locate(spark, part.getPath().toString().removesuffix(old) + new)
         if not file_system.rename(part.getPath(), renamed):
             raise OSError(f"could not rename {part.getPath().toString()}")
 
+    with ThreadPoolExecutor(_RENAMED_AT_ONCE) as pool:
+        list(pool.map(rename, _matches(spark, folder, f"part-*{old}")))
+
+
+def join_parts(spark: SparkSession, head: bytes, parts: str, folder: str) -> None:
+    """Stream ``head`` and the files in ``parts`` into the one file of ``folder``, and finish that.
 
-def join_parts(spark: SparkSession, head: bytes, parts: str, file: str) -> None:
-    """Stream ``head`` and the files in ``parts`` into a new ``file``, and finish its folder."""
+    An earlier version of the file stays readable until the new one is complete.
+    """
 
     def task_number(part: JavaObject) -> int:
         return int(part.getName().split("-")[1])
 
-    target, file_system = locate(spark, file)
-    _, source_system = locate(spark, parts)
+    names = [status.getPath().getName() for status in _matches(spark, folder, "part-*")]
+    if len(names) > 1:
+        raise ValueError(f"{folder} holds other files than an earlier report and is not replaced")
+    draft, file_system = locate(spark, f"{folder}/_draft")
+    target, _ = locate(spark, f"{folder}/{names[0] if names else 'part-00000.csv'}")
+    marker, _ = locate(spark, f"{folder}/{_FINISHED_MARKER}")
     found = [status.getPath() for status in _matches(spark, parts, "part-*")]
-    with closing(file_system.create(target, False)) as joined:
+    _, source_system = locate(spark, parts)
+    with closing(file_system.create(draft)) as joined:
         joined.write(head)
         for part in sorted(found, key=task_number):
             with closing(source_system.open(part)) as source:
                 source.transferTo(joined)
-    marker, _ = locate(spark, f"{target.getParent().toString()}/{_FINISHED_MARKER}")
+    getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").rename(
+        file_system, draft, target, _overwriting(spark)
+    )
     file_system.createNewFile(marker)
 
 
+def _overwriting(spark: SparkSession) -> JavaObject:
+    option = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(option, 1)
+    options[0] = option.OVERWRITE
+    return options
+
+
 def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
     literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
     path, file_system = locate(spark, f"{literal_folder}/{pattern}")
