@@ -74,7 +74,7 @@ def _word_and_bits(prefixes: bytes, words: int) -> tuple[np.ndarray, np.ndarray]
 def _merge(entries: np.ndarray) -> np.ndarray:
     """Reduce rows of (word's place, bits set, bits set twice) to one per place, in order.
 
-    Each round adds as many earlier rows of the same place to a row as it already stands for.
+    Each step adds as many earlier rows of the same place to a row as it already stands for.
     """
     places, once, twice = entries[np.argsort(entries[:, 0])].T.copy()
     span = 1

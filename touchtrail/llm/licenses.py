@@ -19,6 +19,9 @@ from touchtrail.llm.columns import per_text
 from touchtrail.llm.license_templates import NAMES, NOTICES, Template
 from touchtrail.llm.words import word_windows
 
+# Gives a pattern such as ".+" an end. No pattern of the built-in templates can take more words.
+MAX_REPLACED_WORDS = 100
+
 _SCAN_TYPE = (
     "struct<n_words: bigint, notices: array<struct<template: int, label: string, start: bigint, "
     "end: bigint, exact_words: int, replaced: map<string, string>>>>"
@@ -38,7 +41,7 @@ def scan_licenses(
     documents: DataFrame,
     templates: Sequence[Template] = (*NAMES, *NOTICES),
     text_column: str = "text",
-    max_replaced_words: int = 40,
+    max_replaced_words: int = MAX_REPLACED_WORDS,
 ) -> DataFrame:
     """Add ``n_words``, and as ``notices`` every place where a template matches, in order.
 
@@ -112,7 +115,7 @@ class Automaton:
         return None
 
 
-def compile_template(template: Template, max_replaced_words: int = 40) -> Automaton:
+def compile_template(template: Template, max_replaced_words: int = MAX_REPLACED_WORDS) -> Automaton:
     """The automaton of a template. Regions before its first mandatory word rule nothing out."""
     states, open_regions, mandatory = [], [], set()
     for part in _parts(template.markup):

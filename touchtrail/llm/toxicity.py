@@ -77,7 +77,8 @@ def fit_toxicity(
     """Fit on at most ``max_examples`` labelled documents, up to half of them for each label.
 
     The bias is corrected for that choice, so scores keep to the true share of toxic texts. A
-    ``rank`` of 0 gives additive weights alone.
+    ``rank`` of 0 gives additive weights alone. The descent takes ``steps`` batches, and half as
+    many more with the texts set aside; ending there keeps it from learning the sample by heart.
 
     Labels other than 0 and 1 and null ids are ignored. An id counts once, as toxic if any of its
     labels says so. Without any example, nothing is known to be toxic and every score is 0.
