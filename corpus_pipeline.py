@@ -9,6 +9,7 @@ texts are read whole at any length, a null text is an empty one, and no rows giv
 from pyspark.sql import DataFrame, SparkSession
 
 from touchtrail.llm import queries
+from touchtrail.llm.columns import use_small_batches
 from touchtrail.llm.exact_dedup import drop_duplicates
 from touchtrail.llm.mixing import Mixture, mix_documents
 from touchtrail.llm.simhash import drop_near_duplicates
@@ -24,6 +25,7 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Equal texts fare alike. Without a toxic example among the labelled documents, all stay.
     """
+    use_small_batches(spark)
     model = queries.toxicity_model(docs, queries.read_corpus_table(spark, sf_dir, "labels"))
     return drop_toxic(docs, model, threshold=queries.TOXIC_FROM)
 
@@ -33,6 +35,7 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Ties go to the smallest id, a null id last. One blank text stays, and one of repeated rows.
     """
+    use_small_batches(spark)
     return drop_duplicates(docs)
 
 
@@ -41,6 +44,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     A null id ranks last, blank texts are one group, and of repeated rows one stays.
     """
+    use_small_batches(spark)
     return drop_near_duplicates(
         docs, shingle_words=queries.SHINGLE_WORDS, max_distance=queries.MAX_BIT_DISTANCE
     )
@@ -61,6 +65,7 @@ def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     An empty text is one piece, its end mark. Rows with a null or repeated id are packed too.
     """
+    use_small_batches(spark)
     return queries.packing_plan(docs)
 
 
