@@ -3,7 +3,7 @@
 import random
 import zlib
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, permutations
 
 import numpy as np
 import pytest
@@ -11,6 +11,7 @@ import pytest
 from tests.llm.corpus import assert_rows_kept, documents, odd_rows, prose, sample_rows
 from touchtrail.llm.factorization import Machine
 from touchtrail.llm.queries import toxicity_scores
+from touchtrail.llm.terms import term_buckets
 from touchtrail.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 
 LABELS = "doc_id bigint, toxic int"
@@ -34,6 +35,18 @@ def model(spark):
     )
 
 
+def test_terms_are_the_distinct_words_and_stems_wherever_they_stand():
+    def terms(text):
+        return set(term_buckets(text.encode()).tolist())
+
+    assert terms("“Grüße”, 42_x—grüße!") == terms("grüße") | terms("42") | terms("x")
+    assert [len(terms(word)) for word in ("", "?", "abc", "abcd", "abcdefgh")] == [0, 0, 1, 2, 4]
+    assert len(terms("grumble") & terms("grumpy")) == 1
+    anagrams = ["".join(letters) for letters in permutations("abcdefg")]
+    assert len(terms(" ".join(anagrams))) > 0.995 * (840 + 2_520 + 5_040 + 5_040)
+    assert terms(" ".join(anagrams * 60)) == terms(" ".join(anagrams))
+
+
 def test_the_machine_sums_over_all_pairs():
     generator = np.random.default_rng(0)
     machine = Machine(-0.3, generator.normal(size=8), generator.normal(size=(3, 5)))

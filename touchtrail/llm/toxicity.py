@@ -2,7 +2,7 @@
 
 Additive weights cannot say that an insult is toxic beside the mention of a group and harmless
 beside that of a thing. A factorization machine also learns such pairs of terms. A text's terms are
-its distinct words, in lower case, and their stems, which carry over to forms never seen.
+its distinct words and their stems.
 
 The machine is fitted on a bounded sample of labelled texts. A few settings are tried in parallel,
 one task each, and the best on texts set aside is kept. Scoring reads every text once and shuffles
@@ -10,11 +10,9 @@ nothing.
 """
 
 import math
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched, chain
-from zlib import crc32
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +22,8 @@ from pyspark.sql import functions as F
 from touchtrail.llm.columns import per_text, text_bytes
 from touchtrail.llm.factorization import Learner, Machine
 from touchtrail.llm.labelled import sample_labels, with_documents
+from touchtrail.llm.terms import BUCKETS, term_buckets
 
-BUCKETS = 1 << 22
-
-_WORD = re.compile(r"\w+")
-_STEM_LETTERS = 5
 # In how many examples a term must occur to get a weight, and to get factors too.
 _WEIGHT_SUPPORT, _FACTOR_SUPPORT = 3, 20
 # Pace and shrinkage of the factors.
@@ -57,7 +52,7 @@ class ToxicityModel:
             buckets, *parameters = shared.value
             machine, numbers = Machine(*parameters), _numbering(buckets)
             for texts in batches:
-                known = (_known(_term_buckets(text.as_py()), numbers) for text in texts)
+                known = (_known(term_buckets(text.as_py()), numbers) for text in texts)
                 chances = [machine.chances(portion) for portion in batched(known, 256)]
                 yield pa.array(np.concatenate([np.empty(0), *chances]))
 
@@ -91,7 +86,7 @@ def fit_toxicity(
     examples = with_documents(clean.union(toxic), texts, "id").select(
         F.xxhash64(F.lit(1), "id").alias("draw"),
         "label",
-        per_text(_term_buckets, "text", "array<int>").alias("buckets"),
+        per_text(term_buckets, "text", "array<int>").alias("buckets"),
     )
     trials = examples.withColumn("setting", F.explode(F.lit([*range(len(_SETTINGS))])))
     spread = trials.repartitionById(len(_SETTINGS), "setting").groupBy("setting")
@@ -145,15 +140,6 @@ def _fit(sample: pa.Table, rank: int, steps: int) -> pa.Table:
     return pa.Table.from_pylist([fitted])
 
 
-def _term_buckets(text: bytes) -> np.ndarray:
-    """The distinct hash buckets of a text's words and stems."""
-    words = set(_WORD.findall(text.decode(errors="replace").lower()))
-    stems = {f"{word[:_STEM_LETTERS]}-" for word in words if len(word) >= _STEM_LETTERS}
-    hashes = np.fromiter(map(crc32, map(str.encode, chain(words, stems))), np.uint32)
-    buckets = np.sort((hashes % BUCKETS).astype(np.int32))
-    return buckets[np.diff(buckets, prepend=-1) > 0]
-
-
 def _numbering(buckets: np.ndarray) -> np.ndarray:
     """For every bucket its place among ``buckets``, or -1."""
     numbers = np.full(BUCKETS, -1, np.int32)

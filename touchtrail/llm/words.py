@@ -8,17 +8,25 @@ WINDOW_BYTES = 1 << 20
 _SPACE = re.compile(rb"\s")
 
 
+def stretches(text: bytes) -> Iterator[bytes]:
+    """The text in parts of about ``WINDOW_BYTES`` that end at white space; one part at least."""
+    at = 0
+    while gap := _SPACE.search(text, at + WINDOW_BYTES):
+        yield text[at : gap.start()]
+        at = gap.start()
+    yield text[at:]
+
+
 def word_windows(text: bytes, overlap: int) -> Iterator[tuple[list[bytes], int]]:
     """The words between ASCII white space, as lists, each with the number of its own words.
 
     The own words of all lists are the text. The ``overlap`` words after them are only there to look
     ahead. An ordinary text is one list.
     """
-    words, at = [], 0
-    while gap := _SPACE.search(text, at + WINDOW_BYTES):
-        words += text[at : gap.start()].split()
+    parts = stretches(text)
+    words = next(parts).split()
+    for part in parts:
         own = max(0, len(words) - overlap)
         yield words, own
-        words, at = words[own:], gap.start()
-    words += text[at:].split()
+        words = words[own:] + part.split()
     yield words, len(words)
