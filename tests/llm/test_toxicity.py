@@ -40,10 +40,10 @@ def test_terms_are_the_distinct_words_and_stems_wherever_they_stand():
         return set(term_buckets(text.encode()).tolist())
 
     assert terms("“Grüße”, 42_x—grüße!") == terms("grüße") | terms("42") | terms("x")
-    assert [len(terms(word)) for word in ("", "?", "abc", "abcd", "abcdefgh")] == [0, 0, 1, 2, 4]
+    assert [len(terms(word)) for word in ("", "?", "abc", "abcd", "abcdefgh")] == [0, 0, 1, 2, 5]
     assert len(terms("grumble") & terms("grumpy")) == 1
     anagrams = ["".join(letters) for letters in permutations("abcdefg")]
-    assert len(terms(" ".join(anagrams))) > 0.995 * (840 + 2_520 + 5_040 + 5_040)
+    assert len(terms(" ".join(anagrams))) > 0.995 * (840 + 2_520 + 3 * 5_040)
     assert terms(" ".join(anagrams * 60)) == terms(" ".join(anagrams))
 
 
@@ -69,6 +69,18 @@ def test_pairs_are_learned_that_additive_weights_miss(spark):
     assert held_out_accuracy(spark, examples, rank=0) < 0.65
 
 
+def test_an_insult_with_a_group_is_told_from_two_of_either_in_long_texts(spark):
+    insults, groups = ["soggy", "rusty", "limp"], ["elves", "robots", "imps"]
+    generator, examples = random.Random(1), []
+    for n in range(3_000):
+        both = [generator.choice(insults), generator.choice(groups)]
+        planted = [both, both, generator.sample(insults, 2), generator.sample(groups, 2), [], []]
+        kind, filler = generator.randrange(6), prose(n, generator.choice([50, 300, 1_500]), 5_000)
+        examples.append((" ".join([filler, *planted[kind]]), int(kind < 2)))
+    assert held_out_accuracy(spark, examples) > 0.97
+    assert held_out_accuracy(spark, examples, rank=0) < 0.87
+
+
 def test_every_odd_row_gets_a_score_and_the_end_of_a_long_text_counts(spark, model):
     rows = [*odd_rows(), (1, prose(1, 30, 300) * 5_000 + " GRUMBLING")]
     scored = score_toxicity(documents(spark, rows), model).collect()

@@ -6,18 +6,19 @@ squared sum of the vectors less the sum of their squares.
 
 A long text has thousands of terms that mean nothing, and their noise must not add up. So a weight
 moves only as freely as its term goes with the label beyond chance, and factor vectors are shrunk
-towards zero after every step, where they stay unless their gradient keeps one direction.
+towards zero after every step, where they stay unless their gradient keeps one direction. In long
+texts, pairs stand out only if the factors are kept to terms that go with the label as well.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import batched, compress
 from typing import NamedTuple
 
 import numpy as np
 
 _BATCH_TEXTS = 256
-_WEIGHT_STEP = 3.0
+_WEIGHT_STEP = 6.0
 _LEAST_LEEWAY = 0.01
-_STANDARD_ERRORS = 2.0
 _FACTOR_SPREAD = 0.005
 # Vectors start out at random, and get this many steps to find their direction.
 _WARM_UP_STEPS = 50
@@ -30,40 +31,56 @@ class Machine(NamedTuple):
     weights: np.ndarray
     factors: np.ndarray
 
-    def chances(self, texts: Sequence[np.ndarray]) -> np.ndarray:
+    def chances(self, texts: Iterable[np.ndarray]) -> np.ndarray:
         """The chance of label 1 for each text, which is given as the numbers of its terms."""
-        return _Pass(self, texts).chances
+        passes = (_Pass(self, batch) for batch in batched(texts, _BATCH_TEXTS))
+        return np.concatenate([np.empty(0), *(found.chances for found in passes)])
 
     def loss(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> float:
         """The total log loss."""
         return float(-np.log(1e-9 + 1 - np.abs(self.chances(texts) - labels)).sum())
 
 
+class Setting(NamedTuple):
+    """How freely the factors move.
+
+    Only terms that go with the label by ``doubt`` standard errors get any; with 0, all terms do,
+    which suits short texts. ``pace`` is the step in a text of one such term, and ``shrinkage`` the
+    pull to zero against a gradient of mere noise.
+    """
+
+    doubt: float
+    pace: float
+    shrinkage: float
+
+
 class Learner:
     """Mini-batch descent of the log loss, with adaptive steps, on a sample that fits in a task.
 
-    The first ``paired_terms`` get factors. ``pace`` is their step in a text of one term, and
-    ``shrinkage`` their pull towards zero against a gradient that is mere noise.
+    ``support`` counts the texts that have each term. The first ``paired_terms`` get factors.
     """
 
     def __init__(
         self,
         texts: Sequence[np.ndarray],
         labels: np.ndarray,
+        support: np.ndarray,
         paired_terms: int,
         rank: int,
-        pace: float,
-        shrinkage: float,
+        setting: Setting,
     ) -> None:
         self.texts, self.labels, self.random = texts, labels, np.random.default_rng(0)
-        support = np.bincount(_joined(texts))
-        positive = np.bincount(_joined([texts[n] for n in labels.nonzero()[0]]), None, len(support))
-        self.leeway = _LEAST_LEEWAY + _evidence(positive, support)
+        positive = count_terms(compress(texts, labels), len(support))
+        # More texts bring more terms that could be lucky, so more is asked of each.
+        doubt = np.sqrt(1.5 * np.log(len(texts)))
+        self.leeway = _LEAST_LEEWAY + _evidence(positive, support, doubt)
 
         share = support[:paired_terms] / len(texts)
-        self.factor_steps = pace * (1 - share) / np.sqrt(max(share.sum(), 1))
-        self.pull = shrinkage * np.sqrt(min(1, _BATCH_TEXTS / len(texts)))
-        factors = self.random.normal(0, _FACTOR_SPREAD, (rank, paired_terms)) * (1 - share)
+        is_telling = _evidence(positive, support, setting.doubt)[:paired_terms] > 0
+        freedom = (1 - share) * (is_telling | (setting.doubt == 0))
+        self.factor_steps = setting.pace * freedom / np.sqrt(max(share @ freedom**2, 1))
+        self.pull = setting.shrinkage * np.sqrt(min(1, _BATCH_TEXTS / len(texts)))
+        factors = self.random.normal(0, _FACTOR_SPREAD, (rank, paired_terms)) * freedom
         odds = (labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)
         self.machine = Machine(np.log(odds), np.zeros(len(support)), factors)
 
@@ -91,8 +108,10 @@ class Learner:
 
         memory = max(0.1, 1 / self.steps_taken)
         self.factor_squares += memory * (np.square(gradient.factors).sum(0) - self.factor_squares)
-        moves = self.factor_steps / np.sqrt(self.factor_squares + 0.01)
-        factors = factors - moves * gradient.factors
+        moves = gradient.factors * self.factor_steps / np.sqrt(self.factor_squares + 0.01)
+        # One long text pushes all its terms the same way. Its sum of vectors may move by 1 at most.
+        farthest = np.sqrt(np.max(sum(np.square(batch.per_text(move)) for move in moves)))
+        factors = factors - moves / max(farthest, 1)
         pull = self.factor_steps * self.pull * min(1, self.steps_taken / _WARM_UP_STEPS)
         factors *= np.maximum(0, 1 - pull / (np.linalg.norm(factors, axis=0) + 1e-12))
         self.machine = Machine(bias, weights, factors)
@@ -102,19 +121,20 @@ class _Pass:
     """A machine's ``chances`` for a batch of texts, with what their gradient needs."""
 
     def __init__(self, machine: Machine, texts: Sequence[np.ndarray]) -> None:
-        self.machine, self.terms, count = machine, _joined(texts), len(texts)
-        self.rows = np.repeat(np.arange(count), np.fromiter(map(len, texts), np.int64))
+        self.machine, self.terms, self.count = machine, _joined(texts), len(texts)
+        self.rows = np.repeat(np.arange(self.count), np.fromiter(map(len, texts), np.int64))
         is_paired = self.terms < machine.factors.shape[1]
         self.paired, self.paired_rows = self.terms[is_paired], self.rows[is_paired]
 
-        def per_text(of_term: np.ndarray) -> np.ndarray:
-            return np.bincount(self.paired_rows, of_term[self.paired], count)
-
-        self.sums = [per_text(factor) for factor in machine.factors]
-        pairs = sum(map(np.square, self.sums)) - per_text(np.square(machine.factors).sum(axis=0))
-        singles = np.bincount(self.rows, machine.weights[self.terms], count)
+        self.sums = [self.per_text(factor) for factor in machine.factors]
+        pairs = sum(map(np.square, self.sums)) - self.per_text(np.square(machine.factors).sum(0))
+        singles = np.bincount(self.rows, machine.weights[self.terms], self.count)
         self.chances = 0.5 + 0.5 * np.tanh((machine.bias + singles + pairs / 2) / 2)
 
+    def per_text(self, values: np.ndarray) -> np.ndarray:
+        """For each text, the sum of ``values`` over its terms that have factors."""
+        return np.bincount(self.paired_rows, values[self.paired], self.count)
+
     def gradient(self, labels: np.ndarray) -> Machine:
         """Of the total log loss. A term's vector is drawn by the sum of its partners' vectors."""
         errors, factors = self.chances - labels, self.machine.factors
@@ -125,11 +145,18 @@ class _Pass:
         return Machine(errors.sum(), weights, partners)
 
 
-def _evidence(positive: np.ndarray, support: np.ndarray) -> np.ndarray:
+def count_terms(texts: Iterable[np.ndarray], terms: int) -> np.ndarray:
+    """In how many of ``texts`` each term occurs."""
+    counts = np.zeros(terms, np.int32)
+    for text in texts:
+        counts[text] += 1
+    return counts
+
+
+def _evidence(positive: np.ndarray, support: np.ndarray, errors: float) -> np.ndarray:
     """From 0 to 1: how far the lower Wilson bound of a term's share of label 1 beats the usual."""
-    usual = positive.sum() / (support.sum() + 1)
-    square = _STANDARD_ERRORS**2
-    margin = _STANDARD_ERRORS * np.sqrt(positive * (support - positive) / support + square / 4)
+    usual, square = positive.sum() / (support.sum() + 1), errors**2
+    margin = errors * np.sqrt(positive * (1 - positive / support) + square / 4)
     lower = (positive + square / 2 - margin) / (support + square)
     return np.maximum(0, (lower - usual) / (1 - usual))
 

@@ -1,6 +1,6 @@
 """Hashing the words of a text, and their stems, without making an object of each.
 
-A word is a run of letters and digits, in lower case. Its stems are its first four, five and six
+A word is a run of letters and digits, in lower case. Its stems are its first four to seven
 characters, which carry over to forms never seen. Each character is hashed with its place in the
 word, and a term's hash is the sum over its characters, so one running sum serves all terms.
 """
@@ -11,7 +11,7 @@ from touchtrail.llm.words import stretches
 
 BUCKETS = 1 << 22
 
-_STEM_LETTERS = (4, 5, 6)
+_STEM_LETTERS = (4, 5, 6, 7)
 # An odd number with well-mixed bits: 2^32 over the golden ratio.
 _MIXER = np.uint32(0x9E3779B1)
 _CODE_POINT_BITS = 21

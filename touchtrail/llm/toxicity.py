@@ -12,7 +12,6 @@ nothing.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +19,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchtrail.llm.columns import per_text, text_bytes
-from touchtrail.llm.factorization import Learner, Machine
+from touchtrail.llm.factorization import Learner, Machine, Setting, count_terms
 from touchtrail.llm.labelled import sample_labels, with_documents
 from touchtrail.llm.terms import BUCKETS, term_buckets
 
 # In how many examples a term must occur to get a weight, and to get factors too.
 _WEIGHT_SUPPORT, _FACTOR_SUPPORT = 3, 20
-# Pace and shrinkage of the factors.
-_SETTINGS = ((0.25, 0.75), (0.25, 0.3), (0.5, 0.75), (0.1, 0.1))
+_SETTINGS = (
+    Setting(doubt=0.0, pace=0.5, shrinkage=0.6),
+    Setting(doubt=2.0, pace=0.5, shrinkage=0.3),
+    Setting(doubt=4.0, pace=0.5, shrinkage=0.05),
+)
 # One example in so many is set aside while the settings are compared.
 _SET_ASIDE = 5
 _FITTED = "loss double, setting int, bias double, buckets binary, weights binary, factors binary"
@@ -53,8 +55,7 @@ class ToxicityModel:
             machine, numbers = Machine(*parameters), _numbering(buckets)
             for texts in batches:
                 known = (_known(term_buckets(text.as_py()), numbers) for text in texts)
-                chances = [machine.chances(portion) for portion in batched(known, 256)]
-                yield pa.array(np.concatenate([np.empty(0), *chances]))
+                yield pa.array(machine.chances(known))
 
         return toxicity(text_bytes(text_column))
 
@@ -116,24 +117,28 @@ def drop_toxic(
 
 
 def _fit(sample: pa.Table, rank: int, steps: int) -> pa.Table:
-    """Fit with one setting, take its loss on the examples set aside, then go on with them too."""
-    sample = sample.sort_by("draw")
-    hashed, labels = sample["buckets"].combine_chunks(), sample["label"].to_numpy()
-    buckets, support = np.unique(hashed.flatten().to_numpy(), return_counts=True)
-    commonest = np.argsort(-support, kind="stable")[: np.sum(support >= _WEIGHT_SUPPORT)]
-    numbers = _numbering(buckets[commonest])
-    texts = [_known(text.values.to_numpy(), numbers) for text in hashed]
+    """Fit with one setting, first without the examples set aside and then with them too.
+
+    Its loss is that on those examples while unseen, plus that of the final machine on all.
+    """
+    order = np.argsort(sample["draw"].to_numpy())
+    hashed = [sample["buckets"][example].values.to_numpy() for example in order]
+    labels, counts = sample["label"].to_numpy()[order], count_terms(hashed, BUCKETS)
+    buckets = np.flatnonzero(counts >= _WEIGHT_SUPPORT).astype(np.int32)
+    buckets = buckets[np.argsort(-counts[buckets], kind="stable")]
+    numbers, support = _numbering(buckets), counts[buckets]
+    texts = [_known(text, numbers) for text in hashed]
 
     setting, paired_terms = sample["setting"][0], np.sum(support >= _FACTOR_SUPPORT)
-    learner = Learner(texts, labels, paired_terms, rank, *_SETTINGS[setting.as_py()])
+    learner = Learner(texts, labels, support, paired_terms, rank, _SETTINGS[setting.as_py()])
     aside = len(texts) // _SET_ASIDE
     loss = learner.descend(np.arange(aside, len(texts)), steps).loss(texts[:aside], labels[:aside])
     machine = learner.descend(np.arange(len(texts)), steps // 2)
     fitted = {
-        "loss": loss,
+        "loss": loss + machine.loss(texts, labels),
         "setting": setting,
         "bias": machine.bias,
-        "buckets": buckets[commonest].tobytes(),
+        "buckets": buckets.tobytes(),
         "weights": machine.weights.tobytes(),
         "factors": machine.factors.tobytes(),
     }
