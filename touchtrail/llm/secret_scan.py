@@ -19,12 +19,17 @@ from pyspark.sql import functions as F
 from touchtrail.llm.columns import whole_text
 from touchtrail.operators.skew import lookup_join
 from touchtrail.sources.folders import finished_folders
-from touchtrail.workspace import measured, tabled
+from touchtrail.workspace import Measured, measured, tabled
 
 _LEDGER_SCHEMA = (
     "blob binary, rule_versions array<string>, "
     "findings array<struct<rule_version: string, start: bigint, end: bigint>>"
 )
+# The carrier is part of the key so that the copies of a blob, however many, never meet in a task.
+_READ_AT = ["blob", "carrier"]
+# The filter is broadcast. Beyond its largest size it only lets more known texts through.
+_BLOBS_PER_WORD = 6
+_MAX_FILTER_WORDS = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -95,8 +100,8 @@ def scan_secrets(
 
     unseen = measured(_unseen(manifest, read_ledger(spark, ledger), rules), tabled)
     if unseen.row_count:
-        # Joining on the carrier too spreads the copies of a blob, however many there are.
-        due = texts.withColumn("carrier", F.xxhash64("key")).join(unseen.rows, ["blob", "carrier"])
+        carried = texts.withColumn("carrier", F.xxhash64("key"))
+        due = _possibly_unseen(carried, unseen).join(unseen.rows, _READ_AT)
         entries = unseen.rows.drop("carrier").join(_scan(due, rules), "blob", "left")
         entries.write.parquet(f"{ledger}/scan-{uuid.uuid4().hex}")
 
@@ -123,6 +128,17 @@ def _unseen(manifest: DataFrame, ledger: DataFrame, rules: Sequence[Rule]) -> Da
     return due.where(F.size("rule_versions") > 0)
 
 
+def _possibly_unseen(texts: DataFrame, unseen: Measured) -> DataFrame:
+    """Keep known texts and copies out of the shuffle, by a Bloom filter that is a small table."""
+    words = min(unseen.row_count // _BLOBS_PER_WORD + 1, _MAX_FILTER_WORDS)
+    word = F.pmod(F.xxhash64(*_READ_AT), F.lit(words))
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash(blob, carrier) >> {n})" for n in (0, 8, 16)))
+    table = unseen.rows.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    is_held = (word == F.col("word")) & (F.col("bits").bitwiseAND(bits) == bits)
+    # Spark would move a semi join below the hashing of the texts, and so hash them over again.
+    return texts.join(F.broadcast(table), is_held).drop("word", "bits")
+
+
 def _scan(due: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The ``findings`` of each blob that has any.
 
