@@ -23,7 +23,7 @@ MIXTURE = Mixture(queries.DOMAIN_WEIGHTS, volume=0.6, max_rate=1.0)
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model learned from the labels takes for toxic.
 
-    Equal texts fare alike. Without a toxic example among the labelled documents, all stay.
+    Equal texts fare alike. Unless both toxic and clean documents are labelled, all stay.
     """
     use_small_batches(spark)
     model = queries.toxicity_model(docs, queries.read_corpus_table(spark, sf_dir, "labels"))

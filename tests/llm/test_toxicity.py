@@ -96,8 +96,8 @@ def test_only_toxic_rows_go(spark, model, clean):
     assert_rows_kept(drop_toxic(table, model), table, clean)
 
 
-@pytest.mark.parametrize("labels", [[], [(-5, 0)]], ids=["no labels", "one label"])
-def test_nothing_is_toxic_without_a_toxic_example(spark, labels):
+@pytest.mark.parametrize("labels", [[], [(-5, 0)], [(-5, 1)]], ids=["none", "clean", "toxic"])
+def test_nothing_is_toxic_without_examples_of_both_labels(spark, labels):
     table = documents(spark, odd_rows())
     untaught = fit_toxicity(table, spark.createDataFrame(labels, LABELS))
     assert_rows_kept(drop_toxic(table, untaught), table, odd_rows())

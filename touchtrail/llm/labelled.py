@@ -5,8 +5,13 @@ from pyspark.sql import functions as F
 
 
 def sample_labels(labels: DataFrame, bound: int, id_column: str) -> DataFrame:
-    """At most ``bound`` rows of ``labels``, the same ones however the table is laid out."""
-    return labels.orderBy(F.xxhash64(id_column), *labels.columns).limit(bound)
+    """At most ``bound`` rows of ``labels``, the same ones however the table is laid out.
+
+    They are those with the smallest hashes. Only about twice as many are brought together for that.
+    """
+    draw = F.xxhash64(id_column)
+    likely = labels.where((draw / float(1 << 64) + 0.5) * labels.count() <= 2 * bound + 100)
+    return likely.orderBy(draw, *labels.columns).limit(bound)
 
 
 def with_documents(sample: DataFrame, documents: DataFrame, id_column: str) -> DataFrame:

@@ -78,7 +78,8 @@ WITH payloads AS (
     FROM pages
 )
 SELECT page_id, payload_bytes, payload_digest,
-       if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+       if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to,
+       NULL::VARCHAR AS fault
 FROM payloads
 """
 
@@ -94,7 +95,7 @@ def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None
     captures = read_archives(spark, folder).withColumns(digests)
     narrow = captures.drop("payload", "archive", "url", "declared_digest")
     resolved = resolve_revisits(narrow, *digests)
-    return resolved.select("page_id", *digests, "record_type", "refers_to")
+    return resolved.select("page_id", *digests, "record_type", "refers_to", "fault")
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,11 +106,13 @@ def _cut_ranges(weights: DataFrame, wanted: int, samples: int) -> tuple[_Splitte
     while overfull := [r.number for r in ranges if r.weight > _OVERFULL * target and r.places > 1]:
         stride = target / samples
         cuts = set(_quantiles(_sample(weights, splitters, overfull, stride), target, splitters))
-        if cuts <= splitters.places:
+        if cuts - splitters.places:
+            splitters = _Splitters(splitters.kind, splitters.places | cuts)
+            ranges = _weigh(weights, splitters)
+        elif stride > 1:
             samples *= 2
-            continue
-        splitters = _Splitters(splitters.kind, splitters.places | cuts)
-        ranges = _weigh(weights, splitters)
+        else:
+            break
     return splitters, ranges
 
 

@@ -77,7 +77,7 @@ def fit_toxicity(
     many more with the texts set aside; ending there keeps it from learning the sample by heart.
 
     Labels other than 0 and 1 and null ids are ignored. An id counts once, as toxic if any of its
-    labels says so. Without any example, nothing is known to be toxic and every score is 0.
+    labels says so. Without examples of both labels nothing can be learned, and every score is 0.
     """
     marked = labels.select(id_column, F.col(label_column).cast("int")).toDF("id", "label").dropna()
     marked = marked.where("label IN (0, 1)").groupBy("id").agg(F.max("label").alias("label"))
@@ -142,7 +142,8 @@ def _fit(sample: pa.Table, rank: int, steps: int) -> pa.Table:
         "weights": machine.weights.tobytes(),
         "factors": machine.factors.tobytes(),
     }
-    return pa.Table.from_pylist([fitted])
+    has_both_labels = labels.min() < labels.max()
+    return pa.Table.from_pylist([fitted]).filter([has_both_labels])
 
 
 def _numbering(buckets: np.ndarray) -> np.ndarray:
