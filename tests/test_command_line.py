@@ -159,6 +159,14 @@ def test_options_change_the_study_of_a_job(spark, data_dir, tmp_path):
     assert top.user_path == f"social=>{VIEW}=>mail"
 
 
+def test_options_choose_the_separator_and_the_marks(spark, report, data_dir, tmp_path):
+    report("frequency", separator=" > ")
+    assert [f"social > {VIEW} > direct", "1"] in report_lines(tmp_path / f"paths_{RUN}")
+    options = ["--separator=/", "--conversion-mark=!", "--plain-mark="]
+    main(["run", "sql_marked_paths", data_dir, *options, f"--result={tmp_path}/paths"])
+    assert (2, f"social/{VIEW}/direct!", 1) in spark.read.parquet(f"{tmp_path}/paths").collect()
+
+
 def test_an_option_that_a_job_does_not_take_is_refused(data_dir, capsys):
     with pytest.raises(SystemExit):
         main(["run", "top_paths", data_dir, "--project=2"])
