@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from touchtrail.operators.skew import Lookup
 from touchtrail.workspace import measured, tabled
 
+_LINKS_PER_FILE = 25_000
+
 
 def connected_components(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Each linked ``node`` with its ``component``, which is named after one of its members.
@@ -26,11 +28,13 @@ def connected_components(links: DataFrame, scope: Sequence[str] = ()) -> DataFra
     remaining = measured(links.select(*ends).distinct(), tabled)
     passes: list[Lookup] = []
     while remaining.row_count:
-        leaders = Lookup(_leaders(remaining.rows, scope, seed=len(passes)))
+        files = _files(remaining.row_count)
+        leaders = Lookup(_leaders(remaining.rows, scope, seed=len(passes)).coalesce(files))
         half = leaders.join_for_reuse(remaining.rows.withColumnRenamed("one", "node"), key)
         turned = half.select(*scope, F.col("component").alias("one"), F.col("other").alias("node"))
         merged = leaders.join(turned, key).withColumnRenamed("component", "other")
-        remaining = measured(merged.where("one != other").select(*ends).distinct(), tabled)
+        crossing = merged.where("one != other").select(*ends).distinct()
+        remaining = measured(crossing.coalesce(files), tabled)
         passes.append(leaders)
     if not passes:
         return _leaders(remaining.rows, scope, seed=0)
@@ -46,6 +50,11 @@ def connected_components(links: DataFrame, scope: Sequence[str] = ()) -> DataFra
     return named.table
 
 
+def _files(links: int) -> int:
+    """The links dwindle from pass to pass, and so should the files that a pass writes."""
+    return links // _LINKS_PER_FILE + 1
+
+
 def _leaders(links: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
     """Each node's ``component`` after one pass: of itself and its neighbours, the first by hash.
 
