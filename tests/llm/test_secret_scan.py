@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from tests.llm.corpus import documents, odd_rows, sample_rows
+from touchtrail.llm import secret_scan
 from touchtrail.llm.queries import secret_findings
 from touchtrail.llm.secret_scan import FORMAT_RULES, Rule, read_ledger, scan_secrets
 
@@ -88,6 +89,25 @@ def test_only_unseen_blobs_and_rule_versions_are_scanned(spark, tmp_path):
     assert scan(history, longer_pin, word) == (changed, 9)
 
 
+@pytest.mark.parametrize("filter_words", [1, 1 << 21], ids=["overfull", "roomy"])
+def test_each_due_pair_is_scanned_once_whatever_the_filters_hold(
+    spark, tmp_path, monkeypatch, filter_words
+):
+    scanned, scan = Counter(), secret_scan._scan
+
+    def watched(due, rules):
+        scanned.update((row.text, rule) for row in due.collect() for rule in row.rule_versions)
+        return scan(due, rules)
+
+    monkeypatch.setattr(secret_scan, "_scan", watched)
+    monkeypatch.setattr(secret_scan, "_MAX_FILTER_WORDS", filter_words)
+    rows = [(n, f"pin {n if n % 3 else n % 60}") for n in range(1_500)]
+    pin, word = Rule("pin", r"\d{4}"), Rule("word", "pin")
+    for count, rules in ((900, [pin]), (1_000, [pin]), (1_500, [pin, word])):
+        scan_secrets(documents(spark, rows[:count]), str(tmp_path), rules=rules)
+        assert scanned == {(text, rule.version): 1 for _, text in rows[:count] for rule in rules}
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_a_blob_at_a_third_of_all_paths(spark, tmp_path):
     rows = [(n // 2, "f" * 16 + " " + "0" * 20 if n % 3 == 0 else f"text {n}") for n in range(600)]

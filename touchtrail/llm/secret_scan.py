@@ -27,7 +27,8 @@ _LEDGER_SCHEMA = (
 )
 # The carrier is part of the key so that the copies of a blob, however many, never meet in a task.
 _READ_AT = ["blob", "carrier"]
-# The filter is broadcast. Beyond its largest size it only lets more known texts through.
+_IS_UNSEEN = "size(rule_versions) > 0"
+# Filters are broadcast. Beyond their largest size they only let more texts into the shuffle.
 _BLOBS_PER_WORD = 6
 _MAX_FILTER_WORDS = 1 << 21
 
@@ -98,11 +99,11 @@ def scan_secrets(
     texts = texts.withColumn("blob", F.unhex(F.sha2("text", 256)))
     manifest = tabled(texts.drop("text"))
 
-    unseen = measured(_unseen(manifest, read_ledger(spark, ledger), rules), tabled)
-    if unseen.row_count:
-        carried = texts.withColumn("carrier", F.xxhash64("key"))
-        due = _possibly_unseen(carried, unseen).join(unseen.rows, _READ_AT)
-        entries = unseen.rows.drop("carrier").join(_scan(due, rules), "blob", "left")
+    per_blob = _needs(manifest, read_ledger(spark, ledger), rules)
+    needs = measured(per_blob, tabled, unseen=F.count_if(F.expr(_IS_UNSEEN)))
+    if needs.totals["unseen"]:
+        unseen = needs.rows.where(_IS_UNSEEN).select("blob", "rule_versions")
+        entries = unseen.join(_scan(_due_texts(texts, needs), rules), "blob", "left")
         entries.write.parquet(f"{ledger}/scan-{uuid.uuid4().hex}")
 
     found = lookup_join(manifest, _findings(read_ledger(spark, ledger), rules), ["blob"], "left")
@@ -119,24 +120,55 @@ def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
     return spark.read.schema(_LEDGER_SCHEMA).parquet(*runs)
 
 
-def _unseen(manifest: DataFrame, ledger: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Blobs with the ``rule_versions`` they still need, and the one ``carrier`` to read them at."""
-    blobs = manifest.groupBy("blob").agg(F.min(F.xxhash64("key")).alias("carrier"))
+def _needs(manifest: DataFrame, ledger: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Per blob its ``copies``, the one ``carrier`` to read it at, and the ``rule_versions`` due."""
+    blobs = manifest.groupBy("blob").agg(
+        F.count("*").alias("copies"), F.min(F.xxhash64("key")).alias("carrier")
+    )
     done = ledger.groupBy("blob").agg(F.flatten(F.collect_set("rule_versions")).alias("done"))
     needed = F.array_except(F.lit([rule.version for rule in rules]), F.coalesce("done", F.array()))
-    due = blobs.join(done, "blob", "left").select("blob", "carrier", needed.alias("rule_versions"))
-    return due.where(F.size("rule_versions") > 0)
+    return blobs.join(done, "blob", "left").withColumn("rule_versions", needed).drop("done")
+
+
+def _due_texts(texts: DataFrame, needs: Measured) -> DataFrame:
+    """The ``text`` of every unseen ``blob``, with the ``rule_versions`` that it needs.
+
+    Most blobs occur once and have the same need: every rule on a first run, one rule after that has
+    changed, and else none. A text that a filter of the exceptions rules out has this usual need,
+    and stays where it was read. Of the rest, only what may be unseen is shuffled to look it up.
+    """
+    is_single = F.col("copies") == 1
+    per_need = needs.rows.groupBy("rule_versions").agg(F.count_if(is_single).alias("blobs"))
+    usual = per_need.orderBy(F.desc("blobs"), "rule_versions").first()
+    unseen = needs.rows.where(_IS_UNSEEN)
 
+    def looked_up(doubtful: DataFrame) -> DataFrame:
+        carried = doubtful.withColumn("carrier", F.xxhash64("key"))
+        possibly_unseen, _ = _sift(carried, unseen.select(*_READ_AT), needs.totals["unseen"])
+        return possibly_unseen.join(unseen, _READ_AT).select("blob", "text", "rule_versions")
 
-def _possibly_unseen(texts: DataFrame, unseen: Measured) -> DataFrame:
-    """Keep known texts and copies out of the shuffle, by a Bloom filter that is a small table."""
-    words = min(unseen.row_count // _BLOBS_PER_WORD + 1, _MAX_FILTER_WORDS)
-    word = F.pmod(F.xxhash64(*_READ_AT), F.lit(words))
-    bits = F.expr(" | ".join(f"shiftleft(1L, hash(blob, carrier) >> {n})" for n in (0, 8, 16)))
-    table = unseen.rows.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
-    is_held = (word == F.col("word")) & (F.col("bits").bitwiseAND(bits) == bits)
+    if not usual.rule_versions:
+        return looked_up(texts)
+    usual_need = F.lit(usual.rule_versions)
+    exceptions = needs.rows.where(~is_single | (F.col("rule_versions") != usual_need))
+    doubtful, ordinary = _sift(texts, exceptions.select("blob"), needs.row_count - usual.blobs)
+    return looked_up(doubtful).union(ordinary.select("blob", "text", usual_need))
+
+
+def _sift(rows: DataFrame, members: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """The rows that may equal one of ``count`` members in its columns, and those that cannot.
+
+    The members become a Bloom filter that is a small table, so the rows are not shuffled.
+    """
+    words = min(count // _BLOBS_PER_WORD + 1, _MAX_FILTER_WORDS)
+    word = F.pmod(F.xxhash64(*members.columns), F.lit(words))
+    choices = f"hash({', '.join(members.columns)})"
+    bits = F.expr(" | ".join(f"shiftleft(1L, {choices} >> {n})" for n in (0, 8, 16)))
+    table = members.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
     # Spark would move a semi join below the hashing of the texts, and so hash them over again.
-    return texts.join(F.broadcast(table), is_held).drop("word", "bits")
+    tested = rows.join(F.broadcast(table), word == F.col("word"), "left")
+    is_held = F.col("bits").bitwiseAND(bits).eqNullSafe(bits)
+    return tested.where(is_held).select(*rows.columns), tested.where(~is_held).select(*rows.columns)
 
 
 def _scan(due: DataFrame, rules: Sequence[Rule]) -> DataFrame:
