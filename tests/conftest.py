@@ -14,9 +14,9 @@ pytest.register_assert_rewrite("tests.comparing")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """Its time zone is far from UTC, on which no result may depend."""
+    """Its time zone is far from UTC, on which no result may depend. A task gets two attempts."""
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[4,2]")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
