@@ -1,14 +1,19 @@
 """Neighbours against an exhaustive search."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from tests.llm.corpus import documents, sample_rows
 from touchtrail.llm.kd_tree import KdTree
-from touchtrail.llm.neighbours import build_index, chi_square_quantile, nearest_neighbours
+from touchtrail.llm.neighbours import (
+    build_index,
+    chi_square_quantile,
+    in_blocks,
+    nearest_neighbours,
+)
 from touchtrail.llm.queries import nearest_embeddings
 
 SCHEMA = "vec_id bigint, embedding array<double>"
@@ -55,6 +60,16 @@ def test_recall_over_many_cells_and_blocks(spark, spread):
     assert recall(found, vectors, range(0, 3_000, 20)) >= 0.97
 
 
+def test_a_cell_is_copied_only_for_its_own_visitors(spark):
+    """Cell 0 has a third of the visits, cells 1 to 60 have ten each, and the others none."""
+    visits = spark.range(900).selectExpr("if(id < 300, 0, id % 60 + 1) AS cell", "id")
+    cells = spark.range(80).selectExpr("id AS cell", "id")
+    dealt, copies = (rows.select("cell", "block").collect() for rows in in_blocks(visits, cells, 50))
+    assert Counter(row.cell for row in copies) == {0: 6} | dict.fromkeys(range(1, 61), 1)
+    assert set(dealt) == set(copies) and max(Counter(dealt).values()) < 75
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
 def test_copies_of_one_vector_are_split_and_ties_go_to_smaller_ids(spark):
     others = np.random.default_rng(2).normal(size=(900, 6)).tolist()
     vectors = {n: [0.1] * 6 if n % 3 == 0 else others[n] for n in range(900)}

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from touchtrail.llm.columns import constant
 from touchtrail.llm.kd_tree import KdTree
-from touchtrail.workspace import measured, tabled
+from touchtrail.operators.skew import Lookup
+from touchtrail.workspace import tabled
 
 _LEAF_VECTORS = 128
 _SAMPLES_PER_REGION = 16
@@ -100,18 +101,18 @@ def nearest_neighbours(
     """Each query's ``k`` nearest vectors found: query_id, rank from 1, id and Euclidean distance.
 
     Each true neighbour is found with a chance of at least ``confidence``. Distances are exact, in
-    double precision, and ties go to the smaller id. A task holds one cell and ``block_queries``
-    queries. Queries are usable as in ``build_index``; with fewer than ``k`` candidates, all return.
+    double precision, and ties go to the smaller id. A task holds one cell and about
+    ``block_queries`` queries at most. Queries are usable as in ``build_index``; with fewer than
+    ``k`` candidates, all return.
     """
     if k < 1 or not 0 < confidence < 1:
         raise ValueError("k must be positive, and confidence between 0 and 1")
     dimensions, projections = index.projection.shape
     usable = _usable(queries, id_column, vector_column).where(F.size("vector") == dimensions)
     located = usable.withColumn("region", _region(index.projection, index.regions))
-    asked = measured(located.select(_cell(index.first_cells), "id", "vector"), tabled)
-    blocks = max(1, math.ceil(asked.row_count / block_queries))
-    at_home = asked.rows.withColumn("block", F.pmod(F.hash("id"), F.lit(blocks)))
-    search = _Search(index.projection, k, chi_square_quantile(confidence, projections), skip_own_id)
+    at_home = tabled(located.select(_cell(index.first_cells), "id", "vector"))
+    quantile = chi_square_quantile(confidence, projections)
+    search = _Search(index.projection, k, quantile, skip_own_id, block_queries)
 
     near = tabled(search.run(at_home.withColumn("bound", F.lit(math.inf)), index.cells))
     kth = F.when(F.count("*") == k, F.max("distance")).alias("bound")
@@ -124,6 +125,21 @@ def nearest_neighbours(
     return ranked.where(F.col("rank") <= k)
 
 
+def in_blocks(visits: DataFrame, cells: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """Each cell's ``visits`` dealt into blocks of about ``size``, and a copy of the cell per block.
+
+    Blocks are counted cell by cell, so a cell travels only as often as its own visitors require:
+    not at all without any, and once with few, however many queries go elsewhere.
+    """
+    demand = Lookup(visits.groupBy("cell").agg(F.ceil(F.count("*") / size).alias("blocks")))
+    own_block = F.pmod(F.hash("id"), F.col("blocks"))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    return (
+        demand.join(visits, ["cell"]).withColumn("block", own_block).drop("blocks"),
+        demand.join(cells, ["cell"]).withColumn("block", every_block).drop("blocks"),
+    )
+
+
 def chi_square_quantile(chance: float, degrees: int) -> float:
     """The value that a chi-square variable stays below with ``chance``, by bisection."""
 
@@ -141,18 +157,19 @@ def chi_square_quantile(chance: float, degrees: int) -> float:
 
 @dataclass(frozen=True)
 class _Search:
-    """A visit is a query (id, vector, block) in a cell, with the ``bound`` it has reached."""
+    """A visit is a query (id, vector) in a cell, with the ``bound`` it has reached."""
 
     projection: np.ndarray
     k: int
     quantile: float
     skip_own_id: bool
+    block_queries: int
 
     def run(self, visits: DataFrame, cells: DataFrame) -> DataFrame:
-        """The best of each visit. A cell is sent once to each block of queries that visits it."""
+        """The best of each visit."""
         task = ["cell", "block"]
-        needed = cells.join(visits.select(*task).distinct(), "cell")
-        groups = visits.groupBy(*task).cogroup(needed.toDF(*needed.columns).groupBy(*task))
+        dealt, needed = in_blocks(visits, cells, self.block_queries)
+        groups = dealt.groupBy(*task).cogroup(needed.toDF(*needed.columns).groupBy(*task))
         return groups.applyInArrow(lambda asked, held: self._search_cell(asked, held), _FOUND)
 
     def other_visits(self, at_home: DataFrame, index: ProjectionIndex) -> DataFrame:
