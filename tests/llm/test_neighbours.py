@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import documents, sample_rows
+from touchtrail.llm.cell_search import CellSearch, StoppingTest, Vectors
 from touchtrail.llm.kd_tree import KdTree
 from touchtrail.llm.neighbours import (
     build_index,
@@ -46,6 +47,24 @@ def test_leaves_come_in_order_and_never_later_than_their_points():
     assert sorted(leaves) == [*range(32)] and list(gaps) == sorted(gaps)
     gap_of = np.array(gaps)[np.argsort(leaves)]
     assert (gap_of[tree.locate(points)] <= np.square(points - points[0]).sum(axis=1)).all()
+    assert tree.gaps(points[:1])[0] == pytest.approx(gap_of)
+
+
+@pytest.mark.parametrize("offset", [0.0, 1e9], ids=["centred", "far from the origin"])
+def test_a_cell_search_that_never_stops_early_is_exhaustive(offset):
+    """Whole coordinates make many ties, and a third of the vectors are copies of one."""
+    generator = np.random.default_rng(3)
+    values = generator.integers(4, size=(1_500, 10)) + offset
+    values[::3] = values[0]
+    cell = Vectors(generator.permutation(1_500), values, values @ generator.normal(size=(10, 4)))
+    queries = cell.take(list(range(30)))
+    found = CellSearch(queries, np.full(30, np.inf), 5, StoppingTest(1e6), True).run(cell)
+    expected = []
+    for own, vector in zip(queries.ids, queries.values, strict=True):
+        distances = np.sqrt(np.square(values - vector).sum(axis=1))
+        others = sorted((d, n) for d, n in zip(distances, cell.ids, strict=True) if n != own)
+        expected += [(own, n, d) for d, n in others[:5]]
+    assert list(zip(*found, strict=True)) == expected
 
 
 @pytest.mark.parametrize("spread", [1.0, 0.02], ids=["diffuse", "clustered"])
@@ -64,7 +83,8 @@ def test_a_cell_is_copied_only_for_its_own_visitors(spark):
     """Cell 0 has a third of the visits, cells 1 to 60 have ten each, and the others none."""
     visits = spark.range(900).selectExpr("if(id < 300, 0, id % 60 + 1) AS cell", "id")
     cells = spark.range(80).selectExpr("id AS cell", "id")
-    dealt, copies = (rows.select("cell", "block").collect() for rows in in_blocks(visits, cells, 50))
+    both = in_blocks(visits, cells, 50)
+    dealt, copies = (rows.select("cell", "block").collect() for rows in both)
     assert Counter(row.cell for row in copies) == {0: 6} | dict.fromkeys(range(1, 61), 1)
     assert set(dealt) == set(copies) and max(Counter(dealt).values()) < 75
 

@@ -44,6 +44,17 @@ class KdTree:
             nodes = 2 * nodes + (points[rows, axes[nodes]] > cuts[nodes])
         return nodes - self.leaves
 
+    def gaps(self, points: np.ndarray) -> np.ndarray:
+        """The squared distance of every leaf from every point, a row per point."""
+        lows = np.full((2 * self.leaves, points.shape[1]), -np.inf)
+        highs = -lows
+        for node in range(1, self.leaves):
+            children, axis = [2 * node, 2 * node + 1], self.axes[node]
+            lows[children], highs[children] = lows[node], highs[node]
+            highs[2 * node, axis] = lows[2 * node + 1, axis] = self.cuts[node]
+        nearest = np.clip(points[:, None], lows[self.leaves :], highs[self.leaves :])
+        return np.square(nearest - points[:, None]).sum(axis=2)
+
     def nearest_first(self, point: np.ndarray) -> Iterator[tuple[float, int]]:
         """Each leaf after its squared distance from ``point``. Far branches are opened lazily."""
         coordinates, leaves = point.tolist(), self.leaves

@@ -22,16 +22,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchtrail.llm.cell_search import CellSearch, StoppingTest, Vectors
 from touchtrail.llm.columns import constant
 from touchtrail.llm.kd_tree import KdTree
 from touchtrail.operators.skew import Lookup
 from touchtrail.workspace import tabled
 
-_LEAF_VECTORS = 128
 _SAMPLES_PER_REGION = 16
 _VISITS_PER_BATCH = 10_000
-# Equal vectors may be projected a rounding error apart, which must not end a search.
-_ROUNDING = 1e-20
 _FOUND = "query_id bigint, id bigint, distance double"
 
 
@@ -111,8 +109,8 @@ def nearest_neighbours(
     usable = _usable(queries, id_column, vector_column).where(F.size("vector") == dimensions)
     located = usable.withColumn("region", _region(index.projection, index.regions))
     at_home = tabled(located.select(_cell(index.first_cells), "id", "vector"))
-    quantile = chi_square_quantile(confidence, projections)
-    search = _Search(index.projection, k, quantile, skip_own_id, block_queries)
+    test = StoppingTest(chi_square_quantile(confidence, projections))
+    search = _Search(index.projection, k, test, skip_own_id, block_queries)
 
     near = tabled(search.run(at_home.withColumn("bound", F.lit(math.inf)), index.cells))
     kth = F.when(F.count("*") == k, F.max("distance")).alias("bound")
@@ -161,7 +159,7 @@ class _Search:
 
     projection: np.ndarray
     k: int
-    quantile: float
+    test: StoppingTest
     skip_own_id: bool
     block_queries: int
 
@@ -177,7 +175,7 @@ class _Search:
         regions, first_cells = index.regions, index.first_cells
 
         def cells_in_reach(point: np.ndarray, bound: float) -> Iterator[int]:
-            reach = self._reach(point, bound)
+            reach = self.test.reach(point, bound)
             for _, region in takewhile(lambda leaf: leaf[0] <= reach, regions.nearest_first(point)):
                 yield from range(first_cells[region], first_cells[region + 1])
 
@@ -195,50 +193,14 @@ class _Search:
 
         return at_home.mapInArrow(route, at_home.drop("cell").schema.add("cell", "long"))
 
-    def _reach(self, point: np.ndarray, bound: float) -> float:
-        """The stopping test: the projected squared distance beyond which ``bound`` is safe."""
-        return self.quantile * bound * bound + _ROUNDING * float(point @ point)
-
     def _search_cell(self, visits: pa.Table, members: pa.Table) -> pa.Table:
-        dimensions = len(self.projection)
-        vectors, ids = _matrix(members["vector"], dimensions), members["id"].to_numpy()
-        points = vectors @ self.projection
-        tree = KdTree.fit(points, len(points) // _LEAF_VECTORS)
-        leaf_of = tree.locate(points)
-        in_leaf = (np.flatnonzero(leaf_of == leaf) for leaf in range(tree.leaves))
-        leaves = [(ids[rows], points[rows], vectors[rows]) for rows in in_leaf]
-
-        found = [(ids[:0], ids[:0], np.empty(0))]
-        asked = visits["id"].to_pylist(), _matrix(visits["vector"], dimensions)
-        for own_id, vector, bound in zip(*asked, visits["bound"].to_pylist(), strict=True):
-            best, distances = self._verify(tree, leaves, own_id, vector, bound)
-            found.append((np.full(len(best), own_id), best, distances))
-        columns = [np.concatenate(column) for column in zip(*found, strict=True)]
-        return pa.table(columns, names=["query_id", "id", "distance"])
-
-    def _verify(
-        self, tree: KdTree, leaves: list[tuple], own_id: int, vector: np.ndarray, bound: float
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Measure one query's projected neighbours, leaf by leaf, until the stopping test holds."""
-        point = vector @ self.projection
-        reach = self._reach(point, bound)
-        best, distances = np.empty(0, np.int64), np.empty(0)
-        for gap, leaf in tree.nearest_first(point):
-            if gap > reach:
-                break
-            ids, points, vectors = leaves[leaf]
-            is_open = np.square(points - point).sum(axis=1) <= reach
-            if self.skip_own_id:
-                is_open &= ids != own_id
-            true = np.sqrt(np.square(vectors[is_open] - vector).sum(axis=1))
-            if len(true) and true.min() <= bound:
-                best, distances = np.append(best, ids[is_open]), np.append(distances, true)
-                nearest = np.lexsort((best, distances))[: self.k]
-                best, distances = best[nearest], distances[nearest]
-                if len(best) == self.k:
-                    bound = min(bound, float(distances[-1]))
-                    reach = self._reach(point, bound)
-        return best[distances <= bound], distances[distances <= bound]
+        bounds = visits["bound"].to_numpy()
+        search = CellSearch(self._projected(visits), bounds, self.k, self.test, self.skip_own_id)
+        return pa.table(search.run(self._projected(members)), names=["query_id", "id", "distance"])
+
+    def _projected(self, rows: pa.Table) -> Vectors:
+        values = _matrix(rows["vector"], len(self.projection))
+        return Vectors(rows["id"].to_numpy(), values, values @ self.projection)
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
