@@ -17,6 +17,7 @@ from touchtrail.operators.timelines import first_after, recent_before, scan_time
 from touchtrail.plans.attribution import attribution_rule_comparison
 from touchtrail.plans.journeys import collapsed_path_report, journey_table
 from touchtrail.plans.path_reports import converter_cohort
+from touchtrail.settings import TASK_ROWS
 from touchtrail.sources.tables import REPORT_REQUESTS, read_all_hits, read_table
 
 TOUCH_SCHEMA = (
@@ -171,6 +172,28 @@ def test_a_salted_lookup_joins_like_a_plain_join(spark, how, capsys):
     assert_same_rows(joined.collect(), rows.join(table, "key", how).collect())
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("how", ["left", "anti"])
+def test_a_large_lookup_gets_tasks_in_proportion_to_its_rows(spark, configure, how):
+    configure(TASK_ROWS.name, 100)
+    rows = spark.range(900).selectExpr("if(id % 3 = 0, 0, nullif(id % 29, 7)) AS key", "id")
+    table = spark.range(40).selectExpr("id % 20 AS key", "id AS value")
+    joined = Lookup(table).join(rows, ["key"], how)
+    assert joined.rdd.getNumPartitions() == 9
+    assert_same_rows(joined.collect(), rows.join(table, "key", how).collect())
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("key", ["id % 100", "if(id % 3 = 0, 0, id % 100)"])
+def test_timelines_get_tasks_in_proportion_to_their_rows(spark, configure, key):
+    configure(TASK_ROWS.name, 100)
+    rows = spark.range(1_200).selectExpr(f"{key} AS key", "id AS time")
+    scanned = scan_timelines(rows, ["key"], ["time"]).select("key", "time", "position")
+    assert scanned.rdd.getNumPartitions() == 12
+    plain = rows.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY time)")
+    assert_same_rows(scanned.collect(), plain.collect())
+
+
 def test_a_lookup_that_measures_small_is_broadcast(spark, capsys):
     lookup = Lookup(spark.range(5), largest=F.max("id"))
     assert (lookup.row_count, lookup.totals) == (5, {"largest": 4})

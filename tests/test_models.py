@@ -13,6 +13,7 @@ from tests import brute_force
 from tests.comparing import assert_same_rows, report_lines
 from tests.made_up import DAY, HOUR, JULY, NOVEMBER, OCTOBER, SEPTEMBER, ad_hit, hit, write_folder
 from touchtrail.models.logistic import channel_effects
+from touchtrail.operators.skew import Lookup
 from touchtrail.plans import learning
 from touchtrail.plans.inputs import read_steps
 from touchtrail.study import DEFAULT_STUDY
@@ -95,6 +96,21 @@ class TestNextChannel:
         early = suggestions(hits_before(odd_dir, OCTOBER + 10 * DAY, tmp_path))
         assert early and early.items() <= suggestions(odd_dir).items()
 
+    @pytest.mark.usefixtures("as_on_a_cluster")
+    def test_training_switches_are_not_looked_up_one_by_one(self, spark, tmp_path, monkeypatch):
+        looked_up, join = [], Lookup.join
+
+        def watched(lookup, rows, *arguments):
+            looked_up.append(rows.count())
+            return join(lookup, rows, *arguments)
+
+        monkeypatch.setattr(Lookup, "join", watched)
+        hits = [hit(str(n), SEPTEMBER + k, c) for n in range(50) for k, c in enumerate("abcab")]
+        hits += [hit("new", OCTOBER + k, channel) for k, channel in enumerate("aba")]
+        rows = learning.next_channel_prediction(spark, write_folder(tmp_path, hits_current=hits))
+        assert {row.step: row.predicted for row in rows.collect()} == {2: ["b", "c"], 3: ["c", "a"]}
+        assert sum(looked_up) < 20
+
 
 class TestSegments:
     @pytest.mark.parametrize("folder", ["odd_dir", "small_dir"])

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchtrail.operators.journeys import cut_journeys, journey_number
-from touchtrail.operators.skew import Lookup, lookup_join
+from touchtrail.operators.skew import Lookup, dealt_out, lookup_join
 from touchtrail.operators.timelines import confined, recent_before
-from touchtrail.workspace import checkpointed
+from touchtrail.settings import tasks_for
+from touchtrail.workspace import checkpointed, measured
 
 SUGGESTIONS = 3
 
@@ -19,26 +20,25 @@ _SWITCH = ("projectid", "clientid", "journey_no", "step", "from_channel", "chann
 # The remembered channels, by how many touches they lie back. One back is the channel being left.
 _MEMORY = {f"back_{touches}": touches for touches in (2, 3, 4, 6)}
 _SOURCE = ["projectid", "from_channel"]
+_MOVE = [*_SOURCE, "channel"]
 _PRIOR_SWITCHES = 30
 
 
 def predict_switches(touches: DataFrame, cutoff_ms: int) -> DataFrame:
     """Every switch of channel from ``cutoff_ms`` on, with the channels ``predicted`` for it."""
-    switches = checkpointed(_switches(touches))
     is_training = F.col("hittimestamp") < cutoff_ms
-    training = switches.where(is_training)
+    stored = measured(_switches(touches), asked=F.count_if(~is_training))
+    switches = stored.rows
+    training, asked = switches.where(is_training), switches.where(~is_training)
     moves = checkpointed(training.groupBy("projectid", "from_channel", "channel").count())
     popularity = _shares(moves.groupBy("projectid", "channel").agg(F.sum("count").alias("count")))
     favourites = Lookup(_likeliest(popularity, ["projectid"], "favourites"))
-    table = checkpointed(_move_table(moves, popularity, _options(switches, favourites)))
-    leading = Lookup(_likeliest(table, _SOURCE, "leading"))
+    chances = Lookup(_move_table(moves, popularity, _options(switches, favourites)))
+    leading = Lookup(_likeliest(chances.table, _SOURCE, "leading"))
 
-    informed = switches
-    for name in _MEMORY:
-        chances = Lookup(table.toDF(*_SOURCE, name, f"chance_{name}"))
-        informed = chances.join_for_reuse(informed, [*_SOURCE, name], "left")
-    predicted = _suggestions(_return_bonuses(informed.where(is_training))).alias("predicted")
-    return leading.join(informed.where(~is_training), _SOURCE, "left").select(*_SWITCH, predicted)
+    informed = _with_chances(asked, chances, tasks_for(asked.sparkSession, stored.totals["asked"]))
+    predicted = _suggestions(_return_bonuses(training, chances.table)).alias("predicted")
+    return leading.join(informed, _SOURCE, "left").select(*_SWITCH, predicted)
 
 
 def hit_rates(predictions: DataFrame, touches: DataFrame, cutoff_ms: int) -> DataFrame:
@@ -69,9 +69,27 @@ def _switches(touches: DataFrame) -> DataFrame:
         .withColumnRenamed("previous_channel", "from_channel")
         .where(F.col("from_channel") != F.col("channel"))
         .select(*_SWITCH, "hittimestamp", *remembered)
+        .withColumn("switch_id", F.monotonically_increasing_id())
     )
 
 
+def _ways_back(switches: DataFrame, kept: Column | str) -> DataFrame:
+    """A row per switch and remembered ``channel`` to return to, with its ``place`` in memory."""
+    remembered = F.posexplode(F.array(*_MEMORY)).alias("place", "channel")
+    return switches.select(*_SOURCE, kept, remembered).where("channel != from_channel")
+
+
+def _with_chances(switches: DataFrame, chances: Lookup, tasks: int) -> DataFrame:
+    """Add the chance of each remembered channel. One join of narrow rows finds them all."""
+    rated = chances.join(_ways_back(switches, "switch_id"), _MOVE)
+    by_name = (
+        F.max(F.when(F.col("place") == place, F.col("chance"))).alias(f"chance_{name}")
+        for place, name in enumerate(_MEMORY)
+    )
+    found = dealt_out(rated, tasks, "switch_id").groupBy("switch_id").agg(*by_name)
+    return dealt_out(switches, tasks, "switch_id").join(found.hint("merge"), "switch_id", "left")
+
+
 def _shares(counts: DataFrame) -> DataFrame:
     chance = F.col("count") / F.sum("count").over(Window.partitionBy("projectid"))
     return counts.select("projectid", "channel", chance.alias("chance"))
@@ -110,15 +128,23 @@ def _move_table(moves: DataFrame, popularity: DataFrame, options: DataFrame) ->
     )
 
 
-def _return_bonuses(training: DataFrame) -> dict[str, float]:
-    """By how much returns to each remembered channel exceed what the table expects."""
-
-    def excess(name: str) -> Column:
-        returned = F.col("channel") == F.nullif(name, "from_channel")
-        return F.avg(returned.cast("double") - F.zeroifnull(f"chance_{name}")).alias(name)
-
-    found = training.agg(*map(excess, _MEMORY)).first()
-    return {name: round(max(found[name] or 0.0, 0.0), 4) for name in _MEMORY}
+def _return_bonuses(training: DataFrame, table: DataFrame) -> dict[str, float]:
+    """By how much returns to each remembered channel exceed what the table expects.
+
+    Switches are counted per move first, so only those counts meet the table.
+    """
+    returns = F.count_if(F.col("chosen") == F.col("channel")).alias("returns")
+    excess = F.col("returns") - F.col("occasions") * F.zeroifnull("chance")
+    found = dict(
+        _ways_back(training, F.col("channel").alias("chosen"))
+        .groupBy(*_MOVE, "place")
+        .agg(F.count("*").alias("occasions"), returns)
+        .join(table, _MOVE, "left")
+        .groupBy("place")
+        .agg(F.sum(excess) / F.sum("occasions"))
+        .collect()
+    )
+    return {name: round(max(found.get(place, 0.0), 0.0), 4) for place, name in enumerate(_MEMORY)}
 
 
 def _suggestions(bonuses: dict[str, float]) -> Column:

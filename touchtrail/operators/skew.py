@@ -10,11 +10,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchtrail.functions.naming import unused_name
-from touchtrail.settings import BROADCAST_BYTES, PART_ROWS, shuffle_tasks
+from touchtrail.settings import BROADCAST_BYTES, PART_ROWS, shuffle_tasks, tasks_for
 from touchtrail.workspace import Measured, checkpointed, measured
 
 _MAX_PROBED_ROWS = 2_000_000
@@ -41,44 +41,64 @@ class HeavyKeys:
 
 
 def find_heavy_keys(rows: DataFrame, keys: Sequence[str], *columns: str) -> HeavyKeys | None:
-    """Probe ``rows`` the way a range partitioner does before a sort. None if no key is heavy.
+    """The keys that are too large for one task. None if no key is heavy."""
+    return weigh_keys(rows, keys, *columns)[0]
+
+
+def weigh_keys(rows: DataFrame, keys: Sequence[str], *columns: str) -> tuple[HeavyKeys | None, int]:
+    """Probe ``rows`` as a range partitioner does: any heavy keys, and the tasks that all rows need.
 
     A key is heavy from a quarter of the rows that an average shuffle task receives.
     """
-    spark = rows.sparkSession
     drawn, part_size = _probe(rows, keys, *columns)
     probe = measured(drawn)
+    tasks = _tasks(rows.sparkSession, probe.row_count, part_size)
     if probe.row_count < 2 * part_size:
-        return None
+        return None, tasks
 
     thinning = min(1.0, _MAX_PROBED_ROWS / probe.row_count)
     probed = probe.rows.sample(fraction=thinning, seed=2).toArrow()
-    threshold, part_size = _limits(len(probed) // shuffle_tasks(spark), part_size)
+    threshold, part_size = _limits(len(probed) // tasks, part_size)
     hashes, sizes = np.unique(probed["key_hash"], return_counts=True)
     heaviest = np.argsort(-sizes)[: np.count_nonzero(sizes >= threshold)]
     heavy = dict(zip(hashes[heaviest].tolist(), sizes[heaviest].tolist(), strict=True))
     if not heavy:
-        return None
+        return None, tasks
     is_heavy = np.isin(probed["key_hash"], list(heavy))
-    return HeavyKeys(F.xxhash64(*keys), heavy, probed.filter(is_heavy), threshold, part_size)
+    return HeavyKeys(F.xxhash64(*keys), heavy, probed.filter(is_heavy), threshold, part_size), tasks
 
 
 def salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Into how many parts a row's key is split: 1, or a power of two that suits its weight.
 
-    None if no key is heavy. Only the counts of heavy keys, four per task at most, are collected.
+    None if no key is heavy.
+    """
+    return salts_and_tasks(rows, keys)[0]
+
+
+def salts_and_tasks(rows: DataFrame, keys: Sequence[str]) -> tuple[Column | None, int]:
+    """From one probe: the ``salts_per_key``, and the tasks that a shuffle of ``rows`` needs.
+
+    Only the counts of heavy keys, four per task at most, are collected.
     """
     drawn, part_size = _probe(rows, keys)
-    tasks = shuffle_tasks(rows.sparkSession)
     counts = drawn.rollup("key_hash").count().where(F.col("count") >= 2 * part_size)
-    sizes = dict(counts.orderBy(F.desc("count")).take(_HEAVY_KEYS_PER_TASK * tasks + 1))
+
+    def heaviest(tasks: int) -> dict[int | None, int]:
+        return dict(counts.orderBy(F.desc("count")).take(_HEAVY_KEYS_PER_TASK * tasks + 1))
+
+    usual_tasks = shuffle_tasks(rows.sparkSession)
+    sizes = heaviest(usual_tasks)
+    tasks = _tasks(rows.sparkSession, sizes.get(None, 0), part_size)
+    if tasks > usual_tasks and len(sizes) > _HEAVY_KEYS_PER_TASK * usual_tasks:
+        sizes = heaviest(tasks)
     threshold, part_size = _limits(sizes.pop(None, 0) // tasks, part_size)
     keys_by_salts = defaultdict(list)
     for key_hash, size in sizes.items():
         if size >= threshold:
             keys_by_salts[1 << (size // part_size).bit_length()].append(key_hash)
     choices = [F.when(F.xxhash64(*keys).isin(found), n) for n, found in keys_by_salts.items()]
-    return F.coalesce(*choices, F.lit(1)) if choices else None
+    return (F.coalesce(*choices, F.lit(1)) if choices else None), tasks
 
 
 def salt(salts: Column) -> Column:
@@ -86,6 +106,13 @@ def salt(salts: Column) -> Column:
     return F.pmod(F.spark_partition_id(), salts)
 
 
+def dealt_out(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """``rows`` shuffled by ``keys``. Spark may merge the tasks if the session's are enough."""
+    if tasks > shuffle_tasks(rows.sparkSession):
+        return rows.repartition(tasks, *keys)
+    return rows.repartition(*keys)
+
+
 class Lookup:
     """A table with few rows per key, computed once and measured, to join heavy-keyed rows with.
 
@@ -102,13 +129,14 @@ class Lookup:
         """``rows`` joined with the table on ``keys``; ``how`` is inner, left, semi or anti."""
         if self.is_broadcast:
             return rows.join(F.broadcast(self.table), list(keys), how)
-        salts = salts_per_key(rows, keys)
-        if salts is None:
-            return rows.join(self.table.hint("merge"), list(keys), how)
-        part = unused_name("_salt", rows, self.table)
-        salted = rows.withColumn(part, salt(salts))
-        repeated = self.table.withColumn(part, F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(repeated.hint("merge"), [*keys, part], how).drop(part)
+        salts, tasks = salts_and_tasks(rows, keys)
+        table, part = self.table, unused_name("_salt", rows, self.table)
+        if salts is not None:
+            rows, keys = rows.withColumn(part, salt(salts)), [*keys, part]
+            table = table.withColumn(part, F.explode(F.sequence(F.lit(0), salts - 1)))
+        if tasks > shuffle_tasks(rows.sparkSession):
+            rows, table = rows.repartition(tasks, *keys), table.repartition(tasks, *keys)
+        return rows.join(table.hint("merge"), list(keys), how).drop(part)
 
     def join_for_reuse(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """A join that will be read more than once: stored if it shuffles, else cheap to repeat."""
@@ -150,6 +178,11 @@ def _probe(rows: DataFrame, keys: Sequence[str], *columns: str) -> tuple[DataFra
     return drawn.select(F.xxhash64(*keys).alias("key_hash"), *columns), part_size
 
 
+def _tasks(spark: SparkSession, drawn_rows: int, part_size: int) -> int:
+    """The tasks for all the rows that a probe's ``drawn_rows`` stand for."""
+    return tasks_for(spark, drawn_rows * PART_ROWS.of(spark) // part_size)
+
+
 def _limits(task_size: int, smallest_part: int) -> tuple[int, int]:
     """In drawn rows: from where on a key is heavy, and the size that its parts aim at."""
     threshold = max(2 * smallest_part, task_size // _HEAVY_KEYS_PER_TASK + 1)

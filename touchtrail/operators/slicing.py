@@ -12,7 +12,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchtrail.operators.skew import HeavyKeys, find_heavy_keys
+from touchtrail.operators.skew import HeavyKeys, weigh_keys
 from touchtrail.settings import PART_ROWS
 from touchtrail.workspace import checkpointed
 
@@ -33,9 +33,11 @@ class Slices:
     """Rows with the ``columns`` that name their slice, none if no key is heavy.
 
     The columns rise along a timeline. ``is_clean`` tells that every cut follows a preferred row.
+    The rows need so many ``tasks`` to be sorted in memory.
     """
 
     rows: DataFrame
+    tasks: int
     columns: tuple[str, ...] = ()
     is_clean: bool = True
 
@@ -49,9 +51,9 @@ def slice_timelines(
     ``rows`` are read more than once, and must be the same each time.
     """
     time = order[0]
-    heavy = find_heavy_keys(rows, keys, *filter(None, (time, cut_after)))
+    heavy, tasks = weigh_keys(rows, keys, *filter(None, (time, cut_after)))
     if heavy is None:
-        return Slices(rows)
+        return Slices(rows, tasks)
     origin = int(np.median(heavy.probed[time].to_numpy())) - _BAND_MS // 2
     placed = rows.withColumn(_PLACE, _place(heavy, time, origin))
     places = _probed_places(heavy, time, origin)
@@ -65,20 +67,20 @@ def slice_timelines(
         clean_cuts = np.union1d(allowed[np.searchsorted(allowed, cuts)], band_ends)
         sizes = np.diff(np.searchsorted(ascending, clean_cuts, "right"), prepend=0)
         if sizes.max() <= _PATIENCE * heavy.threshold:
-            return Slices(_numbered(placed, clean_cuts), (SLICE,))
+            return Slices(_numbered(placed, clean_cuts), tasks, (SLICE,))
 
     instants, sizes = np.unique(places, return_counts=True)
     crowded = instants[sizes >= heavy.threshold]
     numbered = _numbered(placed, np.unique(np.r_[cuts, crowded - 1, crowded]))
     if not len(crowded):
-        return Slices(numbered, (SLICE,), is_clean=False)
+        return Slices(numbered, tasks, (SLICE,), is_clean=False)
 
     # A single millisecond that is heavy by itself, as a flood of copies is, is cut further by
     # the rest of the order and then by arrival. Arrival is not repeatable, hence the checkpoint.
     arrival = F.expr(f"monotonically_increasing_id() div {PART_ROWS.of(rows.sparkSession)}")
     piece = F.when(F.col(_PLACE).isin(crowded.tolist()), F.struct(*order, arrival))
     pieces = numbered.withColumn(_PIECE, F.struct(piece)).drop(_PLACE)
-    return Slices(checkpointed(pieces), (SLICE, _PIECE), is_clean=False)
+    return Slices(checkpointed(pieces), tasks, (SLICE, _PIECE), is_clean=False)
 
 
 def _place(heavy: HeavyKeys, time: str, origin: int) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from touchtrail.functions.times import time_cell
+from touchtrail.operators.skew import dealt_out
 from touchtrail.operators.slicing import SLICE, UNCUT, slice_timelines
 
 POSITION = "position"
@@ -134,7 +135,8 @@ def scan_timelines(
     slices = slice_timelines(rows, keys, order, cut_after)
     window = Window.partitionBy(*keys, *slices.columns).orderBy(*order)
     scanned = (
-        slices.rows.withColumn(POSITION, F.row_number().over(window).cast("bigint"))
+        dealt_out(slices.rows, slices.tasks, *keys, *slices.columns)
+        .withColumn(POSITION, F.row_number().over(window).cast("bigint"))
         .withColumns({f"_{name}": scan.value for name, scan in scans.items()})
         .withColumns({name: scan.over(f"_{name}", window) for name, scan in scans.items()})
     )

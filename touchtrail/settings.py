@@ -18,6 +18,9 @@ class Setting(NamedTuple):
 # A heavy key is never split into parts of fewer rows than this.
 PART_ROWS = Setting("spark.touchtrail.partRows", 25_000)
 
+# Large sorts, joins and groupings get a task per so many rows, if the session gives them fewer.
+TASK_ROWS = Setting("spark.touchtrail.taskRows", 400_000)
+
 # A table may be sent to every executor up to this measured size.
 BROADCAST_BYTES = Setting("spark.touchtrail.broadcastBytes", 64 << 20)
 
@@ -26,3 +29,8 @@ def shuffle_tasks(spark: SparkSession) -> int:
     """Over how many tasks the session spreads a shuffle, before small ones are merged."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """How many tasks keep each one's share of ``row_count`` rows small; the session's at least."""
+    return max(shuffle_tasks(spark), -(-row_count // TASK_ROWS.of(spark)))
