@@ -15,24 +15,39 @@ class Retention:
     """Which rows stay: those of persons with a hit, on any of their cookies, from a cutoff on."""
 
     def __init__(self, hits: DataFrame, matches: DataFrame, cutoff_ms: int) -> None:
-        self._is_recent = (F.col("hittimestamp") >= cutoff_ms).eqNullSafe(True)
-        seen = checkpointed(hits.where(self._is_recent).select(*CLIENT).dropna().distinct())
-        persons = checkpointed(resolve_persons(matches))
-        active = persons.join(seen, list(CLIENT), "semi").select(*PERSON).distinct()
-        related = lookup_join(persons, active, PERSON, "semi").select(*CLIENT)
-        self._cookies = Lookup(seen.union(related).distinct().withColumn("_stays", F.lit(True)))
+        self._is_recent = F.col("hittimestamp") >= cutoff_ms
+        self._is_old = F.isnull("hittimestamp") | ~self._is_recent
+        is_seen = F.bool_or(~self._is_old).alias("is_seen")
+        clients = checkpointed(hits.dropna(subset=CLIENT).groupBy(*CLIENT).agg(is_seen))
+        persons = checkpointed(resolve_persons(matches).drop("cookies"))
+        active = persons.join(clients.where("is_seen"), list(CLIENT), "semi").select(*PERSON)
+        related = lookup_join(persons, active.distinct(), PERSON, "semi")
+        self._related = _listed(related)
+        unseen = clients.where("NOT is_seen")
+        self._leaving = _listed(unseen.join(self._related.table, list(CLIENT), "anti"))
 
     def split_hits(self, hits: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The hits that stay and those that go. One without a project or client stays if recent."""
-        return self._split(hits, F.isnotnull("_stays") | self._is_recent)
+        """The hits that stay and those that go. One without a project or client stays if recent.
+
+        Recent hits stay whoever made them, so only the old ones are looked up.
+        """
+        stays = F.isnull("_listed") & F.isnotnull("projectid") & F.isnotnull("clientid")
+        kept, erased = _split(hits.where(self._is_old), self._leaving, stays)
+        return hits.where(self._is_recent).union(kept), erased
 
     def split_matches(self, matches: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The matches that stay and those that go. Incomplete ones always go."""
-        return self._split(matches, F.isnotnull("_stays") & F.isnotnull("other_clientid"))
+        stays = F.isnotnull("_listed") & F.isnotnull("other_clientid")
+        return _split(matches, self._related, stays)
+
+
+def _listed(cookies: DataFrame) -> Lookup:
+    return Lookup(cookies.select(*CLIENT, F.lit(True).alias("_listed")))
+
 
-    def _split(self, rows: DataFrame, stays: Column) -> tuple[DataFrame, DataFrame]:
-        marked, columns = self._cookies.join(rows, CLIENT, "left"), [f"`{c}`" for c in rows.columns]
-        return marked.where(stays).select(*columns), marked.where(~stays).select(*columns)
+def _split(rows: DataFrame, cookies: Lookup, stays: Column) -> tuple[DataFrame, DataFrame]:
+    marked, columns = cookies.join(rows, CLIENT, "left"), [f"`{c}`" for c in rows.columns]
+    return marked.where(stays).select(*columns), marked.where(~stays).select(*columns)
 
 
 def purge_balance(written: DataFrame, erased: DataFrame, id_columns: Sequence[str]) -> DataFrame:
