@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from touchtrail.functions.channels import is_site_hit
 from touchtrail.functions.times import MINUTE_MS, in_month, month_label, time_cell, utc_day, week_of
 from touchtrail.operators.journeys import CLIENT, TOUCH_ORDER, cut_journeys
-from touchtrail.operators.skew import Lookup
+from touchtrail.operators.skew import Lookup, dealt_out, salt, salts_and_tasks
 from touchtrail.operators.timelines import sum_before, time_before
 from touchtrail.workspace import checkpointed
 
@@ -150,7 +150,8 @@ def dashboard_totals(touches: DataFrame, months: Sequence[date]) -> DataFrame:
 
     Each level comes per month and over all ``months``; a column that is not grouped by is null.
     Months are columns until the end, and a client's levels are summed where its channels meet, so
-    six groupings with two distinct counts each take just two shuffles of aggregated rows.
+    six groupings with two distinct counts each take just two large shuffles. There are nearly as
+    many groups as touches, so nothing is summed before the rows are in tasks of a bounded size.
     """
     counts = {}
     for month in months:
@@ -159,10 +160,18 @@ def dashboard_totals(touches: DataFrame, months: Sequence[date]) -> DataFrame:
     level = F.col("level")
     src = F.when(level >= 1, F.col("src")).alias("src")
     channel = F.when(level >= 2, F.col("channel")).alias("channel")
-    per_client = (
-        touches.groupBy(*CLIENT, "src", "channel")
+    parts = touches.select(*CLIENT, "src", *TOUCH_ORDER)
+    salts, tasks = salts_and_tasks(parts, CLIENT)
+    part = CLIENT
+    if salts is not None:
+        parts, part = parts.withColumn("salt", salt(salts)), (*CLIENT, "salt")
+    per_channel = (
+        dealt_out(parts, tasks, *part)
+        .groupBy(*part, "src", "channel")
         .agg(*(F.sum(counted.cast("int")).alias(name) for name, counted in counts.items()))
-        .repartition(*CLIENT)
+    )
+    per_client = (
+        (per_channel if salts is None else dealt_out(per_channel, tasks, *CLIENT))
         .withColumn("level", F.explode(F.lit([0, 1, 2])))
         .groupBy(*CLIENT, src, channel)
         .agg(*(F.sum(name).alias(name) for name in counts))
