@@ -10,9 +10,10 @@ import pytest
 from tests import brute_force
 from tests.comparing import assert_same_rows
 from tests.made_up import OCTOBER, hit, write_folder
+from touchtrail.operators import patterns
 from touchtrail.operators.identity import resolve_persons
 from touchtrail.plans.journeys import frequent_channel_sets, frequent_subpaths
-from touchtrail.settings import PART_ROWS
+from touchtrail.settings import PART_ROWS, TASK_ROWS
 
 
 def expected_subpaths(data_dir):
@@ -62,6 +63,27 @@ def test_reducing_long_journeys_loses_no_subpath(spark, tmp_path, configure):
     assert_same_rows(frequent_subpaths(spark, data_dir).collect(), expected_subpaths(data_dir))
 
 
+def test_journeys_are_reduced_in_tasks_of_a_bounded_size(spark, tmp_path, configure, monkeypatch):
+    reduced, gather = [], patterns._distinct_sequences
+
+    def watched(steps, *aggregates):
+        reduced.append((steps.rdd.getNumPartitions(), steps.where("clientid = 'long'").count()))
+        return gather(steps, *aggregates)
+
+    monkeypatch.setattr(patterns, "_distinct_sequences", watched)
+    paths = {str(n): "abcab" for n in range(40)} | {"long": "ab" * 100}
+    hits = [
+        hit(client, OCTOBER + step, channel, goal=5 if step == len(path) else None)
+        for client, path in paths.items()
+        for step, channel in enumerate(path, start=1)
+    ]
+    data_dir = write_folder(tmp_path, hits_current=hits)
+    configure(PART_ROWS.name, 10)
+    configure(TASK_ROWS.name, 50)
+    assert_same_rows(frequent_subpaths(spark, data_dir).collect(), expected_subpaths(data_dir))
+    assert reduced == [(8, 8)]
+
+
 def test_channel_sets_of_odd_rows(spark, odd_dir):
     found = frequent_channel_sets(spark, odd_dir).collect()
     assert max(len(row.channels) for row in found) > 2

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from touchtrail.functions.paths import in_step_order
 from touchtrail.operators.journeys import JOURNEY
-from touchtrail.operators.skew import Lookup, lookup_join
-from touchtrail.workspace import checkpointed, tabled
+from touchtrail.operators.skew import Lookup, dealt_out
+from touchtrail.settings import PART_ROWS, tasks_for
+from touchtrail.workspace import checkpointed, measured, tabled
 
 LONGEST_SUBPATH = 4
 
@@ -27,7 +28,7 @@ def common_subpaths(steps: DataFrame, min_journeys: int = 5, one_in: int = 100)
     A pattern needs ``min_journeys`` journeys and at least ``one_in`` so many of its project's.
     """
     decisive = _decisive_steps(steps.where("converted"))
-    sequences = _distinct_sequences(decisive, in_step_order("channel"))
+    sequences = _distinct_sequences(decisive, in_step_order("channel"), F.lit(True))
     patterns = _grow_patterns(sequences, min_journeys, one_in, LONGEST_SUBPATH)
     return patterns.where(F.size("channels") > 1).select(
         "projectid",
@@ -39,7 +40,8 @@ def common_subpaths(steps: DataFrame, min_journeys: int = 5, one_in: int = 100)
 
 def common_channel_sets(steps: DataFrame, min_journeys: int = 10, one_in: int = 200) -> DataFrame:
     """Sets of any size that many journeys contain, and their ``lift`` in conversion rate."""
-    sequences = _distinct_sequences(steps, F.sort_array(F.collect_set("channel")))
+    channels = F.sort_array(F.collect_set("channel"))
+    sequences = _distinct_sequences(steps, channels, F.max("is_conversion"))
     rate = F.col("conversions") / F.col("journeys")
     average_rate = F.col("all_conversions") / F.col("all_journeys")
     return _grow_patterns(sequences, min_journeys, one_in).select(
@@ -47,11 +49,11 @@ def common_channel_sets(steps: DataFrame, min_journeys: int = 10, one_in: int =
     )
 
 
-def _distinct_sequences(steps: DataFrame, channels: Column) -> DataFrame:
+def _distinct_sequences(steps: DataFrame, channels: Column, converted: Column) -> DataFrame:
     """One row per distinct list of channels, weighted by the journeys that have it."""
     return checkpointed(
         steps.groupBy(*JOURNEY)
-        .agg(channels.alias("channels"), F.max("is_conversion").alias("converted"))
+        .agg(channels.alias("channels"), converted.alias("converted"))
         .groupBy("projectid", "channels")
         .agg(F.count("*").alias("journeys"), F.count_if("converted").alias("conversions"))
     )
@@ -64,24 +66,43 @@ def _decisive_steps(steps: DataFrame) -> DataFrame:
     and the last c before it. Call each channel's first and last step a landmark. It is then enough
     to keep the landmarks and, between two of them, the first and last step of each channel. How
     many those are depends on the number of channels, not on the journey's length.
+
+    Most journeys are short, so there are nearly as many groups as steps. Each grouping therefore
+    follows a shuffle into tasks of a bounded size, and a long journey is thinned block by block.
     """
-    steps = checkpointed(steps.select(*JOURNEY, "position", "channel", "is_conversion"))
+    stored = measured(steps.select(*JOURNEY, "position", "channel"))
+    tasks = tasks_for(steps.sparkSession, stored.row_count)
     position = F.col("position")
-    outermost = F.array_distinct(F.array(F.min(position), F.max(position))).alias("outermost")
+
+    def block(place: Column) -> Column:
+        return F.zeroifnull(F.floor(place / PART_ROWS.of(steps.sparkSession)))
+
+    def in_blocks(rows: DataFrame, blocks: Column) -> DataFrame:
+        return dealt_out(rows.withColumn("block", blocks), tasks, *JOURNEY, "block")
+
+    def outermost(rows: DataFrame, *keys: str) -> DataFrame:
+        ends = F.min(position).alias("first"), F.max(position).alias("last")
+        return (
+            dealt_out(rows.groupBy(*JOURNEY, "block", *keys).agg(*ends), tasks, *JOURNEY)
+            .groupBy(*JOURNEY, *keys)
+            .agg(F.array_distinct(F.array(F.min("first"), F.max("last"))).alias("outermost"))
+        )
+
+    blocked = in_blocks(stored.rows, block(position))
     landmarks = (
-        steps.groupBy(*JOURNEY, "channel")
-        .agg(outermost)
+        outermost(blocked, "channel")
         .groupBy(*JOURNEY)
         .agg(F.flatten(F.collect_list("outermost")).alias("landmarks"))
     )
-    stretch = F.size(F.filter("landmarks", lambda landmark: landmark < position))
-    is_landmark = F.array_contains("landmarks", position)
-    return (
-        lookup_join(steps, landmarks, JOURNEY)
-        .groupBy(*JOURNEY, stretch, is_landmark, "channel", "is_conversion")
-        .agg(outermost)
-        .select(*JOURNEY, F.explode("outermost").alias("position"), "channel", "is_conversion")
+    spanned = F.sequence(block(F.array_min("landmarks")), block(F.array_max("landmarks")))
+    per_block = in_blocks(landmarks, F.explode(spanned)).hint("merge")
+    marked = (
+        blocked.join(per_block, [*JOURNEY, "block"])
+        .withColumn("passed", F.size(F.filter("landmarks", lambda landmark: landmark < position)))
+        .withColumn("is_landmark", F.array_contains("landmarks", position))
     )
+    decisive = outermost(marked, "passed", "is_landmark", "channel")
+    return decisive.select(*JOURNEY, F.explode("outermost").alias("position"), "channel")
 
 
 def _grow_patterns(
