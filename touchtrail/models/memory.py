Shuffle narrow counts in journey_memory_backtest

Symptom: journey_memory_backtest shuffled fifteen times the bytes of its input.
Evidence: On 81 MB of hits, 916 of the 1,218 MB shuffled came after every case, with its channel names, had been copied once per length of memory, to be grouped, joined twice and gathered again.
Fix: Keep one narrow table of counts per length of memory, with channels as numbers in name order. Each is summed from the next longer one and takes its chances from the next shorter one. The list of channels is broadcast only while it measures small, the counts never.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1084 -> 760 s, shuffle 9.31 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 2.23 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 638 -> 503 MB; at 6 GB of input CPU 4068 -> 2216 s, shuffle 46.08 -> 11.77 GB, spill 0.00 -> 0.00 GB, read 8.55 -> 13.37 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 503 -> 436 MB; with hot keys, at 1 GB of input CPU 1342 -> 712 s, shuffle 10.87 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 2.14 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 738 -> 638 MB.

@@ -1,20 +1,26 @@
 """How many earlier channels a journey model should remember, judged on touches it has not seen.
 
 The models are Witten-Bell smoothed: a context falls back on the next shorter one as often as it has
-shown a new outcome. All lengths of memory are counted in the same two aggregations.
+shown a new outcome. Counts are summed from the longest memory down, and chances are built from the
+shortest up. However common a context is, it has one row per outcome, and an outcome has one row per
+channel that can lengthen its context. So none of these windows and joins meets a key with more
+rows than twice a project's channels.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchtrail.operators.journeys import cut_journeys
-from touchtrail.operators.skew import Lookup, lookup_join
+from touchtrail.operators.journeys import CLIENT, TIME_ORDER, TOUCH_ORDER, cut_journeys
+from touchtrail.operators.skew import Lookup, dealt_out, lookup_join
 from touchtrail.operators.timelines import confined, recent_before
-from touchtrail.workspace import checkpointed
+from touchtrail.settings import tasks_for
+from touchtrail.workspace import checkpointed, measured
 
-# Pads the context at the start of a journey. No channel is empty.
-_START = ""
-_CONTEXT = ("projectid", "context")
+# Pads the context at the start of a journey. No channel has a negative number.
+_START = -1
 _OUTCOME = ("channel", "is_conversion")
 
 
@@ -24,44 +30,80 @@ def memory_backtest(touches: DataFrame, cutoff_ms: int, longest: int = 4) -> Dat
     A touch's outcome is its channel and whether it converts. ``unseen`` counts the test touches
     whose context never occurred before the cutoff.
     """
-    steps = cut_journeys(touches, recent=confined(recent_before(F.col("channel"), longest)))
+    recent = confined(recent_before(F.col("channel"), longest))
+    steps = cut_journeys(_with_channel_numbers(touches), recent=recent)
     step, is_training = F.col("step"), F.col("hittimestamp") < cutoff_ms
-    earlier = (F.when(step > n + 1, F.get("recent", n)).otherwise(_START) for n in range(longest))
-    cases = checkpointed(
-        steps.groupBy("projectid", F.array(*earlier).alias("earlier"), *_OUTCOME)
+    earlier = {
+        f"earlier_{n}": F.when(step > n + 1, F.get("recent", n)).otherwise(_START)
+        for n in range(longest)
+    }
+    contexts = [["projectid", *earlier][: memory + 1] for memory in range(longest + 1)]
+    cases = measured(
+        steps.withColumns(earlier)
+        .groupBy(*contexts[longest], *_OUTCOME)
         .agg(F.count_if(is_training).alias("taught"), F.count_if(~is_training).alias("tested"))
-        .withColumn("case", F.monotonically_increasing_id())
     )
-    shortened = cases.withColumn("memory", F.explode(F.sequence(F.lit(0), F.lit(longest))))
-    shortened = shortened.withColumn("context", F.slice("earlier", 1, "memory")).drop("earlier")
+    tasks = tasks_for(touches.sparkSession, cases.row_count)
 
-    taught = shortened.where("taught > 0").groupBy(*_CONTEXT, *_OUTCOME)
-    outcomes = Lookup(taught.agg(F.sum("taught").alias("same")))
-    contexts = outcomes.table.groupBy(*_CONTEXT).agg(
-        F.sum("same").alias("seen"), F.count("*").alias("variety")
-    )
-    tested = outcomes.join_for_reuse(shortened.where("tested > 0"), [*_CONTEXT, *_OUTCOME], "left")
-    level = F.struct("memory", F.zeroifnull("same").alias("same"), "seen", "variety")
-    evidence = (
-        lookup_join(tested, contexts, _CONTEXT, "left")
-        .groupBy("projectid", "case", "tested")
-        .agg(F.sort_array(F.collect_list(level)).alias("levels"))
+    counts = {longest: cases.rows}
+    sums = [F.sum(name).alias(name) for name in ("taught", "tested")]
+    for memory in reversed(range(longest)):
+        shortened = counts[memory + 1].groupBy(*contexts[memory], *_OUTCOME)
+        counts[memory] = checkpointed(shortened.agg(*sums))
+
+    blind = counts[0].groupBy("projectid").agg((0.5 / F.count_distinct("channel")).alias("chance"))
+    levels = [_smoothed(lookup_join(_evidence(counts[0], contexts[0], tasks), blind, contexts[0]))]
+    for memory in range(1, longest + 1):
+        key = [*contexts[memory - 1], *_OUTCOME]
+        evidence = dealt_out(_evidence(counts[memory], contexts[memory], tasks), tasks, *key)
+        shorter = dealt_out(levels[-1].select(*key, "chance"), tasks, *key)
+        levels.append(_smoothed(evidence.join(shorter.hint("merge"), key)))
+    return _losses(levels)
+
+
+def _with_channel_numbers(touches: DataFrame) -> DataFrame:
+    """The touches with a number as their ``channel``, since a context repeats several of them.
+
+    The numbers rise with the names, so touches of the same millisecond keep their order.
+    """
+    names = touches.select("channel").distinct().orderBy("channel")
+    numbers = Lookup(names.withColumn("number", F.monotonically_increasing_id()))
+    numbered = numbers.join_for_reuse(touches.select(*CLIENT, *TOUCH_ORDER), ["channel"], "left")
+    return numbered.select(*CLIENT, *TIME_ORDER, F.col("number").alias("channel"))
+
+
+def _evidence(counts: DataFrame, context: Sequence[str], tasks: int) -> DataFrame:
+    """The tested outcomes, with how often training has ``seen`` their context, and its variety."""
+    same_context = Window.partitionBy(*context)
+    totals = {"seen": F.sum("taught"), "variety": F.count_if(F.col("taught") > 0)}
+    return (
+        dealt_out(counts, tasks, *context)
+        .withColumns({name: total.over(same_context) for name, total in totals.items()})
+        .where("tested > 0")
     )
 
-    blind = cases.groupBy("projectid").agg((0.5 / F.count_distinct("channel")).alias("blind"))
-    chance = F.aggregate(
-        F.slice("levels", 1, F.col("memory") + 1),
-        "blind",
-        lambda p, of: F.coalesce((of.same + of.variety * p) / (of.seen + of.variety), p),
+
+def _smoothed(evidence: DataFrame) -> DataFrame:
+    """Replace the ``chance`` that a shorter memory gave each outcome with that of its context."""
+    seen, variety, shorter = F.col("seen"), F.col("variety"), F.col("chance")
+    blended = (F.col("taught") + variety * shorter) / (seen + variety)
+    chances = evidence.withColumn("chance", F.when(seen > 0, blended).otherwise(shorter))
+    return checkpointed(chances.drop("taught", "variety"))
+
+
+def _losses(levels: Sequence[DataFrame]) -> DataFrame:
+    """Sum up the chances of each length of memory, from 0 on."""
+    scored = (
+        level.select("projectid", F.lit(memory).alias("memory"), "tested", "seen", "chance")
+        for memory, level in enumerate(levels)
     )
     weight = F.col("tested")
     return (
-        lookup_join(evidence, blind, ["projectid"])
-        .select("*", F.inline("levels"))
+        reduce(DataFrame.union, scored)
         .groupBy("projectid", "memory")
         .agg(
             F.sum(weight).alias("test_touches"),
-            F.sum(F.when(F.isnull("seen"), weight).otherwise(0)).alias("unseen"),
-            (F.sum(weight * -F.log(chance)) / F.sum(weight)).alias("log_loss"),
+            F.sum(F.when(F.col("seen") == 0, weight).otherwise(0)).alias("unseen"),
+            (F.sum(weight * -F.log("chance")) / F.sum(weight)).alias("log_loss"),
         )
     )
