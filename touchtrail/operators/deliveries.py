@@ -1,6 +1,7 @@
 """The raw feed of hits: typing its text lines and merging them into a hit table."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +13,7 @@ from touchtrail.functions.times import DAY_MS, in_span, midnight_ms
 from touchtrail.operators.skew import Lookup, lookup_join
 from touchtrail.operators.touches import MOMENT, moment_hash
 from touchtrail.sources.hits import HIT_COLUMNS, HIT_SCHEMA, NUMBER_COLUMNS
-from touchtrail.workspace import checkpointed
+from touchtrail.workspace import Measured, checkpointed, measured
 
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 
@@ -112,15 +113,27 @@ def mark_replaced(hits: DataFrame, winners: DataFrame) -> DataFrame:
     return marked.select(*hits.columns, F.isnotnull("replaced").alias("replaced"))
 
 
-def merge_lines(table: DataFrame, lines: DataFrame) -> DataFrame:
+def delivered_moments(lines: DataFrame) -> Measured:
+    """The distinct moments of mergeable ``lines``."""
+    return measured(lines.select(moment_hash()).distinct())
+
+
+def mark_touched(hits: DataFrame, moments: Measured) -> DataFrame:
+    """Add ``is_touched``: whether the hit has one of the ``moments``, so a merge may change it."""
+    flagged = Lookup(replace(moments, rows=moments.rows.withColumn("is_touched", F.lit(True))))
+    marked = flagged.join(hits.select("*", moment_hash()), [MOMENT], "left")
+    return marked.select(*hits.columns, F.isnotnull("is_touched").alias("is_touched"))
+
+
+def merge_lines(table: DataFrame, lines: DataFrame, moments: Measured | None = None) -> DataFrame:
     """Merge mergeable ``lines`` into ``table``; per hit the latest line ever merged wins.
 
     All stored copies of a delivered hit give way to one row. Merging lines again, or in batches in
-    any order, gives the same table.
+    any order, gives the same table. A caller that has the ``delivered_moments`` can pass them.
     """
     lines = lines.withColumn("outcome", F.lit(INSERTED))
     # Only rows that share a moment with a line can change. The others are copied as they are.
-    delivered = Lookup(lines.select(moment_hash()).distinct())
+    delivered = Lookup(moments or delivered_moments(lines))
     hashed = table.select("*", moment_hash())
     untouched = delivered.join(hashed, [MOMENT], "anti").drop(MOMENT)
     touched = checkpointed(delivered.join(hashed, [MOMENT], "semi").drop(MOMENT))

@@ -10,7 +10,12 @@ from touchtrail.functions.goals import is_plain
 from touchtrail.functions.times import midnight_ms
 from touchtrail.operators.attribution import linear_credit
 from touchtrail.operators.costs import channel_returns, study_spend
-from touchtrail.operators.deliveries import as_merged_table, merge_lines
+from touchtrail.operators.deliveries import (
+    as_merged_table,
+    delivered_moments,
+    mark_touched,
+    merge_lines,
+)
 from touchtrail.operators.identity import PERSON, person_steps, without_cookies
 from touchtrail.operators.journeys import CLIENT, TOUCH_ORDER
 from touchtrail.operators.quality import conversion_reports, outsized_clients
@@ -32,7 +37,10 @@ from touchtrail.sources.tables import (
     write_table,
 )
 from touchtrail.study import DEFAULT_STUDY, Study
-from touchtrail.workspace import checkpointed, fresh_folder, tabled
+from touchtrail.workspace import checkpointed, fresh_folder, tabled, tabled_by
+
+# What the steps after the merge need of a hit.
+_HIT = (*CLIENT, *TOUCH_ORDER, "src", "is_plain")
 
 
 def month_end_channel_returns(
@@ -49,15 +57,14 @@ def month_end_channel_returns(
         raise ValueError("revenue is the value of one goal, so the study must have exactly one")
     output = output or fresh_folder(spark, "channel-returns")
     lines = accept_lines(spark, data_dir, f"{output}/quarantine").where(study.in_period())
-    merged = merge_lines(as_merged_table(read_hits_once(spark, data_dir, study)), lines)
-    hits = tabled(usable_hits(merged, study).select(*CLIENT, *TOUCH_ORDER, "src", "goal"))
+    hits = _merged_hits(as_merged_table(read_hits_once(spark, data_dir, study)), lines, study)
 
     outsized = outsized_clients(hits)
     screened = outsized.join_for_reuse(hits, CLIENT, "anti")
     conversions = conversion_reports(screened).where("NOT is_echo").select(*CLIENT, *TOUCH_ORDER)
-    touches = screened.where(is_plain()).select(*conversions.columns).union(conversions)
+    touches = screened.where("is_plain").select(*conversions.columns).union(tabled(conversions))
     matches = without_cookies(read_table(spark, data_dir, COOKIE_MATCHES), outsized)
-    credit = linear_credit(person_steps(tabled(touches), matches), PERSON)
+    credit = linear_credit(person_steps(touches, matches), PERSON)
 
     goal = read_table(spark, data_dir, PROJECT_GOALS).where(F.col("goal") == study.goals[0])
     spend = study_spend(read_table(spark, data_dir, AD_COSTS), study)
@@ -91,3 +98,21 @@ def inactive_client_purge(
         return balance.select(F.lit(table).alias("source_table"), "*")
 
     return reduce(DataFrame.union, map(purge, inputs))
+
+
+def _merged_hits(archive: DataFrame, lines: DataFrame, study: Study) -> DataFrame:
+    """The usable hits once ``lines`` are merged in, stored in a single pass over ``archive``.
+
+    The few hits that a line may change are set aside whole on the way, and only they are merged.
+    Conversions and plain hits are stored apart, so that a step that needs one kind reads no other.
+    """
+
+    def labelled(hits: DataFrame) -> DataFrame:
+        return usable_hits(hits, study).withColumn("is_plain", is_plain())
+
+    moments, is_touched = delivered_moments(lines), F.col("is_touched")
+    marked = mark_touched(labelled(archive), moments)
+    rest = {name: F.when(is_touched, F.col(name)) for name in archive.columns if name not in _HIT}
+    stored = tabled_by(marked.withColumns(rest), "is_touched", "is_conversion", "is_plain")
+    merged = merge_lines(stored.where(is_touched).select(*archive.columns), lines, moments)
+    return stored.where(~is_touched).select(*_HIT).union(tabled(labelled(merged).select(*_HIT)))

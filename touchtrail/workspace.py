@@ -16,6 +16,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 Store = Callable[[DataFrame], DataFrame]
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 _FIELD_BYTES = 16
 _FIXED_WIDTH_TYPES = ("boolean", "int", "bigint", "double", "date", "timestamp")
 
@@ -88,6 +89,23 @@ def tabled(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def tabled_by(rows: DataFrame, *flags: str) -> DataFrame:
+    """Like ``tabled``, but a filter on the boolean columns ``flags`` reads only the rows it keeps.
+
+    A task has a file open for each combination of the flags, where Spark would sort its rows.
+    """
+    spark = rows.sparkSession
+    folder, usual = fresh_folder(spark, "state"), spark.conf.get(_OPEN_FILES_SETTING)
+    spark.conf.set(_OPEN_FILES_SETTING, 2 ** len(flags) + 1)
+    try:
+        rows.write.parquet(folder, partitionBy=list(flags))
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, usual)
+    path, file_system = locate(spark, folder)
+    file_system.deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+
+
 def measured(rows: DataFrame, store: Store = checkpointed, **totals: Column) -> Measured:
     """Store ``rows`` and, in the same pass, take their size and any further aggregates."""
     observation = Observation()
