@@ -125,18 +125,22 @@ def mark_touched(hits: DataFrame, moments: Measured) -> DataFrame:
     return marked.select(*hits.columns, F.isnotnull("is_touched").alias("is_touched"))
 
 
-def merge_lines(table: DataFrame, lines: DataFrame, moments: Measured | None = None) -> DataFrame:
+def merge_lines(table: DataFrame, lines: DataFrame, all_touched: bool = False) -> DataFrame:
     """Merge mergeable ``lines`` into ``table``; per hit the latest line ever merged wins.
 
     All stored copies of a delivered hit give way to one row. Merging lines again, or in batches in
-    any order, gives the same table. A caller that has the ``delivered_moments`` can pass them.
+    any order, gives the same table. ``all_touched`` tells that ``table`` is stored and holds just
+    the hits that ``mark_touched`` picked, which then need not be looked for again.
     """
     lines = lines.withColumn("outcome", F.lit(INSERTED))
-    # Only rows that share a moment with a line can change. The others are copied as they are.
-    delivered = Lookup(moments or delivered_moments(lines))
-    hashed = table.select("*", moment_hash())
-    untouched = delivered.join(hashed, [MOMENT], "anti").drop(MOMENT)
-    touched = checkpointed(delivered.join(hashed, [MOMENT], "semi").drop(MOMENT))
+    if all_touched:
+        untouched, touched = table.limit(0), table
+    else:
+        # Only rows that share a moment with a line can change. The others are copied as they are.
+        delivered = Lookup(delivered_moments(lines))
+        hashed = table.select("*", moment_hash())
+        untouched = delivered.join(hashed, [MOMENT], "anti").drop(MOMENT)
+        touched = checkpointed(delivered.join(hashed, [MOMENT], "semi").drop(MOMENT))
 
     is_original = F.col("outcome") == KEPT
     # An original row has no line: it loses against every line, but tells that the hit existed.

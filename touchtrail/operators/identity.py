@@ -4,8 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchtrail.operators.components import connected_components
-from touchtrail.operators.journeys import CLIENT, TOUCH_ORDER, cut_journeys, spell_journeys
+from touchtrail.operators.journeys import (
+    CLIENT,
+    TOUCH_ORDER,
+    cut_journeys,
+    leads_to_conversion,
+    spell_journeys,
+)
 from touchtrail.operators.skew import Lookup, with_totals
+from touchtrail.workspace import checkpointed
 
 PERSON = ("person_id", "projectid")
 MATCH_IDS = ("projectid", "clientid", "other_clientid")
@@ -33,13 +40,23 @@ def without_cookies(matches: DataFrame, clients: Lookup) -> DataFrame:
     return clients.join(turned, CLIENT, "anti")
 
 
-def person_steps(touches: DataFrame, matches: DataFrame) -> DataFrame:
-    """Steps of journeys that are cut per person; an unmatched cookie is its own person."""
+def person_steps(
+    touches: DataFrame, matches: DataFrame, conversions: DataFrame | None = None
+) -> DataFrame:
+    """Steps of journeys that are cut per person; an unmatched cookie is its own person.
+
+    A caller that needs no open journeys can pass all the ``conversions`` among the touches. Only
+    the touches that lead to one are then kept, and read again to be sliced and sorted.
+    """
     renamed = resolve_persons(matches).where(F.col("clientid") != F.col("person_id"))
     owners = Lookup(renamed.drop("cookies"))
-    owned = owners.join_for_reuse(touches.select(*CLIENT, *TOUCH_ORDER), CLIENT, "left")
-    by_person = owned.withColumn("person_id", F.coalesce("person_id", "clientid"))
-    return cut_journeys(by_person, PERSON, (*TOUCH_ORDER, "clientid"))
+    touches = touches.select(*CLIENT, *TOUCH_ORDER)
+    if conversions is None:
+        owned = owners.join_for_reuse(touches, CLIENT, "left")
+    else:
+        leading = _converting_cookies(conversions, owners).join(touches, CLIENT)
+        owned = checkpointed(leading.where(leads_to_conversion()).drop("last_conversion_ms"))
+    return cut_journeys(_with_person(owned), PERSON, (*TOUCH_ORDER, "clientid"))
 
 
 def person_paths(touches: DataFrame, matches: DataFrame) -> DataFrame:
@@ -49,3 +66,19 @@ def person_paths(touches: DataFrame, matches: DataFrame) -> DataFrame:
     return journeys.groupBy("projectid", "user_path").agg(
         F.count("*").alias("conversions"), F.count_if("is_mixed").alias("cross_cookie")
     )
+
+
+def _with_person(owned: DataFrame) -> DataFrame:
+    return owned.withColumn("person_id", F.coalesce("person_id", "clientid"))
+
+
+def _converting_cookies(conversions: DataFrame, owners: Lookup) -> Lookup:
+    """Every cookie of a person who converts, with that person's ``last_conversion_ms``.
+
+    ``person_id`` is null for the cookie that the person is named after, which ``owners`` lacks.
+    """
+    owned = _with_person(owners.join(conversions, CLIENT, "left"))
+    persons = Lookup(owned.groupBy(*PERSON).agg(F.max("hittimestamp").alias("last_conversion_ms")))
+    namesakes = persons.table.withColumnRenamed("person_id", "clientid")
+    others = persons.join(owners.table, PERSON)
+    return Lookup(others.unionByName(namesakes, allowMissingColumns=True))

@@ -61,10 +61,11 @@ def month_end_channel_returns(
 
     outsized = outsized_clients(hits)
     screened = outsized.join_for_reuse(hits, CLIENT, "anti")
-    conversions = conversion_reports(screened).where("NOT is_echo").select(*CLIENT, *TOUCH_ORDER)
-    touches = screened.where("is_plain").select(*conversions.columns).union(tabled(conversions))
+    reports = conversion_reports(screened).where("NOT is_echo")
+    conversions = tabled(reports.select(*CLIENT, *TOUCH_ORDER))
+    touches = screened.where("is_plain").select(*conversions.columns).union(conversions)
     matches = without_cookies(read_table(spark, data_dir, COOKIE_MATCHES), outsized)
-    credit = linear_credit(person_steps(touches, matches), PERSON)
+    credit = linear_credit(person_steps(touches, matches, conversions), PERSON)
 
     goal = read_table(spark, data_dir, PROJECT_GOALS).where(F.col("goal") == study.goals[0])
     spend = study_spend(read_table(spark, data_dir, AD_COSTS), study)
@@ -114,5 +115,5 @@ def _merged_hits(archive: DataFrame, lines: DataFrame, study: Study) -> DataFram
     marked = mark_touched(labelled(archive), moments)
     rest = {name: F.when(is_touched, F.col(name)) for name in archive.columns if name not in _HIT}
     stored = tabled_by(marked.withColumns(rest), "is_touched", "is_conversion", "is_plain")
-    merged = merge_lines(stored.where(is_touched).select(*archive.columns), lines, moments)
+    merged = merge_lines(stored.where(is_touched).select(*archive.columns), lines, all_touched=True)
     return stored.where(~is_touched).select(*_HIT).union(tabled(labelled(merged).select(*_HIT)))
