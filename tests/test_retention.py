@@ -2,9 +2,14 @@
 
 import pytest
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.made_up import OCTOBER, hit, write_folder
+from tests.test_worked_analyses import match
 from touchtrail.operators.retention import Retention
 from touchtrail.operators.skew import Lookup
+from touchtrail.plans.month_end import inactive_client_purge
+from touchtrail.settings import BROADCAST_BYTES
+from touchtrail.sources.tables import read_all_hits
 
 HITS = "projectid bigint, clientid string, hittimestamp bigint"
 MATCHES = "projectid bigint, clientid string, other_clientid string"
@@ -28,3 +33,32 @@ def test_only_old_hits_are_looked_up_and_only_among_those_who_leave(spark, monke
     assert_same_rows(kept.collect(), recent + spared)
     assert_same_rows(erased.collect(), gone)
     assert looked_up == [(9, 2)]
+
+
+def test_hits_are_copied_in_one_scan_if_those_who_leave_are_broadcast(spark, tmp_path):
+    hits = [hit("stays", OCTOBER), hit("stays", 5), hit("left", 5), hit(None, OCTOBER)]
+    stored = read_all_hits(spark, write_folder(tmp_path, hits_history=hits))
+    retention = Retention(stored, spark.createDataFrame([], MATCHES), cutoff_ms=100)
+    kept, _ = retention.split_hits(stored)
+    assert kept._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
+    assert_same_rows(kept.select("clientid").collect(), [("stays",), ("stays",), (None,)])
+
+
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES.default, 0])
+def test_odd_rows_are_accounted_for_without_reading_the_archive_again(
+    spark, tmp_path, configure, broadcast_bytes
+):
+    configure(BROADCAST_BYTES.name, broadcast_bytes)
+    in_both = [hit("both", 5), hit("both", None), hit("", 5), hit("kin", 5), hit("seen", OCTOBER)]
+    in_both += [hit(None, 5), hit(None, OCTOBER), hit(None, None, projectid=None)]
+    history = in_both * 2 + [hit("archived", 5), hit("seen", 5, projectid=None)]
+    history += [hit("seen", 5, projectid=3), hit(None, OCTOBER, projectid=5)]
+    current = [*in_both, hit("late", 5), hit("late", 5, projectid=4)]
+    current += [hit("seen", OCTOBER, projectid=None)]
+    matches = [match("kin", "seen"), match("both", "late"), match("seen", None)] * 2
+    data_dir = write_folder(
+        tmp_path, hits_history=history, hits_current=current, cookie_matches=matches
+    )
+    balance = inactive_client_purge(spark, data_dir)
+    assert_matches_sql(balance, inactive_client_purge, data_dir)
+    assert not [file for file in balance.inputFiles() if f"{data_dir}/hits_history" in file]

@@ -18,20 +18,24 @@ class Retention:
         self._is_recent = F.col("hittimestamp") >= cutoff_ms
         self._is_old = F.isnull("hittimestamp") | ~self._is_recent
         is_seen = F.bool_or(~self._is_old).alias("is_seen")
-        clients = checkpointed(hits.dropna(subset=CLIENT).groupBy(*CLIENT).agg(is_seen))
+        old_hits = F.count_if(self._is_old).alias("_old_hits")
+        clients = checkpointed(hits.groupBy(*CLIENT).agg(is_seen, old_hits))
         persons = checkpointed(resolve_persons(matches).drop("cookies"))
         active = persons.join(clients.where("is_seen"), list(CLIENT), "semi").select(*PERSON)
         related = lookup_join(persons, active.distinct(), PERSON, "semi")
         self._related = _listed(related)
-        unseen = clients.where("NOT is_seen")
-        self._leaving = _listed(unseen.join(self._related.table, list(CLIENT), "anti"))
+        unseen = clients.where(_has_owner() & ~F.col("is_seen")).drop("is_seen")
+        self._leaving = Lookup(unseen.join(self._related.table, list(CLIENT), "anti"))
+        self._ownerless = clients.where(~_has_owner()).drop("is_seen")
 
     def split_hits(self, hits: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The hits that stay and those that go. One without a project or client stays if recent.
 
-        Recent hits stay whoever made them, so only the old ones are looked up.
+        Recent hits stay whoever made them, so they are spared a lookup that would shuffle them.
         """
-        stays = F.isnull("_listed") & F.isnotnull("projectid") & F.isnotnull("clientid")
+        stays = F.isnull("_old_hits") & _has_owner()
+        if self._leaving.is_broadcast:
+            return _split(hits, self._leaving, ~self._is_old | stays)
         kept, erased = _split(hits.where(self._is_old), self._leaving, stays)
         return hits.where(self._is_recent).union(kept), erased
 
@@ -40,6 +44,24 @@ class Retention:
         stays = F.isnotnull("_listed") & F.isnotnull("other_clientid")
         return _split(matches, self._related, stays)
 
+    def count_erased(self, erased: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Per cookie the ``count`` of the hits ``erased`` from one part of all, and from the rest.
+
+        What each cookie loses in all is known already, so the rest is not read again.
+        """
+        part = checkpointed(erased.groupBy(*CLIENT).count())
+        rest = (
+            self._leaving.table.unionByName(self._ownerless)
+            .unionByName(part.select(*CLIENT, (-F.col("count")).alias("_old_hits")))
+            .groupBy(*CLIENT)
+            .agg(F.sum("_old_hits").alias("count"))
+        )
+        return part, rest.where(F.col("count") > 0)
+
+
+def _has_owner() -> Column:
+    return F.isnotnull("projectid") & F.isnotnull("clientid")
+
 
 def _listed(cookies: DataFrame) -> Lookup:
     return Lookup(cookies.select(*CLIENT, F.lit(True).alias("_listed")))
@@ -51,10 +73,15 @@ def _split(rows: DataFrame, cookies: Lookup, stays: Column) -> tuple[DataFrame,
 
 
 def purge_balance(written: DataFrame, erased: DataFrame, id_columns: Sequence[str]) -> DataFrame:
-    """Per project the rows before, in the ``written`` copy and ``erased``, and the ids erased."""
+    """Per project the rows before, in the ``written`` copy and ``erased``, and the ids erased.
+
+    A row of ``erased`` stands for ``count`` rows with the same ids.
+    """
     kept = written.select("projectid", F.lit(True).alias("is_kept"))
-    gone = erased.select("projectid", F.posexplode(F.array(*id_columns)).alias("side", "id"))
-    rows_kept, rows_erased = F.count("is_kept"), F.count_if(F.col("side") == 0)
+    ids = F.posexplode(F.array(*id_columns)).alias("side", "id")
+    gone = erased.select("projectid", "count", ids)
+    rows_kept = F.count("is_kept")
+    rows_erased = F.coalesce(F.sum(F.when(F.col("side") == 0, F.col("count"))), F.lit(0))
     return (
         kept.unionByName(gone, allowMissingColumns=True)
         .groupBy("projectid")

@@ -89,13 +89,18 @@ def inactive_client_purge(
     matches = spark.read.parquet(inputs[COOKIE_MATCHES], mergeSchema=True)
     retention = Retention(read_all_hits(spark, data_dir), matches, midnight_ms(cutoff))
 
+    kept, erased = {}, {}
+    for table in (HISTORY, CURRENT):
+        hits = read_hit_files(spark, inputs[table], required=())
+        kept[table], erased[table] = retention.split_hits(hits)
+    erased[CURRENT], erased[HISTORY] = retention.count_erased(erased[CURRENT])
+    kept[COOKIE_MATCHES], erased_matches = retention.split_matches(matches)
+    erased[COOKIE_MATCHES] = erased_matches.withColumn("count", F.lit(1))
+
     def purge(table: str) -> DataFrame:
-        if table == COOKIE_MATCHES:
-            (kept, erased), ids = retention.split_matches(matches), ["clientid", "other_clientid"]
-        else:
-            hits = read_hit_files(spark, inputs[table], required=())
-            (kept, erased), ids = retention.split_hits(hits), ["clientid"]
-        balance = purge_balance(write_table(kept, table_path(output, table)), erased, ids)
+        ids = ["clientid", "other_clientid"] if table == COOKIE_MATCHES else ["clientid"]
+        written = write_table(kept[table], table_path(output, table))
+        balance = purge_balance(written, erased[table], ids)
         return balance.select(F.lit(table).alias("source_table"), "*")
 
     return reduce(DataFrame.union, map(purge, inputs))
