@@ -7,8 +7,11 @@ import pytest
 from tests.comparing import assert_same_rows
 from tests.made_up import OCTOBER, SEPTEMBER, hit, write_folder
 from tests.test_row_by_row import expected_backtest
+from touchtrail.models.memory import memory_backtest
+from touchtrail.plans.inputs import read_touches
 from touchtrail.plans.learning import journey_memory_backtest
 from touchtrail.settings import TASK_ROWS
+from touchtrail.study import DEFAULT_STUDY
 
 
 @pytest.fixture
@@ -43,6 +46,20 @@ def test_contexts_get_tasks_in_proportion_to_their_number(spark, tmp_path, confi
     assert "Broadcast" not in longest
 
 
+def test_two_lengths_of_memory_share_their_shuffles(spark, odd_dir, stored_plans):
+    assert_same_rows(journey_memory_backtest(spark, odd_dir).collect(), expected_backtest(odd_dir))
+    plans = "".join(plan for columns, plan in stored_plans if "tested" in dict(columns))
+    keys = re.findall(r"Exchange hashpartitioning\((.*?)\)", plans)
+    # Once to count the cases, and once to total their contexts.
+    assert sum("earlier_2" in key for key in keys) == 2
+
+
+@pytest.mark.parametrize("longest", [1, 3])
+def test_a_length_of_memory_without_a_partner(spark, odd_dir, longest):
+    found = memory_backtest(read_touches(spark, odd_dir, DEFAULT_STUDY), OCTOBER, longest).collect()
+    assert_same_rows(found, [row for row in expected_backtest(odd_dir) if row[1] <= longest])
+
+
 def test_ties_repeats_and_nulls_with_channels_numbered_in_many_tasks(spark, tmp_path, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     channels = ["z", "B", "a", "é", "～", "\U0001f600", "-1", "10", "9"]

Pair memory lengths per shuffle in journey_memory_backtest

Symptom: journey_memory_backtest still shuffled 4.5 times the bytes of its input.
Evidence: On 81 MB of hits, 196 of the 363 MB shuffled came after the cases were counted: every length of memory had its own shuffles to sum counts, total contexts and join the shorter memory's chances.
Fix: Work out two lengths of memory from one shuffle by the shorter context, and leave behind the channels that no later join needs. The rows of a key stay bounded by the project's pairs of channel and outcome. Stages that sort twice get twice the tasks, and nothing more is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1084 -> 760 s, shuffle 9.31 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 2.23 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 638 -> 503 MB; at 6 GB of input CPU 4068 -> 2216 s, shuffle 46.08 -> 11.77 GB, spill 0.00 -> 0.00 GB, read 8.55 -> 13.37 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 503 -> 436 MB; with hot keys, at 1 GB of input CPU 1342 -> 712 s, shuffle 10.87 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 2.14 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 738 -> 638 MB.

@@ -2,13 +2,15 @@
 
 The models are Witten-Bell smoothed: a context falls back on the next shorter one as often as it has
 shown a new outcome. Counts are summed from the longest memory down, and chances are built from the
-shortest up. However common a context is, it has one row per outcome, and an outcome has one row per
-channel that can lengthen its context. So none of these windows and joins meets a key with more
-rows than twice a project's channels.
+shortest up, two lengths at a time: rows that share a context are together for its longer forms too,
+so one shuffle serves both. However common a context is, it has one row per outcome and channel that
+can lengthen it. So the rows of a key in these windows and joins are bounded by a project's pairs of
+channel and outcome, whatever the number of touches.
 """
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,19 +47,26 @@ def memory_backtest(touches: DataFrame, cutoff_ms: int, longest: int = 4) -> Dat
     )
     tasks = tasks_for(touches.sparkSession, cases.row_count)
 
+    counted = [*range(0, longest, 2), longest]
     counts = {longest: cases.rows}
     sums = [F.sum(name).alias(name) for name in ("taught", "tested")]
-    for memory in reversed(range(longest)):
-        shortened = counts[memory + 1].groupBy(*contexts[memory], *_OUTCOME)
+    for longer, memory in pairwise(reversed(counted)):
+        shortened = counts[longer].groupBy(*contexts[memory], *_OUTCOME)
         counts[memory] = checkpointed(shortened.agg(*sums))
 
     blind = counts[0].groupBy("projectid").agg((0.5 / F.count_distinct("channel")).alias("chance"))
-    levels = [_smoothed(lookup_join(_evidence(counts[0], contexts[0], tasks), blind, contexts[0]))]
-    for memory in range(1, longest + 1):
-        key = [*contexts[memory - 1], *_OUTCOME]
-        evidence = dealt_out(_evidence(counts[memory], contexts[memory], tasks), tasks, *key)
-        shorter = dealt_out(levels[-1].select(*key, "chance"), tasks, *key)
-        levels.append(_smoothed(evidence.join(shorter.hint("merge"), key)))
+    evidence = _evidence(counts[0], contexts, [0], tasks)
+    levels = [_smoothed(lookup_join(evidence, blind, contexts[0]), [0])]
+    for known, memory in pairwise(counted):
+        memories, key = range(known + 1, memory + 1), [*contexts[known], *_OUTCOME]
+        evidence = _evidence(counts[memory], contexts, memories, tasks)
+        if memory == longest:
+            # No longer memory looks these chances up, so the earliest channels can stay behind.
+            evidence = evidence.drop(*contexts[memory][known + 1 :])
+        evidence = dealt_out(checkpointed(evidence), tasks, *key)
+        chances = levels[known].select(*key, F.col(f"chance_{known}").alias("chance"))
+        shorter = dealt_out(chances, tasks, *key)
+        levels += [_smoothed(evidence.join(shorter.hint("merge"), key), memories)] * len(memories)
     return _losses(levels)
 
 
@@ -72,29 +81,50 @@ def _with_channel_numbers(touches: DataFrame) -> DataFrame:
     return numbered.select(*CLIENT, *TIME_ORDER, F.col("number").alias("channel"))
 
 
-def _evidence(counts: DataFrame, context: Sequence[str], tasks: int) -> DataFrame:
-    """The tested outcomes, with how often training has ``seen`` their context, and its variety."""
-    same_context = Window.partitionBy(*context)
-    totals = {"seen": F.sum("taught"), "variety": F.count_if(F.col("taught") > 0)}
-    return (
-        dealt_out(counts, tasks, *context)
-        .withColumns({name: total.over(same_context) for name, total in totals.items()})
-        .where("tested > 0")
-    )
-
+def _evidence(
+    counts: DataFrame, contexts: Sequence[Sequence[str]], memories: Sequence[int], tasks: int
+) -> DataFrame:
+    """The tested rows of ``counts``, which are those of the last of the ascending ``memories``.
 
-def _smoothed(evidence: DataFrame) -> DataFrame:
-    """Replace the ``chance`` that a shorter memory gave each outcome with that of its context."""
-    seen, variety, shorter = F.col("seen"), F.col("variety"), F.col("chance")
-    blended = (F.col("taught") + variety * shorter) / (seen + variety)
-    chances = evidence.withColumn("chance", F.when(seen > 0, blended).otherwise(shorter))
-    return checkpointed(chances.drop("taught", "variety"))
+    For each memory they tell how often training ``taught`` the outcome in that context, how often
+    it has ``seen`` the context, and its ``variety``.
+    """
+    # Each memory takes a sort, and a task holds its sorts at the same time.
+    rows = dealt_out(counts, tasks * len(memories), *contexts[memories[0]])
+    for memory in reversed(memories):
+        taught, is_first = F.col("taught"), F.lit(True)
+        if memory < memories[-1]:
+            same_outcome = Window.partitionBy(*contexts[memory], *_OUTCOME).orderBy(*_OUTCOME)
+            whole = same_outcome.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+            taught, is_first = F.sum("taught").over(whole), F.row_number().over(same_outcome) == 1
+        same_context = Window.partitionBy(*contexts[memory])
+        totals = {f"seen_{memory}": F.sum("taught"), f"variety_{memory}": F.count_if("is_new")}
+        rows = rows.withColumns({f"taught_{memory}": taught, "is_new": is_first & (taught > 0)})
+        rows = rows.withColumns({name: total.over(same_context) for name, total in totals.items()})
+    return rows.where("tested > 0").drop("taught", "is_new")
+
+
+def _smoothed(evidence: DataFrame, memories: Sequence[int]) -> DataFrame:
+    """From the ``chance`` that a shorter memory gave each outcome, that of each of ``memories``."""
+    chance = F.col("chance")
+    for memory in memories:
+        taught, seen, variety = (F.col(f"{n}_{memory}") for n in ("taught", "seen", "variety"))
+        blended = F.when(seen > 0, (taught + variety * chance) / (seen + variety)).otherwise(chance)
+        evidence = evidence.withColumn(f"chance_{memory}", blended).drop(taught, variety)
+        chance = F.col(f"chance_{memory}")
+    return checkpointed(evidence.drop("chance"))
 
 
 def _losses(levels: Sequence[DataFrame]) -> DataFrame:
     """Sum up the chances of each length of memory, from 0 on."""
     scored = (
-        level.select("projectid", F.lit(memory).alias("memory"), "tested", "seen", "chance")
+        level.select(
+            "projectid",
+            F.lit(memory).alias("memory"),
+            "tested",
+            F.col(f"seen_{memory}").alias("seen"),
+            F.col(f"chance_{memory}").alias("chance"),
+        )
         for memory, level in enumerate(levels)
     )
     weight = F.col("tested")
